@@ -17,12 +17,15 @@ def finite(value: str) -> Column:
 def two_decimals(value: str) -> Column:
     """Scale by 100 in double precision, take halves away from zero, and scale back.
 
-    Spark's own ``round`` works on the decimal text of a double: it is ten times slower, and
-    gives 1.01 for 1.005, which in binary lies below the half.
+    ``round(value, 2)`` works on the decimal text of a double. It is ten times slower, and gives
+    1.01 for 1.005, which in binary lies below the half.
     """
-    scaled = f"(({value}) * 100)"
-    nearest = f"IF(abs({scaled} - rint({scaled})) = 0.5D, {scaled} + signum({scaled}) / 2, rint({scaled}))"
-    return F.expr(f"{nearest} / 100 + 0D")
+    return from_hundredths(f"(({value}) * 100)")
+
+
+def from_hundredths(scaled: str) -> Column:
+    """``two_decimals`` of a value that is already scaled by 100."""
+    return F.expr(f"IF(abs({scaled} - rint({scaled})) = 0.5D, round({scaled}), rint({scaled}) + 0D) / 100")
 
 
 def percent_above(value: str, base: str) -> Column:

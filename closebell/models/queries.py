@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.models import classifier, clusters, factors, forecast, peers, portfolios, regimes
 from closebell.models.vectors import return_vectors
-from closebell.reports.queries import read_current_funds
-from closebell.risk.queries import fund_type_index, read_daily_returns
+from closebell.reports.prices import read_prices
+from closebell.reports.rankings import current_funds
+from closebell.reports.snapshot import performance_snapshot
+from closebell.risk.fund_types import fund_type_index
+from closebell.risk.returns import daily_returns
 from closebell.settings import PINNED, Settings
 from closebell.storage.scratch import materialise
 
 _LOG = logging.getLogger(__name__)
 
 
+def _read_daily_returns(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return daily_returns(read_prices(spark, data_dir, settings))
+
+
 def _read_vectors(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return return_vectors(read_daily_returns(spark, data_dir, settings), settings)
+    return return_vectors(_read_daily_returns(spark, data_dir, settings), settings)
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -42,12 +49,13 @@ def correlated_peers(spark: SparkSession, data_dir: str, settings: Settings = PI
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Current funds in six clusters of similar recent returns and volatility."""
-    return clusters.risk_profile_clusters(read_current_funds(spark, data_dir, settings))
+    snapshot = performance_snapshot(read_prices(spark, data_dir, settings), settings.today)
+    return clusters.risk_profile_clusters(current_funds(snapshot, settings))
 
 
 def fund_type_classifier(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each listing's fund type as its prices suggest it. The held-out accuracy is logged."""
-    predictions = materialise(classifier.classify_fund_types(read_daily_returns(spark, data_dir, settings)), "types")
+    predictions = materialise(classifier.classify_fund_types(_read_daily_returns(spark, data_dir, settings)), "types")
     accuracy = classifier.held_out_accuracy(predictions)
     _LOG.info("Of %d held-out listings, %d are predicted rightly; the commonest label covers %d", *accuracy)
     return predictions
@@ -55,7 +63,7 @@ def fund_type_classifier(spark: SparkSession, data_dir: str, settings: Settings
 
 def volatility_forecast(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Forecasts of next month's volatility for the last year. Their error is logged beside the naive one."""
-    forecasts = forecast.forecast_volatility(read_daily_returns(spark, data_dir, settings), settings.year_start)
+    forecasts = forecast.forecast_volatility(_read_daily_returns(spark, data_dir, settings), settings.year_start)
     errors = forecast.forecast_errors(forecasts)
     _LOG.info("Mean squared error over %d rows: %s for the forecast, %s for the trailing volatility", *errors)
     return forecasts
@@ -63,4 +71,4 @@ def volatility_forecast(spark: SparkSession, data_dir: str, settings: Settings =
 
 def volatility_regimes(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Every day of every fund type, labelled calm or turbulent."""
-    return regimes.volatility_regimes(fund_type_index(spark, data_dir, settings))
+    return regimes.volatility_regimes(fund_type_index(_read_daily_returns(spark, data_dir, settings)))

@@ -45,28 +45,6 @@ def hot_keys(rows: DataFrame, key: str, above: int = HOT_KEY_ROWS) -> list:
     return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(_LISTED_HOT_KEYS).collect()]
 
 
-def with_positions(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 0 in the given order, without gathering the key in one task.
-
-    The rows are sorted into ranges of even size and numbered within each. They are written once,
-    because the ranges are sampled and would differ between two evaluations. The sizes of a key's
-    earlier ranges then turn local numbers into global ones.
-    """
-    ranged = materialise(
-        rows.repartitionByRange(key, *order)
-        .sortWithinPartitions(key, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
-        "ranges",
-    )
-    rows_before = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("_rows")
-    shifts = (
-        ranged.groupBy(key, "_range")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(key, "_range", (rows_before - F.col("_first")).alias("_shift"))
-    )
-    return ranged.join(shifts, [key, "_range"]).select(*rows.columns, F.expr("_serial + _shift").alias(name))
-
-
 def split_into_blocks(
     rows: DataFrame, key: str, order: Sequence[str], reach: int, hot: Sequence, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -83,11 +61,36 @@ def split_into_blocks(
 
     if not hot:
         return tagged(rows, F.lit(0), F.lit(True))
+    rows = materialise(rows, "series")
     is_hot = F.col(key).isin(*hot).eqNullSafe(True)
     size = max(block_rows, reach)
     blocks = tagged(
-        with_positions(rows.where(is_hot), key, order, "_position"),
+        _with_positions(rows.where(is_hot), key, order),
         F.expr(f"explode(sequence(_position DIV {size}, (_position + {reach}) DIV {size}))"),
         F.expr(f"block = _position DIV {size}"),
     )
     return blocks.unionByName(tagged(rows.where(~is_hot), F.lit(0), F.lit(True)))
+
+
+def _with_positions(hot_rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Number each key's rows from 0 in ``_position``, without gathering the key in one task.
+
+    The rows are sorted into ranges of even size and numbered within each. They are written once,
+    because the ranges are sampled and would differ between two evaluations. The sizes of a key's
+    earlier ranges then turn local numbers into global ones.
+    """
+    ranged = materialise(
+        hot_rows.repartitionByRange(key, *order)
+        .sortWithinPartitions(key, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
+        "ranges",
+    )
+    rows_before = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("_rows")
+    shifts = (
+        ranged.groupBy(key, "_range")
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+        .select(key, "_range", (rows_before - F.col("_first")).alias("_shift"))
+    )
+    # There is at most one shift per range plus one per hot key, however many rows there are.
+    shifted = ranged.join(F.broadcast(shifts), [key, "_range"])
+    return shifted.select(*hot_rows.columns, F.expr("_serial + _shift AS _position"))

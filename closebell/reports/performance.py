@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import DAY_MICROS
-from closebell.functions.numeric import percent_above, two_decimals
+from closebell.functions.numeric import from_hundredths, percent_above, two_decimals
 from closebell.functions.text import without_words
 from closebell.operators.trailing import with_trailing_means
 from closebell.reports.prices import by_listing
@@ -32,10 +32,10 @@ def with_moves(prices: DataFrame, rules: ReportRules) -> DataFrame:
 def with_returns(moves: DataFrame, rules: ReportRules) -> DataFrame:
     """Add the percentage returns. Too short a history gives null."""
     returns = {
-        f"r_{horizon}": percent_above("price", f"price - move_{offset}")
+        f"r_{horizon}": percent_above("price", f"price - move_{offset}") * 100
         for horizon, offset in rules.return_offsets.items()
     }
-    return moves.withColumns(returns).withColumns({name: two_decimals(name) for name in returns})
+    return moves.withColumns(returns).withColumns({name: from_hundredths(name) for name in returns})
 
 
 def with_move_scores(moves: DataFrame, rules: ReportRules) -> DataFrame:
@@ -51,15 +51,15 @@ def with_average_distances(prices: DataFrame, rules: ReportRules) -> DataFrame:
     spans = {name: days * DAY_MICROS for name, days in zip(rules.average_columns, rules.average_days, strict=True)}
     return (
         with_trailing_means(prices, "price", by_listing(), spans)
-        .withColumns({name: percent_above("price", name) for name in spans})
-        .withColumns({name: two_decimals(name) for name in spans})
+        .withColumns({name: percent_above("price", name) * 100 for name in spans})
+        .withColumns({name: from_hundredths(name) for name in spans})
     )
 
 
 def with_metrics(prices: DataFrame, rules: ReportRules = ESTABLISHED) -> DataFrame:
     """The price series with all metrics added. Spark computes only those that are then selected."""
-    moves = with_moves(reported_prices(prices, rules), rules)
-    return with_returns(with_average_distances(with_move_scores(moves, rules), rules), rules)
+    moves = with_moves(with_average_distances(reported_prices(prices, rules), rules), rules)
+    return with_move_scores(with_returns(moves, rules), rules)
 
 
 def as_report_rows(metrics: DataFrame, rules: ReportRules) -> DataFrame:

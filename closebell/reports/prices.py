@@ -16,18 +16,18 @@ repeats are gone, the calendar bounds its length. Tickers, currencies and fund t
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import clock_day, clock_of, clock_time
+from closebell.functions.text import symbol_root
 from closebell.operators.intervals import asof_join
 from closebell.operators.selection import first_per_key
+from closebell.operators.sequences import HOT_KEY_ROWS
 from closebell.settings import Settings
-from closebell.sources.bars import deduplicate
+from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
 from closebell.sources.catalog import listing_details
 from closebell.sources.inputs import Inputs
 from closebell.sources.schemas import COUNT, NUMBER, TEXT, WALL_TIME, columns
@@ -49,8 +49,8 @@ PRICE_COLUMNS = PRICE_SCHEMA.names
 # Up to this many rate bars, some tens of megabytes, are broadcast. More are joined by a shuffle.
 BROADCAST_RATE_ROWS = 500_000
 
-# Picks one row per listing and instant among the versions of a bar.
-Resolver = Callable[[DataFrame], DataFrame]
+# The census names at most this many listings. Any that it leaves out are handled exactly all the same.
+_CENSUS_LISTINGS = 1_000
 
 
 def by_listing() -> WindowSpec:
@@ -64,57 +64,107 @@ def rate_currency(settings: Settings) -> Column:
     return F.try_element_at(currencies.cast("map<string, string>"), "ticker")
 
 
-def exchange_rates(bars: DataFrame, settings: Settings, resolve: Resolver = deduplicate) -> DataFrame:
-    """The ``rate`` of each ``currency`` from each ``rate_instant`` on, whatever the bar's volume.
+class Converter:
+    """Turns bars, which may repeat, into a price series at the exchange rates among them.
 
-    One small job counts the rate bars first. Their number decides whether they are broadcast, and
-    their symbols narrow the scan, which must also see any other version of the same bars.
-    """
-    is_rate = F.col("ticker").isin(*settings.rate_tickers)
-    series = bars.where(is_rate).groupBy("ticker").agg(F.count("*"), F.min("ticker_full"), F.max("ticker_full")).collect()
-    in_series = reduce(operator.or_, (F.col("ticker_full").between(low, high) for _, _, low, high in series), F.lit(False))
-    quotes = (
-        resolve(bars.where(in_series))
-        .where(is_rate)
-        .withColumn("currency", rate_currency(settings))
-        .selectExpr("currency", "unix_micros(date) AS rate_instant", "close AS rate", "ticker_full")
-    )
-    rates = first_per_key(quotes, ["currency", "rate_instant"], ["ticker_full"]).drop("ticker_full")
-    return F.broadcast(rates) if sum(count for _, count, _, _ in series) <= BROADCAST_RATE_ROWS else rates
-
-
-def convert(unique_bars: DataFrame, rates: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
-    """The price series of bars that are unique per listing and instant.
-
-    A bar without a usable rate keeps its close as its price. Closes are adjusted for dividends by
-    the provider, so none are added. When the clocks go back and two of a listing's bars show the
-    same wall-clock time, the later one stays.
+    Making one takes a census of the table, in one job over its two symbol columns. It shows:
+
+    - where the rates are, and whether they are few enough to broadcast;
+    - which listings have so many rows that their copies must collapse before they are sorted,
+      while all other bars are shuffled just once;
+    - whether any listing has bars under another's ticker. If none does, versions with equal volume
+      and close give the same row, and the five remaining tie-breakers are not even read.
+
+    Attributes:
+        rates: The ``rate`` of each ``currency`` from each ``rate_instant`` on.
     """
-    traded = unique_bars.where(~F.col("ticker").isin(*settings.rate_tickers) & (F.col("volume") > 0)).select(
-        "ticker",
-        "ticker_full",
-        "close",
-        "volume",
-        F.unix_micros("date").alias("instant"),
-        clock_of("date", settings.zone).alias("clock"),
-    )
-    next_clock = F.lead("clock").over(Window.partitionBy("ticker_full").orderBy("clock", "instant"))
-    series = traded.withColumn("next_clock", next_clock).where("next_clock IS DISTINCT FROM clock").drop("next_clock")
-    # The catalog grows with the listings, so it is not broadcast. A hash join keeps the bars' order.
-    described = series.join(listing_details(catalog).hint("shuffle_hash"), "ticker_full")
-    return asof_join(described, rates, "currency", "instant", "rate_instant").withColumns(
-        {
-            "date": clock_time("clock"),
-            "day": clock_day("clock"),
-            "price": F.expr("close * coalesce(rate, 1)"),
-            "currency_converted": F.lit(settings.base_currency),
-        }
-    )
-
-
-def price_series(bars: DataFrame, catalog: DataFrame, settings: Settings, resolve: Resolver = deduplicate) -> DataFrame:
-    """The price series of bars that may repeat, converted at the exchange rates among them."""
-    return convert(resolve(bars), exchange_rates(bars, settings, resolve), catalog, settings)
+
+    def __init__(
+        self,
+        bars: DataFrame,
+        settings: Settings,
+        precedence: Sequence[str] = PRECEDENCE,
+        *,
+        crowded_above: int = HOT_KEY_ROWS,
+        broadcast_rows: int = BROADCAST_RATE_ROWS,
+    ) -> None:
+        self._settings = settings
+        self._is_rate = F.col("ticker").isin(*settings.rate_tickers)
+        is_misfiled = F.col("ticker") != symbol_root("ticker_full")
+        census = (
+            bars.groupBy("ticker_full")
+            .agg(
+                F.count("*").alias("bars"),
+                F.count_if(self._is_rate).alias("rates"),
+                F.bool_or(is_misfiled).alias("is_misfiled"),
+            )
+            .where(f"rates > 0 OR is_misfiled OR bars > {crowded_above}")
+            .orderBy(F.desc("bars"))
+            .take(_CENSUS_LISTINGS)
+        )
+        self._crowded = [listing.ticker_full for listing in census if listing.bars > crowded_above]
+        is_partial = len(census) == _CENSUS_LISTINGS
+        tickers_vary = is_partial or any(listing.is_misfiled for listing in census)
+        self._tie_breakers = precedence if tickers_vary else precedence[: precedence.index("close") + 1]
+        self._few_rates = not is_partial and sum(listing.rates for listing in census) <= broadcast_rows
+        quoting = F.col("ticker_full").isin([listing.ticker_full for listing in census if listing.rates])
+        self.rates = self._rates_among(bars if is_partial else bars.where(quoting))
+
+    def joinable_rates(self) -> DataFrame:
+        """``rates``, marked for broadcast if the census found them few enough."""
+        return F.broadcast(self.rates) if self._few_rates else self.rates
+
+    def convert(self, bars: DataFrame, catalog: DataFrame) -> DataFrame:
+        """The price series of the table's bars, or of any part that keeps a bar's versions together.
+
+        A bar without a usable rate keeps its close as its price. Closes are adjusted for dividends
+        by the provider, so none are added.
+        """
+        # The catalog grows with the listings, so it is not broadcast. A hash join keeps the bars' order.
+        described = self._traded(bars).join(listing_details(catalog).hint("shuffle_hash"), "ticker_full")
+        return asof_join(described, self.joinable_rates(), "currency", "instant", "rate_instant").withColumns(
+            {
+                "date": clock_time("clock"),
+                "day": clock_day("clock"),
+                "price": F.expr("close * coalesce(rate, 1)"),
+                "currency_converted": F.lit(self._settings.base_currency),
+            }
+        )
+
+    def _rates_among(self, bars: DataFrame) -> DataFrame:
+        quotes = (
+            deduplicate(bars, self._tie_breakers)
+            .where(self._is_rate)
+            .withColumn("currency", rate_currency(self._settings))
+            .selectExpr("currency", "unix_micros(date) AS rate_instant", "close AS rate", "ticker_full")
+        )
+        return first_per_key(quotes, ["currency", "rate_instant"], ["ticker_full"]).drop("ticker_full")
+
+    def _traded(self, bars: DataFrame) -> DataFrame:
+        """The winning versions of funds' traded bars, in ``by_listing()`` order after a single sort.
+
+        When the clocks go back and two of a listing's bars show the same time, the later one stays.
+        """
+        if self._crowded:
+            is_crowded = F.col("ticker_full").isin(self._crowded)
+            bars = bars.where(~is_crowded).unionByName(deduplicate(bars.where(is_crowded), self._tie_breakers))
+        times = {"instant": F.unix_micros("date"), "clock": clock_of("date", self._settings.zone)}
+        listing = Window.partitionBy("ticker_full")
+        versions = listing.orderBy("clock", "instant", *best_first(self._tie_breakers))
+        return (
+            dated_bars(bars)
+            .withColumns(times)
+            .withColumn("last_instant", F.lag("instant").over(versions))
+            .where(F.expr("last_instant IS DISTINCT FROM instant AND volume > 0") & ~self._is_rate)
+            .withColumn("next_clock", F.lead("clock").over(listing.orderBy("clock", "instant")))
+            .where("next_clock IS DISTINCT FROM clock")
+            .select("ticker", "ticker_full", "close", "volume", *times)
+        )
+
+
+def price_series(bars: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
+    """The price series of a whole price table."""
+    return Converter(bars, settings).convert(bars, catalog)
 
 
 def read_prices(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

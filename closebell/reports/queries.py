@@ -10,25 +10,31 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import near_days
+from closebell.functions.dates import clock_time, near_days
 from closebell.ingest.intake import load_catalog
 from closebell.reports import performance, prices, rankings, ratios, rolling, snapshot, trends, views, volatility
 from closebell.reports.prices import read_prices
 from closebell.reports.rules import CORRECTED, ESTABLISHED
 from closebell.settings import PINNED, Settings, years_before
-from closebell.sources.bars import deduplicate
 from closebell.sources.inputs import Inputs
 from closebell.storage.store import Store
 
 _BACKFILL_CUTS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
 
 
-def read_current_funds(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The snapshot rows of the funds that still trade."""
+def _read_current_funds(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     report = snapshot.performance_snapshot(read_prices(spark, data_dir, settings), settings.today)
     return rankings.current_funds(report, settings)
 
 
+def _read_last_year(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The price series of a little over a year. Only the exchange rates are read further back."""
+    inputs = Inputs(spark, data_dir)
+    bars = inputs["historical_prices"]
+    recent = bars.where(near_days("date", years_before(settings.today, 1), settings.today))
+    return prices.Converter(bars, settings).convert(recent, inputs["ticker_ref"])
+
+
 def _read_metrics(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return performance.with_metrics(read_prices(spark, data_dir, settings))
 
@@ -47,16 +53,25 @@ def rebased_price_series(spark: SparkSession, data_dir: str, settings: Settings
     """The same bars in dollars and euros, by cross rates through the pound."""
     inputs = Inputs(spark, data_dir)
     bars = inputs["historical_prices"]
-    rates = prices.exchange_rates(bars, settings)
-    return prices.rebase(prices.convert(deduplicate(bars), rates, inputs["ticker_ref"], settings), rates, settings)
+    converter = prices.Converter(bars, settings)
+    return prices.rebase(converter.convert(bars, inputs["ticker_ref"]), converter.joinable_rates(), settings)
+
+
+def exchange_rates(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The pounds per unit of each currency that the conversion uses, from each instant on."""
+    rates = prices.Converter(Inputs(spark, data_dir)["historical_prices"], settings).rates
+    return rates.selectExpr("currency AS quoted", "timestamp_micros(rate_instant) AS quoted_at", "rate")
+
+
+def trailing_log_returns(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The log returns in pounds behind the annualised volatility, to trace a figure to its bars."""
+    returns = volatility.trailing_log_returns(_read_last_year(spark, data_dir, settings), settings.today)
+    return returns.select("ticker", "ticker_full", clock_time("clock").alias("dt"), "price", "log_return")
 
 
 def annualised_volatility(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each listing's daily and annualised volatility in pounds over the trailing year."""
-    inputs = Inputs(spark, data_dir)
-    bars = inputs["historical_prices"]
-    recent = deduplicate(bars.where(near_days("date", years_before(settings.today, 1), settings.today)))
-    year = prices.convert(recent, prices.exchange_rates(bars, settings), inputs["ticker_ref"], settings)
+    year = _read_last_year(spark, data_dir, settings)
     return views.publish(views.VOLATILITY_VIEW, volatility.annualised_volatility(year, settings.today))
 
 
@@ -71,6 +86,11 @@ def move_zscores(spark: SparkSession, data_dir: str, settings: Settings = PINNED
     return _read_metrics(spark, data_dir, settings).selectExpr("ticker_full", "date AS dt", *ESTABLISHED.score_columns)
 
 
+def moving_average_distances(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """How far each price lies above or below its three moving averages, without the other metrics' cost."""
+    return _read_metrics(spark, data_dir, settings).selectExpr("ticker_full", "date AS dt", *ESTABLISHED.average_columns)
+
+
 def performance_history(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Returns, move scores and distances from the moving averages, on every traded bar."""
     return performance.performance_history(read_prices(spark, data_dir, settings))
@@ -123,12 +143,12 @@ def composite_score_view(
 
 def fund_type_leaderboard(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The five best and five worst current funds of each type over four horizons."""
-    return rankings.leaderboard(read_current_funds(spark, data_dir, settings))
+    return rankings.leaderboard(_read_current_funds(spark, data_dir, settings))
 
 
 def fund_type_summary(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """How many current funds each type has, with their typical returns and volatility."""
-    return rankings.fund_type_summary(read_current_funds(spark, data_dir, settings))
+    return rankings.fund_type_summary(_read_current_funds(spark, data_dir, settings))
 
 
 def unusual_moves(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

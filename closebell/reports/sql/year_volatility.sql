@@ -1,11 +1,3 @@
--- The trailing-year volatility of each listing in the relation series, under the one-row relation rules.
-WITH steps AS (
-    SELECT ticker_full, price,
-           lag(price) OVER (PARTITION BY if(per_listing, ticker_full, ticker) ORDER BY date, ticker_full) AS was
-    FROM series, rules
-    WHERE date BETWEEN TIMESTAMP '2024-04-11' AND TIMESTAMP '2025-04-11'
-), spreads AS (
-    SELECT ticker_full, stddev_pop(if(price > 0 AND was > 0, ln(price / was), NULL)) AS spread FROM steps GROUP BY ALL
-)
+-- The trailing-year volatility of each listing. Needs the relations that year_steps needs.
 SELECT ticker_full, round(spread * 100 * 100) / 100 AS vol_1d, round(spread * sqrt(252) * 100 * 100) / 100 AS vol_1y
-FROM spreads
+FROM (SELECT ticker_full, stddev_pop(log_return) AS spread FROM $year_steps GROUP BY ALL)

@@ -28,13 +28,16 @@ def log_returns(prices: DataFrame, rules: ReportRules = ESTABLISHED) -> DataFram
     return rows.withColumns(derived).drop("previous")
 
 
-def annualised_volatility(prices: DataFrame, as_of: date, rules: ReportRules = ESTABLISHED) -> DataFrame:
-    """The population deviation of log returns in percent, per day and per year.
+def trailing_log_returns(prices: DataFrame, as_of: date, rules: ReportRules = ESTABLISHED) -> DataFrame:
+    """The log returns between the bars from midnight a year before ``as_of`` to the midnight that starts it."""
+    in_year = F.col("clock").between(midnight_clock(years_before(as_of, 1)), midnight_clock(as_of))
+    return log_returns(prices.where(in_year), rules)
 
-    The span runs from midnight a year before ``as_of`` to the midnight that starts ``as_of``.
-    """
-    year = prices.where(F.col("clock").between(midnight_clock(years_before(as_of, 1)), midnight_clock(as_of)))
-    deviations = log_returns(year, rules).groupBy("ticker_full").agg(F.stddev_pop("log_return").alias("deviation"))
+
+def annualised_volatility(prices: DataFrame, as_of: date, rules: ReportRules = ESTABLISHED) -> DataFrame:
+    """The population deviation of the trailing log returns in percent, per day and per year."""
+    returns = trailing_log_returns(prices, as_of, rules)
+    deviations = returns.groupBy("ticker_full").agg(F.stddev_pop("log_return").alias("deviation"))
     return deviations.select("ticker_full", *_volatilities("deviation"))
 
 

@@ -10,29 +10,28 @@ from closebell.settings import PINNED, Settings
 from closebell.sources.inputs import Inputs
 
 
-def read_daily_returns(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The daily returns of the stored bars and catalog."""
+def _read_daily_returns(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return returns.daily_returns(read_prices(spark, data_dir, settings))
 
 
 def daily_returns(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """One properly converted price in pounds, and one return, per listing and day."""
-    return read_daily_returns(spark, data_dir, settings).select(returns.DAILY_COLUMNS)
+    return _read_daily_returns(spark, data_dir, settings).select(returns.DAILY_COLUMNS)
 
 
 def calendar_returns(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each listing's growth in pounds for every month, and for the year to that month."""
-    return returns.calendar_returns(read_daily_returns(spark, data_dir, settings))
+    return returns.calendar_returns(_read_daily_returns(spark, data_dir, settings))
 
 
 def growth_panel(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """A gap-free weekday series per listing, rebased to 100, for charts across different holidays."""
-    return returns.growth_panel(read_daily_returns(spark, data_dir, settings))
+    return returns.growth_panel(_read_daily_returns(spark, data_dir, settings))
 
 
 def fx_return_attribution(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each listing's yearly growth in pounds, split into what the fund did and what its currency did."""
-    return returns.currency_attribution(read_daily_returns(spark, data_dir, settings))
+    return returns.currency_attribution(_read_daily_returns(spark, data_dir, settings))
 
 
 def trailing_dividend_yield(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -42,27 +41,27 @@ def trailing_dividend_yield(spark: SparkSession, data_dir: str, settings: Settin
 
 def max_drawdown(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each listing's worst fall from a peak in pounds, when it happened, and whether it has recovered."""
-    return downside.max_drawdown(read_daily_returns(spark, data_dir, settings))
+    return downside.max_drawdown(_read_daily_returns(spark, data_dir, settings))
 
 
 def value_at_risk(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Rolling one-day value at risk and expected shortfall, with the days that broke the limit."""
-    return downside.value_at_risk(read_daily_returns(spark, data_dir, settings))
+    return downside.value_at_risk(_read_daily_returns(spark, data_dir, settings))
 
 
 def ewma_volatility(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Exponentially weighted volatility on every day, which reacts faster than the fixed windows."""
-    return downside.ewma_volatility(read_daily_returns(spark, data_dir, settings))
+    return downside.ewma_volatility(_read_daily_returns(spark, data_dir, settings))
 
 
 def fund_type_index(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """An equally weighted daily index in pounds for each fund type."""
-    return fund_types.fund_type_index(read_daily_returns(spark, data_dir, settings))
+    return fund_types.fund_type_index(_read_daily_returns(spark, data_dir, settings))
 
 
 def fund_type_beta(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each listing's beta, correlation and tracking error against its fund type over the last year."""
-    return fund_types.fund_type_beta(read_daily_returns(spark, data_dir, settings), settings)
+    return fund_types.fund_type_beta(_read_daily_returns(spark, data_dir, settings), settings)
 
 
 def fund_type_correlations(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -72,9 +71,9 @@ def fund_type_correlations(spark: SparkSession, data_dir: str, settings: Setting
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The distribution of daily returns per fund type and year, as approximate quantiles."""
-    return fund_types.return_quantiles(read_daily_returns(spark, data_dir, settings))
+    return fund_types.return_quantiles(_read_daily_returns(spark, data_dir, settings))
 
 
 def cross_listing_divergence(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """How closely listings that share a ticker move together, and so where one snapshot row hides several funds."""
-    return divergence.listing_divergence(read_daily_returns(spark, data_dir, settings))
+    return divergence.listing_divergence(_read_daily_returns(spark, data_dir, settings))

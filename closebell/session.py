@@ -13,6 +13,11 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report generates more classes than the default cache of 100 holds, and recompiling is slow.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only interprets longer methods, which many volatility specs or horizons can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

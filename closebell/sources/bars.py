@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from closebell.functions.numeric import finite
 from closebell.operators.selection import first_per_key
 from closebell.sources import schemas
 
-# Among versions of one bar the greatest wins, column by column: a finished bar has traded most.
+# Among stored versions of one bar the greatest wins, column by column: a finished bar has traded most.
 PRECEDENCE = ("volume", "close", "open", "high", "low", "dividends", "stock_splits", "ticker")
 
+# Among delivered versions, the one that landed last wins.
+DELIVERY_PRECEDENCE = ("landed_at", *PRECEDENCE)
+
 _NUMBERS = [field.name for field in schemas.BAR_VALUES if field.dataType == schemas.NUMBER]
 
 
@@ -20,16 +25,32 @@ def with_finite_numbers(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: finite(name) for name in _NUMBERS})
 
 
-def deduplicate(bars: DataFrame) -> DataFrame:
-    """One whole stored bar per listing and instant. Undated rows are left out."""
-    dated = with_finite_numbers(bars.where("ticker_full IS NOT NULL AND date IS NOT NULL"))
-    return first_per_key(dated, schemas.BAR_KEY, _greatest(*PRECEDENCE))
+def dated_bars(bars: DataFrame) -> DataFrame:
+    """The bars that have a listing and an instant, with finite numbers."""
+    return with_finite_numbers(bars.where("ticker_full IS NOT NULL AND date IS NOT NULL"))
+
+
+def best_first(precedence: Sequence[str]) -> list[Column]:
+    """The order of a bar's versions; null ranks lowest."""
+    return [F.desc_nulls_last(name) for name in precedence]
+
+
+def deduplicate(bars: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
+    """One whole bar per listing and instant. Undated rows are left out."""
+    return first_per_key(dated_bars(bars), schemas.BAR_KEY, best_first(precedence))
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """One whole feed bar per listing and instant: the one that landed last."""
-    return first_per_key(feed, schemas.BAR_KEY, _greatest("landed_at", *PRECEDENCE))
+    return first_per_key(feed, schemas.BAR_KEY, best_first(DELIVERY_PRECEDENCE))
+
 
+def near_in_time(rows: DataFrame, batch: DataFrame, margin_micros: int = 0) -> DataFrame:
+    """The rows whose ``date`` lies within the batch's span, widened by a margin.
 
-def _greatest(*names: str) -> list[Column]:
-    return [F.desc_nulls_last(name) for name in names]
+    The bounds are literals, so a batch of recent bars skips the older files of a table.
+    """
+    first, last = batch.agg(F.unix_micros(F.min("date")), F.unix_micros(F.max("date"))).first()
+    if first is None:
+        return rows.limit(0)
+    return rows.where(f"date BETWEEN timestamp_micros({first - margin_micros}) AND timestamp_micros({last + margin_micros})")

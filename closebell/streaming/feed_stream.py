@@ -102,14 +102,3 @@ class RevisingStream(FeedStream):
     def compact_log(self) -> None:
         """Drop superseded deliveries from the log and cluster it by time. Run this while the stream is stopped."""
         self.log.replace(latest_deliveries(self.log.read()).repartitionByRange("date", "ticker_full"))
-
-
-def near_in_time(rows: DataFrame, batch: DataFrame, margin_micros: int = 0) -> DataFrame:
-    """The rows whose ``date`` lies within the batch's span, widened by a margin.
-
-    The bounds are literals, so a batch of recent bars skips the older files of a state table.
-    """
-    first, last = batch.agg(F.unix_micros(F.min("date")), F.unix_micros(F.max("date"))).first()
-    if first is None:
-        return rows.limit(0)
-    return rows.where(f"date BETWEEN timestamp_micros({first - margin_micros}) AND timestamp_micros({last + margin_micros})")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import HOUR_MICROS, micros_between, utc_day, whole_hours
+from closebell.sources.bars import near_in_time
 from closebell.sources.feed import normalise
 from closebell.sources.schemas import BAR_KEY, COUNT, DAY, INSTANT, TEXT, columns
 from closebell.storage.store import Store
-from closebell.streaming.feed_stream import FeedStream, near_in_time
+from closebell.streaming.feed_stream import FeedStream
 
 LATE_AFTER_HOURS = 48
 

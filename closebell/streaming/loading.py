@@ -11,11 +11,12 @@ from closebell.operators.selection import new_rows
 from closebell.plans.requests import listing_requests
 from closebell.settings import Settings
 from closebell.sources import schemas
+from closebell.sources.bars import near_in_time
 from closebell.sources.catalog import listings
 from closebell.sources.feed import normalise, rejected_deliveries
 from closebell.storage.scratch import materialise
 from closebell.storage.store import Store
-from closebell.streaming.feed_stream import FeedStream, near_in_time
+from closebell.streaming.feed_stream import FeedStream
 
 _REQUESTS = schemas.columns(
     ticker_full=schemas.TEXT, start_date=schemas.DAY, end_date=schemas.DAY, stored_rows=schemas.COUNT

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import DAY_MICROS, HOUR_MICROS, clock_day, week_start
 from closebell.functions.numeric import percent_above
 from closebell.operators.selection import top_per_key
-from closebell.sources.bars import latest_deliveries
+from closebell.sources.bars import latest_deliveries, near_in_time
 from closebell.sources.catalog import listings
 from closebell.sources.schemas import COUNT, DAY, INSTANT, NUMBER, TEXT, columns
 from closebell.storage.store import Store
-from closebell.streaming.feed_stream import RevisingStream, near_in_time
+from closebell.streaming.feed_stream import RevisingStream
 
 _QUOTES = columns(ticker_full=TEXT, date=INSTANT, close=NUMBER, volume=COUNT, previous_close=NUMBER, change_pct=NUMBER)
 _WEEKS = columns(

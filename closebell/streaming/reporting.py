@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import clock_of, clock_time
 from closebell.functions.text import symbol_root
 from closebell.operators.intervals import asof_join
-from closebell.reports.prices import PRICE_SCHEMA, convert, exchange_rates, rate_currency
+from closebell.reports.prices import PRICE_SCHEMA, Converter, rate_currency
 from closebell.reports.rules import ESTABLISHED
 from closebell.reports.snapshot import performance_snapshot
 from closebell.settings import Settings
 from closebell.sources import schemas
-from closebell.sources.bars import latest_deliveries
+from closebell.sources.bars import DELIVERY_PRECEDENCE
 from closebell.sources.catalog import listing_details
 from closebell.storage.scratch import materialise
 from closebell.storage.store import Store
@@ -53,13 +53,12 @@ class ConvertedPriceStream(RevisingStream):
 
     def revise(self, batch: DataFrame, label: str) -> None:
         log = self.log.read()
-        rates = exchange_rates(log, self._settings, latest_deliveries)
+        converter = Converter(log, self._settings, DELIVERY_PRECEDENCE)
         # Rows are keyed by wall-clock time, which two instants share when the clocks go back.
         clock = clock_of("date", self._settings.zone).alias("clock")
-        repriced = repriced_bars(log, batch, rates, self._catalog, self._settings)
+        repriced = repriced_bars(log, batch, converter.joinable_rates(), self._catalog, self._settings)
         touched = materialise(repriced.select("ticker_full", clock).distinct(), "touched")
-        winners = latest_deliveries(log.select("*", clock).join(touched, touched.columns, "left_semi"))
-        prices = convert(winners, rates, self._catalog, self._settings)
+        prices = converter.convert(log.select("*", clock).join(touched, touched.columns, "left_semi"), self._catalog)
         self.table.merge(prices, touched.withColumn("date", clock_time("clock")), label)
 
     def result(self) -> DataFrame:
@@ -84,25 +83,24 @@ class SnapshotStream(RevisingStream):
 
     def revise(self, batch: DataFrame, label: str) -> None:
         # A stored bar has no landing time, so it loses to any delivery.
-        stored = self.store.bars().where("date IS NOT NULL")
+        stored = self.store.prices.read()
         bars = self.log.read().unionByName(stored, allowMissingColumns=True)
-        rates = exchange_rates(bars, self._settings, latest_deliveries)
+        converter = Converter(bars, self._settings, DELIVERY_PRECEDENCE)
         if not self.table.version():
             self._misfiled.replace(_misfiled_tickers(stored), label)
-            self.table.replace(self._report(bars, rates), label)
+            self.table.replace(self._report(bars, converter), label)
             return
-        repriced = repriced_bars(bars, batch, rates, self._catalog, self._settings)
+        repriced = repriced_bars(bars, batch, converter.joinable_rates(), self._catalog, self._settings)
         tickers = repriced.select(symbol_root("ticker_full").alias("ticker")).union(self._misfiled.read())
         touched = materialise(tickers.distinct(), "touched")
         needed = bars.join(touched.toDF("root"), symbol_root("ticker_full") == F.col("root"), "left_semi")
-        self.table.merge(self._report(needed, rates), touched, label)
+        self.table.merge(self._report(needed, converter), touched, label)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _report(self, bars: DataFrame, rates: DataFrame) -> DataFrame:
-        prices = convert(latest_deliveries(bars), rates, self._catalog, self._settings)
-        return performance_snapshot(prices, self._settings.today)
+    def _report(self, bars: DataFrame, converter: Converter) -> DataFrame:
+        return performance_snapshot(converter.convert(bars, self._catalog), self._settings.today)
 
 
 def _misfiled_tickers(stored: DataFrame) -> DataFrame:

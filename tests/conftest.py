@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from closebell.session import build_session
 from closebell.storage.store import Store
+from tests.awkward_market import write_awkward_market, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +42,33 @@ def data_root() -> Path:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_market(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, {})
+    return folder
+
+
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
+    """Starts ``job(session, *parameters)`` for all selected cases of a test, several at a time.
+
+    A Spark job over a few rows leaves most cores idle. The result maps parameters to futures.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test: Callable, job: Callable) -> dict[tuple, Future]:
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        return {tuple(case.values()): pool.submit(job, spark.newSession(), **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
