@@ -15,6 +15,10 @@ from closebell.sources import schemas
 # possessive, so a description of any length is matched without backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+# Spark's CSV parser drops some NUL characters, so they pass through it escaped.
+_WITHOUT_NUL = "replace(replace({}, '%', '%25'), char(0), '%00')"
+_WITH_NUL = "replace(replace({}, '%00', char(0)), '%25', '%')"
+
 DETAILS = ("currency", "description", "fund_type")
 
 
@@ -58,13 +62,14 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_catalog(lines: DataFrame, layout: Layout) -> DataFrame:
     """One catalog row per well-formed line. Text stays as written and empty fields are null."""
-    accepted = _judged(lines, layout).where("reason IS NULL").select("fields.*")
+    fields = (F.expr(_WITH_NUL.format(f"fields.{name}")).alias(name) for name in layout.fields)
+    accepted = _screened(lines, layout).where("reason IS NULL").select(*fields)
     return accepted.withColumn("ticker_full", F.col(layout.symbol))
 
 
 def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines that are neither header, blank nor well-formed, with their place and the ``reason``."""
-    return _judged(lines, layout).where("reason IS NOT NULL").select(*schemas.REJECTED_LINES.names)
+    return _screened(lines, layout).where("reason IS NOT NULL").select(*schemas.REJECTED_LINES.names)
 
 
 def listings(catalog: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ def listing_details(catalog: DataFrame) -> DataFrame:
     return first_per_key(described, ["ticker_full"], [F.asc_nulls_last(name) for name in DETAILS])
 
 
-def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
+def _screened(lines: DataFrame, layout: Layout) -> DataFrame:
     """Data lines with their parsed ``fields`` and the ``reason`` to reject them, if any.
 
     The CSV parser repairs stray quotes silently, so a pattern decides whether a line is well-formed.
@@ -91,6 +96,6 @@ def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     return (
         lines.where("line_no != 1 AND trim(line) != ''")
-        .withColumn("fields", F.from_csv("line", schema, {"escape": '"'}))
+        .withColumn("fields", F.from_csv(F.expr(_WITHOUT_NUL.format("line")), schema, {"escape": '"'}))
         .withColumn("reason", reason)
     )
