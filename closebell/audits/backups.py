@@ -25,9 +25,11 @@ def audit_backups(audit_log: DataFrame, files: DataFrame) -> DataFrame:
         F.count("*").alias("audit_rows"), F.max("create_timestamp").alias("last_logged")
     )
     # One undated row per file makes a file without readable bars show up with a count of 0.
-    dates = parse_bar_files(files, _PATH).select(_PATH, "date").unionByName(files.select(_PATH), allowMissingColumns=True)
+    dates = parse_bar_files(files, _PATH).select(_PATH, "date").union(files.selectExpr(_PATH, "NULL"))
     contents = dates.groupBy(_PATH).agg(
-        F.count("date").alias("file_rows"), utc_day("min(date)").alias("first_day"), utc_day("max(date)").alias("last_day")
+        F.count("date").alias("file_rows"),
+        utc_day("min(date)").alias("first_day"),
+        utc_day("max(date)").alias("last_day"),
     )
     status = F.expr(f"""
         CASE WHEN file_rows IS NULL THEN 'missing_file'

@@ -42,18 +42,15 @@ def faulty_bars(stored: DataFrame) -> DataFrame:
 
 def count_faults(stored: DataFrame) -> DataFrame:
     """Per ticker, how many rows have each fault, are untraded, or are ``surplus`` versions of a bar."""
-    rules = FAULTS | {"bars": "true", "untraded": "coalesce(volume, 0) <= 0", "faulty": _IS_FAULTY}
+    rules = {"bars": "true", **FAULTS, "untraded": "coalesce(volume, 0) <= 0", "faulty": _IS_FAULTY}
     per_bar = (
         with_finite_numbers(stored)
         .groupBy("ticker", *schemas.BAR_KEY)
         .agg(*(F.expr(f"count_if({rule}) AS {name}") for name, rule in rules.items()))
     )
-    totals = per_bar.groupBy("ticker").agg(
-        F.expr("sum(IF(date IS NULL, 0, bars - 1)) AS surplus"), *(F.sum(name).alias(name) for name in rules)
-    )
-    return totals.select(
-        "ticker", "bars", "undated", "surplus", "missing_price", "non_positive_price", "broken_range", "untraded", "faulty"
-    )
+    bars, undated, *others = (F.sum(name).alias(name) for name in rules)
+    surplus = F.expr("sum(IF(date IS NULL, 0, bars - 1)) AS surplus")
+    return per_bar.groupBy("ticker").agg(bars, undated, surplus, *others)
 
 
 def audit_conversion(prices: DataFrame, settings: Settings, stale_after_hours: int = 96) -> DataFrame:

@@ -59,5 +59,7 @@ def alias_groups(legacy_catalog: DataFrame) -> DataFrame:
     roots = connected_components(links).withColumnRenamed("node", "ticker_full")
     members = listings(legacy_catalog).join(roots, "ticker_full", "left")
     members = members.withColumn("root", F.coalesce("root", "ticker_full"))
-    groups = members.groupBy("root").agg(F.min("ticker_full").alias("group_symbol"), F.count("*").alias("group_listings"))
+    groups = members.groupBy("root").agg(
+        F.min("ticker_full").alias("group_symbol"), F.count("*").alias("group_listings")
+    )
     return members.join(groups, "root").drop("root")

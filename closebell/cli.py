@@ -23,6 +23,7 @@ from closebell.settings import PINNED, Settings
 from closebell.sources.catalog import LAYOUTS, read_catalog_files
 from closebell.sources.inputs import Inputs
 from closebell.storage.database import Database
+from closebell.storage.scratch import temporary_scratch
 from closebell.storage.store import Store
 from closebell.streaming.health import FeedHealthStream
 from closebell.streaming.loading import AppendStream, RefreshStream
@@ -41,7 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("closebell").setLevel(logging.INFO)
-    options.run(options)
+    with temporary_scratch():
+        options.run(options)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from closebell.session import side_by_side
 from closebell.settings import Settings
 from closebell.sources.catalog import LAYOUTS, parse_catalog, rejected_lines
-from closebell.sources.feed import normalise, rejected_deliveries
+from closebell.sources.feed import rejected_deliveries
 from closebell.storage.store import Store
 
 
 def load_catalog(store: Store, lines: DataFrame, settings: Settings) -> DataFrame:
     """Replace the catalog table and its table of rejected lines, and return the catalog as written."""
     layout = LAYOUTS[settings.catalog_layout]
-    store.rejected_lines.replace(rejected_lines(lines, layout))
-    store.catalog.replace(parse_catalog(lines, layout).to(store.catalog.schema))
+    side_by_side(
+        store.spark,
+        lambda: store.rejected_lines.replace(rejected_lines(lines, layout)),
+        lambda: store.catalog.replace(parse_catalog(lines, layout).to(store.catalog.schema)),
+    )
     return store.catalog.read().select(layout.columns)
 
 
-def screen_feed(store: Store, deliveries: DataFrame) -> DataFrame:
-    """Replace the table of rejected deliveries, and return the others as typed bars."""
+def set_aside_unreadable(store: Store, deliveries: DataFrame) -> None:
+    """Replace the table of rejected deliveries by the unreadable ones among these."""
     store.rejected_deliveries.replace(rejected_deliveries(deliveries))
-    return normalise(deliveries)

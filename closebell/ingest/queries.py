@@ -21,6 +21,7 @@ from closebell.sources.bars import deduplicate
 from closebell.sources.catalog import listings
 from closebell.sources.inputs import Inputs
 from closebell.storage.database import Database
+from closebell.storage.scratch import temporary_scratch
 from closebell.storage.store import Store
 
 
@@ -41,7 +42,9 @@ def legacy_catalog_load(spark: SparkSession, data_dir: str, settings: Settings =
 
 def normalised_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's deliveries as typed bars, after the unreadable ones are set aside."""
-    return intake.screen_feed(Store.empty(spark), Inputs(spark, data_dir)["provider_bars"])
+    inputs = Inputs(spark, data_dir)
+    intake.set_aside_unreadable(Store.empty(spark), inputs["provider_bars"])
+    return inputs.feed()
 
 
 def archived_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +107,8 @@ def refresh_restart(spark: SparkSession, data_dir: str, settings: Settings = PIN
     inputs = Inputs(spark, data_dir)
     interrupted = Store.working_copy(inputs)
     logged_before = interrupted.audit_log.read()
-    prepare(interrupted, *_run_inputs(inputs, settings))
+    with temporary_scratch():
+        prepare(interrupted, *_run_inputs(inputs, settings))
 
     store = Store(spark, interrupted.root)
     refresh(store, *_run_inputs(inputs, settings))
@@ -131,7 +135,7 @@ def refresh_and_export(
     inputs = Inputs(spark, data_dir)
     database = database or Database.in_process()
     run_nightly(Store.working_copy(inputs), *_run_inputs(inputs, settings), export_to=database)
-    return database.read_table(spark, SNAPSHOT_VIEW)
+    return database.read_table(spark, SNAPSHOT_VIEW, split=("r_1mo", -8, 8))
 
 
 def archive_replay(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

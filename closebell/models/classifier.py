@@ -72,7 +72,7 @@ def _error_sum(square: str) -> Column:
 
 def _improvements(returns: DataFrame) -> DataFrame:
     """By how much each ``candidate`` type's mean return predicts a listing better than a return of 0 does."""
-    totals = materialise(daily_type_totals(returns).withColumnRenamed("fund_type", "candidate"), "totals")
+    totals = daily_type_totals(returns).withColumnRenamed("fund_type", "candidate")
     is_own = F.expr("fund_type <=> candidate")
     others = F.col("members") - is_own.cast("int")
     others_total = F.when(is_own, (F.col("total") - return_units("ret")).cast("double")).otherwise(F.col("whole"))

@@ -28,13 +28,14 @@ def risk_profile_clusters(funds: DataFrame, clusters: int = 6) -> DataFrame:
     """Each fund of a snapshot that has all three measures, with its ranks and its ``cluster``."""
     measured = materialise(funds.select("ticker", *_AXES.values()).dropna(), "funds")
     points = materialise(with_counts_below(measured, _AXES).select("ticker", *_AXES), "points")
-    count = points.count()
-    label = _nearest(_fit_centres(points, count, clusters)) if count else F.lit(0)
-    return points.select("ticker", *(F.expr(f"try_divide({axis}, {count}) AS {axis}") for axis in _AXES), label.alias("cluster"))
+    count, top_rank = points.agg(F.count("*"), F.max(F.greatest(*_AXES))).first()
+    label = _nearest(_fit_centres(points, count, top_rank, clusters)) if count else F.lit(0)
+    shares = (F.expr(f"try_divide({axis}, {count}) AS {axis}") for axis in _AXES)
+    return points.select("ticker", *shares, label.alias("cluster"))
 
 
-def _fit_centres(points: DataFrame, count: int, clusters: int) -> np.ndarray:
-    cell = F.array(*(F.expr(f"{axis} * {_CELLS_PER_AXIS} DIV {count}") for axis in _AXES))
+def _fit_centres(points: DataFrame, count: int, top_rank: int, clusters: int) -> np.ndarray:
+    cell = F.array(*(F.expr(f"{axis} * {_CELLS_PER_AXIS} DIV {top_rank + 1}") for axis in _AXES))
     centres = _weighted_k_means(*_group_means(points, cell), clusters)
     for _ in range(_MAX_STEPS):
         means, _sizes = _group_means(points, _nearest(centres))
@@ -46,11 +47,12 @@ def _fit_centres(points: DataFrame, count: int, clusters: int) -> np.ndarray:
 
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre nearest to a row's point."""
-    distances = ", ".join(
+    distances = (
         " + ".join(f"pow({axis} - {place!r}D, 2)" for axis, place in zip(_AXES, centre, strict=True))
         for centre in centres.tolist()
     )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+    options = ", ".join(f"struct({distance} AS distance, {index} AS index)" for index, distance in enumerate(distances))
+    return F.expr(f"array_min(array({options})).index")
 
 
 def _group_means(points: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:

@@ -66,7 +66,10 @@ def _examples(daily: DataFrame) -> DataFrame:
         name: 100 * F.sqrt(TRADING_DAYS_PER_YEAR * mean_square.over(series.rowsBetween(start, Window.currentRow)))
         for name, start in _PREDICTORS.items()
     }
-    outcome = {"realised_vol": F.lead("trailing_vol", _MONTH).over(series), "realised_by": F.lead("day", _MONTH).over(series)}
+    outcome = {
+        "realised_vol": F.lead("trailing_vol", _MONTH).over(series),
+        "realised_by": F.lead("day", _MONTH).over(series),
+    }
     return (
         daily.where("ret IS NOT NULL")
         .withColumns({**predictors, "returns": F.row_number().over(series)})

@@ -74,8 +74,8 @@ def _bucketed(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
 
 def _possible_peers(vectors: DataFrame, peers: int) -> DataFrame:
     """Of listings with identical vectors only the first few can win a tie, so copies cost linear time."""
-    fingerprints = vectors.selectExpr("ticker_full", "xxhash64(slots, rets) AS first", "xxhash64(rets, slots) AS second")
-    leaders = top_per_key(fingerprints, ["first", "second"], ["ticker_full"], peers + 1)
+    fingerprints = vectors.selectExpr("ticker_full", "xxhash64(slots, rets) AS high", "xxhash64(rets, slots) AS low")
+    leaders = top_per_key(fingerprints, ["high", "low"], ["ticker_full"], peers + 1)
     return leaders.selectExpr("ticker_full", "true AS can_be_peer")
 
 

@@ -15,6 +15,7 @@ from closebell.settings import TRADING_DAYS_PER_YEAR
 # A shorter series cannot tell two regimes apart, and is labelled calm throughout.
 MIN_DAYS = 60
 
+_FITTING_TASKS = 32
 _MAX_STEPS = 200
 _TOLERANCE = 1e-4
 
@@ -32,7 +33,9 @@ def volatility_regimes(index: DataFrame) -> DataFrame:
 
     The labels describe history: they are smoothed over the whole series, later days included.
     """
-    return index.select("fund_type", "day", "ret").groupBy("fund_type").applyInPandas(_label_days, _SCHEMA)
+    # The series are small but slow to fit, and by their size alone Spark would put them all in one task.
+    spread = index.select("fund_type", "day", "ret").repartition(_FITTING_TASKS, "fund_type")
+    return spread.groupBy("fund_type").applyInPandas(_label_days, _SCHEMA)
 
 
 def _label_days(series: pd.DataFrame) -> pd.DataFrame:

@@ -22,13 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two text columns, and direction does not matter. Roots have no row of their own,
     and links to null or to the node itself are ignored.
     """
-    edges = _contracted(links.toDF("node", "root").where("node != root"))
+    edges = _collapsed(links.toDF("node", "root").where("node != root"))
     while not _all_stars(edges):
-        edges = _contracted(_small_star(_large_star(edges)))
+        edges = _collapsed(_small_star(_large_star(edges)))
     return edges
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _collapsed(edges: DataFrame) -> DataFrame:
     return materialise(edges.mapInPandas(_stars_within_batches, "node STRING, root STRING").distinct(), "links")
 
 

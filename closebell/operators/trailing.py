@@ -56,27 +56,25 @@ def with_trailing_means(rows: DataFrame, value: str, series: WindowSpec, spans:
     return totalled.withColumns(before).withColumns(means).drop("_totals")
 
 
-def with_trailing_scatter(rows: DataFrame, series: WindowSpec, frames: Mapping[str, tuple[str, int]]) -> DataFrame:
+def with_trailing_variances(rows: DataFrame, series: WindowSpec, frames: Mapping[str, tuple[str, int]]) -> DataFrame:
     """Add one struct per ``name: (column, length)``, describing the column's last ``length`` rows.
 
-    Its field ``n`` counts their non-null values. ``scatter`` is the sum of those values' squared
-    deviations from their mean, and exactly 0 if they are all equal. The values are expected to be
-    of the size of log returns.
+    Its field ``n`` counts their non-null values. ``variance`` is those values' population variance,
+    and exactly 0 if they are all equal. The values are expected to be of the size of log returns.
     """
     short = {name: frame for name, frame in frames.items() if frame[1] <= _SHORT_FRAME_ROWS}
     long = {name: frame for name, frame in frames.items() if name not in short}
     if short:
-        rows = rows.withColumns({name: _sliding_scatter(*frame, series) for name, frame in short.items()})
-    return _with_running_scatter(rows, series, long) if long else rows
+        rows = rows.withColumns({name: _sliding_variance(*frame, series) for name, frame in short.items()})
+    return _with_running_variances(rows, series, long) if long else rows
 
 
-def _sliding_scatter(value: str, length: int, series: WindowSpec) -> Column:
+def _sliding_variance(value: str, length: int, series: WindowSpec) -> Column:
     frame = series.rowsBetween(1 - length, Window.currentRow)
-    scatter = F.coalesce(F.regr_sxx(value, value).over(frame), F.lit(0.0))
-    return F.struct(F.count(value).over(frame).alias("n"), scatter.alias("scatter"))
+    return F.struct(F.count(value).over(frame).alias("n"), F.var_pop(value).over(frame).alias("variance"))
 
 
-def _with_running_scatter(rows: DataFrame, series: WindowSpec, frames: Mapping[str, tuple[str, int]]) -> DataFrame:
+def _with_running_variances(rows: DataFrame, series: WindowSpec, frames: Mapping[str, tuple[str, int]]) -> DataFrame:
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals, streaks = {}, {}
@@ -86,7 +84,8 @@ def _with_running_scatter(rows: DataFrame, series: WindowSpec, frames: Mapping[s
         totals[f"_totals_{value}"] = _running_totals(value, parts, series)
         totals[f"_last_{value}"] = F.last(value, ignorenulls=True).over(earlier)
         # How many values came before the present streak of equal ones.
-        streaks[f"_unlike_{value}"] = F.expr(f"max(IF({value} != _last_{value}, _totals_{value}.n - 1, 0))").over(so_far)
+        before_change = f"IF({value} != _last_{value}, _totals_{value}.n - 1, 0)"
+        streaks[f"_unlike_{value}"] = F.expr(f"max({before_change})").over(so_far)
 
     before, results = {}, {}
     for name, (value, length) in frames.items():
@@ -95,5 +94,5 @@ def _with_running_scatter(rows: DataFrame, series: WindowSpec, frames: Mapping[s
         all_equal = f"_unlike_{value} <= coalesce({name}.n, 0)"
         scatter = f"IF({all_equal}, 0D, greatest({squares} - {total} * {total} / {count}, 0D))"
         before[name] = F.lag(now, length).over(series)
-        results[name] = F.expr(f"named_struct('n', {count}, 'scatter', {scatter})")
+        results[name] = F.expr(f"named_struct('n', {count}, 'variance', try_divide({scatter}, {count}))")
     return rows.withColumns(totals).withColumns(streaks | before).withColumns(results).drop(*totals, *streaks)

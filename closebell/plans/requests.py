@@ -7,7 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import DAY_MICROS, HOUR_MICROS, local_day, utc_day, weekday_end, weekday_start, weekdays_in
+from closebell.functions.dates import (
+    DAY_MICROS,
+    HOUR_MICROS,
+    local_day,
+    utc_day,
+    weekday_end,
+    weekday_start,
+    weekdays_in,
+)
 from closebell.operators.intervals import merge_ranges, range_join
 from closebell.settings import Settings
 from closebell.sources.catalog import listings
@@ -76,8 +84,20 @@ def covered_bars(feed: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def interior_gaps(stored: DataFrame, settings: Settings, min_weekdays: int = 3) -> DataFrame:
-    """A request for every run of at least ``min_weekdays`` weekdays without a bar inside a history."""
-    days = stored.where("date IS NOT NULL").select("ticker_full", local_day("date", settings.zone).alias("day")).distinct()
+    """A request for every run of at least ``min_weekdays`` weekdays without a bar inside a history.
+
+    The days travel through the shuffles as bitmaps, 64 to a row.
+    """
+    days = (
+        stored.where("date IS NOT NULL")
+        .withColumn("number", F.unix_date(local_day("date", settings.zone)))
+        .groupBy("ticker_full", F.expr("number - pmod(number, 64) AS first"))
+        .agg(F.expr("bit_or(shiftleft(1L, pmod(number, 64))) AS bitmap"))
+        .repartition("ticker_full")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("bit_get(bitmap, bit) = 1")
+        .selectExpr("ticker_full", "date_from_unix_date(first + bit) AS day")
+    )
     day_after_previous = F.date_add(F.lag("day").over(Window.partitionBy("ticker_full").orderBy("day")), 1)
     return (
         days.withColumn("first_missing", day_after_previous)

@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT DISTINCT ticker_full, timezone('Europe/Paris', date)::DATE AS day FROM historical_prices WHERE date IS NOT NULL
+    SELECT DISTINCT ticker_full, timezone('Europe/Paris', date)::DATE AS day
+    FROM historical_prices
+    WHERE date IS NOT NULL
 ), steps AS (
     SELECT *, lead(day) OVER (PARTITION BY ticker_full ORDER BY day) - day AS step FROM days
 ), skipped AS (

@@ -43,7 +43,8 @@ def with_move_scores(moves: DataFrame, rules: ReportRules) -> DataFrame:
     recent = by_listing().rangeBetween(-rules.score_days * DAY_MICROS, Window.currentRow)
     scored = {f"z_{horizon}": f"move_{rules.return_offsets[horizon]}" for horizon in rules.scored_horizons}
     spreads = moves.withColumns({name: F.stddev_pop(move).over(recent) for name, move in scored.items()})
-    return spreads.withColumns({name: two_decimals(f"try_divide(abs({move}), {name})") for name, move in scored.items()})
+    scores = {name: two_decimals(f"try_divide(abs({move}), {name})") for name, move in scored.items()}
+    return spreads.withColumns(scores)
 
 
 def with_average_distances(prices: DataFrame, rules: ReportRules) -> DataFrame:

@@ -16,7 +16,9 @@ from closebell.reports import performance, prices, rankings, ratios, rolling, sn
 from closebell.reports.prices import read_prices
 from closebell.reports.rules import CORRECTED, ESTABLISHED
 from closebell.settings import PINNED, Settings, years_before
+from closebell.sources.catalog import listings
 from closebell.sources.inputs import Inputs
+from closebell.storage.scratch import materialise
 from closebell.storage.store import Store
 
 _BACKFILL_CUTS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
@@ -83,12 +85,14 @@ def horizon_returns(spark: SparkSession, data_dir: str, settings: Settings = PIN
 
 def move_zscores(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """How large each price move is against the spread of such moves in the last three weeks."""
-    return _read_metrics(spark, data_dir, settings).selectExpr("ticker_full", "date AS dt", *ESTABLISHED.score_columns)
+    metrics = _read_metrics(spark, data_dir, settings)
+    return metrics.selectExpr("ticker_full", "date AS dt", *ESTABLISHED.score_columns)
 
 
 def moving_average_distances(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """How far each price lies above or below its three moving averages, without the other metrics' cost."""
-    return _read_metrics(spark, data_dir, settings).selectExpr("ticker_full", "date AS dt", *ESTABLISHED.average_columns)
+    metrics = _read_metrics(spark, data_dir, settings)
+    return metrics.selectExpr("ticker_full", "date AS dt", *ESTABLISHED.average_columns)
 
 
 def performance_history(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -130,7 +134,12 @@ def risk_adjusted_snapshot(spark: SparkSession, data_dir: str, settings: Setting
 
 def risk_adjusted_history(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Sharpe-style ratios on every bar, using only what was known at that time."""
-    return ratios.risk_adjusted_history(read_prices(spark, data_dir, settings), settings.risk_free_ticker)
+    inputs = Inputs(spark, data_dir)
+    bars, catalog, ticker = inputs["historical_prices"], inputs["ticker_ref"], settings.risk_free_ticker
+    converter = prices.Converter(bars, settings)
+    symbols = materialise(listings(bars.where(F.col("ticker") == ticker)), "symbols")
+    risk_free = converter.convert(bars.join(symbols, "ticker_full", "left_semi"), catalog)
+    return ratios.risk_adjusted_history(converter.convert(bars, catalog), risk_free, ticker)
 
 
 def composite_score_view(

@@ -41,7 +41,9 @@ def composite_score(spark: SparkSession, settings: Settings, definition: str = D
     in a single task.
     """
     candidates = spark.sql(definition, {"current_since": settings.current_since})
-    criteria = {f"{name.removesuffix(_CRITERION)}_points": name for name in candidates.columns if name.endswith(_CRITERION)}
+    criteria = {
+        f"{name.removesuffix(_CRITERION)}_points": name for name in candidates.columns if name.endswith(_CRITERION)
+    }
     if not criteria:
         raise ValueError(f"The definition has no column whose name ends in {_CRITERION}")
     funds = materialise(candidates.dropna(subset=list(criteria.values())), "criteria")

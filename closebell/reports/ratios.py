@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from closebell.functions.numeric import log_return, two_decimals
 from closebell.operators.intervals import asof_join
 from closebell.operators.selection import first_per_key
-from closebell.operators.trailing import with_trailing_scatter
+from closebell.operators.trailing import with_trailing_variances
 from closebell.reports.performance import with_metrics
 from closebell.reports.prices import by_listing
 from closebell.reports.rules import ESTABLISHED, ReportRules
 from closebell.settings import TRADING_DAYS_PER_YEAR
+from closebell.storage.scratch import materialise
 
 _MIN_RETURNS = 20
 
@@ -26,7 +27,9 @@ def risk_adjusted_snapshot(snapshot: DataFrame, risk_free_ticker: str, rules: Re
     volatility. The risk-free returns come in as a scalar subquery, so there is no join.
     """
     own_returns = F.when(F.col("ticker") == risk_free_ticker, F.struct("ticker_full", *rules.return_columns))
-    ratios = {f"{name}_s": two_decimals(f"try_divide({name} - risk_free.{name}, vol_1y)") for name in rules.return_columns}
+    ratios = {
+        f"{name}_s": two_decimals(f"try_divide({name} - risk_free.{name}, vol_1y)") for name in rules.return_columns
+    }
     return (
         snapshot.withColumn("risk_free", snapshot.agg(F.min(own_returns)).scalar())
         .where("risk_free IS NOT NULL")
@@ -36,23 +39,37 @@ def risk_adjusted_snapshot(snapshot: DataFrame, risk_free_ticker: str, rules: Re
     )
 
 
-def risk_adjusted_history(prices: DataFrame, risk_free_ticker: str, horizons: Sequence[str] = ("1mo", "1y")) -> DataFrame:
-    """The ratios on every bar, against the risk-free return and the volatility known at that time."""
-    returns = with_metrics(prices)
-    risk_free = first_per_key(returns.where(F.col("ticker") == risk_free_ticker), ["clock"], ["ticker_full"]).selectExpr(
-        "ticker AS benchmark", "clock AS benchmark_clock", *(f"r_{horizon} AS free_{horizon}" for horizon in horizons)
+def _benchmark_returns(prices: DataFrame, ticker: str, horizons: Sequence[str]) -> DataFrame:
+    """One ticker's returns at each time; a tie between its listings goes to the least symbol.
+
+    They are materialised, so that Spark broadcasts them if, and only if, they are small.
+    """
+    own = first_per_key(with_metrics(prices).where(F.col("ticker") == ticker), ["clock"], ["ticker_full"])
+    returns = (f"r_{horizon} AS benchmark_{horizon}" for horizon in horizons)
+    return materialise(own.selectExpr("ticker AS benchmark", "clock AS benchmark_clock", *returns), "benchmark")
+
+
+def risk_adjusted_history(
+    prices: DataFrame, risk_free_prices: DataFrame, risk_free_ticker: str, horizons: Sequence[str] = ("1mo", "1y")
+) -> DataFrame:
+    """The ratios on every bar, against the risk-free return and the volatility known at that time.
+
+    ``risk_free_prices`` is the part of ``prices`` with the risk-free ticker's listings, or all of it.
+    """
+    returns = (
+        with_metrics(prices)
+        .withColumn("previous", F.lag("price").over(by_listing()))
+        .withColumns({"log_return": log_return("price", "previous"), "benchmark": F.lit(risk_free_ticker)})
     )
-    logged = returns.withColumn("previous", F.lag("price").over(by_listing()))
-    logged = logged.withColumn("log_return", log_return("price", "previous"))
-    measured = with_trailing_scatter(logged, by_listing(), {"year": ("log_return", TRADING_DAYS_PER_YEAR)})
-    volatility = f"100 * sqrt({TRADING_DAYS_PER_YEAR} * year.scatter / year.n)"
+    measured = with_trailing_variances(returns, by_listing(), {"year": ("log_return", TRADING_DAYS_PER_YEAR)})
+    risk_free = _benchmark_returns(risk_free_prices, risk_free_ticker, horizons)
     return (
-        asof_join(measured.withColumn("benchmark", F.lit(risk_free_ticker)), risk_free, "benchmark", "clock", "benchmark_clock")
+        asof_join(measured, risk_free, "benchmark", "clock", "benchmark_clock")
         .selectExpr(
             "ticker_full",
             "date AS dt",
-            *(f"r_{horizon} - free_{horizon} AS excess_{horizon}" for horizon in horizons),
-            f"IF(year.n >= {_MIN_RETURNS}, {volatility}, NULL) AS vol_1y",
+            *(f"r_{horizon} - benchmark_{horizon} AS excess_{horizon}" for horizon in horizons),
+            f"IF(year.n >= {_MIN_RETURNS}, 100 * sqrt({TRADING_DAYS_PER_YEAR} * year.variance), NULL) AS vol_1y",
         )
         .selectExpr("*", *(f"try_divide(excess_{horizon}, vol_1y) AS r_{horizon}_s" for horizon in horizons))
     )

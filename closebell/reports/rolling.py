@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from closebell.functions.numeric import log_return
 from closebell.operators.selection import top_per_key
 from closebell.operators.sequences import hot_keys, split_into_blocks
-from closebell.operators.trailing import with_trailing_scatter
+from closebell.operators.trailing import with_trailing_variances
 from closebell.sources.bars import deduplicate
 from closebell.sources.schemas import INSTANT, NUMBER, TEXT, columns
 from closebell.storage.scratch import materialise
@@ -83,7 +83,7 @@ class VolatilityTable:
     def rebuild(self, bars: DataFrame) -> DataFrame:
         """Replace the table, as is needed once history has been restated, and return it as written."""
         if self._tails.version():
-            self._tails.replace(self._tails.read().limit(0))
+            self._tails.clear()
         self.table.replace(rolling_volatility(bars, self._specs))
         return self.table.read()
 
@@ -114,7 +114,8 @@ def _reach(specs: Sequence[VolatilitySpec]) -> int:
 def _wide(unique_bars: DataFrame, specs: Sequence[VolatilitySpec], hot: Sequence[str]) -> DataFrame:
     named = (F.col(f"spec_{index}").alias(spec.name) for index, spec in enumerate(specs))
     longest = max(range(len(specs)), key=lambda index: specs[index].window_rows)
-    return _measure(unique_bars, specs, hot).where(f"spec_{longest} IS NOT NULL").select("ticker", "close", "date", *named)
+    warmed_up = _measure(unique_bars, specs, hot).where(f"spec_{longest} IS NOT NULL")
+    return warmed_up.select("ticker", "close", "date", *named)
 
 
 def _measure(unique_bars: DataFrame, specs: Sequence[VolatilitySpec], hot: Sequence[str]) -> DataFrame:
@@ -126,7 +127,8 @@ def _measure(unique_bars: DataFrame, specs: Sequence[VolatilitySpec], hot: Seque
     returns = returns.withColumns({name: F.coalesce(log_return("close", name), F.lit(0.0)) for name in lags})
     frames = {f"spec_{index}": (f"return_{spec.lag_rows}", spec.window_rows) for index, spec in enumerate(specs)}
     volatilities = {
-        name: F.expr(f"IF({name}.n = {rows}, sqrt({name}.scatter / {rows - 1} * {rows}), NULL)")
+        name: F.expr(f"IF({name}.n = {rows}, {rows} * sqrt({name}.variance / {rows - 1}), NULL)")
         for name, (_, rows) in frames.items()
     }
-    return with_trailing_scatter(returns, series, frames).where("is_own AND close IS NOT NULL").withColumns(volatilities)
+    measured = with_trailing_variances(returns, series, frames)
+    return measured.where("is_own AND close IS NOT NULL").withColumns(volatilities)

@@ -51,7 +51,8 @@ def month_end_volatility(prices: DataFrame, rules: ReportRules = ESTABLISHED) ->
     def month(day: str) -> str:
         return f"(year({day}) * 12 + month({day}) - 1)"
 
-    year_later = "last_day(add_months(previous_day, 12))"
+    # The year up to a month end starts on, or in February just before, the end of that month a year earlier.
+    starts_a_year = "add_months(last_day(add_months(previous_day, 12)), -12) <= previous_day"
     moments = (
         log_returns(prices, rules)
         .where("log_return IS NOT NULL")
@@ -59,7 +60,7 @@ def month_end_volatility(prices: DataFrame, rules: ReportRules = ESTABLISHED) ->
         .groupBy(
             "ticker_full",
             F.expr(f"{month('next_midnight')} AS first_month"),
-            F.expr(f"{month('previous_day')} + IF(add_months({year_later}, -12) <= previous_day, 12, 11) AS last_month"),
+            F.expr(f"{month('previous_day')} + IF({starts_a_year}, 12, 11) AS last_month"),
         )
         .agg(F.count("*").alias("n"), F.avg("log_return").alias("mean"), F.var_pop("log_return").alias("variance"))
     )

@@ -57,7 +57,8 @@ def value_at_risk(daily: DataFrame, window: int = 250) -> DataFrame:
     whole = by_listing().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     long_enough = daily.withColumn("returns", F.count("ret").over(whole)).where(F.col("returns") > window)
     schema = "ticker_full STRING, day DATE, ret DOUBLE, var_95 DOUBLE, shortfall_95 DOUBLE"
-    return _returns_by_listing(long_enough).applyInArrow(tail_losses, schema).withColumn("is_breach", F.expr("ret < -var_95"))
+    limits = _returns_by_listing(long_enough).applyInArrow(tail_losses, schema)
+    return limits.withColumn("is_breach", F.expr("ret < -var_95"))
 
 
 def ewma_volatility(daily: DataFrame, decay: float = 0.94) -> DataFrame:

@@ -23,9 +23,12 @@ def fund_type_index(daily: DataFrame) -> DataFrame:
 
 
 def daily_type_totals(returns: DataFrame) -> DataFrame:
-    """Per fund type and day, the number of ``members`` and the exact ``total`` of their return units."""
+    """Per fund type and day, the number of ``members`` and the exact ``total`` of their return units.
+
+    The totals are materialised, so that Spark broadcasts them if, and only if, they are small.
+    """
     typed = returns.where("fund_type IS NOT NULL").groupBy("fund_type", "day")
-    return typed.agg(F.count("*").alias("members"), F.sum(return_units("ret")).alias("total"))
+    return materialise(typed.agg(F.count("*").alias("members"), F.sum(return_units("ret")).alias("total")), "totals")
 
 
 def fund_type_beta(daily: DataFrame, settings: Settings, min_days: int = 60) -> DataFrame:
@@ -33,10 +36,8 @@ def fund_type_beta(daily: DataFrame, settings: Settings, min_days: int = 60) ->
 
     The peers' mean is the type's total less the listing's own return, so no listings are paired.
     """
-    returns = materialise(
-        last_year_returns(daily, settings).where("fund_type IS NOT NULL").select("ticker_full", "fund_type", "day", "ret"),
-        "returns",
-    )
+    typed = last_year_returns(daily, settings).where("fund_type IS NOT NULL")
+    returns = materialise(typed.select("ticker_full", "fund_type", "day", "ret"), "returns")
     peer_total = (F.col("total") - return_units("ret")).cast("double")
     return (
         returns.join(daily_type_totals(returns).where("members > 1"), ["fund_type", "day"])
@@ -78,9 +79,9 @@ def return_quantiles(daily: DataFrame, accuracy: int = 5_000) -> DataFrame:
     An estimate's rank is off by at most the number of returns divided by ``accuracy``.
     """
     quantiles = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+    sketched = F.percentile_approx("ret", list(quantiles.values()), accuracy)
     return (
         daily.where("ret IS NOT NULL AND fund_type IS NOT NULL")
         .groupBy("fund_type", F.year("day").alias("year"))
-        .agg(F.count("*").alias("returns"), F.percentile_approx("ret", list(quantiles.values()), accuracy).alias("found"))
-        .selectExpr("fund_type", "year", "returns", *(f"found[{place}] AS {name}" for place, name in enumerate(quantiles)))
+        .agg(F.count("*").alias("returns"), *(sketched[place].alias(name) for place, name in enumerate(quantiles)))
     )

@@ -48,7 +48,8 @@ def calendar_returns(daily: DataFrame) -> DataFrame:
             F.min("ret").alias("worst_ret"),
         )
     )
-    year_to_date = F.product("growth").over(Window.partitionBy("ticker_full", F.year("month_start")).orderBy("month_start"))
+    in_year = Window.partitionBy("ticker_full", F.year("month_start")).orderBy("month_start")
+    year_to_date = F.product("growth").over(in_year)
     return months.select(
         "ticker_full", "month_start", "days", "growth", year_to_date.alias("ytd_growth"), "best_ret", "worst_ret"
     )

@@ -1,5 +1,6 @@
 WITH years AS (
-    SELECT ticker_full, year(day)::INTEGER AS year, currency, arg_min(daily, day) AS opening, arg_max(daily, day) AS ending
+    SELECT ticker_full, year(day)::INTEGER AS year, currency,
+           arg_min(daily, day) AS opening, arg_max(daily, day) AS ending
     FROM $daily_returns AS daily
     GROUP BY ALL
 ), based AS (

@@ -1,14 +1,19 @@
-"""A Spark session tuned for these jobs. Any other session gives the same results."""
+"""A Spark session tuned for these jobs, though any other gives the same results, and jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split a join's hot partitions even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so date filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows down plan building.
@@ -25,3 +30,13 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("closebell").config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's tail leaves no executor idle, and return their results.
+
+    A failure is raised only when all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -53,4 +53,5 @@ def near_in_time(rows: DataFrame, batch: DataFrame, margin_micros: int = 0) -> D
     first, last = batch.agg(F.unix_micros(F.min("date")), F.unix_micros(F.max("date"))).first()
     if first is None:
         return rows.limit(0)
-    return rows.where(f"date BETWEEN timestamp_micros({first - margin_micros}) AND timestamp_micros({last + margin_micros})")
+    start, end = (F.timestamp_micros(F.lit(micros)) for micros in (first - margin_micros, last + margin_micros))
+    return rows.where(F.col("date").between(start, end))

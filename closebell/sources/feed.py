@@ -32,13 +32,16 @@ def combine_deliveries(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def normalise(deliveries: DataFrame) -> DataFrame:
-    """The readable deliveries as bars with both symbols, a true instant and the venue's ``trade_day``."""
+def normalise(deliveries: DataFrame, *carried: str) -> DataFrame:
+    """The readable deliveries as bars with both symbols, a true instant and the venue's ``trade_day``.
+
+    The ``carried`` columns are kept as well.
+    """
     readable = deliveries.where(F.col("ticker_full").isNotNull() & is_venue_time("date"))
     typed = readable.withColumns(
         {"ticker": symbol_root("ticker_full"), "trade_day": venue_day("date"), "date": venue_instant("date")}
     )
-    return with_finite_numbers(typed.select(*schemas.FEED_BARS.names))
+    return with_finite_numbers(typed.select(*schemas.FEED_BARS.names, *carried))
 
 
 def rejected_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Lists a folder and keeps small notes in it. It cannot delete anything."""
+    """Lists a folder and keeps small notes in it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
@@ -28,6 +28,10 @@ class Folder:
         """The folder's absolute address, which means the same from any working directory."""
         return self._files.makeQualified(self._root).toString()
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. This is only for scratch folders of the running job."""
+        self._files.delete(self._root, True)
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file; fails if it exists."""
         stream = self._files.create(self._hadoop_path(self._root, name), False)

@@ -5,11 +5,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.storage.folders import Folder
+
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 
+# The folders that ``materialise`` has made within the innermost ``temporary_scratch`` block.
+_MADE_IN_BLOCK: ContextVar[list[Folder] | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
@@ -36,4 +44,19 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    if (made := _MADE_IN_BLOCK.get()) is not None:
+        made.append(Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialise`` made within it, and nothing else."""
+    made: list[Folder] = []
+    token = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        for folder in made:
+            folder.remove()

@@ -1,7 +1,7 @@
 """A Parquet table whose every change is all or nothing.
 
 Plain Parquet cannot delete rows, and an overwrite that fails loses the old table. Here a change
-is one Spark write into a new numbered folder, which counts once Spark has marked it ``_SUCCESS``.
+is a Spark write into a new numbered folder, which counts once Spark has marked it ``_SUCCESS``.
 No file is ever rewritten or removed, so a failed job leaves the table as it was, and a DataFrame
 keeps showing the table as of the moment it was read. One job at a time may write to a table.
 """
@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from closebell.storage.folders import Folder
 
-_CHANGE_FOLDER = re.compile(r"change_id=(\d{10})-(clone|replace|append|merge)-(\w*)")
+_CHANGE_FOLDER = re.compile(r"change_id=(\d+)-(clone|replace|append|merge)-(\w*)")
 
 
 class _Change(NamedTuple):
@@ -57,6 +57,7 @@ class Table:
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._file_order = [*partition_by, *sort_by]
+        self._retired_path = f"{path}/retired_keys"
         self._folder = Folder(spark, path)
 
     def version(self) -> int:
@@ -70,25 +71,21 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it stands now; empty if it does not exist."""
         changes = self._in_force()
-        rows = self._scan(changes)
-        merges = [change for change in changes if change.kind == "merge"]
-        if merges:
+        rows = self._rows(changes)
+        if merges := [change for change in changes if change.kind == "merge"]:
             retired = (
-                self._scan(merges)
-                .where("is_retired_key")
+                self._scan(self._retired_path, [self.schema[name] for name in self.key], merges)
                 .groupBy(*(F.col(name).alias(f"_{name}") for name in self.key))
                 .agg(F.max("change_id").alias("_retired_by"))
             )
-            same_key = [F.expr(f"{name} = _{name}") for name in self.key]
-            rows = rows.where("is_retired_key IS NULL").join(
-                retired, [*same_key, F.expr("change_id < _retired_by")], "left_anti"
-            )
-        return rows.select(*self.schema.names)
+            same_key = " AND ".join(f"{name} = _{name}" for name in self.key)
+            rows = rows.join(retired, F.expr(f"{same_key} AND change_id < _retired_by"), "left_anti")
+        return rows.drop("change_id")
 
     def create(self) -> None:
         """Write the table without rows, unless it exists."""
         if not self.version():
-            self.replace(self.read())
+            self.clear()
 
     def clone(self, source: str) -> None:
         """Start from an existing Parquet table without copying it. The source is only ever read."""
@@ -98,23 +95,29 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these rows the whole table."""
-        self._write("replace", self._conformed(rows), label)
+        self._write("replace", rows, label)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.replace(self._rows([]))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add these rows, and return them as written."""
-        return self._scan([self._write("append", self._conformed(rows), label)]).select(*self.schema.names)
+        return self._rows([self._write("append", rows, label)]).drop("change_id")
 
     def merge(self, rows: DataFrame, retire: DataFrame, label: str = "") -> None:
         """In one step, delete every stored row whose key is in ``retire`` and add ``rows``.
 
         Only the keys and the new rows are written; ``read`` leaves out what they retire.
         """
-        keys = retire.select(*self.key, F.lit(True).alias("is_retired_key"))
-        self._write("merge", self._conformed(rows).unionByName(keys, allowMissingColumns=True), label)
+        if self.version():
+            self._write("merge", rows, label, retire)
+        else:
+            self._write("append", rows, label)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete every row whose key is among these."""
-        self.merge(self._scan([]), keys)
+        self.merge(self._rows([]), keys)
 
     def compact(self) -> None:
         """Rewrite the table as one clustered folder, after which reads touch no older one."""
@@ -140,20 +143,22 @@ class Table:
                 break
         return changes
 
-    def _scan(self, changes: Sequence[_Change]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("is_retired_key", BooleanType()).add("change_id", StringType())
-        folders = [f"{self.path}/{change.folder}" for change in changes if change.kind != "clone"]
-        if folders:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = self.spark.createDataFrame([], schema).limit(0)
-        if changes and changes[0].kind == "clone":
-            source = self.spark.read.schema(self.schema).parquet(self._folder.read_note(f"{changes[0].folder}/_SOURCE"))
-            rows = source.withColumn("change_id", F.lit("")).unionByName(rows, allowMissingColumns=True)
-        return rows
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
+    def _rows(self, changes: Sequence[_Change]) -> DataFrame:
+        """The rows that these changes brought, each with its change's number."""
+        if not changes:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        first, *later = changes
+        if first.kind != "clone":
+            return self._scan(self.path, self.schema.fields, changes)
+        source = self._folder.read_note(f"{first.folder}/_SOURCE")
+        rows = self.spark.read.schema(self.schema).parquet(source).withColumn("change_id", F.lit(first.number))
+        return rows.unionByName(self._rows(later)) if later else rows
+
+    def _scan(self, base: str, fields: Sequence[StructField], changes: Sequence[_Change]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*fields, StructField("change_id", StringType())]))
+        files = reader.option("basePath", base).parquet(*(f"{base}/{change.folder}" for change in changes))
+        number = "int(substring_index(change_id, '-', 1)) AS change_id"
+        return files.selectExpr(*(f"`{field.name}`" for field in fields), number)
 
     def _next_change(self, kind: str, label: str) -> _Change:
         number = max((change.number for change in self._attempts()), default=0) + 1
@@ -162,12 +167,20 @@ class Table:
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
         return _Change(folder, number, kind, label)
 
-    def _write(self, kind: str, rows: DataFrame, label: str) -> _Change:
+    def _write(self, kind: str, rows: DataFrame, label: str, retire: DataFrame | None = None) -> _Change:
         if label and (earlier := self._labelled(label)):
             return earlier
         change = self._next_change(kind, label)
+        # Taking the number first keeps a later attempt, or a second writer, out of this one's folders.
+        self._folder.write_note(f"{change.folder}/_STARTED", "")
+        if retire is not None:
+            self._conformed(retire, self.key).write.parquet(f"{self._retired_path}/{change.folder}")
+        rows = self._conformed(rows, self.schema.names)
         if self._file_order:
             rows = rows.sortWithinPartitions(*self._file_order)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{change.folder}", partitionBy=self._partition_by or None)
         return change
+
+    def _conformed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{name}` AS {self.schema[name].dataType.simpleString()})" for name in names))

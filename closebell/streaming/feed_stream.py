@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from closebell.sources import schemas
 from closebell.sources.bars import latest_deliveries
 from closebell.sources.feed import normalise
-from closebell.storage.scratch import fresh_folder
+from closebell.storage.scratch import fresh_folder, temporary_scratch
 from closebell.storage.store import Store
 from closebell.storage.table import Table
 
@@ -54,12 +54,18 @@ class FeedStream(ABC):
         The stream polls at the interval ``every``, such as ``"5 minutes"``. Without one it ends
         when it has taken in what has landed so far.
         """
-        source = self.store.spark.readStream.schema(schemas.DELIVERIES).option("maxFilesPerTrigger", max_files_per_batch)
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            with temporary_scratch():
+                self.process(batch, f"{self.name}_{number}")
+
         return (
+            self.store.spark.readStream.schema(schemas.DELIVERIES)
+            .option("maxFilesPerTrigger", max_files_per_batch)
             # By default, files a week older than the newest one would be ignored.
-            source.option("maxFileAge", "36500d")
+            .option("maxFileAge", "36500d")
             .parquet(landing)
-            .writeStream.foreachBatch(lambda batch, number: self.process(batch, f"{self.name}_{number}"))
+            .writeStream.foreachBatch(take_in)
             .option("checkpointLocation", f"{self.store.root}/streams/{self.name}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -72,7 +78,7 @@ class FeedStream(ABC):
         its checkpoint for the next, just as when a scheduler starts it every few hours.
         """
         landing = fresh_folder(self.store.spark, "landing")
-        arrival = F.unix_micros("landed_at")
+        arrival = F.expr("coalesce(unix_micros(landed_at), 0)")
         shares = [wave / waves for wave in range(1, waves)]
         cuts = deliveries.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01) if shares else []
         for after, until in pairwise([float("-inf"), *cuts, float("inf")]):

@@ -9,12 +9,20 @@ from closebell.functions.dates import DAY_MICROS, HOUR_MICROS, clock_day, week_s
 from closebell.functions.numeric import percent_above
 from closebell.operators.selection import top_per_key
 from closebell.sources.bars import latest_deliveries, near_in_time
-from closebell.sources.catalog import listings
 from closebell.sources.schemas import COUNT, DAY, INSTANT, NUMBER, TEXT, columns
+from closebell.storage.scratch import materialise
 from closebell.storage.store import Store
 from closebell.streaming.feed_stream import RevisingStream
 
-_QUOTES = columns(ticker_full=TEXT, date=INSTANT, close=NUMBER, volume=COUNT, previous_close=NUMBER, change_pct=NUMBER)
+_QUOTES = columns(
+    ticker_full=TEXT,
+    date=INSTANT,
+    close=NUMBER,
+    volume=COUNT,
+    previous_date=INSTANT,
+    previous_close=NUMBER,
+    change_pct=NUMBER,
+)
 _WEEKS = columns(
     ticker_full=TEXT,
     week_start=DAY,
@@ -37,7 +45,7 @@ def latest_quotes(winners: DataFrame) -> DataFrame:
     newest_two = top_per_key(winners.where("volume > 0 AND close > 0"), ["ticker_full"], [F.desc("date")], 2)
     quotes = newest_two.groupBy("ticker_full").agg(
         *(F.expr(f"max(IF(place = 1, {name}, NULL)) AS {name}") for name in ("date", "close", "volume")),
-        F.expr("max(IF(place = 2, close, NULL)) AS previous_close"),
+        *(F.expr(f"max(IF(place = 2, {name}, NULL)) AS previous_{name}") for name in ("date", "close")),
     )
     return quotes.withColumn("change_pct", percent_above("close", "previous_close"))
 
@@ -65,12 +73,20 @@ class QuoteBoardStream(RevisingStream):
         self.table = store.table("latest_quotes", _QUOTES, key=["ticker_full"])
 
     def revise(self, batch: DataFrame, label: str) -> None:
-        touched = listings(batch)
-        winners = latest_deliveries(self.log.read().join(touched, "ticker_full", "left_semi"))
-        self.table.merge(latest_quotes(winners), touched, label)
+        # Bars older than the board's two can matter only if the batch may withdraw one of those.
+        untraded = F.expr("max(IF(volume > 0 AND close > 0, NULL, date)) AS last_untraded")
+        touched = (
+            batch.groupBy("ticker_full")
+            .agg(untraded)
+            .join(self.table.read(), "ticker_full", "left")
+            .selectExpr("ticker_full", "IF(last_untraded >= previous_date, NULL, previous_date) AS needed_from")
+        )
+        touched = materialise(touched, "touched")
+        needed = self.log.read().join(touched, "ticker_full").where("needed_from IS NULL OR date >= needed_from")
+        self.table.merge(latest_quotes(latest_deliveries(needed)), touched, label)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("previous_date")
 
 
 class WeeklyBarStream(RevisingStream):
@@ -83,7 +99,7 @@ class WeeklyBarStream(RevisingStream):
         self.table = store.table("weekly_bars", _WEEKS, key=_WEEK_KEY)
 
     def revise(self, batch: DataFrame, label: str) -> None:
-        touched = _in_possible_weeks(batch).select(_WEEK_KEY).distinct()
+        touched = materialise(_in_possible_weeks(batch).select(_WEEK_KEY).distinct(), "touched")
         nearby = near_in_time(self.log.read(), batch, 7 * DAY_MICROS + 2 * _MAX_OFFSET_MICROS)
         winners = latest_deliveries(_in_possible_weeks(nearby).join(touched, _WEEK_KEY, "left_semi").drop("week_start"))
         self.table.merge(weekly_bars(winners).join(touched, _WEEK_KEY, "left_semi"), touched, label)

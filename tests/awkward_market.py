@@ -13,6 +13,7 @@ from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 
+from closebell.sources.catalog import LAYOUTS
 from closebell.sources.inputs import INPUT_SCHEMAS
 from tests.builders import arrow_table, bar, daily_bars, delivery, listing, numbered, utc
 
@@ -37,8 +38,12 @@ _FUNDS = [
     ("GBP=X", _LONDON, "GBP", "rate", 1900),
 ]
 _STORED_UNTIL = utc("2025-04-04 12:00")
+_SPECS = [("short", 1, 2), ("same", 1, 2), ("a `b`.c", 3, 40), ("no lag", 0, 5), ("no window", 1, 1)]
 _DIRT = (None, math.nan, math.inf, -math.inf, 0.0, -1.0)
 
+# Day of January 2025, close and split ratio: unadjusted, adjusted, and an unadjusted reverse split.
+_SPLITS = [(4, 30, 3), (6, 31, 2), (7, 62, 0.5)]
+
 
 def write_awkward_market(folder: Path) -> None:
     """Write all input tables into a folder."""
@@ -55,7 +60,7 @@ def write_awkward_market(folder: Path) -> None:
         "fetch_requests": _requests(chance),
         "data_backups": audit_log,
         "backup_files": backups,
-        "volatility_specs": [("short", 1, 2), ("same", 1, 2), ("a `b`.c", 3, 40), ("no lag", 0, 5), ("no window", 1, 1)],
+        "volatility_specs": _SPECS,
     }
     write_tables(folder, {name: chance.sample(rows, len(rows)) for name, rows in tables.items()})
 
@@ -126,10 +131,6 @@ def _stored(histories: dict[str, list[dict]], chance: random.Random) -> list[dic
     ]
 
 
-# Day of January 2025, close and split ratio: unadjusted, adjusted, and an unadjusted reverse split.
-_SPLITS = [(4, 30, 3), (6, 31, 2), (7, 62, 0.5)]
-
-
 def _deliveries(histories: dict[str, list[dict]], chance: random.Random) -> list[dict]:
     rows = [
         row | {"date": row["date"].isoformat(chance.choice(" T")), "landed_at": _landing(row["date"], chance)}
@@ -177,7 +178,7 @@ def _quoted(text: str | None) -> str:
 
 def _catalog_lines() -> list[tuple]:
     listed = [row for row in _catalog() if row.get("ticker_full") not in ("GONE", ".DOT")]
-    lines = [",".join(_quoted(row.get(name)) for name in ("ticker", "description", "currency", "fund_type")) for row in listed]
+    lines = [",".join(_quoted(row.get(name)) for name in LAYOUTS["current"].fields) for row in listed]
     broken = ["", "  ", "NEW,,,", "OLD,Renamed,USD,shares", "A,b,c", "A,b,c,d,e", 'A,"b,c,d', 'A,b"x,c,d', '"",b,c,d']
     return numbered(lines) + numbered(broken, "more.csv")
 
@@ -199,7 +200,10 @@ def _archive() -> list[tuple]:
         ("SPLIT", date(2015, 4, 13), week[1], ",date,close,volume\n0,2025-01-01 00:00:00+00:00,.5,9223372036854775808"),
         ("ERNS.L", date(2024, 1, 1), date(2024, 1, 6), "close\n1\n"),
     ]
-    return [(f"raw/{n}.csv", *file[:3], utc("2025-04-11") + timedelta(hours=n // 2), file[3]) for n, file in enumerate(files)]
+    return [
+        (f"raw/{number}.csv", *request, utc("2025-04-11") + timedelta(hours=number // 2), content)
+        for number, (*request, content) in enumerate(files)
+    ]
 
 
 def _requests(chance: random.Random) -> list[tuple]:
@@ -212,7 +216,8 @@ def _requests(chance: random.Random) -> list[tuple]:
 
 def _backups(history: list[dict]) -> tuple[list[tuple], list[tuple]]:
     bars = history[-30:-10]
-    content = ",ticker,date,close\n" + "".join(f"0,X,{row['date']},{row['close'] * (1 + n % 2)}\n" for n, row in enumerate(bars))
+    lines = (f"{number},X,{row['date']},{row['close'] * (1 + number % 2)}\n" for number, row in enumerate(bars))
+    content = ",ticker,date,close\n" + "".join(lines)
     span = f"{bars[0]['date'].date()}_{bars[-1]['date'].date()}.csv"
     files = {"a": content, "b": content, "cut": content[:200], "empty": "", "unlogged": content}
     logged = [("GONE", 1, "a"), ("GONE", 1, "b"), ("GONE", 1, "b"), ("GONE", 2, "cut"), ("GONE", 3, "lost")]

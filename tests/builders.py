@@ -66,7 +66,7 @@ def delivery(symbol: str | None, day: str, close: float | None = 100.0, **others
 
 def listing(symbol: str, currency: str | None = "GBP", description: str | None = "Fund", fund_type="shares") -> dict:
     """A catalog row."""
-    return {"ticker": symbol, "ticker_full": symbol, "currency": currency, "description": description, "fund_type": fund_type}
+    return dict(zip(schemas.CATALOG.names, (symbol, description, currency, fund_type, symbol), strict=True))
 
 
 def numbered(lines: Iterable[str], file_name: str = "funds.csv") -> list[tuple]:

@@ -44,7 +44,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _ordered(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     in_utc = [
-        column.cast(pa.timestamp("us", "UTC")) if getattr(column.type, "tz", None) else column for column in table.columns
+        column.cast(pa.timestamp("us", "UTC")) if getattr(column.type, "tz", None) else column
+        for column in table.columns
     ]
     exact = [column for column in in_utc if not pa.types.is_floating(column.type)]
     coarse = [column.cast(pa.float32()) for column in in_utc if pa.types.is_floating(column.type)]

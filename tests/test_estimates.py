@@ -19,7 +19,8 @@ def folder(request, data_root, awkward_dir, empty_dir):
 
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, folder):
     daily = defined_rows("daily_returns", folder).to_pandas().dropna(subset=["ret", "fund_type"])
-    groups = {key: sorted(rets) for key, rets in daily.groupby(["fund_type", daily["day"].map(lambda day: day.year)])["ret"]}
+    years = daily["day"].map(lambda day: day.year)
+    groups = {key: sorted(rets) for key, rets in daily.groupby(["fund_type", years])["ret"]}
     found = records(approx_return_quantiles(spark, folder))
     assert len(found) == len(groups)
     for row in found:
@@ -34,4 +35,5 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, folder):
 def test_listing_counts_are_within_five_percent(spark, folder):
     exact = defined_rows("exact_traded_listings", folder).sort_by("month_start").to_pylist()
     for found, true in zip(records(approx_traded_listings(spark, folder), "month_start"), exact, strict=True):
-        assert found == true | {name: pytest.approx(true[name], rel=0.05, abs=2) for name in ("listings", "listings_12m")}
+        estimates = {name: pytest.approx(true[name], rel=0.05, abs=2) for name in ("listings", "listings_12m")}
+        assert found == true | estimates

@@ -43,7 +43,8 @@ def test_wall_clock_follows_daylight_saving(spark):
     walls = [instant.astimezone(ZoneInfo("Europe/Paris")).replace(tzinfo=None) for instant in instants]
     clocks = evaluate(spark, "TIMESTAMP", instants, dates.clock_of("x", "Europe/Paris"))
     assert evaluate(spark, "BIGINT", clocks, dates.clock_time("x")) == walls
-    assert evaluate(spark, "TIMESTAMP", instants, dates.local_day("x", "Europe/Paris")) == [wall.date() for wall in walls]
+    days = evaluate(spark, "TIMESTAMP", instants, dates.local_day("x", "Europe/Paris"))
+    assert days == [wall.date() for wall in walls]
 
 
 def test_whole_hours_go_down_for_negative_spans(spark):
@@ -79,7 +80,7 @@ def test_only_exact_venue_times_are_readable(spark):
 
 
 def test_numbers_are_read_strictly(spark):
-    decimals = {"1": 1.0, "-.5": -0.5, "+2.": 2.0, "1E-2": 0.01, "1d": None, " 1": None, "0x1p3": None, "NaN": None, "": None}
+    decimals = {"1": 1.0, "-.5": -0.5, "+2.": 2.0, "1E-2": 0.01} | dict.fromkeys(["1d", " 1", "0x1p3", "NaN", ""])
     wholes = {"-7": -7, "+7": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "7.0": None, "1e3": None, "7 ": None}
     assert evaluate(spark, "STRING", decimals, text.decimal_number("x")) == list(decimals.values())
     assert evaluate(spark, "STRING", wholes, text.whole_number("x")) == list(wholes.values())

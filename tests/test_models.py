@@ -34,7 +34,8 @@ def daily(folder):
 @pytest.fixture(scope="module")
 def centred(daily):
     """A row per eligible listing and a column per day, with each listing's mean taken out."""
-    year = daily[daily["day"].between(PINNED.year_start, PINNED.today)].pivot(index="ticker_full", columns="day", values="ret")
+    year = daily[daily["day"].between(PINNED.year_start, PINNED.today)]
+    year = year.pivot(index="ticker_full", columns="day", values="ret")
     year = year[(year.count(axis=1) >= 120) & (year.nunique(axis=1) > 1)]
     return year.sub(year.mean(axis=1), axis=0).fillna(0)
 
@@ -73,11 +74,15 @@ def check_portfolio(members: pd.DataFrame, centred: pd.DataFrame, strategy) -> N
 
 @pytest.mark.parametrize(
     ("query", "strategy"),
-    [(queries.risk_parity_weights, portfolios.risk_parity), (queries.minimum_variance_weights, portfolios.minimum_variance)],
+    [
+        (queries.risk_parity_weights, portfolios.risk_parity),
+        (queries.minimum_variance_weights, portfolios.minimum_variance),
+    ],
 )
 def test_portfolios_meet_their_optimality_conditions(spark, folder, daily, centred, query, strategy):
     weights = query(spark, folder).toPandas()
-    assert sorted(weights["ticker_full"]) == sorted(set(centred.index) & set(daily.dropna(subset="fund_type")["ticker_full"]))
+    typed = set(daily.dropna(subset="fund_type")["ticker_full"])
+    assert sorted(weights["ticker_full"]) == sorted(typed & set(centred.index))
     for _, members in weights.groupby("fund_type"):
         check_portfolio(members, centred, strategy)
 
@@ -103,8 +108,8 @@ def test_the_factor_is_the_first_singular_vector(spark, folder, centred):
 
 def peer_recall(found: pd.DataFrame, centred: pd.DataFrame) -> float:
     units = centred.div(np.linalg.norm(centred, axis=1), axis=0)
-    pairs = (units @ units.T).round(12).rename_axis(index="ticker_full", columns="peer").stack().reset_index(name="true")
-    candidates = pairs.query("ticker_full != peer and true >= 0.9")
+    pairs = (units @ units.T).round(12).rename_axis(index="ticker_full", columns="peer").stack()
+    candidates = pairs.reset_index(name="true").query("ticker_full != peer and true >= 0.9")
     best = candidates.sort_values(["true", "peer"], ascending=[False, True]).groupby("ticker_full").head(3)
     checked = found.merge(candidates, how="left", validate="one_to_one")
     np.testing.assert_allclose(checked["similarity"], checked["true"], atol=1e-11)
@@ -179,7 +184,8 @@ def test_listings_that_share_no_day_get_the_commonest_other_label(spark, labels,
 def test_the_forecast_beats_the_trailing_volatility(spark, folder, daily):
     forecasts = queries.volatility_forecast(spark, folder)
     by_listing = daily.groupby("ticker_full")
-    trailing = by_listing["ret"].transform(lambda ret: 100 * np.sqrt(252 * (ret**2).rolling(21).apply(np.mean, raw=True)))
+    mean_squares = by_listing["ret"].transform(lambda ret: (ret**2).rolling(21).apply(np.mean, raw=True))
+    trailing = 100 * np.sqrt(252 * mean_squares)
     realised = trailing.groupby(daily["ticker_full"]).shift(-21)
     is_shown = (by_listing.cumcount() >= 62) & (daily["day"] >= PINNED.year_start)
     found = forecasts.toPandas().sort_values(["ticker_full", "day"])
@@ -207,7 +213,8 @@ def test_planted_regimes_are_recovered(spark):
         "one jump": np.eye(2_000)[700] * 0.3,
         "short": [0.1, -0.3],
     }
-    rows = [(None, name, date(2020, 1, 1) + timedelta(days=n), ret) for name in series for n, ret in enumerate(series[name])]
+    start = date(2020, 1, 1)
+    rows = [(None, name, start + timedelta(days=n), ret) for name in series for n, ret in enumerate(series[name])]
     found = regimes.volatility_regimes(frame(spark, rows, RETURNS)).toPandas().sort_values("day").groupby("fund_type")
     switching = found.get_group("switching")
     assert ((switching["regime"] == "turbulent") == is_turbulent).mean() > 0.97

@@ -19,7 +19,7 @@ from closebell.operators.intervals import asof_join, merge_ranges, range_join
 from closebell.operators.ranks import medians, with_counts_below
 from closebell.operators.selection import new_rows, top_per_key_with_count
 from closebell.operators.sequences import hot_keys, split_into_blocks, with_previous
-from closebell.operators.trailing import with_trailing_means, with_trailing_scatter
+from closebell.operators.trailing import with_trailing_means, with_trailing_variances
 from tests.builders import frame, records, values
 from tests.comparison import assert_same_rows
 
@@ -32,10 +32,8 @@ def chance():
 @pytest.fixture
 def skewed(spark, chance):
     """A series per key, where ``hot`` holds most rows and many rows share a period."""
-    rows = [
-        (chance.choice(["hot"] * 8 + ["warm", "warm", f"cold{step % 9}"]), step // 25, step, chance.choice([None, 1, 2, step]))
-        for step in range(600)
-    ]
+    keys = ["hot"] * 72 + ["warm"] * 18 + [f"cold{number}" for number in range(9)]
+    rows = [(chance.choice(keys), step // 25, step, chance.choice([None, 1, 2, step])) for step in range(600)]
     return frame(spark, chance.sample(rows, len(rows)), "key STRING, period INT, step INT, value INT")
 
 
@@ -62,7 +60,8 @@ def test_range_join_and_merged_ranges_cover_the_same_days(spark, chance):
     expected = Counter(
         (key, day) for key, day in points for name, start, end in ranges if name == key != "c" and start <= day < end
     )
-    points, ranges = frame(spark, points, "key STRING, day DATE"), frame(spark, ranges, "key STRING, start_date DATE, end_date DATE")
+    points = frame(spark, points, "key STRING, day DATE")
+    ranges = frame(spark, ranges, "key STRING, start_date DATE, end_date DATE")
 
     def covered(by):
         return Counter((row.key, row.day) for row in range_join(points, by, "key", "day").collect())
@@ -94,7 +93,8 @@ def test_previous_row_equals_a_plain_lag(skewed):
 @pytest.mark.parametrize(("reach", "block_rows"), [(7, 40), (30, 10)])
 def test_blocks_are_small_and_see_all_they_need(skewed, reach, block_rows):
     def summed(rows, *keys):
-        return rows.withColumn("total", F.sum("value").over(Window.partitionBy(*keys).orderBy("step").rowsBetween(-reach, 0)))
+        within_reach = Window.partitionBy(*keys).orderBy("step").rowsBetween(-reach, 0)
+        return rows.withColumn("total", F.sum("value").over(within_reach))
 
     session = skewed.sparkSession.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -115,14 +115,14 @@ def test_trailing_means_recover_after_an_outlier(spark, chance):
 
 
 @pytest.mark.parametrize("length", [3, 25])
-def test_trailing_scatter_is_accurate_after_outliers_and_zero_when_flat(spark, chance, length):
+def test_trailing_variance_is_accurate_after_outliers_and_zero_when_flat(spark, chance, length):
     series = [400.0, -400.0, *(chance.gauss(0, 1e-5) for _ in range(80)), *[0.1, None] * 30, *[None] * 30, 0.3, 0.1]
     rows = frame(spark, [("k", *row) for row in enumerate(series)], "key STRING, step INT, value DOUBLE")
-    measured = with_trailing_scatter(rows, Window.partitionBy("key").orderBy("step"), {"last": ("value", length)})
+    measured = with_trailing_variances(rows, Window.partitionBy("key").orderBy("step"), {"last": ("value", length)})
     for row in records(measured):
         known = [value for value in series[: row["step"] + 1][-length:] if value is not None]
-        scatter = statistics.pvariance(known) * len(known) if known else 0
-        assert row["last"] == {"n": len(known), "scatter": pytest.approx(scatter, rel=1e-10, abs=0)}
+        variance = pytest.approx(statistics.pvariance(known), rel=1e-10, abs=0) if known else None
+        assert row["last"] == {"n": len(known), "variance": variance}
 
 
 def test_counts_below_and_medians_are_exact(spark, chance):
@@ -136,14 +136,17 @@ def test_counts_below_and_medians_are_exact(spark, chance):
         assert row["y_below"] == sum(y < row["y"] for _, _, y in rows)
 
     with_gaps = table.union(frame(spark, [("a", None, None), ("c", None, 4)], table.schema))
-    expected = [(key, *(statistics.median(row[place] for row in rows if row[0] == key) for place in (1, 2))) for key in "ab"]
+    expected = [
+        (key, *(statistics.median(row[place] for row in rows if row[0] == key) for place in (1, 2))) for key in "ab"
+    ]
     assert sorted(map(tuple, medians(with_gaps, ["key"], ["x", "y"]).collect())) == [*expected, ("c", None, 4)]
 
 
 def test_components_join_chains_rings_and_hubs_across_batches(spark, chance):
     names = [f"n{number}" for number in chance.sample(range(1_000), 130)]
     chain, ring, hub = names[:60], names[60:80], names[80:]
-    links = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *((leaf, hub[0]) for leaf in hub * 2), ("lone", None)]
+    links = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), ("lone", None)]
+    links += [(leaf, hub[0]) for leaf in hub * 2]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     found = connected_components(frame(session, chance.sample(links, len(links)), "a STRING, b STRING"))

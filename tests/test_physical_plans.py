@@ -9,7 +9,6 @@ import pytest
 from closebell.registry import named_queries
 
 QUERIES = named_queries()
-PER_LISTING = ["gbp_price_series", "performance_history", "trend_spells", "daily_returns", "max_drawdown", "growth_panel"]
 
 
 @pytest.fixture
@@ -32,7 +31,9 @@ def bar_path(plan: str) -> str:
     return re.match(r".*?FileScan[^\n]*", plan, re.DOTALL)[0]
 
 
-@pytest.mark.parametrize("name", PER_LISTING)
+@pytest.mark.parametrize(
+    "name", ["gbp_price_series", "performance_history", "trend_spells", "daily_returns", "max_drawdown", "growth_panel"]
+)
 def test_bars_are_shuffled_and_sorted_once_within_the_jvm(plan_of, name):
     plan = plan_of(name)
     path = bar_path(plan)
@@ -60,6 +61,8 @@ def test_the_trailing_year_reaches_the_scan(plan_of, name):
     assert re.search(r"PushedFilters: [^\n]*GreaterThanOrEqual\(date", bar_path(plan_of(name)))
 
 
-@pytest.mark.parametrize("name", ["performance_history", "performance_snapshot", "custom_volatility_specs", "archived_bars"])
+@pytest.mark.parametrize(
+    "name", ["performance_history", "performance_snapshot", "custom_volatility_specs", "archived_bars"]
+)
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(plan_of, name):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen")))) < 8_000

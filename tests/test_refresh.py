@@ -43,7 +43,7 @@ def test_a_run_backs_up_logs_archives_and_exports(spark, store, run_inputs):
     database = Database.in_process()
     result = run_nightly(store, *run_inputs, export_to=database)
 
-    assert result.refresh.actions == {"invalidate": 1, "append": 2}
+    assert result.actions == {"invalidate": 1, "append": 2}
     assert values(store.bars(), "ticker_full") == ["NEW", "REPAYS.L", "REPAYS.L"]
     assert values(store.archive_bars.read(), "start_date") == [date(2015, 4, 13), date(2025, 4, 10)]
     assert (store.rejected_lines.read().count(), store.rejected_deliveries.read().count()) == (1, 1)
@@ -70,8 +70,8 @@ def test_a_restart_needs_no_feed_for_what_was_archived(spark, store, run_inputs)
     assert_same_rows(store.prices.read(), before)
 
     reopened = Store(spark, store.root)
-    run = refresh(reopened, lines, deliveries.where("ticker_full = 'PAYS.L'"), settings)
-    assert run.actions == {"invalidate": 1, "replay": 2}
+    actions = refresh(reopened, lines, deliveries.where("ticker_full = 'PAYS.L'"), settings)
+    assert actions == {"invalidate": 1, "replay": 2}
     assert values(reopened.bars(), "ticker_full") == ["NEW", "REPAYS.L", "REPAYS.L"]
     assert (reopened.audit_log.read().count(), reopened.archive_bars.read().count()) == (1, 2)
 
@@ -87,7 +87,7 @@ def test_a_short_backup_stops_the_run_before_anything_is_lost(store, run_inputs,
 def test_a_rewrite_without_backup_logs_nothing_and_can_be_repeated(store, run_inputs):
     refresh(store, *run_inputs, rewrite_all=True, skip_backup=True)
     once = store.bars()
-    assert refresh(store, *run_inputs, rewrite_all=True, skip_backup=True).actions == {"replay": 3}
+    assert refresh(store, *run_inputs, rewrite_all=True, skip_backup=True) == {"replay": 3}
     assert_same_rows(store.bars(), once)
     assert (once.count(), store.audit_log.read().count()) == (4, 0)
 

@@ -54,7 +54,9 @@ def test_metrics_of_a_three_day_series(spark):
     assert newest == history[-1] | {"rown": 1, "vol_1d": 10.03, "vol_1y": 159.28}
 
 
-@pytest.mark.parametrize(("rules", "expected"), [(ESTABLISHED, [45.99, 45.99, 170.27]), (CORRECTED, [45.99, 170.27, 1718.18])])
+@pytest.mark.parametrize(
+    ("rules", "expected"), [(ESTABLISHED, [45.99, 45.99, 170.27]), (CORRECTED, [45.99, 170.27, 1718.18])]
+)
 def test_long_horizons_under_both_rules(spark, rules, expected):
     prices = prices_of(spark, daily_bars("A", "2020-01-01", range(1, 801)))
     (newest,) = records(performance_snapshot(prices, PINNED.today, rules))
@@ -63,7 +65,8 @@ def test_long_horizons_under_both_rules(spark, rules, expected):
 
 def test_users_can_choose_their_own_horizons(spark):
     rules = ReportRules(return_offsets={"2d": 2}, scored_horizons=(), average_days=(1,))
-    (newest,) = records(performance_snapshot(prices_of(spark, daily_bars("A", "2024-01-02", [1, 1, 3])), PINNED.today, rules))
+    prices = prices_of(spark, daily_bars("A", "2024-01-02", [1, 1, 3]))
+    (newest,) = records(performance_snapshot(prices, PINNED.today, rules))
     assert {name: newest[name] for name in rules.metric_columns} == {"r_2d": 200, "px_1_dma": 50}
 
 
@@ -150,4 +153,5 @@ def test_an_umbrella_ticker_in_blocks_gives_the_same_volatilities(spark, awkward
 
 def test_a_crowded_ticker_gives_the_same_divergence(spark, awkward_dir):
     daily = spark.createDataFrame(defined_rows("daily_returns", awkward_dir))
-    assert_same_rows(listing_divergence(daily, crowded_above=800), defined_rows("cross_listing_divergence", awkward_dir))
+    found = listing_divergence(daily, crowded_above=800)
+    assert_same_rows(found, defined_rows("cross_listing_divergence", awkward_dir))

@@ -81,7 +81,8 @@ def test_deliveries_are_either_typed_or_set_aside_unchanged(spark):
     ]
     table = frame(spark, rows, schemas.DELIVERIES)
     (typed,) = records(normalise(table))
-    assert (typed["ticker"], typed["date"], typed["trade_day"].day, typed["close"]) == ("A", utc("2025-04-06 15:00"), 7, None)
+    assert (typed["ticker"], typed["close"]) == ("A", None)
+    assert (typed["date"], typed["trade_day"].day) == (utc("2025-04-06 15:00"), 7)
     rejected = records(rejected_deliveries(table), "reason")
     assert [row["reason"] for row in rejected] == ["no date", "no symbol", "unreadable date"]
     assert (rejected[1]["close"], rejected[2]["date"], rejected[2]["capital_gains"]) == (math.inf, "07/04/2025", 1.5)
@@ -92,6 +93,7 @@ def test_batches_with_different_columns_combine(spark):
     second = frame(spark, [(1.5, "B")], "Close DOUBLE, ticker_full STRING")
     combined = combine_deliveries([first, second, second.limit(0)])
     assert combined.schema == schemas.DELIVERIES
-    assert [(row["close"], row["stock_splits"]) for row in records(combined, "ticker_full")] == [(None, 2.0), (1.5, None)]
+    assert values(combined, "close", "ticker_full") == [None, 1.5]
+    assert values(combined, "stock_splits", "ticker_full") == [2.0, None]
     with pytest.raises(ValueError, match="no batches"):
         combine_deliveries([])

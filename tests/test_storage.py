@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from closebell.session import side_by_side
 from closebell.sources.schemas import COUNT, TEXT, columns
 from closebell.storage.database import Database, ExportError
-from closebell.storage.scratch import materialise, shared_folder
+from closebell.storage.scratch import materialise, shared_folder, temporary_scratch
 from closebell.storage.table import Table
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -50,7 +52,9 @@ def test_changes_apply_in_order(table):
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     table.replace(rows(table, ("a", 1)))
-    failing = table.spark.range(0, 8, 1, 8).selectExpr("'a' AS key", "IF(id = 7, raise_error('disk full'), id) AS value")
+    failing = table.spark.range(0, 8, 1, 8).selectExpr(
+        "'a' AS key", "IF(id = 7, raise_error('disk full'), id) AS value"
+    )
     with pytest.raises(Exception, match="disk full"):
         table.replace(failing, "attempt")
     assert (table.version(), table.has("attempt"), content(table)) == (1, False, [("a", 1)])
@@ -81,6 +85,17 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert all(path.startswith(folder) for path in materialise(spark.range(3), "test").inputFiles())
 
 
+def test_a_scratch_block_removes_only_what_was_made_within_it(spark):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    before = materialise(spark.range(3), "test")
+    with temporary_scratch():
+        (within,) = side_by_side(spark, lambda: materialise(before, "test"))
+        assert exists(within)
+    assert (exists(before), exists(within)) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"

@@ -34,9 +34,9 @@ STREAMS = {
 class CrashingTable(Table):
     """Fails right after every write that changes it."""
 
-    def _write(self, kind, rows, label):
+    def _write(self, kind, rows, label, retire=None):
         version = self.version()
-        change = super()._write(kind, rows, label)
+        change = super()._write(kind, rows, label, retire)
         if change.number > version and (label or not rows.isEmpty()):
             raise ConnectionError("simulated crash")
         return change
@@ -89,7 +89,8 @@ def feed(stream, label, *rows):
 def test_a_restated_history_may_land_before_and_after_its_dividend(spark, store):
     store.prices.replace(frame(spark, [bar("A", "2025-04-07", 10), bar("A", "2025-04-08", 20)], schemas.BARS))
     stream = RefreshStream(store, frame(spark, [listing("A")], schemas.CATALOG), PINNED)
-    assert values(feed(stream, "one", delivery("A", "2025-04-07", 1), delivery("A", "2025-04-09", 3)), "close") == [3, 10, 20]
+    early = [delivery("A", "2025-04-07", 1), delivery("A", "2025-04-09", 3)]
+    assert values(feed(stream, "one", *early), "close") == [3, 10, 20]
     assert values(feed(stream, "two", delivery("A", "2025-04-10", 4, dividends=1.0)), "close") == [1, 3, 4]
     late = [delivery("A", "2025-04-08", 2), delivery("A", "2025-04-11", 5, dividends=1.0)]
     assert values(feed(stream, "three", *late), "close") == [1, 2, 3, 4, 5]
@@ -103,8 +104,7 @@ def test_a_late_rate_rewrites_only_the_prices_that_it_governs(spark, store):
     feed(stream, "one", *bars, delivery("GBP=X", "2025-01-04", 0.5))
     prices = feed(stream, "two", delivery("GBP=X", "2025-01-02", 0.8))
     assert values(prices, "price", "ticker", "date") == [100, 80, 80, 50, 100, 100, 100, 100]
-    rewritten = spark.read.parquet(*(path for path in prices.inputFiles() if "-two/" in path))
-    assert values(rewritten.where("price IS NOT NULL"), "price") == [80, 80]
+    assert values(spark.read.parquet(f"{stream.table.path}/*-two"), "price") == [80, 80]
 
 
 def test_withdrawn_quotes_give_way_to_older_ones_also_after_compaction(store):
