@@ -39,7 +39,8 @@ def _fit_centres(points: DataFrame, count: int, top_rank: int, clusters: int) ->
     centres = _weighted_k_means(*_group_means(points, cell), clusters)
     for _ in range(_MAX_STEPS):
         means, _sizes = _group_means(points, _nearest(centres))
-        if points.where(_nearest(centres) != _nearest(means)).count() <= _UNSETTLED_SHARE * count:
+        unsettled = points.where(_nearest(centres) - _nearest(means) != 0)
+        if np.array_equal(means, centres) or unsettled.count() <= _UNSETTLED_SHARE * count:
             break
         centres = means
     return centres

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.storage.scratch import materialise
@@ -12,9 +12,10 @@ from closebell.storage.scratch import materialise
 # A key with more rows than this is worth cutting into blocks.
 HOT_KEY_ROWS = 100_000
 
-# Keys that miss this list each hold under a thousandth of all rows, and are processed whole.
-_LISTED_HOT_KEYS = 1_000
+# No more hot keys than this are named at a time. Any other holds under a thousandth of all rows.
+LISTED_KEYS = 1_000
 
+# Against a reach of a few hundred rows, blocks of this size repeat about one row in a hundred.
 BLOCK_ROWS = 20_000
 
 
@@ -42,34 +43,25 @@ def with_previous(
 def hot_keys(rows: DataFrame, key: str, above: int = HOT_KEY_ROWS) -> list:
     """The largest keys with more than ``above`` rows, found by counting one column."""
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > above)
-    return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(_LISTED_HOT_KEYS).collect()]
+    return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(LISTED_KEYS).collect()]
 
 
 def split_into_blocks(
-    rows: DataFrame, key: str, order: Sequence[str], reach: int, hot: Sequence, block_rows: int = BLOCK_ROWS
+    hot_rows: DataFrame, key: str, order: Sequence[str], reach: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Prepare rows for windows that look back at most ``reach`` rows within their key.
+    """Cut the series of at most ``LISTED_KEYS`` hot keys into even blocks, for windows that look back ``reach`` rows.
 
-    Partition such windows by the key and the added ``block``, then keep the rows whose added
-    ``is_own`` is true: they have seen exactly what they would see in the whole key. A key in
-    ``hot`` is cut into blocks that each start with copies of the ``reach`` rows before them. Any
-    other key is one block.
+    Each block starts with copies of the ``reach`` rows before it. Partition such windows by the key
+    and the added ``block``, then keep the rows whose added ``is_own`` is true: they have seen exactly
+    what they would see in the whole series. ``order`` must have no ties within a key.
     """
-
-    def tagged(frame: DataFrame, block: Column, is_own: Column) -> DataFrame:
-        return frame.withColumn("block", block).select(*rows.columns, "block", is_own.alias("is_own"))
-
-    if not hot:
-        return tagged(rows, F.lit(0), F.lit(True))
-    rows = materialise(rows, "series")
-    is_hot = F.col(key).isin(*hot).eqNullSafe(True)
     size = max(block_rows, reach)
-    blocks = tagged(
-        _with_positions(rows.where(is_hot), key, order),
-        F.expr(f"explode(sequence(_position DIV {size}, (_position + {reach}) DIV {size}))"),
-        F.expr(f"block = _position DIV {size}"),
+    return (
+        _with_positions(hot_rows, key, order)
+        .withColumn("block", F.expr(f"explode(sequence(_position DIV {size}, (_position + {reach}) DIV {size}))"))
+        .withColumn("is_own", F.expr(f"block = _position DIV {size}"))
+        .drop("_position")
     )
-    return blocks.unionByName(tagged(rows.where(~is_hot), F.lit(0), F.lit(True)))
 
 
 def _with_positions(hot_rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

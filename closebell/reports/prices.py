@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import clock_day, clock_of, clock_time
-from closebell.functions.text import symbol_root
 from closebell.operators.intervals import asof_join
 from closebell.operators.selection import first_per_key
 from closebell.operators.sequences import HOT_KEY_ROWS
 from closebell.settings import Settings
 from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
 from closebell.sources.catalog import listing_details
+from closebell.sources.census import take_census
 from closebell.sources.inputs import Inputs
 from closebell.sources.schemas import COUNT, NUMBER, TEXT, WALL_TIME, columns
 
@@ -49,9 +49,6 @@ PRICE_COLUMNS = PRICE_SCHEMA.names
 # Up to this many rate bars, some tens of megabytes, are broadcast. More are joined by a shuffle.
 BROADCAST_RATE_ROWS = 500_000
 
-# The census names at most this many listings. Any that it leaves out are handled exactly all the same.
-_CENSUS_LISTINGS = 1_000
-
 
 def by_listing() -> WindowSpec:
     """Each listing's rows in time order."""
@@ -67,13 +64,13 @@ def rate_currency(settings: Settings) -> Column:
 class Converter:
     """Turns bars, which may repeat, into a price series at the exchange rates among them.
 
-    Making one takes a census of the table, in one job over its two symbol columns. It shows:
+    Making one takes a census of the table, which must not change afterwards. The census shows:
 
     - where the rates are, and whether they are few enough to broadcast;
     - which listings have so many rows that their copies must collapse before they are sorted,
       while all other bars are shuffled just once;
     - whether any listing has bars under another's ticker. If none does, versions with equal volume
-      and close give the same row, and the five remaining tie-breakers are not even read.
+      and close give the same row, and the remaining tie-breakers are not even read.
 
     Attributes:
         rates: The ``rate`` of each ``currency`` from each ``rate_instant`` on.
@@ -90,25 +87,15 @@ class Converter:
     ) -> None:
         self._settings = settings
         self._is_rate = F.col("ticker").isin(*settings.rate_tickers)
-        is_misfiled = F.col("ticker") != symbol_root("ticker_full")
-        census = (
-            bars.groupBy("ticker_full")
-            .agg(
-                F.count("*").alias("bars"),
-                F.count_if(self._is_rate).alias("rates"),
-                F.bool_or(is_misfiled).alias("is_misfiled"),
-            )
-            .where(f"rates > 0 OR is_misfiled OR bars > {crowded_above}")
-            .orderBy(F.desc("bars"))
-            .take(_CENSUS_LISTINGS)
-        )
-        self._crowded = [listing.ticker_full for listing in census if listing.bars > crowded_above]
-        is_partial = len(census) == _CENSUS_LISTINGS
-        tickers_vary = is_partial or any(listing.is_misfiled for listing in census)
-        self._tie_breakers = precedence if tickers_vary else precedence[: precedence.index("close") + 1]
-        self._few_rates = not is_partial and sum(listing.rates for listing in census) <= broadcast_rows
-        quoting = F.col("ticker_full").isin([listing.ticker_full for listing in census if listing.rates])
-        self.rates = self._rates_among(bars if is_partial else bars.where(quoting))
+        census = take_census(bars, "ticker_full", settings.rate_tickers, crowded_above)
+        self._crowded = census.crowded
+        self._tie_breakers = census.tie_breakers(precedence)
+        if census.quoting is None:
+            self._few_rates = False
+            self.rates = self._rates_among(bars)
+        else:
+            self._few_rates = sum(census.quoting.values()) <= broadcast_rows
+            self.rates = self._rates_among(bars.where(F.col("ticker_full").isin(list(census.quoting))))
 
     def joinable_rates(self) -> DataFrame:
         """``rates``, marked for broadcast if the census found them few enough."""

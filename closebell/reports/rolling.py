@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from closebell.functions.numeric import log_return
 from closebell.operators.selection import top_per_key
-from closebell.operators.sequences import hot_keys, split_into_blocks
+from closebell.operators.sequences import split_into_blocks
 from closebell.operators.trailing import with_trailing_variances
-from closebell.sources.bars import deduplicate
+from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
+from closebell.sources.census import take_census
 from closebell.sources.schemas import INSTANT, NUMBER, TEXT, columns
 from closebell.storage.scratch import materialise
 from closebell.storage.store import Store
@@ -59,14 +60,14 @@ def read_specs(table: DataFrame) -> list[VolatilitySpec]:
 
 def rolling_volatility(bars: DataFrame, specs: Sequence[VolatilitySpec] = STANDARD_SPECS) -> DataFrame:
     """One column per spec, on each bar that has a close and enough history for all of them."""
-    return _wide(deduplicate(bars), specs, hot_keys(bars, "ticker"))
+    return _wide(_measure(bars, specs), specs)
 
 
 def volatility_by_spec(bars: DataFrame, specs: Sequence[VolatilitySpec]) -> DataFrame:
     """One row per spec and bar that has a close and enough history for that spec."""
     pairs = (part for index, spec in enumerate(specs) for part in (F.lit(spec.name), F.col(f"spec_{index}")))
     by_name = F.explode(F.create_map(*pairs).cast("map<string, double>")).alias("spec_name", "volatility")
-    measured = _measure(deduplicate(bars), specs, hot_keys(bars, "ticker")).select("*", by_name)
+    measured = _measure(bars, specs).select("*", by_name)
     return measured.where("volatility IS NOT NULL").select("spec_name", "ticker", "ticker_full", "date", "volatility")
 
 
@@ -95,7 +96,8 @@ class VolatilityTable:
         """
         tails = self._tails.read()
         closes = materialise(deduplicate(_newer(bars, tails)).select(_CLOSES.names).union(tails), "closes")
-        added = self.table.append(_newer(_wide(closes, self._specs, hot_keys(closes, "ticker")), self.table.read()))
+        rows = _wide(_measure(closes, self._specs, precedence=["close"]), self._specs)
+        added = self.table.append(_newer(rows, self.table.read()))
         self._tails.replace(top_per_key(closes, ["ticker"], [F.desc(name) for name in _ORDER], _reach(self._specs)))
         return added
 
@@ -111,16 +113,38 @@ def _reach(specs: Sequence[VolatilitySpec]) -> int:
     return max((spec.lag_rows + spec.window_rows - 1 for spec in specs), default=0)
 
 
-def _wide(unique_bars: DataFrame, specs: Sequence[VolatilitySpec], hot: Sequence[str]) -> DataFrame:
+def _wide(measured: DataFrame, specs: Sequence[VolatilitySpec]) -> DataFrame:
     named = (F.col(f"spec_{index}").alias(spec.name) for index, spec in enumerate(specs))
     longest = max(range(len(specs)), key=lambda index: specs[index].window_rows)
-    warmed_up = _measure(unique_bars, specs, hot).where(f"spec_{longest} IS NOT NULL")
-    return warmed_up.select("ticker", "close", "date", *named)
+    return measured.where(f"spec_{longest} IS NOT NULL").select("ticker", "close", "date", *named)
 
 
-def _measure(unique_bars: DataFrame, specs: Sequence[VolatilitySpec], hot: Sequence[str]) -> DataFrame:
+def _ticker_blocks(bars: DataFrame, reach: int, precedence: Sequence[str]) -> DataFrame:
+    """One close per listing and instant, in sorted blocks. A ticker that is not crowded is one block.
+
+    Such a ticker's repeated bars are dropped after the very shuffle and sort that the windows need.
+    That takes all versions of a bar to have one ticker, so a misfiled table is deduplicated first.
+    """
+    census = take_census(bars, "ticker")
+    tie_breakers = census.tie_breakers(precedence)
+    if not census.is_well_filed:
+        bars, tie_breakers = deduplicate(bars, precedence), ["close"]
+    versions = dated_bars(bars).select(*dict.fromkeys([*_CLOSES.names, *tie_breakers]))
+
+    is_crowded = F.col("ticker").isin(census.crowded)
+    blocks = versions.where(~is_crowded).withColumns({"block": F.lit(0), "is_own": F.lit(True)})
+    if census.crowded:
+        crowded = materialise(deduplicate(versions.where(is_crowded), tie_breakers), "crowded")
+        blocks = blocks.unionByName(split_into_blocks(crowded, "ticker", _ORDER, reach))
+
+    bar = F.struct(*_ORDER)
+    in_order = Window.partitionBy("ticker", "block").orderBy(*_ORDER, *best_first(tie_breakers))
+    return blocks.withColumn("is_repeat", F.lag(bar).over(in_order).eqNullSafe(bar)).where("NOT is_repeat")
+
+
+def _measure(bars: DataFrame, specs: Sequence[VolatilitySpec], precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
     """The bars that have a close, with ``spec_0``, ``spec_1`` and so on; null until the window is full."""
-    blocks = split_into_blocks(unique_bars.select(_CLOSES.names), "ticker", _ORDER, _reach(specs), hot)
+    blocks = _ticker_blocks(bars, _reach(specs), precedence)
     series = Window.partitionBy("ticker", "block").orderBy(*_ORDER)
     lags = {f"return_{spec.lag_rows}": spec.lag_rows for spec in specs}
     returns = blocks.withColumns({name: F.lag("close", lag).over(series) for name, lag in lags.items()})

@@ -30,6 +30,8 @@ class Settings:
             run can be repeated.
         zone: The time zone whose wall clock and calendar days the reports use.
         lookback_years: How much history a listing gets when it is first loaded.
+        restated_when: The SQL condition on a fetched bar that makes its listing's stored history
+            stale. Add ``OR stock_splits > 0`` to reload after splits as well.
         catalog_layout: The column layout of the catalog files, ``current`` or ``legacy``.
         base_currency: The currency that prices are converted to.
         rate_tickers: The tickers that quote base currency per unit of another currency.
@@ -40,6 +42,7 @@ class Settings:
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
     zone: str = "Europe/Paris"
     lookback_years: int = 10
+    restated_when: str = "dividends > 0"
     catalog_layout: str = "current"
     base_currency: str = "GBP"
     rate_tickers: Mapping[str, str] = field(default_factory=RATE_TICKERS.copy)

@@ -22,7 +22,7 @@ _NUMBERS = [field.name for field in schemas.BAR_VALUES if field.dataType == sche
 
 def with_finite_numbers(bars: DataFrame) -> DataFrame:
     """The bars with null in place of NaN and infinite numbers."""
-    return bars.withColumns({name: finite(name) for name in _NUMBERS})
+    return bars.withColumns({name: finite(name) for name in _NUMBERS if name in bars.columns})
 
 
 def dated_bars(bars: DataFrame) -> DataFrame:

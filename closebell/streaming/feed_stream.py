@@ -8,6 +8,7 @@ writes that it had finished.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -71,22 +72,34 @@ class FeedStream(ABC):
             .start()
         )
 
-    def replay(self, deliveries: DataFrame, waves: int = 3) -> DataFrame:
-        """Stream a table of past deliveries in order of arrival, and return the result.
+    def replay(self, path: str, batches: int = 3) -> DataFrame:
+        """Stream the Parquet table of past deliveries at ``path`` in several batches, and return the result.
 
-        The rows land in waves of about equal size. The stream stops after each and resumes from
-        its checkpoint for the next, just as when a scheduler starts it every few hours.
+        A table of many files is streamed where it lies. One with too few files to divide is landed
+        again, unchanged, in waves by time of arrival. The stream then stops after each wave and resumes
+        from its checkpoint for the next, just as when a scheduler starts it every few hours.
         """
-        landing = fresh_folder(self.store.spark, "landing")
-        arrival = F.expr("coalesce(unix_micros(landed_at), 0)")
-        shares = [wave / waves for wave in range(1, waves)]
-        cuts = deliveries.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01) if shares else []
-        for after, until in pairwise([float("-inf"), *cuts, float("inf")]):
-            deliveries.where((arrival > after) & (arrival <= until)).write.mode("append").parquet(landing)
-            self.start(landing).awaitTermination()
+        deliveries = self.store.spark.read.schema(schemas.DELIVERIES).parquet(path)
+        files = len(deliveries.inputFiles())
+        if files > batches:
+            self.start(path, max_files_per_batch=math.ceil(files / batches)).awaitTermination()
+        else:
+            landing = fresh_folder(self.store.spark, "landing")
+            for wave in _waves(deliveries, batches):
+                wave.write.mode("append").parquet(landing)
+                self.start(landing).awaitTermination()
         return self.result()
 
 
+def _waves(deliveries: DataFrame, count: int) -> list[DataFrame]:
+    """The deliveries in about equal parts, earliest arrivals first."""
+    arrival = F.expr("coalesce(unix_micros(landed_at), 0)")
+    shares = [wave / count for wave in range(1, count)]
+    cuts = deliveries.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01) if shares else []
+    bounds = pairwise([-math.inf, *cuts, math.inf])
+    return [deliveries.where((arrival > after) & (arrival <= until)) for after, until in bounds]
+
+
 class RevisingStream(FeedStream):
     """A stream in which the last delivery of a bar wins, so that any batch can revise the past.
 

@@ -76,7 +76,7 @@ class RefreshStream(AppendStream):
 
     def load(self, feed: DataFrame, label: str) -> None:
         batch = self._candidates.append(self._classified(feed), label)
-        payers = listings(batch.where("is_wanted AND had_history AND dividends > 0"))
+        payers = listings(batch.where("is_wanted AND had_history").where(self._settings.restated_when))
         unseen = payers.join(self._restated.read(), "ticker_full", "left_anti")
         newly_restated = self._restated.append(unseen.withColumn("restated_by", F.lit(label)), label)
 

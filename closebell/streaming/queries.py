@@ -11,47 +11,49 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.settings import PINNED, Settings
 from closebell.sources.inputs import Inputs
 from closebell.storage.store import Store
+from closebell.streaming.feed_stream import FeedStream
 from closebell.streaming.health import FeedHealthStream
 from closebell.streaming.loading import AppendStream, RefreshStream
 from closebell.streaming.market_data import QuoteBoardStream, WeeklyBarStream
 from closebell.streaming.reporting import ConvertedPriceStream, SnapshotStream
 
 
+def _replay(stream: FeedStream, data_dir: str) -> DataFrame:
+    return stream.replay(Inputs(stream.store.spark, data_dir).path("provider_bars"))
+
+
 def stream_append_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after every landed bar was appended exactly once."""
-    inputs = Inputs(spark, data_dir)
-    return AppendStream(Store.working_copy(inputs)).replay(inputs["provider_bars"])
+    return _replay(AppendStream(Store.working_copy(Inputs(spark, data_dir))), data_dir)
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The price table after new days were appended, and restated histories replaced, as they landed."""
     inputs = Inputs(spark, data_dir)
-    stream = RefreshStream(Store.working_copy(inputs), inputs.edited_catalog(settings), settings)
-    return stream.replay(inputs["provider_bars"])
+    return _replay(RefreshStream(Store.working_copy(inputs), inputs.edited_catalog(settings), settings), data_dir)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each listing's newest traded close and its change from the bar before."""
-    return QuoteBoardStream(Store.empty(spark)).replay(Inputs(spark, data_dir)["provider_bars"])
+    return _replay(QuoteBoardStream(Store.empty(spark)), data_dir)
 
 
 def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly bars rolled up from daily ones, taking in late and corrected deliveries."""
-    return WeeklyBarStream(Store.empty(spark)).replay(Inputs(spark, data_dir)["provider_bars"])
+    return _replay(WeeklyBarStream(Store.empty(spark)), data_dir)
 
 
 def stream_gbp_prices(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Streamed bars in pounds, revised whenever an exchange rate arrives late."""
-    inputs = Inputs(spark, data_dir)
-    return ConvertedPriceStream(Store.empty(spark), inputs["ticker_ref"], settings).replay(inputs["provider_bars"])
+    return _replay(ConvertedPriceStream(Store.empty(spark), Inputs(spark, data_dir)["ticker_ref"], settings), data_dir)
 
 
 def stream_performance_snapshot(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The main report, kept up to date as bars and rates stream in on top of the stored history."""
     inputs = Inputs(spark, data_dir)
-    return SnapshotStream(Store.working_copy(inputs), inputs["ticker_ref"], settings).replay(inputs["provider_bars"])
+    return _replay(SnapshotStream(Store.working_copy(inputs), inputs["ticker_ref"], settings), data_dir)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, rejected rows, redeliveries and late bars per day of arrival."""
-    return FeedHealthStream(Store.empty(spark)).replay(Inputs(spark, data_dir)["provider_bars"])
+    return _replay(FeedHealthStream(Store.empty(spark)), data_dir)

@@ -100,7 +100,7 @@ def test_blocks_are_small_and_see_all_they_need(skewed, reach, block_rows):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.createDataFrame(skewed.toArrow())
     assert hot_keys(rows, "key", above=50) == ["hot", "warm"]
-    blocks = split_into_blocks(rows, "key", ["step"], reach, ["hot", "warm"], block_rows)
+    blocks = split_into_blocks(rows, "key", ["step"], reach, block_rows)
     assert max(values(blocks.groupBy("key", "block").count(), "count")) == max(block_rows, reach) + reach
     assert_same_rows(summed(blocks, "key", "block").where("is_own").drop("block", "is_own"), summed(rows, "key"))
 

@@ -44,6 +44,11 @@ def test_bars_are_shuffled_and_sorted_once_within_the_jvm(plan_of, name):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_rolling_volatilities_take_one_shuffle_and_one_sort(plan_of):
+    plan = plan_of("custom_volatility_specs")
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     "name", ["performance_snapshot", "risk_adjusted_history", "rebased_price_series", "unusual_moves", "requested_bars"]
 )

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from closebell.ingest import backup, maintenance, queries
 from closebell.ingest.refresh import prepare, refresh, run_nightly
+from closebell.plans.queries import refresh_decisions
 from closebell.plans.requests import missing_ranges, ranges_to_fetch
 from closebell.settings import PINNED, Settings
 from closebell.sources import schemas
 from closebell.sources.inputs import Inputs
 from closebell.storage.database import Database
 from closebell.storage.store import Store
-from tests.builders import bar, catalog_lines, delivery, frame, listing, records, utc, values
+from tests.awkward_market import write_tables
+from tests.builders import bar, catalog_lines, delivery, frame, listing, numbered, records, utc, values
 from tests.comparison import assert_same_rows, defined_rows
 
 
@@ -63,6 +66,18 @@ def test_reload_brings_a_restated_history_back_at_once(store, run_inputs):
     assert store.audit_log.read().count() == 1
 
 
+def test_splits_restate_a_history_only_if_the_settings_say_so(spark, tmp_path):
+    tables = {
+        "historical_prices": [bar("A", "2025-04-09")],
+        "provider_bars": [delivery("A", "2025-04-10", stock_splits=2.0)],
+        "catalog_lines": numbered(["A,Fund,GBP,shares"]),
+    }
+    write_tables(tmp_path, tables)
+    cautious = replace(PINNED, restated_when="dividends > 0 OR stock_splits > 0")
+    assert values(refresh_decisions(spark, str(tmp_path)), "action") == ["append"]
+    assert values(refresh_decisions(spark, str(tmp_path), cautious), "action") == ["invalidate"]
+
+
 def test_a_restart_needs_no_feed_for_what_was_archived(spark, store, run_inputs):
     lines, deliveries, settings = run_inputs
     before = store.prices.read()

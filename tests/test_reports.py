@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,12 +144,13 @@ def test_rates_are_complete_when_the_census_cannot_name_all_their_listings(spark
     assert values(prices, "price", "date") == list(range(1_100))
 
 
-def test_an_umbrella_ticker_in_blocks_gives_the_same_volatilities(spark, awkward_dir, monkeypatch):
-    in_blocks = rolling.split_into_blocks
-    monkeypatch.setattr(rolling, "hot_keys", lambda *_: ["UMB", "OLD"])
-    monkeypatch.setattr(rolling, "split_into_blocks", lambda *arguments: in_blocks(*arguments, block_rows=300))
-    found = rolling.rolling_volatility(Inputs(spark, str(awkward_dir))["historical_prices"])
-    assert_same_rows(found, defined_rows("rolling_volatility_table", awkward_dir))
+@pytest.mark.parametrize("is_misfiled", [False, True])
+def test_crowded_tickers_in_blocks_give_the_same_volatilities(spark, data_root, awkward_dir, monkeypatch, is_misfiled):
+    folder = awkward_dir if is_misfiled else data_root / "sf0.01"
+    monkeypatch.setattr(rolling, "take_census", partial(rolling.take_census, crowded_above=1_000))
+    monkeypatch.setattr(rolling, "split_into_blocks", partial(rolling.split_into_blocks, block_rows=300))
+    found = rolling.rolling_volatility(Inputs(spark, str(folder))["historical_prices"])
+    assert_same_rows(found, defined_rows("rolling_volatility_table", folder))
 
 
 def test_a_crowded_ticker_gives_the_same_divergence(spark, awkward_dir):

@@ -81,6 +81,13 @@ def test_shuffled_arrival_with_a_crash_after_every_write(outcomes, awkward_dir,
     assert values(logged, "ticker_full") == (["BOLD"] if isinstance(stream, RefreshStream) else [])
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, store, awkward_dir, tmp_path):
+    Inputs(spark, str(awkward_dir))["provider_bars"].repartition(7).write.parquet(str(tmp_path / "feed"))
+    stream = FeedHealthStream(store)
+    assert_same_rows(stream.replay(str(tmp_path / "feed")), defined_rows("stream_feed_health", awkward_dir))
+    assert stream.table.version() == 3
+
+
 def feed(stream, label, *rows):
     stream.process(frame(stream.store.spark, rows, schemas.DELIVERIES), label)
     return stream.result()
