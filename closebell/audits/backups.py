@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_day
 from closebell.functions.numeric import positive_ratio
+from closebell.operators.lookup import lookup
 from closebell.sources.bar_files import parse_bar_files
 from closebell.sources.bars import deduplicate
 from closebell.sources.catalog import listings
@@ -44,7 +45,7 @@ def measure_restatements(stored: DataFrame, audit_log: DataFrame, files: DataFra
     key = ["ticker_full", _PATH]
     backups = audit_log.select(key).distinct().join(files, _PATH, "left_semi")
     then = parse_bar_files(files.join(backups, _PATH), *key).selectExpr(*key, "date", "close AS old_close")
-    now = deduplicate(stored.join(listings(backups), "ticker_full", "left_semi"))
+    now = deduplicate(lookup(stored, listings(backups), "ticker_full", "left_semi"))
     compared = (
         then.join(now.selectExpr(*BAR_KEY, "close", "true AS is_matched"), BAR_KEY, "left")
         .withColumn("ratio", positive_ratio("close", "old_close"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import local_day
 from closebell.operators.components import connected_components
+from closebell.operators.lookup import lookup
 from closebell.settings import Settings
 from closebell.sources.catalog import listing_details, listings
 
@@ -62,4 +63,4 @@ def alias_groups(legacy_catalog: DataFrame) -> DataFrame:
     groups = members.groupBy("root").agg(
         F.min("ticker_full").alias("group_symbol"), F.count("*").alias("group_listings")
     )
-    return members.join(groups, "root").drop("root")
+    return lookup(members, groups, "root").drop("root")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.lookup import lookup
 from closebell.sources.bars import deduplicate, latest_deliveries
 from closebell.sources.catalog import listings
 from closebell.sources.schemas import BAR_KEY
@@ -28,15 +29,15 @@ def adjust_for_dividends(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """
     is_new_dividend = "dividends > 0 AND date > latest_stored"
     marks = stored.groupBy("ticker_full").agg(F.max("date").alias("latest_stored"))
-    payers = feed.join(marks, "ticker_full").where(is_new_dividend).select(marks.columns).distinct()
+    payers = lookup(feed, marks, "ticker_full").where(is_new_dividend).select(marks.columns).distinct()
     factors = (
-        latest_deliveries(feed.join(materialise(payers, "payers"), "ticker_full"))
+        latest_deliveries(lookup(feed, materialise(payers, "payers"), "ticker_full"))
         .withColumn("previous_close", _previous_positive_close())
         .where(f"{is_new_dividend} AND previous_close IS NOT NULL")
         .groupBy("ticker_full")
         .agg(F.product(F.expr("previous_close / (previous_close + dividends)")).alias("factor"))
     )
-    bars = deduplicate(stored.join(materialise(factors, "factors"), "ticker_full"))
+    bars = deduplicate(lookup(stored, materialise(factors, "factors"), "ticker_full"))
     return bars.selectExpr(*BAR_KEY, "close", "factor", "close * factor AS adjusted_close")
 
 
@@ -54,7 +55,7 @@ def adjust_for_splits(stored: DataFrame) -> DataFrame:
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        deduplicate(stored.join(splitters, "ticker_full", "left_semi"))
+        deduplicate(lookup(stored, splitters, "ticker_full", "left_semi"))
         .withColumn("previous_close", _previous_positive_close())
         .withColumn("split", F.expr(unadjusted))
         .withColumns(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.models.vectors import YEAR_DAYS, unit_matrix
+from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
 from closebell.storage.scratch import materialise
 
@@ -87,7 +88,7 @@ def _tiled(members: DataFrame, tile_rows: int) -> DataFrame:
     along_row = "transform(sequence(0, width - 1), j -> struct(own_row AS tile_row, j AS tile_column))"
     down_column = "transform(sequence(0, height - 1), i -> struct(i AS tile_row, own_column AS tile_column))"
     return (
-        members.join(grids.where("width > 0"), ["table", "bucket"])
+        lookup(members, grids.where("width > 0"), ["table", "bucket"])
         .selectExpr(
             "*",
             "pmod(xxhash64(ticker_full), height) AS own_row",

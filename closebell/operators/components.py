@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.lookup import lookup
 from closebell.storage.scratch import materialise
 
 
@@ -53,13 +54,13 @@ def _find(parents: dict[str, str], node: str) -> str:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its lower end to that end's own least neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return lookup(edges, lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and all its lower neighbours, to the least of those neighbours."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
+    return lookup(edges, lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def _all_stars(edges: DataFrame) -> bool:

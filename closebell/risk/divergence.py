@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.lookup import lookup
 from closebell.operators.ranks import medians
 from closebell.operators.sequences import hot_keys
 from closebell.storage.scratch import materialise
@@ -47,4 +48,4 @@ def _centred_by_window(returns: DataFrame) -> DataFrame:
 def _centred_by_join(returns: DataFrame) -> DataFrame:
     """Add the same columns without ever sorting one day of one ticker in one task."""
     sizes = returns.groupBy(_GROUP).agg(F.count("*").alias("listings"))
-    return returns.join(sizes.join(medians(returns, _GROUP, ["ret"]), _GROUP), _GROUP)
+    return lookup(returns, sizes.join(medians(returns, _GROUP, ["ret"]), _GROUP), _GROUP)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.lookup import lookup
 from closebell.sources.bar_files import parse_archive_files
 from closebell.sources.schemas import REQUEST_KEY
 
@@ -36,7 +37,7 @@ class Archive:
         """The saved bars of these requests, or of all. Only the files that are asked for get parsed."""
 
         def wanted(saved: DataFrame) -> DataFrame:
-            return saved if requests is None else saved.join(requests.select(REQUEST_KEY), REQUEST_KEY, "left_semi")
+            return saved if requests is None else lookup(saved, requests, REQUEST_KEY, "left_semi")
 
         parsed = parse_archive_files(wanted(self.files))
         return parsed if self.rows is None else parsed.unionByName(wanted(self.rows))

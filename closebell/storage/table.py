@@ -73,11 +73,8 @@ class Table:
         changes = self._in_force()
         rows = self._rows(changes)
         if merges := [change for change in changes if change.kind == "merge"]:
-            retired = (
-                self._scan(self._retired_path, [self.schema[name] for name in self.key], merges)
-                .groupBy(*(F.col(name).alias(f"_{name}") for name in self.key))
-                .agg(F.max("change_id").alias("_retired_by"))
-            )
+            keys = self._scan(self._retired_path, [self.schema[name] for name in self.key], merges)
+            retired = keys.toDF(*(f"_{name}" for name in self.key), "_retired_by")
             same_key = " AND ".join(f"{name} = _{name}" for name in self.key)
             rows = rows.join(retired, F.expr(f"{same_key} AND change_id < _retired_by"), "left_anti")
         return rows.drop("change_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import HOUR_MICROS, micros_between, utc_day, whole_hours
+from closebell.operators.lookup import lookup
 from closebell.sources.bars import near_in_time
 from closebell.sources.feed import normalise
 from closebell.sources.schemas import BAR_KEY, COUNT, DAY, INSTANT, TEXT, columns
@@ -75,7 +76,8 @@ def _delays(accepted: DataFrame) -> DataFrame:
 def _first_delivery_changes(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
     """+1 at each bar's new earliest arrival, and -1 at the arrival that it displaces, if any."""
     now = accepted.groupBy(BAR_KEY).agg(F.min("landed_at").alias("first_now"))
-    before = earlier.join(now, BAR_KEY, "left_semi").groupBy(BAR_KEY).agg(F.min("landed_at").alias("first_before"))
+    repeated = lookup(earlier, now, BAR_KEY, "left_semi")
+    before = repeated.groupBy(BAR_KEY).agg(F.min("landed_at").alias("first_before"))
     return (
         now.join(before, BAR_KEY, "left")
         .where("first_before IS NULL OR first_now < first_before")

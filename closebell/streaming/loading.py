@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import weekday_start
 from closebell.ingest.backup import back_up
+from closebell.operators.lookup import lookup
 from closebell.operators.selection import new_rows
 from closebell.plans.requests import listing_requests
 from closebell.settings import Settings
@@ -53,7 +54,7 @@ class AppendStream(FeedStream):
 
     def _unstored(self, batch: DataFrame, compared: DataFrame) -> DataFrame:
         """The batch's distinct bars, less those that the table holds for the ``compared`` listings."""
-        return new_rows(batch, near_in_time(self.store.bars(), batch).join(compared, "ticker_full", "left_semi"))
+        return new_rows(batch, lookup(near_in_time(self.store.bars(), batch), compared, "ticker_full", "left_semi"))
 
 
 class RefreshStream(AppendStream):
@@ -80,7 +81,7 @@ class RefreshStream(AppendStream):
         unseen = payers.join(self._restated.read(), "ticker_full", "left_anti")
         newly_restated = self._restated.append(unseen.withColumn("restated_by", F.lit(label)), label)
 
-        kept = batch.join(self._restated.read(), "ticker_full", "left").where(
+        kept = lookup(batch, self._restated.read(), "ticker_full", "left").where(
             F.when(F.isnull("restated_by"), F.col("is_wanted")).otherwise(
                 F.col("in_lookback") & (F.col("restated_by") != label)
             )
@@ -90,7 +91,7 @@ class RefreshStream(AppendStream):
             self.store.prices.append(added, label)
             return
         back_up(self.store, newly_restated, self._settings.run_time)
-        histories = self._candidates.read().where("in_lookback").join(newly_restated, "ticker_full", "left_semi")
+        histories = lookup(self._candidates.read().where("in_lookback"), newly_restated, "ticker_full", "left_semi")
         self.store.prices.merge(added.union(histories.select(schemas.BARS.names).distinct()), newly_restated, label)
 
     def _classified(self, feed: DataFrame) -> DataFrame:
@@ -101,5 +102,5 @@ class RefreshStream(AppendStream):
             "in_lookback": F.col("trade_day") >= lookback_start,
             "had_history": F.expr("stored_rows > 0"),
         }
-        flagged = feed.join(self._requests.read(), "ticker_full").withColumns(flags)
+        flagged = lookup(feed, self._requests.read(), "ticker_full").withColumns(flags)
         return flagged.where("trade_day < end_date AND (is_wanted OR (in_lookback AND had_history))")

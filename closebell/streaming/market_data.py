@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import DAY_MICROS, HOUR_MICROS, clock_day, week_start
 from closebell.functions.numeric import percent_above
+from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
 from closebell.sources.bars import latest_deliveries, near_in_time
 from closebell.sources.schemas import COUNT, DAY, INSTANT, NUMBER, TEXT, columns
@@ -82,7 +83,7 @@ class QuoteBoardStream(RevisingStream):
             .selectExpr("ticker_full", "IF(last_untraded >= previous_date, NULL, previous_date) AS needed_from")
         )
         touched = materialise(touched, "touched")
-        needed = self.log.read().join(touched, "ticker_full").where("needed_from IS NULL OR date >= needed_from")
+        needed = lookup(self.log.read(), touched, "ticker_full").where("needed_from IS NULL OR date >= needed_from")
         self.table.merge(latest_quotes(latest_deliveries(needed)), touched, label)
 
     def result(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import clock_of, clock_time
 from closebell.functions.text import symbol_root
 from closebell.operators.intervals import asof_join
+from closebell.operators.lookup import lookup
 from closebell.reports.prices import PRICE_SCHEMA, Converter, rate_currency
 from closebell.reports.rules import ESTABLISHED
 from closebell.reports.snapshot import performance_snapshot
@@ -31,13 +32,9 @@ def repriced_bars(
     earliest = delivered.agg(F.min("rate_instant")).first()[0]
     if earliest is None:
         return own
-    later = (
-        bars.where(f"date >= timestamp_micros({earliest})")
-        .join(listing_details(catalog), "ticker_full")
-        .withColumn("instant", F.unix_micros("date"))
-    )
-    matched = asof_join(later, rates, "currency", "instant", "rate_instant")
-    return own.union(matched.join(delivered.distinct(), delivered.columns, "left_semi").select(schemas.BAR_KEY))
+    later = lookup(bars.where(f"date >= timestamp_micros({earliest})"), listing_details(catalog), "ticker_full")
+    matched = asof_join(later.withColumn("at", F.unix_micros("date")), rates, "currency", "at", "rate_instant")
+    return own.union(lookup(matched, delivered.distinct(), delivered.columns, "left_semi").select(schemas.BAR_KEY))
 
 
 class ConvertedPriceStream(RevisingStream):

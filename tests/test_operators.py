@@ -16,6 +16,7 @@ from closebell.functions.dates import DAY_MICROS
 from closebell.operators.array_sums import sum_over_batches
 from closebell.operators.components import connected_components
 from closebell.operators.intervals import asof_join, merge_ranges, range_join
+from closebell.operators.lookup import lookup
 from closebell.operators.ranks import medians, with_counts_below
 from closebell.operators.selection import new_rows, top_per_key_with_count
 from closebell.operators.sequences import hot_keys, split_into_blocks, with_previous
@@ -70,6 +71,22 @@ def test_range_join_and_merged_ranges_cover_the_same_days(spark, chance):
     assert covered(merge_ranges(ranges, "key")) == Counter(expected.keys())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_splits_its_hot_key_even_between_two_aggregations(spark, capsys, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(0, 50_000, 1, 8).selectExpr("IF(id % 10 = 0, id, 7) AS key", "id")
+    table = rows.where("key < 999").groupBy("key").agg(F.max("id").alias("last"))
+
+    found = lookup(rows, table, "key", how).groupBy("key").sum()
+    assert sorted(found.collect()) == sorted(rows.join(table, "key", how).groupBy("key").sum().collect())
+    found.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_new_rows_treats_null_as_a_value(spark):
     stored = frame(spark, [(1, None), (3, 2.5), (3, 2.5)], "a INT, b DOUBLE")
     batch = frame(spark, [(1, None), (2, 1.0), (2, 1.0), (3, 2.0), (None, None)], "a INT, b DOUBLE")
