@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     volatility.add_argument("--extend", action="store_true", help="only add the rows of newer bars")
 
     sql = command("sql", _sql, store, clock, output)
-    sql.add_argument("statement")
+    sql.add_argument("statements", nargs="+", help="the last gives the result; earlier ones may define views")
     sql.add_argument("--corrected", action="store_true", help="define the views by the corrected rules")
 
     stream = command("stream", _stream, store, clock)
@@ -116,11 +116,12 @@ def _volatility(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run a statement over the store's four report views."""
+    """Run SQL over the store's four report views."""
     store = _store(options)
     rules = CORRECTED if options.corrected else ESTABLISHED
     publish_views(store.prices.read(), store.catalog.read(), _settings(options), rules)
-    _deliver(store.spark.sql(options.statement), options)
+    results = [store.spark.sql(statement) for statement in options.statements]
+    _deliver(results[-1], options)
 
 
 def _stream(options: argparse.Namespace) -> None:

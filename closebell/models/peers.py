@@ -21,12 +21,14 @@ from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
 from closebell.storage.scratch import materialise
 
-# A tile compares about this many listings with about as many candidates.
-TILE_ROWS = 2_000
+# A tile compares about this many listings with about as many candidates, in a matrix of 130 MB.
+TILE_ROWS = 4_000
 
 # The chance that a pair exactly at the similarity threshold shares no bucket. Closer pairs fare better.
 MISS_RATE = 0.005
 
+# Funds share a market factor, so buckets are uneven and need more bits than their number suggests.
+_SPARE_BITS = 3
 _MIN_BITS = 4
 _SEED = 20_250_411
 
@@ -36,7 +38,7 @@ _DECIMALS = 13
 
 def hash_shape(listings: int, min_similarity: float, tile_rows: int = TILE_ROWS) -> tuple[int, int]:
     """The bits per table that make a typical bucket fit a tile, and the tables that ``MISS_RATE`` then takes."""
-    bits = max(_MIN_BITS, math.ceil(math.log2(max(listings, 1) / tile_rows)) + 2)
+    bits = max(_MIN_BITS, math.ceil(math.log2(max(listings, 1) / tile_rows)) + _SPARE_BITS)
     same_bucket = (1 - math.acos(min(min_similarity, 0.999)) / math.pi) ** bits
     return bits, math.ceil(math.log(MISS_RATE) / math.log1p(-same_bucket))
 
@@ -111,7 +113,9 @@ def _best_matches(tile: pd.DataFrame, min_similarity: float, peers: int) -> pd.D
     tile = tile.sort_values("ticker_full")
     symbols, seeks, offered = (tile[name].to_numpy() for name in ("ticker_full", "seeks", "is_offered"))
     units, _ = unit_matrix(tile)
-    similarities = np.round(units[seeks] @ units[offered].T, _DECIMALS)
+    similarities = units[seeks] @ units[offered].T
+    similarities.round(_DECIMALS, out=similarities)
+    # No listing is its own peer.
     similarities[np.flatnonzero(offered[seeks]), np.flatnonzero(seeks[offered])] = -np.inf
 
     seekers, matches = np.arange(len(similarities)), []

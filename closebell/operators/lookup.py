@@ -17,5 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     a hash of the keys as well rules that out.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
     hashed = {"_hash": F.xxhash64(*keys)}
     return rows.withColumns(hashed).join(table.withColumns(hashed), ["_hash", *keys], how).drop("_hash")

@@ -18,7 +18,7 @@ from closebell.reports.rules import CORRECTED, ESTABLISHED
 from closebell.settings import PINNED, Settings, years_before
 from closebell.sources.catalog import listings
 from closebell.sources.inputs import Inputs
-from closebell.storage.scratch import materialise
+from closebell.storage.scratch import materialise, temporary_scratch
 from closebell.storage.store import Store
 
 _BACKFILL_CUTS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
@@ -193,6 +193,8 @@ def incremental_volatility_update(
     bars = Inputs(spark, data_dir)["historical_prices"]
     table = rolling.VolatilityTable(Store.empty(spark))
     first, *later = [bars.where(F.col("date") < cut) for cut in cuts] + [bars]
-    table.extend(first)
-    updates = [table.extend(stored).withColumn("update_no", F.lit(number)) for number, stored in enumerate(later, 1)]
-    return reduce(DataFrame.union, updates)
+    with temporary_scratch():
+        table.extend(first)
+        updates = [table.extend(stored, since=cut) for stored, cut in zip(later, cuts, strict=True)]
+    numbered = (added.withColumn("update_no", F.lit(number)) for number, added in enumerate(updates, 1))
+    return reduce(DataFrame.union, numbered)

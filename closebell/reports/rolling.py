@@ -8,19 +8,21 @@ is one very long series; it is cut into overlapping blocks that are computed in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.numeric import log_return
+from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
 from closebell.operators.sequences import split_into_blocks
 from closebell.operators.trailing import with_trailing_variances
 from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
 from closebell.sources.census import take_census
 from closebell.sources.schemas import INSTANT, NUMBER, TEXT, columns
-from closebell.storage.scratch import materialise
+from closebell.storage.scratch import materialise, temporary_scratch
 from closebell.storage.store import Store
 
 
@@ -85,17 +87,24 @@ class VolatilityTable:
         """Replace the table, as is needed once history has been restated, and return it as written."""
         if self._tails.version():
             self._tails.clear()
-        self.table.replace(rolling_volatility(bars, self._specs))
+        with temporary_scratch():
+            self.table.replace(rolling_volatility(bars, self._specs))
         return self.table.read()
 
-    def extend(self, bars: DataFrame) -> DataFrame:
-        """Append, and return, the rows of the bars that are newer than any in the table.
+    def extend(self, bars: DataFrame, since: datetime | None = None) -> DataFrame:
+        """Append, and return, the rows of the bars that are newer than any that their ticker had.
 
-        ``bars`` is the whole price table. Only its new rows are read, except by the first extension
-        after a rebuild. Extending twice with the same bars adds nothing, also after a failure.
+        Extending twice with the same bars adds nothing, also after a failure.
+
+        Args:
+            bars: The whole price table.
+            since: A promise that no new bar is older, which spares reading the rest. The first
+                extension after a rebuild reads everything regardless.
         """
         tails = self._tails.read()
-        closes = materialise(deduplicate(_newer(bars, tails)).select(_CLOSES.names).union(tails), "closes")
+        if since and not tails.isEmpty():
+            bars = bars.where(F.col("date") >= since)
+        closes = materialise(_newer(deduplicate(bars).select(_CLOSES.names), tails).union(tails), "closes")
         rows = _wide(_measure(closes, self._specs, precedence=["close"]), self._specs)
         added = self.table.append(_newer(rows, self.table.read()))
         self._tails.replace(top_per_key(closes, ["ticker"], [F.desc(name) for name in _ORDER], _reach(self._specs)))
@@ -103,9 +112,9 @@ class VolatilityTable:
 
 
 def _newer(rows: DataFrame, than: DataFrame) -> DataFrame:
-    """The rows dated after every row of another table."""
-    newest = than.agg(F.unix_micros(F.max("date"))).first()[0]
-    return rows if newest is None else rows.where(f"date > timestamp_micros({newest})")
+    """The rows dated after every row of their ticker in another table."""
+    marks = than.groupBy("ticker").agg(F.max("date").alias("mark"))
+    return lookup(rows, marks, "ticker", "left").where("mark IS NULL OR date > mark").select(rows.columns)
 
 
 def _reach(specs: Sequence[VolatilitySpec]) -> int:

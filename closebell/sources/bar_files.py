@@ -2,16 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.text import decimal_number, is_venue_time, symbol_root, venue_instant, whole_number
+from closebell.functions.text import decimal_number, is_venue_time, matches, symbol_root, venue_instant, whole_number
 from closebell.sources import schemas
 from closebell.sources.bars import with_finite_numbers
 
 _WANTED = ["date", *schemas.BAR_VALUES.names]
 
 
+# File names within a listing's folder: a saved answer's request, and a backup's first and last day.
+_ARCHIVE_NAME = r"\d{8}_\d{8}\.csv"
+_BACKUP_NAME = r"\d{4}-\d\d-\d\d_\d{4}-\d\d-\d\d\.csv"
+
+
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<folder>/<listing>/<start>_<end>.csv``, with days as yyyyMMdd, as the archive's input table."""
+    files = _listing_files(spark, folder, _ARCHIVE_NAME).withColumns(
+        {
+            "start_date": F.expr("to_date(substr(file_name, 1, 8), 'yyyyMMdd')"),
+            "end_date": F.expr("to_date(substr(file_name, 10, 8), 'yyyyMMdd')"),
+        }
+    )
+    return files.select(schemas.ARCHIVE_FILES.names)
+
+
+def read_backup_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<folder>/<listing>/<first>_<last>.csv``, with days as yyyy-MM-dd, as the backups' input table."""
+    return _listing_files(spark, folder, _BACKUP_NAME).selectExpr("path AS backup_save_path", "content")
+
+
+def _listing_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
+        "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS ticker_full",
+        "_metadata.file_name",
+        "_metadata.file_modification_time AS saved_at",
+        "value AS content",
+    )
+    path = F.concat_ws("/", F.lit(folder.rstrip("/")), "ticker_full", "file_name")
+    return files.where(matches("file_name", name)).withColumn("path", path)
+
+
 def parse_bar_files(files: DataFrame, *carried: str) -> DataFrame:
     """One row per readable line of each file's ``content``: the ``carried`` columns, date and values.
 

@@ -39,6 +39,7 @@ class Table:
         key: The columns by which ``merge`` retires rows; they need not be unique.
         partition_by: Columns that get a folder per value, so that filters on them skip files.
         sort_by: The order of rows within a file, so that filters on it skip row groups.
+        cluster_by: The order of rows across files after ``compact``, if other than that.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
@@ -57,6 +59,7 @@ class Table:
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._file_order = [*partition_by, *sort_by]
+        self._cluster_by = list(cluster_by) or self._file_order
         self._retired_path = f"{path}/retired_keys"
         self._folder = Folder(spark, path)
 
@@ -119,7 +122,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one clustered folder, after which reads touch no older one."""
         rows = self.read()
-        self.replace(rows.repartitionByRange(*self._file_order) if self._file_order else rows.hint("rebalance"))
+        self.replace(rows.repartitionByRange(*self._cluster_by) if self._cluster_by else rows.hint("rebalance"))
 
     def _attempts(self) -> list[_Change]:
         found = filter(None, map(_CHANGE_FOLDER.fullmatch, self._folder.names()))

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from closebell.sources import schemas
-from closebell.sources.bars import latest_deliveries
 from closebell.sources.feed import normalise
 from closebell.storage.scratch import fresh_folder, temporary_scratch
 from closebell.storage.store import Store
@@ -29,13 +28,17 @@ class FeedStream(ABC):
     """A job that keeps a table up to date with the deliveries that land in a folder.
 
     Attributes:
-        name: Names the stream's checkpoint and state within the store.
+        name: Names the stream's checkpoint and tables within the store.
+        compact_every: After this many batches the stream compacts its tables, so that they do not
+            turn into ever more small files.
     """
 
     name: str
+    compact_every = 100
 
     def __init__(self, store: Store) -> None:
         self.store = store
+        self._tables: list[Table] = []
 
     @abstractmethod
     def process(self, deliveries: DataFrame, label: str) -> None:
@@ -45,9 +48,15 @@ class FeedStream(ABC):
     def result(self) -> DataFrame:
         """The maintained table as it stands now."""
 
-    def state_table(self, name: str, schema: StructType, **layout) -> Table:
+    def own_table(self, name: str, schema: StructType, **layout) -> Table:
         """A table that belongs to this stream."""
-        return self.store.table(f"streams/{self.name}/{name}", schema, **layout)
+        self._tables.append(self.store.table(f"streams/{self.name}/{name}", schema, **layout))
+        return self._tables[-1]
+
+    def compact(self) -> None:
+        """Rewrite each of the stream's tables as one folder with the same rows."""
+        for table in self._tables:
+            table.compact()
 
     def start(self, landing: str, *, every: str | None = None, max_files_per_batch: int = 100_000) -> StreamingQuery:
         """Start, or resume from the checkpoint, on the Parquet files in ``landing``.
@@ -59,6 +68,8 @@ class FeedStream(ABC):
         def take_in(batch: DataFrame, number: int) -> None:
             with temporary_scratch():
                 self.process(batch, f"{self.name}_{number}")
+            if (number + 1) % self.compact_every == 0:
+                self.compact()
 
         return (
             self.store.spark.readStream.schema(schemas.DELIVERIES)
@@ -109,7 +120,7 @@ class RevisingStream(FeedStream):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.log = self.state_table("deliveries", schemas.FEED_BARS)
+        self.log = self.own_table("deliveries", schemas.FEED_BARS, cluster_by=["date", "ticker_full"])
 
     def process(self, deliveries: DataFrame, label: str) -> None:
         self.revise(self.log.append(normalise(deliveries), label), label)
@@ -117,7 +128,3 @@ class RevisingStream(FeedStream):
     @abstractmethod
     def revise(self, batch: DataFrame, label: str) -> None:
         """Bring the result up to date with a batch of typed bars, which the log already holds."""
-
-    def compact_log(self) -> None:
-        """Drop superseded deliveries from the log and cluster it by time. Run this while the stream is stopped."""
-        self.log.replace(latest_deliveries(self.log.read()).repartitionByRange("date", "ticker_full"))

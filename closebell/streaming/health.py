@@ -39,8 +39,8 @@ class FeedHealthStream(FeedStream):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self._arrivals = self.state_table("arrivals", _ARRIVALS)
-        self.table = store.table("feed_health", _HEALTH)
+        self._arrivals = self.own_table("arrivals", _ARRIVALS, cluster_by=["date", "ticker_full"])
+        self.table = self.own_table("feed_health", _HEALTH)
 
     def process(self, deliveries: DataFrame, label: str) -> None:
         accepted = self._arrivals.append(normalise(deliveries).withColumn("batch", F.lit(label)), label)

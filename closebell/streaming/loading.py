@@ -37,7 +37,7 @@ class AppendStream(FeedStream):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.rejected = self.state_table("rejected", schemas.REJECTED_DELIVERIES)
+        self.rejected = self.own_table("rejected", schemas.REJECTED_DELIVERIES)
 
     def process(self, deliveries: DataFrame, label: str) -> None:
         self.rejected.append(rejected_deliveries(deliveries), label)
@@ -46,32 +46,35 @@ class AppendStream(FeedStream):
 
     def load(self, feed: DataFrame, label: str) -> None:
         """Make this batch's one change to the price table."""
-        batch = materialise(feed.select(schemas.BARS.names), "batch")
-        self.store.prices.append(self._unstored(batch, listings(batch)), label)
+        self.store.prices.append(self._unstored(feed), label)
 
     def result(self) -> DataFrame:
         return self.store.bars()
 
-    def _unstored(self, batch: DataFrame, compared: DataFrame) -> DataFrame:
-        """The batch's distinct bars, less those that the table holds for the ``compared`` listings."""
-        return new_rows(batch, lookup(near_in_time(self.store.bars(), batch), compared, "ticker_full", "left_semi"))
+    def _unstored(self, bars: DataFrame) -> DataFrame:
+        """The distinct bars that the table lacks. Only stored bars of their listings and times are compared."""
+        batch = materialise(bars.select(schemas.BARS.names), "batch")
+        comparable = lookup(near_in_time(self.store.bars(), batch), listings(batch), "ticker_full", "left_semi")
+        return new_rows(batch, comparable)
 
 
 class RefreshStream(AppendStream):
     """Appends each listing's missing days, and replaces its history as soon as a dividend restates it.
 
-    The requests are fixed when the stream first starts. A restated history may land before or
-    after the dividend that explains it, so all bars within the lookback are kept at hand.
+    The requests are fixed when the stream first starts, so each day's run is a stream of its own.
+    A restated history may land before or after the dividend that explains it, so all bars within
+    the lookback are kept at hand.
     """
 
     name = "refresh"
 
     def __init__(self, store: Store, catalog: DataFrame, settings: Settings) -> None:
+        self.name = f"refresh_{settings.today:%Y%m%d}"
         super().__init__(store)
         self._settings = settings
-        self._requests = self.state_table("requests", _REQUESTS)
-        self._candidates = self.state_table("candidates", _CANDIDATES)
-        self._restated = self.state_table("restated", _RESTATED)
+        self._requests = self.own_table("requests", _REQUESTS)
+        self._candidates = self.own_table("candidates", _CANDIDATES)
+        self._restated = self.own_table("restated", _RESTATED)
         if not self._requests.version():
             self._requests.replace(listing_requests(catalog, store.prices.read(), settings).where("status = 'fetch'"))
 
@@ -86,7 +89,7 @@ class RefreshStream(AppendStream):
                 F.col("in_lookback") & (F.col("restated_by") != label)
             )
         )
-        added = self._unstored(kept.select(schemas.BARS.names), listings(kept))
+        added = self._unstored(kept)
         if newly_restated.isEmpty():
             self.store.prices.append(added, label)
             return

@@ -71,7 +71,7 @@ class QuoteBoardStream(RevisingStream):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.table = store.table("latest_quotes", _QUOTES, key=["ticker_full"])
+        self.table = self.own_table("latest_quotes", _QUOTES, key=["ticker_full"])
 
     def revise(self, batch: DataFrame, label: str) -> None:
         # Bars older than the board's two can matter only if the batch may withdraw one of those.
@@ -97,7 +97,7 @@ class WeeklyBarStream(RevisingStream):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.table = store.table("weekly_bars", _WEEKS, key=_WEEK_KEY)
+        self.table = self.own_table("weekly_bars", _WEEKS, key=_WEEK_KEY)
 
     def revise(self, batch: DataFrame, label: str) -> None:
         touched = materialise(_in_possible_weeks(batch).select(_WEEK_KEY).distinct(), "touched")

@@ -46,7 +46,7 @@ class ConvertedPriceStream(RevisingStream):
         super().__init__(store)
         self._catalog = catalog
         self._settings = settings
-        self.table = store.table("converted_prices", PRICE_SCHEMA, key=schemas.BAR_KEY)
+        self.table = self.own_table("converted_prices", PRICE_SCHEMA, key=schemas.BAR_KEY)
 
     def revise(self, batch: DataFrame, label: str) -> None:
         log = self.log.read()
@@ -75,8 +75,8 @@ class SnapshotStream(RevisingStream):
         super().__init__(store)
         self._catalog = catalog
         self._settings = settings
-        self._misfiled = self.state_table("misfiled", schemas.columns(ticker=schemas.TEXT))
-        self.table = store.table("latest_performance", ESTABLISHED.snapshot_schema, key=["ticker"])
+        self._misfiled = self.own_table("misfiled", schemas.columns(ticker=schemas.TEXT))
+        self.table = self.own_table("latest_performance", ESTABLISHED.snapshot_schema, key=["ticker"])
 
     def revise(self, batch: DataFrame, label: str) -> None:
         # A stored bar has no landing time, so it loses to any delivery.

@@ -23,7 +23,8 @@ def test_a_store_through_its_life(spark, store, tmp_path, capsys):
     at_store = ["--store", store.root]
 
     main(["refresh", *at_store, *CLOCK, "--inputs", str(tmp_path), "--catalog-files", str(tmp_path / "funds.csv")])
-    main(["sql", *at_store, *CLOCK, "SELECT r_1d FROM latest_performance", "--output", str(tmp_path / "report")])
+    statements = ["CREATE TEMP VIEW risers AS SELECT * FROM latest_performance WHERE r_1d > 0", "TABLE risers"]
+    main(["sql", *at_store, *CLOCK, *statements, "--output", str(tmp_path / "report")])
     assert values(spark.read.parquet(str(tmp_path / "report")), "r_1d") == [10]
 
     main(["restore", *at_store, *values(store.audit_log.read(), "backup_save_path")])

@@ -1,4 +1,4 @@
-"""Column expressions and settings, against plain Python."""
+"""Column expressions and settings, against plain Python. The malformed texts are made up for the tests."""
 
 from __future__ import annotations
 

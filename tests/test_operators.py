@@ -87,6 +87,11 @@ def test_a_lookup_splits_its_hot_key_even_between_two_aggregations(spark, capsys
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 def test_new_rows_treats_null_as_a_value(spark):
     stored = frame(spark, [(1, None), (3, 2.5), (3, 2.5)], "a INT, b DOUBLE")
     batch = frame(spark, [(1, None), (2, 1.0), (2, 1.0), (3, 2.0), (None, None)], "a INT, b DOUBLE")

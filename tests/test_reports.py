@@ -121,7 +121,10 @@ def test_extending_the_volatility_table_survives_a_failure_and_a_repeat(spark, s
         broken.setattr(Table, "replace", lambda *_: 1 / 0)
         table.extend(bars.where(F.col("date") < utc("2024-01-10")))
     assert [table.extend(bars).count(), table.extend(bars).count()] == [1, 0]
-    assert_same_rows(table.table.read(), rolling.rolling_volatility(bars, specs))
+
+    latecomer = bars.union(frame(spark, daily_bars("B", "2023-01-01", [1, 2, 4, 3, 5]), schemas.BARS))
+    assert values(table.extend(latecomer), "ticker") == ["B", "B"]
+    assert_same_rows(table.table.read(), rolling.rolling_volatility(latecomer, specs))
 
 
 def test_faulty_bars_name_their_faults(spark):

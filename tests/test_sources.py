@@ -8,6 +8,7 @@ import random
 import pytest
 
 from closebell.sources import schemas
+from closebell.sources.bar_files import parse_archive_files, read_archive_files, read_backup_files
 from closebell.sources.catalog import LAYOUTS, parse_catalog, read_catalog_files, rejected_lines
 from closebell.sources.feed import combine_deliveries, normalise, rejected_deliveries
 from tests.builders import delivery, frame, numbered, records, utc, values
@@ -72,6 +73,18 @@ def test_catalog_files_are_read_from_disk(spark, tmp_path):
     ]
 
 
+def test_a_folder_of_raw_files_splits_into_archive_and_backups(spark, tmp_path):
+    folder = tmp_path / "A+ B=X"
+    folder.mkdir()
+    for name in ("20250407_20250412.csv", "20250407_20250412.other", "2025-04-07_2025-04-07.csv"):
+        (folder / name).write_text("Date,Close\n2025-04-07 00:00:00+00:00,1.5\n")
+    (saved,) = records(parse_archive_files(read_archive_files(spark, str(tmp_path))))
+    assert (saved["ticker_full"], saved["close"]) == (folder.name, 1.5)
+    assert (saved["start_date"].day, saved["end_date"].day) == (7, 12)
+    backups = read_backup_files(spark, str(tmp_path))
+    assert values(backups, "backup_save_path") == [str(folder / "2025-04-07_2025-04-07.csv")]
+
+
 def test_deliveries_are_either_typed_or_set_aside_unchanged(spark):
     rows = [
         delivery("A.B.C", "2025-04-07", math.nan, date="2025-04-07T00:00:00+09:00"),

@@ -81,11 +81,12 @@ def test_shuffled_arrival_with_a_crash_after_every_write(outcomes, awkward_dir,
     assert values(logged, "ticker_full") == (["BOLD"] if isinstance(stream, RefreshStream) else [])
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, store, awkward_dir, tmp_path):
+def test_a_table_of_many_files_is_replayed_in_place_with_a_compaction(spark, store, awkward_dir, tmp_path):
     Inputs(spark, str(awkward_dir))["provider_bars"].repartition(7).write.parquet(str(tmp_path / "feed"))
     stream = FeedHealthStream(store)
+    stream.compact_every = 2
     assert_same_rows(stream.replay(str(tmp_path / "feed")), defined_rows("stream_feed_health", awkward_dir))
-    assert stream.table.version() == 3
+    assert stream.table.version() == 3 + 1
 
 
 def feed(stream, label, *rows):
@@ -117,8 +118,7 @@ def test_a_late_rate_rewrites_only_the_prices_that_it_governs(spark, store):
 def test_withdrawn_quotes_give_way_to_older_ones_also_after_compaction(store):
     stream = QuoteBoardStream(store)
     feed(stream, "one", *(delivery("A", f"2025-01-0{day}", day) for day in (1, 1, 2, 3, 4)))
-    stream.compact_log()
-    assert stream.log.read().count() == 4
+    stream.compact()
     withdrawals = [delivery("A", f"2025-01-0{day}", volume=0, landed_at=utc("2025-02-01")) for day in (3, 4)]
     (quote,) = records(feed(stream, "two", *withdrawals))
     assert (quote["close"], quote["previous_close"], quote["change_pct"]) == (2, 1, 100)
