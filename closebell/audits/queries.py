@@ -10,6 +10,7 @@ from closebell.settings import PINNED, Settings
 from closebell.sources.catalog import LAYOUTS, parse_catalog
 from closebell.sources.inputs import Inputs
 from closebell.storage.store import Store
+from closebell.storage.table import evened_out
 
 
 def catalog_changes(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -32,7 +33,7 @@ def symbol_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault counts per ticker. The faulty rows themselves go to a quarantine table."""
     stored = Inputs(spark, data_dir)["historical_prices"]
-    bars.quarantine_table(Store.empty(spark)).replace(bars.faulty_bars(stored))
+    bars.quarantine_table(Store.empty(spark)).replace(evened_out(bars.faulty_bars(stored)))
     return bars.count_faults(stored)
 
 

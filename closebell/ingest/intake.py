@@ -9,6 +9,7 @@ from closebell.settings import Settings
 from closebell.sources.catalog import LAYOUTS, parse_catalog, rejected_lines
 from closebell.sources.feed import rejected_deliveries
 from closebell.storage.store import Store
+from closebell.storage.table import evened_out
 
 
 def load_catalog(store: Store, lines: DataFrame, settings: Settings) -> DataFrame:
@@ -24,4 +25,4 @@ def load_catalog(store: Store, lines: DataFrame, settings: Settings) -> DataFram
 
 def set_aside_unreadable(store: Store, deliveries: DataFrame) -> None:
     """Replace the table of rejected deliveries by the unreadable ones among these."""
-    store.rejected_deliveries.replace(rejected_deliveries(deliveries))
+    store.rejected_deliveries.replace(evened_out(rejected_deliveries(deliveries)))

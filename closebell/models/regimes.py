@@ -15,9 +15,10 @@ from closebell.settings import TRADING_DAYS_PER_YEAR
 # A shorter series cannot tell two regimes apart, and is labelled calm throughout.
 MIN_DAYS = 60
 
-_FITTING_TASKS = 32
+_FITTING_TASKS = 16
 _MAX_STEPS = 200
 _TOLERANCE = 1e-4
+_MAX_LOG_ODDS = 500
 
 # No regime's variance may fall below this share of the overall one, or it would collapse onto flat days.
 _VARIANCE_FLOOR = 0.05
@@ -56,32 +57,42 @@ def _label_days(series: pd.DataFrame) -> pd.DataFrame:
 def _fit(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each day's probability of the state with the higher variance, and both variances, lower first."""
     variances = squares.mean() * np.array([0.5, 2.0])
-    transitions = _normalised(_PRIOR_TRANSITIONS, 1)
+    counts = _PRIOR_TRANSITIONS
     states = np.zeros((len(squares), 2))
     for _ in range(_MAX_STEPS):
         log_densities = -(squares[:, None] / variances + np.log(variances)) / 2
-        densities = np.exp(log_densities - log_densities.max(axis=1, keepdims=True))
-        steps = transitions * densities[:, None, :]
-        forward = _running_products(steps).sum(axis=1)
-        backward = np.vstack([_running_products(steps[:0:-1].transpose(0, 2, 1))[::-1].sum(axis=1), np.ones(2)])
-
-        previous, states = states, _normalised(forward * backward, 1)
-        switches = _normalised(forward[:-1, :, None] * steps[1:] * backward[1:, None, :], (1, 2))
-        transitions = _normalised(switches.sum(axis=0) + _PRIOR_TRANSITIONS, 1)
+        evidence = np.exp(np.clip(log_densities[:, 1] - log_densities[:, 0], -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+        previous = states
+        states, switches = _smooth(evidence, counts / counts.sum(axis=1, keepdims=True))
+        counts = switches + _PRIOR_TRANSITIONS
         variances = np.maximum(squares @ states / states.sum(axis=0), _VARIANCE_FLOOR * squares.mean())
         if np.abs(states - previous).max() < _TOLERANCE:
             break
     return states[:, variances.argmax()], np.sort(variances)
 
 
-def _running_products(matrices: np.ndarray) -> np.ndarray:
-    """The product of each matrix with all before it, up to a factor, in logarithmically many array steps."""
-    products, span = _normalised(matrices, (1, 2)), 1
-    while span < len(products):
-        products[span:] = _normalised(products[:-span] @ products[span:], (1, 2))
-        span *= 2
-    return products
+def _smooth(evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each day's state probabilities given the whole series, and the expected number of each transition.
+
+    ``evidence`` is how much likelier each day's return is in the second state than in the first.
+    One pass forward weighs the days so far, and one pass backward adds the days after.
+    """
+    enter, stay = transitions[:, 1].tolist()
+    expected, filtered = [0.5], []
+    for odds in evidence.tolist():
+        belief = expected[-1] * odds / (expected[-1] * odds + 1 - expected[-1])
+        filtered.append(belief)
+        expected.append(belief * stay + (1 - belief) * enter)
+
+    smoothed = filtered.copy()
+    for day in reversed(range(len(filtered) - 1)):
+        later, foreseen = smoothed[day + 1], expected[day + 1]
+        smoothed[day] *= stay * later / foreseen + (1 - stay) * (1 - later) / (1 - foreseen)
+
+    states = _both_states(smoothed)
+    return states, transitions * (_both_states(filtered[:-1]).T @ (states[1:] / _both_states(expected[1:-1])))
 
 
-def _normalised(weights: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:
-    return weights / weights.sum(axis=axis, keepdims=True)
+def _both_states(second: list[float]) -> np.ndarray:
+    probabilities = np.clip(second, 0, 1)
+    return np.column_stack([1 - probabilities, probabilities])

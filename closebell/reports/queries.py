@@ -20,6 +20,7 @@ from closebell.sources.catalog import listings
 from closebell.sources.inputs import Inputs
 from closebell.storage.scratch import materialise, temporary_scratch
 from closebell.storage.store import Store
+from closebell.storage.table import evened_out
 
 _BACKFILL_CUTS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
 
@@ -123,7 +124,7 @@ def month_end_snapshots(spark: SparkSession, data_dir: str, settings: Settings =
     """The main report as it stood at every past month end, written with a folder per month."""
     table = snapshot.month_end_table(Store.empty(spark))
     reports = snapshot.month_end_snapshots(read_prices(spark, data_dir, settings), settings.today)
-    table.replace(reports.hint("rebalance", "as_of"))
+    table.replace(evened_out(reports, "as_of"))
     return table.read()
 
 

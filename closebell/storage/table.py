@@ -21,6 +21,14 @@ from closebell.storage.folders import Folder
 _CHANGE_FOLDER = re.compile(r"change_id=(\d+)-(clone|replace|append|merge)-(\w*)")
 
 
+def evened_out(rows: DataFrame, *together: str) -> DataFrame:
+    """The rows in partitions that make files of a good size, with equal values kept ``together`` if they fit.
+
+    Without this, a selective filter over a large table writes one tiny file per input split.
+    """
+    return rows.hint("rebalance", *together)
+
+
 class _Change(NamedTuple):
     folder: str
     number: int
@@ -122,7 +130,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one clustered folder, after which reads touch no older one."""
         rows = self.read()
-        self.replace(rows.repartitionByRange(*self._cluster_by) if self._cluster_by else rows.hint("rebalance"))
+        self.replace(rows.repartitionByRange(*self._cluster_by) if self._cluster_by else evened_out(rows))
 
     def _attempts(self) -> list[_Change]:
         found = filter(None, map(_CHANGE_FOLDER.fullmatch, self._folder.names()))
