@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import utc_day
 from closebell.functions.numeric import positive_ratio
 from closebell.operators.lookup import lookup
+from closebell.operators.union import union_all
 from closebell.sources.bar_files import parse_bar_files
 from closebell.sources.bars import deduplicate
 from closebell.sources.catalog import listings
@@ -26,7 +27,7 @@ def audit_backups(audit_log: DataFrame, files: DataFrame) -> DataFrame:
         F.count("*").alias("audit_rows"), F.max("create_timestamp").alias("last_logged")
     )
     # One undated row per file makes a file without readable bars show up with a count of 0.
-    dates = parse_bar_files(files, _PATH).select(_PATH, "date").union(files.selectExpr(_PATH, "NULL"))
+    dates = union_all(parse_bar_files(files, _PATH), files.select(_PATH), fill_missing=True)
     contents = dates.groupBy(_PATH).agg(
         F.count("date").alias("file_rows"),
         utc_day("min(date)").alias("first_day"),

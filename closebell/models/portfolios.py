@@ -13,7 +13,7 @@ Newton's method solves it with one such sum per step.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from closebell.models.vectors import YEAR_DAYS, unit_matrix
 from closebell.operators.array_sums import sum_over_batches
 from closebell.operators.sequences import hot_keys
+from closebell.operators.union import union_all
 from closebell.storage.scratch import materialise
 
 SHRINKAGE = 0.1
@@ -83,7 +84,7 @@ def portfolio_weights(vectors: DataFrame, strategy: Strategy, members_per_task:
     while large := hot_keys(remaining, "fund_type", members_per_task):
         solved += [_solve_across_tasks(vectors.where(F.col("fund_type") == name), strategy) for name in large]
         remaining = remaining.where(~F.col("fund_type").isin(large))
-    return reduce(DataFrame.union, solved, remaining.groupBy("fund_type").applyInPandas(solve_in_task, _SCHEMA))
+    return union_all(*solved, remaining.groupBy("fund_type").applyInPandas(solve_in_task, _SCHEMA))
 
 
 def _solve_across_tasks(members: DataFrame, strategy: Strategy) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.union import union_all
+
 _SALTS = 256
 
 
@@ -54,5 +56,5 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     there is a single shuffle, and copies of a row collapse before it.
     """
     columns = batch.columns
-    both = batch.withColumn("_stored", F.lit(False)).unionByName(stored.select(*columns, F.lit(True).alias("_stored")))
+    both = union_all(batch.withColumn("_stored", F.lit(False)), stored.select(*columns, F.lit(True).alias("_stored")))
     return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")

@@ -25,6 +25,7 @@ from closebell.functions.dates import clock_day, clock_of, clock_time
 from closebell.operators.intervals import asof_join
 from closebell.operators.selection import first_per_key
 from closebell.operators.sequences import HOT_KEY_ROWS
+from closebell.operators.union import union_all
 from closebell.settings import Settings
 from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
 from closebell.sources.catalog import listing_details
@@ -134,7 +135,7 @@ class Converter:
         """
         if self._crowded:
             is_crowded = F.col("ticker_full").isin(self._crowded)
-            bars = bars.where(~is_crowded).unionByName(deduplicate(bars.where(is_crowded), self._tie_breakers))
+            bars = union_all(bars.where(~is_crowded), deduplicate(bars.where(is_crowded), self._tie_breakers))
         times = {"instant": F.unix_micros("date"), "clock": clock_of("date", self._settings.zone)}
         listing = Window.partitionBy("ticker_full")
         versions = listing.orderBy("clock", "instant", *best_first(self._tie_breakers))

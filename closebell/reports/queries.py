@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import clock_time, near_days
 from closebell.ingest.intake import load_catalog
+from closebell.operators.union import union_all
 from closebell.reports import performance, prices, rankings, ratios, rolling, snapshot, trends, views, volatility
 from closebell.reports.prices import read_prices
 from closebell.reports.rules import CORRECTED, ESTABLISHED
@@ -197,5 +197,4 @@ def incremental_volatility_update(
     with temporary_scratch():
         table.extend(first)
         updates = [table.extend(stored, since=cut) for stored, cut in zip(later, cuts, strict=True)]
-    numbered = (added.withColumn("update_no", F.lit(number)) for number, added in enumerate(updates, 1))
-    return reduce(DataFrame.union, numbered)
+    return union_all(*(added.withColumn("update_no", F.lit(number)) for number, added in enumerate(updates, 1)))

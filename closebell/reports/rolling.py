@@ -19,6 +19,7 @@ from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
 from closebell.operators.sequences import split_into_blocks
 from closebell.operators.trailing import with_trailing_variances
+from closebell.operators.union import union_all
 from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
 from closebell.sources.census import take_census
 from closebell.sources.schemas import INSTANT, NUMBER, TEXT, columns
@@ -104,7 +105,7 @@ class VolatilityTable:
         tails = self._tails.read()
         if since and not tails.isEmpty():
             bars = bars.where(F.col("date") >= since)
-        closes = materialise(_newer(deduplicate(bars).select(_CLOSES.names), tails).union(tails), "closes")
+        closes = materialise(union_all(tails, _newer(deduplicate(bars).select(_CLOSES.names), tails)), "closes")
         rows = _wide(_measure(closes, self._specs, precedence=["close"]), self._specs)
         added = self.table.append(_newer(rows, self.table.read()))
         self._tails.replace(top_per_key(closes, ["ticker"], [F.desc(name) for name in _ORDER], _reach(self._specs)))
@@ -144,7 +145,7 @@ def _ticker_blocks(bars: DataFrame, reach: int, precedence: Sequence[str]) -> Da
     blocks = versions.where(~is_crowded).withColumns({"block": F.lit(0), "is_own": F.lit(True)})
     if census.crowded:
         crowded = materialise(deduplicate(versions.where(is_crowded), tie_breakers), "crowded")
-        blocks = blocks.unionByName(split_into_blocks(crowded, "ticker", _ORDER, reach))
+        blocks = union_all(blocks, split_into_blocks(crowded, "ticker", _ORDER, reach))
 
     bar = F.struct(*_ORDER)
     in_order = Window.partitionBy("ticker", "block").orderBy(*_ORDER, *best_first(tie_breakers))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebell.operators.lookup import lookup
 from closebell.operators.ranks import medians
 from closebell.operators.sequences import hot_keys
+from closebell.operators.union import union_all
 from closebell.storage.scratch import materialise
 
 # A ticker with more returns than this may have too many on a single day to sort in one task.
@@ -23,7 +24,7 @@ def listing_divergence(daily: DataFrame, crowded_above: int = CROWDED_TICKER_ROW
     is_crowded = F.col("ticker").isin(crowded)
     centred = _centred_by_window(returns.where(~is_crowded))
     if crowded:
-        centred = centred.unionByName(_centred_by_join(returns.where(is_crowded)))
+        centred = union_all(centred, _centred_by_join(returns.where(is_crowded)))
     return (
         centred.where("listings > 1")
         .groupBy("ticker", "ticker_full")

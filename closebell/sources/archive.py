@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.lookup import lookup
+from closebell.operators.union import union_all
 from closebell.sources.bar_files import parse_archive_files
 from closebell.sources.schemas import REQUEST_KEY
 
@@ -29,7 +30,7 @@ class Archive:
         """Add ``is_archived``: whether exactly that request was saved. A wider one does not count."""
         saved = self.files.select(REQUEST_KEY)
         if self.rows is not None:
-            saved = saved.union(self.rows.select(REQUEST_KEY))
+            saved = union_all(saved, self.rows.select(REQUEST_KEY))
         hits = saved.distinct().withColumn("is_archived", F.lit(True))
         return requests.join(hits, REQUEST_KEY, "left").fillna({"is_archived": False})
 
@@ -40,4 +41,4 @@ class Archive:
             return saved if requests is None else lookup(saved, requests, REQUEST_KEY, "left_semi")
 
         parsed = parse_archive_files(wanted(self.files))
-        return parsed if self.rows is None else parsed.unionByName(wanted(self.rows))
+        return parsed if self.rows is None else union_all(parsed, wanted(self.rows))

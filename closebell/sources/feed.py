@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.text import is_venue_time, symbol_root, venue_day, venue_instant
+from closebell.operators.union import union_all
 from closebell.sources import schemas
 from closebell.sources.bars import with_finite_numbers
 
@@ -29,7 +29,7 @@ def combine_deliveries(batches: Iterable[DataFrame]) -> DataFrame:
     tables = [conformed(batch) for batch in batches]
     if not tables:
         raise ValueError("There are no batches to combine")
-    return reduce(DataFrame.unionByName, tables)
+    return union_all(*tables)
 
 
 def normalise(deliveries: DataFrame, *carried: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from closebell.operators.union import union_all
 from closebell.storage.folders import Folder
 
 _CHANGE_FOLDER = re.compile(r"change_id=(\d+)-(clone|replace|append|merge)-(\w*)")
@@ -160,7 +161,7 @@ class Table:
             return self._scan(self.path, self.schema.fields, changes)
         source = self._folder.read_note(f"{first.folder}/_SOURCE")
         rows = self.spark.read.schema(self.schema).parquet(source).withColumn("change_id", F.lit(first.number))
-        return rows.unionByName(self._rows(later)) if later else rows
+        return union_all(rows, self._rows(later)) if later else rows
 
     def _scan(self, base: str, fields: Sequence[StructField], changes: Sequence[_Change]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*fields, StructField("change_id", StringType())]))

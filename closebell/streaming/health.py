@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import HOUR_MICROS, micros_between, utc_day, whole_hours
 from closebell.operators.lookup import lookup
+from closebell.operators.union import union_all
 from closebell.sources.bars import near_in_time
 from closebell.sources.feed import normalise
 from closebell.sources.schemas import BAR_KEY, COUNT, DAY, INSTANT, TEXT, columns
@@ -52,9 +53,8 @@ class FeedHealthStream(FeedStream):
             _delays(accepted).selectExpr("*", "-1 AS rejected", "1 AS redeliveries"),
             _first_delivery_changes(accepted, earlier).selectExpr("*", "-first_deliveries AS redeliveries"),
         ]
-        ledger = self.table.read()
-        for entry in entries:
-            ledger = ledger.unionByName(entry.withColumn("landing_day", utc_day("landed_at")), allowMissingColumns=True)
+        dated = (entry.withColumn("landing_day", utc_day("landed_at")) for entry in entries)
+        ledger = union_all(self.table.read(), *dated, fill_missing=True)
         totals = ledger.groupBy("landing_day").agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTERS),
             F.max("max_delay_hours").alias("max_delay_hours"),

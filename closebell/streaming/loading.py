@@ -9,6 +9,7 @@ from closebell.functions.dates import weekday_start
 from closebell.ingest.backup import back_up
 from closebell.operators.lookup import lookup
 from closebell.operators.selection import new_rows
+from closebell.operators.union import union_all
 from closebell.plans.requests import listing_requests
 from closebell.settings import Settings
 from closebell.sources import schemas
@@ -95,7 +96,8 @@ class RefreshStream(AppendStream):
             return
         back_up(self.store, newly_restated, self._settings.run_time)
         histories = lookup(self._candidates.read().where("in_lookback"), newly_restated, "ticker_full", "left_semi")
-        self.store.prices.merge(added.union(histories.select(schemas.BARS.names).distinct()), newly_restated, label)
+        reloaded = histories.select(schemas.BARS.names).distinct()
+        self.store.prices.merge(union_all(added, reloaded), newly_restated, label)
 
     def _classified(self, feed: DataFrame) -> DataFrame:
         """The bars that their listing's request wants, or that a reload of the listing would need."""

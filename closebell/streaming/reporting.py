@@ -9,6 +9,7 @@ from closebell.functions.dates import clock_of, clock_time
 from closebell.functions.text import symbol_root
 from closebell.operators.intervals import asof_join
 from closebell.operators.lookup import lookup
+from closebell.operators.union import union_all
 from closebell.reports.prices import PRICE_SCHEMA, Converter, rate_currency
 from closebell.reports.rules import ESTABLISHED
 from closebell.reports.snapshot import performance_snapshot
@@ -34,7 +35,8 @@ def repriced_bars(
         return own
     later = lookup(bars.where(f"date >= timestamp_micros({earliest})"), listing_details(catalog), "ticker_full")
     matched = asof_join(later.withColumn("at", F.unix_micros("date")), rates, "currency", "at", "rate_instant")
-    return own.union(lookup(matched, delivered.distinct(), delivered.columns, "left_semi").select(schemas.BAR_KEY))
+    governed = lookup(matched, delivered.distinct(), delivered.columns, "left_semi")
+    return union_all(own, governed.select(schemas.BAR_KEY))
 
 
 class ConvertedPriceStream(RevisingStream):
@@ -81,14 +83,14 @@ class SnapshotStream(RevisingStream):
     def revise(self, batch: DataFrame, label: str) -> None:
         # A stored bar has no landing time, so it loses to any delivery.
         stored = self.store.prices.read()
-        bars = self.log.read().unionByName(stored, allowMissingColumns=True)
+        bars = union_all(self.log.read(), stored, fill_missing=True)
         converter = Converter(bars, self._settings, DELIVERY_PRECEDENCE)
         if not self.table.version():
             self._misfiled.replace(_misfiled_tickers(stored), label)
             self.table.replace(self._report(bars, converter), label)
             return
         repriced = repriced_bars(bars, batch, converter.joinable_rates(), self._catalog, self._settings)
-        tickers = repriced.select(symbol_root("ticker_full").alias("ticker")).union(self._misfiled.read())
+        tickers = union_all(repriced.select(symbol_root("ticker_full").alias("ticker")), self._misfiled.read())
         touched = materialise(tickers.distinct(), "touched")
         needed = bars.join(touched.toDF("root"), symbol_root("ticker_full") == F.col("root"), "left_semi")
         self.table.merge(self._report(needed, converter), touched, label)

@@ -14,6 +14,9 @@ from closebell.session import build_session
 from closebell.storage.store import Store
 from tests.awkward_market import write_awkward_market, write_tables
 
+# The tests generate thousands of classes, which would overflow the default cache of compiled code.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {_JVM_OPTIONS}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # Far from both UTC and the reporting zone, so that any reliance on the session's zone shows.

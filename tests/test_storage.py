@@ -80,6 +80,18 @@ def test_a_clone_never_touches_its_source(table, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == files
 
 
+def test_a_key_stays_whole_when_the_deleted_keys_are_too_many_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Table(session, str(tmp_path / "table"), SCHEMA, key=["key"])
+    rows(table, ("a", 1), ("b", 2)).write.parquet(str(tmp_path / "source"))
+    table.clone(str(tmp_path / "source"))
+    table.merge(rows(table, ("a", 3)), retire=rows(table, ("b", 0)))
+    totals = table.read().groupBy("key").agg(F.sum("value").alias("total"))
+    assert [tuple(row) for row in totals.collect()] == [("a", 4)]
+    assert [tuple(row) for row in totals.join(rows(table, ("a", 0)), "key").collect()] == [("a", 4, 0)]
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(folder) for path in materialise(spark.range(3), "test").inputFiles())
