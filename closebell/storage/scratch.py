@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.storage.folders import Folder
 
-_SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
+_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The folders that ``materialise`` has made within the innermost ``temporary_scratch`` block.
+# The folders that ``scratch_folder`` has handed out within the innermost ``temporary_scratch`` block.
 _MADE_IN_BLOCK: ContextVar[list[Folder] | None] = ContextVar("made_in_block", default=None)
 
+_Arguments = ParamSpec("_Arguments")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
+    """The session's ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset. It then gets a folder that goes when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not _SINGLE_MACHINE.fullmatch(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closebell-"))
+    made = tempfile.TemporaryDirectory(prefix="closebell-", ignore_cleanup_errors=True)
+    atexit.register(made.cleanup)
+    context.setCheckpointDir(made.name)
     return context.getCheckpointDir()
 
 
@@ -36,22 +47,44 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``fresh_folder`` that the enclosing ``temporary_scratch`` block, if there is one, will remove."""
+    path = fresh_folder(spark, purpose)
+    if (made := _MADE_IN_BLOCK.get()) is not None:
+        made.append(Folder(spark, path))
+    return path
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true
     size of the rows, so later joins broadcast them exactly when they are small.
     """
-    path = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    if (made := _MADE_IN_BLOCK.get()) is not None:
-        made.append(Folder(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet folder, and read them from there.
+
+    Nothing can use the write's shuffle files again. Spark is told to release them at once, where it
+    would otherwise keep them until the next garbage collection.
+    """
+    spark = rows.sparkSession
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
-    """On leaving the block, remove the folders that ``materialise`` made within it, and nothing else."""
+    """On leaving the block, remove the scratch folders that were made within it, and nothing else."""
     made: list[Folder] = []
     token = _MADE_IN_BLOCK.set(made)
     try:
@@ -60,3 +93,19 @@ def temporary_scratch() -> Iterator[None]:
         _MADE_IN_BLOCK.reset(token)
         for folder in made:
             folder.remove()
+
+
+def keeps_only_result(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Have a job materialise its result, and then remove the scratch tables that led to it."""
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        enclosing = _MADE_IN_BLOCK.get()
+        with temporary_scratch():
+            rows = job(*args, **kwargs)
+            path = fresh_folder(rows.sparkSession, job.__name__.strip("_"))
+            if enclosing is not None:
+                enclosing.append(Folder(rows.sparkSession, path))
+            return written(rows, path)
+
+    return run
