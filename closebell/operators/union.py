@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def distrust_union_partitioning(spark: SparkSession) -> None:
-    """Have the session shuffle after a union even if all its inputs are partitioned alike, as Spark 4.0 did.
-
-    Spark 4.1 plans without that shuffle, yet can then fail to keep the inputs' partitions aligned.
-    A join above the union fails, and an aggregation or window would see one key in several tasks.
-    Inputs come to be partitioned alike just when their joins outgrow a broadcast.
-    """
-    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
 def union_all(*parts: DataFrame, fill_missing: bool = False) -> DataFrame:
-    """All rows of the parts, matched by column name. With ``fill_missing``, absent columns are null."""
-    distrust_union_partitioning(parts[0].sparkSession)
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=fill_missing), parts)
+    """All rows of the parts, matched by column name. With ``fill_missing``, absent columns are null.
+
+    If all inputs of a union are partitioned alike, Spark 4.1 plans no shuffle above it, yet can then
+    fail to keep their partitions aligned. A join fails, and an aggregation would see one key in
+    several tasks. A ``coalesce`` that merges nothing hides the partitioning, so the shuffle stays.
+    """
+    hidden = (part.coalesce(_MORE_THAN_ANY_PARTITION_COUNT) for part in parts)
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=fill_missing), hidden)

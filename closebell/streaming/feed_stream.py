@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from closebell.operators.union import distrust_union_partitioning
 from closebell.sources import schemas
 from closebell.sources.feed import normalise
 from closebell.storage.scratch import fresh_folder, temporary_scratch
@@ -73,7 +72,6 @@ class FeedStream(ABC):
                 self.compact()
 
         # The batches run in a copy of the session as it is now.
-        distrust_union_partitioning(self.store.spark)
         return (
             self.store.spark.readStream.schema(schemas.DELIVERIES)
             .option("maxFilesPerTrigger", max_files_per_batch)
