@@ -8,47 +8,71 @@ hub with millions of links is never gathered into one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.lookup import lookup
 from closebell.storage.scratch import materialise
 
+LINKS_PER_TASK = 500_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its component, which is the component's least node.
 
-    ``links`` has two text columns, and direction does not matter. Roots have no row of their own,
-    and links to null or to the node itself are ignored.
+    ``links`` has two columns of one type, text or whole numbers, and direction does not matter. Roots
+    have no row of their own, and links to null or to the node itself are ignored. Between passes each
+    task shortens the paths among ``links_per_task`` links at a time, which does not change the result.
     """
-    edges = _collapsed(links.toDF("node", "root").where("node != root"))
-    while not _all_stars(edges):
-        edges = _collapsed(_small_star(_large_star(edges)))
-    return edges
+    edges = links.toDF("node", "root").where("node != root")
+    while True:
+        edges = _collapsed(materialise(edges, "links"), links_per_task)
+        if _all_stars(edges):
+            return edges
+        edges = _small_star(_large_star(edges))
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links to a graph in memory whose nodes are labelled with the least node connected to them."""
+    while (apart := labels[left] != labels[right]).any():
+        ends = labels[left[apart]], labels[right[apart]]
+        left, right = np.maximum(*ends), np.minimum(*ends)
+        labels = labels.copy()
+        np.minimum.at(labels, left, right)
+        while not np.array_equal(labels[labels], labels):
+            labels = labels[labels]
+    return labels
 
 
-def _collapsed(edges: DataFrame) -> DataFrame:
-    return materialise(edges.mapInPandas(_stars_within_batches, "node STRING, root STRING").distinct(), "links")
+def _collapsed(edges: DataFrame, links_per_task: int) -> DataFrame:
+    packed = edges.coalesce(edges.count() // links_per_task + 1)
+    return materialise(packed.mapInArrow(partial(_combine, links_per_task), edges.schema).distinct(), "links")
 
 
-def _stars_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Point each node at the least node that its own batch connects it to: a combiner for the shuffle."""
+def _combine(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        parents: dict[str, str] = {}
-        for link in zip(batch["node"], batch["root"], strict=True):
-            low, high = sorted(_find(parents, end) for end in link)
-            if low != high:
-                parents[high] = low
-        yield pd.DataFrame([(node, _find(parents, node)) for node in parents], columns=["node", "root"])
-
-
-def _find(parents: dict[str, str], node: str) -> str:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
+        for start in range(0, len(batch), limit):
+            held.append(batch.slice(start, limit))
+            if sum(map(len, held)) >= limit:
+                yield _stars(pa.concat_batches(held))
+                held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Point each node at the least node that these edges connect it to: a combiner for the shuffle."""
+    ends = pa.concat_arrays(edges.columns)
+    nodes = ends.unique().sort()
+    own = np.arange(len(nodes))
+    labels = merge_labels(own, *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes.take(labels)}).filter(labels != own)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
