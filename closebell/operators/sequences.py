@@ -12,9 +12,6 @@ from closebell.storage.scratch import materialise
 # A key with more rows than this is worth cutting into blocks.
 HOT_KEY_ROWS = 100_000
 
-# No more hot keys than this are named at a time. Any other holds under a thousandth of all rows.
-LISTED_KEYS = 1_000
-
 # Against a reach of a few hundred rows, blocks of this size repeat about one row in a hundred.
 BLOCK_ROWS = 20_000
 
@@ -40,16 +37,15 @@ def with_previous(
     )
 
 
-def hot_keys(rows: DataFrame, key: str, above: int = HOT_KEY_ROWS) -> list:
-    """The largest keys with more than ``above`` rows, found by counting one column."""
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > above)
-    return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(LISTED_KEYS).collect()]
+def hot_keys(rows: DataFrame, key: str, above: int = HOT_KEY_ROWS) -> DataFrame:
+    """All keys with more than ``above`` rows, found by counting one column."""
+    return rows.groupBy(key).count().where(F.col("count") > above).select(key)
 
 
 def split_into_blocks(
     hot_rows: DataFrame, key: str, order: Sequence[str], reach: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Cut the series of at most ``LISTED_KEYS`` hot keys into even blocks, for windows that look back ``reach`` rows.
+    """Cut the series of any number of keys into even blocks, for windows that look back ``reach`` rows.
 
     Each block starts with copies of the ``reach`` rows before it. Partition such windows by the key
     and the added ``block``, then keep the rows whose added ``is_own`` is true: they have seen exactly
@@ -65,10 +61,10 @@ def split_into_blocks(
 
 
 def _with_positions(hot_rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Number each key's rows from 0 in ``_position``, without gathering the key in one task.
+    """Number the rows from 0 in ``_position``, by key and then ``order``, without gathering a key in one task.
 
     The rows are sorted into ranges of even size and numbered within each. They are written once,
-    because the ranges are sampled and would differ between two evaluations. The sizes of a key's
+    because the ranges are sampled and would differ between two evaluations. The sizes of the
     earlier ranges then turn local numbers into global ones.
     """
     ranged = materialise(
@@ -77,12 +73,11 @@ def _with_positions(hot_rows: DataFrame, key: str, order: Sequence[str]) -> Data
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
         "ranges",
     )
-    rows_before = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("_rows")
+    # There is one shift per partition, however many rows and keys there are.
+    rows_before = F.sum("_rows").over(Window.partitionBy(F.lit(0)).orderBy("_range")) - F.col("_rows")
     shifts = (
-        ranged.groupBy(key, "_range")
+        ranged.groupBy("_range")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(key, "_range", (rows_before - F.col("_first")).alias("_shift"))
+        .select("_range", (rows_before - F.col("_first")).alias("_shift"))
     )
-    # There is at most one shift per range plus one per hot key, however many rows there are.
-    shifted = ranged.join(F.broadcast(shifts), [key, "_range"])
-    return shifted.select(*hot_rows.columns, F.expr("_serial + _shift AS _position"))
+    return ranged.join(F.broadcast(shifts), "_range").select(*hot_rows.columns, F.expr("_serial + _shift AS _position"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Up to this many rows, Spark's sliding frame is as cheap as running totals.
 _SHORT_FRAME_ROWS = 10
 
-# Values at least this large are totalled apart, so that they cannot swamp ordinary ones.
+# Values at least this large stay out of the running totals, and are added up within each frame.
 _WILD_MAGNITUDE = 2**30
 
 
@@ -43,17 +43,22 @@ def with_trailing_means(rows: DataFrame, value: str, series: WindowSpec, spans:
     ``series`` must be ordered by one integer column without ties. Spans are in that column's
     units, and include both ends.
     """
-    tame = f"IF(abs({value}) < {_WILD_MAGNITUDE}, {value}, 0D)"
-    parts = {"wild": f"{value} - {tame}", "coarse": _on_grid(tame, 12), "fine": f"{tame} - {_on_grid(tame, 12)}"}
-    before = {
-        name: F.last("_totals").over(series.rangeBetween(Window.unboundedPreceding, -span - 1))
-        for name, span in spans.items()
-    }
-    means = {
-        name: F.expr(f"try_divide({_gain('_totals', name, *parts)}, {_gain('_totals', name, 'n')})") for name in spans
+    is_wild = f"abs({value}) >= {_WILD_MAGNITUDE}"
+    tame = f"IF({is_wild}, 0D, {value})"
+    parts = {"coarse": _on_grid(tame, 12), "fine": f"{tame} - {_on_grid(tame, 12)}", "wild": f"double({is_wild})"}
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "_totals": _running_totals(value, parts, series),
+        "_wild": F.expr(f"collect_list(IF({is_wild}, {value}, NULL))").over(so_far),
     }
-    totalled = rows.withColumn("_totals", _running_totals(value, parts, series))
-    return totalled.withColumns(before).withColumns(means).drop("_totals")
+    before, means = {}, {}
+    for name, span in spans.items():
+        count = f"int({_gain('_totals', name, 'wild')})"
+        wild = f"IF({count} = 0, 0D, aggregate(slice(_wild, -{count}, {count}), 0D, (total, one) -> total + one))"
+        total = f"{wild} + {_gain('_totals', name, 'coarse', 'fine')}"
+        before[name] = F.last("_totals").over(series.rangeBetween(Window.unboundedPreceding, -span - 1))
+        means[name] = F.expr(f"try_divide({total}, {_gain('_totals', name, 'n')})")
+    return rows.withColumns(running).withColumns(before).withColumns(means).drop(*running)
 
 
 def with_trailing_variances(rows: DataFrame, series: WindowSpec, frames: Mapping[str, tuple[str, int]]) -> DataFrame:

@@ -16,6 +16,7 @@ from closebell.functions.dates import DAY_MICROS
 from closebell.operators.array_sums import sum_over_batches
 from closebell.operators.components import connected_components
 from closebell.operators.intervals import asof_join, merge_ranges, range_join
+from closebell.operators.key_filters import in_key_ranges, sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.ranks import medians, with_counts_below
 from closebell.operators.selection import new_rows, top_per_key_with_count
@@ -121,7 +122,7 @@ def test_blocks_are_small_and_see_all_they_need(skewed, reach, block_rows):
     session = skewed.sparkSession.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.createDataFrame(skewed.toArrow())
-    assert hot_keys(rows, "key", above=50) == ["hot", "warm"]
+    assert values(hot_keys(rows, "key", above=50), "key") == ["hot", "warm"]
     blocks = split_into_blocks(rows, "key", ["step"], reach, block_rows)
     assert max(values(blocks.groupBy("key", "block").count(), "count")) == max(block_rows, reach) + reach
     assert_same_rows(summed(blocks, "key", "block").where("is_own").drop("block", "is_own"), summed(rows, "key"))
@@ -182,3 +183,30 @@ def test_array_sums_cover_all_partitions(spark):
 
     assert sum_over_batches(spark.range(0, 1_050, 1, 5), statistic).tolist() == [11] * 50 + [10] * 50
     assert sum_over_batches(spark.range(0), statistic) is None
+
+
+def test_an_outlier_outside_the_frame_does_not_touch_large_values_inside_it(spark):
+    rows = frame(spark, [(0, 1e30), (60, 2e9), (61, 3e9), (62, 1.0), (90, 4.0)], "step BIGINT, value DOUBLE")
+    means = with_trailing_means(rows, "value", Window.partitionBy(F.lit(0)).orderBy("step"), {"mean": 21})
+    assert values(means, "mean", "step") == [1e30, 2e9, 2.5e9, (5e9 + 1) / 3, 4]
+
+
+def test_components_of_numbers_in_many_passes(spark, chance):
+    chain = chance.sample(range(1, 500), 60)
+    links = [*zip(chain, chain[1:], strict=False), (600, 601), (601, None), (7_000, 7_000)]
+    found = connected_components(frame(spark, chance.sample(links, len(links)), "a BIGINT, b BIGINT"), links_per_task=4)
+    assert dict(found.collect()) == {node: min(chain) for node in chain if node != min(chain)} | {601: 600}
+
+
+def test_a_sieve_parts_rows_by_key_and_loses_none(spark):
+    rows = spark.range(20_000).selectExpr("IF(id = 0, NULL, string(id % 5000)) AS key")
+    wanted = rows.where("key IS NULL OR key LIKE '%7'")
+    passed, rejected = sieve(rows, wanted, "key"), sieve(rows, wanted, "key", rejects=True)
+    assert wanted.exceptAll(passed).isEmpty() and passed.intersect(rejected).isEmpty()
+    assert passed.count() + rejected.count() == 20_000 and passed.count() < 2_100
+
+
+def test_key_ranges_cover_all_keys_and_little_else(spark):
+    rows = frame(spark, zip(["A", "A.L", "AB", "M", "M.T", "Z"]), "key STRING")
+    assert values(rows.where(in_key_ranges(rows.where("key IN ('A', 'Z')"), "key", "/")), "key") == ["A", "A.L", "Z"]
+    assert rows.where(in_key_ranges(rows.limit(0), "key")).isEmpty()
