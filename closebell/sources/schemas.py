@@ -52,6 +52,17 @@ ARCHIVED_BARS = columns(*BARS, start_date=DAY, end_date=DAY, saved_at=INSTANT)
 FETCH_REQUESTS = columns(request_id=COUNT, ticker_full=TEXT, start_date=DAY, end_date=DAY, requested_at=INSTANT)
 
 AUDIT_LOG = columns(ticker_full=TEXT, create_timestamp=INSTANT, backup_save_path=TEXT)
+MANIFESTS = columns(
+    ticker_full=TEXT,
+    first_day=DAY,
+    last_day=DAY,
+    stored_rows=COUNT,
+    backup_rows=COUNT,
+    create_timestamp=INSTANT,
+    backup_save_path=TEXT,
+)
 BACKUP_FILES = columns(backup_save_path=TEXT, content=TEXT)
 
 VOLATILITY_SPECS = columns(spec_name=TEXT, lag_rows=IntegerType(), window_rows=IntegerType())
+
+METRICS = columns(job=TEXT, run_time=INSTANT, metric=TEXT, value=NUMBER)

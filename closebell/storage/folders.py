@@ -24,6 +24,10 @@ class Folder:
         """Whether a path below the folder exists."""
         return self._files.exists(self._hadoop_path(self._root, name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in all files below a path in the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()
+
     def uri(self) -> str:
         """The folder's absolute address, which means the same from any working directory."""
         return self._files.makeQualified(self._root).toString()

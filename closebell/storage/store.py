@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.sources import schemas
@@ -12,6 +16,8 @@ from closebell.sources.inputs import Inputs
 from closebell.storage.scratch import fresh_folder
 from closebell.storage.table import Table
 
+METRICS_VIEW = "job_metrics"
+
 
 class Store:
     """The tables below ``root``. All state is in that folder, so any job can reopen it.
@@ -20,10 +26,12 @@ class Store:
         prices: The daily bars of every listing.
         catalog: The listings to track, as last loaded.
         audit_log: One row per history that was backed up.
+        manifests: The span and row counts of each history in the backups that this library wrote.
         archive_files: Provider answers that were saved as CSV text.
         archive_bars: Provider answers that this library saved, as typed rows.
         rejected_lines: The catalog lines that the last load could not read.
-        rejected_deliveries: The feed rows that the last refresh could not read.
+        rejected_deliveries: The feed rows that no refresh could read.
+        metrics: The figures that jobs report, such as row counts and accuracies.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -32,10 +40,12 @@ class Store:
         self.prices = self.table("historical_prices", schemas.BARS, key=["ticker_full"], sort_by=schemas.BAR_KEY)
         self.catalog = self.table("ticker_ref", schemas.STORED_CATALOG)
         self.audit_log = self.table("data_backups", schemas.AUDIT_LOG)
+        self.manifests = self.table("backup_manifests", schemas.MANIFESTS)
         self.archive_files = self.table("archive_batches", schemas.ARCHIVE_FILES)
         self.archive_bars = self.table("archived_bars", schemas.ARCHIVED_BARS)
         self.rejected_lines = self.table("rejected_lines", schemas.REJECTED_LINES)
         self.rejected_deliveries = self.table("rejected_deliveries", schemas.REJECTED_DELIVERIES)
+        self.metrics = self.table(METRICS_VIEW, schemas.METRICS)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Store:
@@ -67,3 +77,10 @@ class Store:
     def archive(self) -> Archive:
         """The archive as it stands now."""
         return Archive(self.archive_files.read(), self.archive_bars.read())
+
+    def report(self, job: str, run_time: datetime, figures: Mapping[str, float | None]) -> None:
+        """Add a job's figures to ``metrics``, and offer that table to SQL as ``job_metrics``."""
+        pairs = (part for name, value in figures.items() for part in (F.lit(name), F.lit(value).cast("double")))
+        rows = self.spark.range(1, numPartitions=1).select(F.explode(F.create_map(*pairs)).alias("metric", "value"))
+        self.metrics.append(rows.withColumns({"job": F.lit(job), "run_time": F.lit(run_time)}))
+        self.metrics.read().createOrReplaceTempView(METRICS_VIEW)

@@ -9,18 +9,25 @@ keeps showing the table as of the moment it was read. One job at a time may writ
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from closebell.operators.key_filters import sieve
 from closebell.operators.union import union_all
 from closebell.storage.folders import Folder
 
 _CHANGE_FOLDER = re.compile(r"change_id=(\d+)-(clone|replace|append|merge)-(\w*)")
 
+# Retired keys are broadcast while their files are no larger than this.
+BROADCAST_KEY_BYTES = 16 << 20
+
+# Sorted tables get short pages, so that a filter on a few keys reads little else.
+_SORTED_PAGE_ROWS = 2_000
+
 
 def evened_out(rows: DataFrame, *together: str) -> DataFrame:
     """The rows in partitions that make files of a good size, with equal values kept ``together`` if they fit.
@@ -49,6 +56,9 @@ class Table:
         partition_by: Columns that get a folder per value, so that filters on them skip files.
         sort_by: The order of rows within a file, so that filters on it skip row groups.
         cluster_by: The order of rows across files after ``compact``, if other than that.
+
+    Attributes:
+        on_change: Called after each change that is made through this object.
     """
 
     def __init__(
@@ -66,6 +76,7 @@ class Table:
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.on_change: Callable[[], object] = lambda: None
         self._partition_by = list(partition_by)
         self._file_order = [*partition_by, *sort_by]
         self._cluster_by = list(cluster_by) or self._file_order
@@ -80,16 +91,37 @@ class Table:
         """Whether a write with this label has finished."""
         return self._labelled(label) is not None
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; empty if it does not exist."""
-        changes = self._in_force()
-        rows = self._rows(changes)
-        if merges := [change for change in changes if change.kind == "merge"]:
-            keys = self._scan(self._retired_path, [self.schema[name] for name in self.key], merges)
-            retired = keys.toDF(*(f"_{name}" for name in self.key), "_retired_by")
-            same_key = " AND ".join(f"{name} = _{name}" for name in self.key)
-            rows = rows.join(retired, F.expr(f"{same_key} AND change_id < _retired_by"), "left_anti")
-        return rows.drop("change_id")
+    def last_label(self) -> str:
+        """The newest label among the finished writes; empty if there is none."""
+        labelled = (change for change in reversed(self._attempts()) if change.label)
+        return next((change.label for change in labelled if self._finished(change)), "")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it stands now, or as it stood at an earlier ``version``; empty if it does not exist.
+
+        Deleted rows are left out without a shuffle while the retired keys are few. Beyond that, only
+        the rows that may be deleted are shuffled, at the price of a second scan until the next ``compact``.
+        """
+        changes = self._in_force(version)
+        rows, merges = self._rows(changes), [change for change in changes if change.kind == "merge"]
+        if not merges:
+            return rows.drop("change_id")
+        keys = self._retired_keys(merges)
+        retired = keys.toDF(*(f"_{name}" for name in self.key), "_retired_by")
+        is_retired = F.expr(" AND ".join([*(f"{name} = _{name}" for name in self.key), "change_id < _retired_by"]))
+        if sum(self._folder.size_of(f"retired_keys/{change.folder}") for change in merges) <= BROADCAST_KEY_BYTES:
+            return rows.join(F.broadcast(retired), is_retired, "left_anti").drop("change_id")
+        cleared = sieve(rows, keys, self.key).join(retired, is_retired, "left_anti")
+        return union_all(sieve(rows, keys, self.key, rejects=True), cleared).drop("change_id")
+
+    def keys_changed_since(self, version: int) -> DataFrame | None:
+        """The keys that gained or lost rows after a version, with repeats; ``None`` if the table was rewritten."""
+        changes = [change for change in self._in_force() if change.number > version]
+        if changes and changes[0].kind in ("clone", "replace"):
+            return None
+        merges = [change for change in changes if change.kind == "merge"]
+        parts = [self._rows(changes), *([self._retired_keys(merges)] if merges else [])]
+        return union_all(*(part.select(self.key) for part in parts))
 
     def create(self) -> None:
         """Write the table without rows, unless it exists."""
@@ -101,28 +133,29 @@ class Table:
         folder = self._next_change("clone", "").folder
         self._folder.write_note(f"{folder}/_SOURCE", Folder(self.spark, source).uri())
         self._folder.write_note(f"{folder}/_SUCCESS", "")
+        self.on_change()
+
+    def replace(self, rows: DataFrame, label: str = "", carry: Sequence[str] = ()) -> DataFrame:
+        """Make these rows the whole table, and return them as written.
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make these rows the whole table."""
-        self._write("replace", rows, label)
+        The ``carry`` columns are written and returned too, though they are no part of the table.
+        """
+        return self._put("replace", rows, label, carry)
 
     def clear(self) -> None:
         """Leave the table without rows."""
         self.replace(self._rows([]))
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add these rows, and return them as written."""
-        return self._rows([self._write("append", rows, label)]).drop("change_id")
+    def append(self, rows: DataFrame, label: str = "", carry: Sequence[str] = ()) -> DataFrame:
+        """Add these rows, and return them as ``replace`` does."""
+        return self._put("append", rows, label, carry)
 
-    def merge(self, rows: DataFrame, retire: DataFrame, label: str = "") -> None:
-        """In one step, delete every stored row whose key is in ``retire`` and add ``rows``.
+    def merge(self, rows: DataFrame, retire: DataFrame, label: str = "") -> DataFrame:
+        """In one step, delete every stored row whose key is in ``retire`` and add ``rows``; return those as written.
 
         Only the keys and the new rows are written; ``read`` leaves out what they retire.
         """
-        if self.version():
-            self._write("merge", rows, label, retire)
-        else:
-            self._write("append", rows, label)
+        return self._put("merge", rows, label, (), retire) if self.version() else self.append(rows, label)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete every row whose key is among these."""
@@ -143,10 +176,10 @@ class Table:
     def _labelled(self, label: str) -> _Change | None:
         return next((change for change in self._attempts() if change.label == label and self._finished(change)), None)
 
-    def _in_force(self) -> list[_Change]:
-        """The finished changes from the newest one that restated the whole table."""
-        changes = []
-        for change in filter(self._finished, reversed(self._attempts())):
+    def _in_force(self, version: int | None = None) -> list[_Change]:
+        """The finished changes up to a version, from the newest one that restated the whole table."""
+        changes, attempts = [], [change for change in self._attempts() if version is None or change.number <= version]
+        for change in filter(self._finished, reversed(attempts)):
             changes.insert(0, change)
             if change.kind in ("clone", "replace"):
                 break
@@ -163,6 +196,9 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(source).withColumn("change_id", F.lit(first.number))
         return union_all(rows, self._rows(later)) if later else rows
 
+    def _retired_keys(self, merges: Sequence[_Change]) -> DataFrame:
+        return self._scan(self._retired_path, [self.schema[name] for name in self.key], merges)
+
     def _scan(self, base: str, fields: Sequence[StructField], changes: Sequence[_Change]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*fields, StructField("change_id", StringType())]))
         files = reader.option("basePath", base).parquet(*(f"{base}/{change.folder}" for change in changes))
@@ -176,6 +212,12 @@ class Table:
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
         return _Change(folder, number, kind, label)
 
+    def _put(
+        self, kind: str, rows: DataFrame, label: str, carry: Sequence[str], retire: DataFrame | None = None
+    ) -> DataFrame:
+        change = self._write(kind, self._conformed(rows, self.schema.names, *carry), label, retire)
+        return self._scan(self.path, [*self.schema, *(rows.schema[name] for name in carry)], [change]).drop("change_id")
+
     def _write(self, kind: str, rows: DataFrame, label: str, retire: DataFrame | None = None) -> _Change:
         if label and (earlier := self._labelled(label)):
             return earlier
@@ -184,12 +226,15 @@ class Table:
         self._folder.write_note(f"{change.folder}/_STARTED", "")
         if retire is not None:
             self._conformed(retire, self.key).write.parquet(f"{self._retired_path}/{change.folder}")
-        rows = self._conformed(rows, self.schema.names)
+        writer = rows.write
         if self._file_order:
-            rows = rows.sortWithinPartitions(*self._file_order)
-        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = rows.sortWithinPartitions(*self._file_order).write
+            writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
+        writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{change.folder}", partitionBy=self._partition_by or None)
+        self.on_change()
         return change
 
-    def _conformed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{name}` AS {self.schema[name].dataType.simpleString()})" for name in names))
+    def _conformed(self, rows: DataFrame, names: Sequence[str], *others: str) -> DataFrame:
+        casts = (f"CAST(`{name}` AS {self.schema[name].dataType.simpleString()})" for name in names)
+        return rows.selectExpr(*casts, *others)
