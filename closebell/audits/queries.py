@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.audits import backups, bars, catalog
 from closebell.reports.prices import read_prices
+from closebell.reports.views import publish
 from closebell.settings import PINNED, Settings
 from closebell.sources.catalog import LAYOUTS, parse_catalog
 from closebell.sources.inputs import Inputs
@@ -31,9 +32,9 @@ def symbol_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fault counts per ticker. The faulty rows themselves go to a quarantine table."""
+    """Fault counts per ticker. The faulty rows themselves go to a table that SQL knows as ``quarantined_bars``."""
     stored = Inputs(spark, data_dir)["historical_prices"]
-    bars.quarantine_table(Store.empty(spark)).replace(evened_out(bars.faulty_bars(stored)))
+    publish("quarantined_bars", bars.quarantine_table(Store.empty(spark)).replace(evened_out(bars.faulty_bars(stored))))
     return bars.count_faults(stored)
 
 

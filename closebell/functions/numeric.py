@@ -25,7 +25,12 @@ def two_decimals(value: str) -> Column:
 
 def from_hundredths(scaled: str) -> Column:
     """``two_decimals`` of a value that is already scaled by 100."""
-    return F.expr(f"IF(abs({scaled} - rint({scaled})) = 0.5D, round({scaled}), rint({scaled}) + 0D) / 100")
+    return F.expr(hundredths_sql(scaled))
+
+
+def hundredths_sql(scaled: str) -> str:
+    """``from_hundredths`` as SQL text."""
+    return f"IF(abs({scaled} - rint({scaled})) = 0.5D, round({scaled}), rint({scaled}) + 0D) / 100"
 
 
 def percent_above(value: str, base: str) -> Column:

@@ -63,7 +63,7 @@ def with_metrics(prices: DataFrame, rules: ReportRules = ESTABLISHED) -> DataFra
     return with_move_scores(with_returns(moves, rules), rules)
 
 
-def as_report_rows(metrics: DataFrame, rules: ReportRules) -> DataFrame:
+def as_report_rows(metrics: DataFrame, rules: ReportRules, *carried: str) -> DataFrame:
     """Rows with metrics in the report's own terms: ``date`` is the day, ``dt`` the time, and names are short."""
     return metrics.select(
         "ticker",
@@ -73,6 +73,7 @@ def as_report_rows(metrics: DataFrame, rules: ReportRules) -> DataFrame:
         without_words("description", rules.brand_words).alias("description"),
         "fund_type",
         *rules.metric_columns,
+        *carried,
     )
 
 

@@ -17,19 +17,23 @@ repeats are gone, the calendar bounds its length. Tickers, currencies and fund t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import clock_day, clock_of, clock_time
 from closebell.operators.intervals import asof_join
+from closebell.operators.key_filters import sieve
 from closebell.operators.selection import first_per_key
 from closebell.operators.sequences import HOT_KEY_ROWS
 from closebell.operators.union import union_all
+from closebell.session import side_by_side
 from closebell.settings import Settings
 from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
 from closebell.sources.catalog import listing_details
-from closebell.sources.census import take_census
+from closebell.sources.census import assume_the_worst, take_census
 from closebell.sources.inputs import Inputs
 from closebell.sources.schemas import COUNT, NUMBER, TEXT, WALL_TIME, columns
 
@@ -63,18 +67,17 @@ def rate_currency(settings: Settings) -> Column:
 
 
 class Converter:
-    """Turns bars, which may repeat, into a price series at the exchange rates among them.
+    """Turns bars, which may repeat, into a price series at the exchange rates in a table.
 
-    Making one takes a census of the table, which must not change afterwards. The census shows:
+    The rates are found by a filter that reaches the scan, and are broadcast if a count shows that they
+    are few. ``convert`` takes a census of just the bars that it is given, which shows:
 
-    - where the rates are, and whether they are few enough to broadcast;
     - which listings have so many rows that their copies must collapse before they are sorted,
       while all other bars are shuffled just once;
     - whether any listing has bars under another's ticker. If none does, versions with equal volume
       and close give the same row, and the remaining tie-breakers are not even read.
 
-    Attributes:
-        rates: The ``rate`` of each ``currency`` from each ``rate_instant`` on.
+    A ``lazy`` converter counts nothing beforehand. It gives the same rows, by a plan that is ready for anything.
     """
 
     def __init__(
@@ -83,24 +86,23 @@ class Converter:
         settings: Settings,
         precedence: Sequence[str] = PRECEDENCE,
         *,
+        lazy: bool = False,
         crowded_above: int = HOT_KEY_ROWS,
         broadcast_rows: int = BROADCAST_RATE_ROWS,
     ) -> None:
-        self._settings = settings
+        self._table, self._settings, self._precedence = bars, settings, precedence
+        self._lazy, self._crowded_above, self._broadcast_rows = lazy, crowded_above, broadcast_rows
         self._is_rate = F.col("ticker").isin(*settings.rate_tickers)
-        census = take_census(bars, "ticker_full", settings.rate_tickers, crowded_above)
-        self._crowded = census.crowded
-        self._tie_breakers = census.tie_breakers(precedence)
-        if census.quoting is None:
-            self._few_rates = False
-            self.rates = self._rates_among(bars)
-        else:
-            self._few_rates = sum(census.quoting.values()) <= broadcast_rows
-            self.rates = self._rates_among(bars.where(F.col("ticker_full").isin(list(census.quoting))))
+
+    @property
+    def rates(self) -> DataFrame:
+        """The ``rate`` of each ``currency`` from each ``rate_instant`` on."""
+        return self._found_rates[0]
 
     def joinable_rates(self) -> DataFrame:
-        """``rates``, marked for broadcast if the census found them few enough."""
-        return F.broadcast(self.rates) if self._few_rates else self.rates
+        """``rates``, marked for broadcast if they were found to be few enough."""
+        rates, are_few = self._found_rates
+        return F.broadcast(rates) if are_few else rates
 
     def convert(self, bars: DataFrame, catalog: DataFrame) -> DataFrame:
         """The price series of the table's bars, or of any part that keeps a bar's versions together.
@@ -108,9 +110,10 @@ class Converter:
         A bar without a usable rate keeps its close as its price. Closes are adjusted for dividends
         by the provider, so none are added.
         """
+        traded, rates = side_by_side(bars.sparkSession, lambda: self._traded(bars), self.joinable_rates)
         # The catalog grows with the listings, so it is not broadcast. A hash join keeps the bars' order.
-        described = self._traded(bars).join(listing_details(catalog).hint("shuffle_hash"), "ticker_full")
-        return asof_join(described, self.joinable_rates(), "currency", "instant", "rate_instant").withColumns(
+        described = traded.join(listing_details(catalog).hint("shuffle_hash"), "ticker_full")
+        return asof_join(described, rates, "currency", "instant", "rate_instant").withColumns(
             {
                 "date": clock_time("clock"),
                 "day": clock_day("clock"),
@@ -119,26 +122,39 @@ class Converter:
             }
         )
 
-    def _rates_among(self, bars: DataFrame) -> DataFrame:
+    @cached_property
+    def _found_rates(self) -> tuple[DataFrame, bool]:
+        has_rate_symbol = reduce(or_, map(F.col("ticker_full").startswith, self._settings.rate_tickers), F.lit(False))
+        are_few, has_strays = False, True
+        if not self._lazy:
+            counts = F.count("*") <= self._broadcast_rows, F.count_if(~has_rate_symbol) > 0
+            are_few, has_strays = self._table.where(self._is_rate | has_rate_symbol).agg(*counts).first()
+        versions = self._table.where(has_rate_symbol)
+        if has_strays:
+            # A rate that is filed under a fund's symbol competes with that fund's own version of the bar.
+            others = self._table.where(~has_rate_symbol)
+            versions = union_all(versions, sieve(others, others.where(self._is_rate), "ticker_full"))
         quotes = (
-            deduplicate(bars, self._tie_breakers)
+            deduplicate(versions, self._precedence)
             .where(self._is_rate)
             .withColumn("currency", rate_currency(self._settings))
             .selectExpr("currency", "unix_micros(date) AS rate_instant", "close AS rate", "ticker_full")
         )
-        return first_per_key(quotes, ["currency", "rate_instant"], ["ticker_full"]).drop("ticker_full")
+        return first_per_key(quotes, ["currency", "rate_instant"], ["ticker_full"]).drop("ticker_full"), are_few
 
     def _traded(self, bars: DataFrame) -> DataFrame:
         """The winning versions of funds' traded bars, in ``by_listing()`` order after a single sort.
 
         When the clocks go back and two of a listing's bars show the same time, the later one stays.
         """
-        if self._crowded:
-            is_crowded = F.col("ticker_full").isin(self._crowded)
-            bars = union_all(bars.where(~is_crowded), deduplicate(bars.where(is_crowded), self._tie_breakers))
+        census = (assume_the_worst if self._lazy else take_census)(bars, "ticker_full", self._crowded_above)
+        tie_breakers = census.tie_breakers(self._precedence)
+        if census.crowded is not None:
+            collapsed = deduplicate(sieve(bars, census.crowded, "ticker_full"), tie_breakers)
+            bars = union_all(sieve(bars, census.crowded, "ticker_full", rejects=True), collapsed)
         times = {"instant": F.unix_micros("date"), "clock": clock_of("date", self._settings.zone)}
         listing = Window.partitionBy("ticker_full")
-        versions = listing.orderBy("clock", "instant", *best_first(self._tie_breakers))
+        versions = listing.orderBy("clock", "instant", *best_first(tie_breakers))
         return (
             dated_bars(bars)
             .withColumns(times)

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import clock_time, near_days
+from closebell.ingest import maintenance
 from closebell.ingest.intake import load_catalog
+from closebell.ingest.refresh import refresh
 from closebell.operators.union import union_all
 from closebell.reports import performance, prices, rankings, ratios, rolling, snapshot, trends, views, volatility
+from closebell.reports.backtest import quintile_portfolios
 from closebell.reports.prices import read_prices
 from closebell.reports.rules import CORRECTED, ESTABLISHED
+from closebell.reports.snapshot import read_snapshot
+from closebell.reports.stored_snapshot import SnapshotTable
+from closebell.reports.stored_volatility import VolatilityTable
+from closebell.risk.returns import calendar_returns, daily_returns
 from closebell.settings import PINNED, Settings, years_before
 from closebell.sources.catalog import listings
 from closebell.sources.inputs import Inputs
-from closebell.storage.scratch import materialise, temporary_scratch
+from closebell.storage.scratch import materialise
 from closebell.storage.store import Store
 from closebell.storage.table import evened_out
 
@@ -26,25 +33,24 @@ _BACKFILL_CUTS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=
 
 
 def _read_current_funds(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    report = snapshot.performance_snapshot(read_prices(spark, data_dir, settings), settings.today)
-    return rankings.current_funds(report, settings)
+    return rankings.current_funds(read_snapshot(spark, data_dir, settings), settings)
 
 
-def _read_last_year(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The price series of a little over a year. Only the exchange rates are read further back."""
+def _read_last_year(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The price series and the bars of a little over a year. Only the exchange rates are read further back."""
     inputs = Inputs(spark, data_dir)
     bars = inputs["historical_prices"]
     recent = bars.where(near_days("date", years_before(settings.today, 1), settings.today))
-    return prices.Converter(bars, settings).convert(recent, inputs["ticker_ref"])
+    return prices.Converter(bars, settings).convert(recent, inputs["ticker_ref"]), recent
 
 
 def _read_metrics(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return performance.with_metrics(read_prices(spark, data_dir, settings))
 
 
-def _precomputed_views(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, DataFrame]:
-    inputs = Inputs(spark, data_dir)
-    return views.publish_views(inputs["historical_prices"], inputs["ticker_ref"], settings, precompute=True)
+def _precomputed_snapshot(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The snapshot, computed once for all that use it, and offered under its name."""
+    return views.publish(views.SNAPSHOT_VIEW, materialise(read_snapshot(spark, data_dir, settings), "snapshot"))
 
 
 def gbp_price_series(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -68,14 +74,15 @@ def exchange_rates(spark: SparkSession, data_dir: str, settings: Settings = PINN
 
 def trailing_log_returns(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The log returns in pounds behind the annualised volatility, to trace a figure to its bars."""
-    returns = volatility.trailing_log_returns(_read_last_year(spark, data_dir, settings), settings.today)
+    year, bars = _read_last_year(spark, data_dir, settings)
+    returns = volatility.trailing_log_returns(year, settings.today, symbols=bars)
     return returns.select("ticker", "ticker_full", clock_time("clock").alias("dt"), "price", "log_return")
 
 
 def annualised_volatility(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each listing's daily and annualised volatility in pounds over the trailing year."""
-    year = _read_last_year(spark, data_dir, settings)
-    return views.publish(views.VOLATILITY_VIEW, volatility.annualised_volatility(year, settings.today))
+    year, bars = _read_last_year(spark, data_dir, settings)
+    return views.publish(views.VOLATILITY_VIEW, volatility.annualised_volatility(year, settings.today, symbols=bars))
 
 
 def horizon_returns(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -103,13 +110,12 @@ def performance_history(spark: SparkSession, data_dir: str, settings: Settings =
 
 def performance_snapshot(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The main report: each fund's newest metrics and its trailing-year volatility."""
-    report = snapshot.performance_snapshot(read_prices(spark, data_dir, settings), settings.today)
-    return views.publish(views.SNAPSHOT_VIEW, report)
+    return views.publish(views.SNAPSHOT_VIEW, read_snapshot(spark, data_dir, settings))
 
 
 def corrected_snapshot(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The main report with true two- and three-year returns, a row per listing, and no unconverted prices."""
-    return snapshot.performance_snapshot(read_prices(spark, data_dir, settings), settings.today, CORRECTED)
+    return read_snapshot(spark, data_dir, settings, CORRECTED)
 
 
 def legacy_mode_snapshot(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -117,20 +123,62 @@ def legacy_mode_snapshot(spark: SparkSession, data_dir: str, settings: Settings
     inputs = Inputs(spark, data_dir)
     legacy = replace(settings, catalog_layout="legacy")
     catalog = load_catalog(Store.empty(spark), inputs.catalog_lines(legacy), legacy)
-    return views.publish_views(inputs["historical_prices"], catalog, legacy)[views.SNAPSHOT_VIEW]
+    views.publish_views(inputs["historical_prices"], catalog, legacy)
+    return snapshot.snapshot_of(inputs["historical_prices"], catalog, legacy)
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The main report as it stood at every past month end, written with a folder per month."""
-    table = snapshot.month_end_table(Store.empty(spark))
-    reports = snapshot.month_end_snapshots(read_prices(spark, data_dir, settings), settings.today)
-    table.replace(evened_out(reports, "as_of"))
-    return table.read()
+    bars = Inputs(spark, data_dir)["historical_prices"]
+    reports = snapshot.month_end_snapshots(read_prices(spark, data_dir, settings), settings.today, symbols=bars)
+    return snapshot.month_end_table(Store.empty(spark)).replace(evened_out(reports, "as_of"))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """Five portfolios per month end for each of four measures, with their growth in pounds and their turnover."""
+    series, bars = read_prices(spark, data_dir, settings), Inputs(spark, data_dir)["historical_prices"]
+    month_ends = snapshot.month_end_snapshots(series, settings.today, symbols=bars)
+    return quintile_portfolios(month_ends, calendar_returns(daily_returns(series)))
+
+
+def incremental_snapshot_update(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """Yesterday's stored snapshot after today's refresh and update, with each row's ``change``."""
+    inputs = Inputs(spark, data_dir)
+    store = Store.working_copy(inputs)
+    table = SnapshotTable(store)
+    before = table.update(replace(settings, run_time=settings.run_time - timedelta(days=1)))
+    refresh(store, inputs.catalog_lines(settings), inputs["provider_bars"], settings)
+    after = table.update(settings)
+    change = F.when(F.isnull("old"), "inserted").when(
+        F.col("old") == F.struct(after.columns), "kept"
+    ).otherwise("updated")
+    compared = after.join(before.select("ticker", F.struct("*").alias("old")), "ticker", "left")
+    return compared.select(*after.columns, change.alias("change"))
+
+
+def live_report_views(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, prices_sql: str = views.LOCAL_PRICES_SQL
+) -> DataFrame:
+    """The final report view at first, after new bars and a new catalog, and after ``total_return`` is redefined."""
+    inputs = Inputs(spark, data_dir)
+    store = Store.working_copy(inputs)
+
+    def report(stage: str) -> DataFrame:
+        return materialise(spark.table(views.RATIOS_VIEW).select(F.lit(stage).alias("stage"), "*"), stage)
+
+    views.publish_live_views(store, settings)
+    initial = report("initial")
+    maintenance.append_new(store, inputs.feed())
+    load_catalog(store, inputs.catalog_lines(settings), settings)
+    loaded = report("loaded")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {views.PRICES_VIEW} AS {prices_sql}")
+    return union_all(initial, loaded, report("redefined"))
 
 
 def risk_adjusted_snapshot(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The main report with Sharpe-style ratios against the risk-free fund, newest row first."""
-    return _precomputed_views(spark, data_dir, settings)[views.RATIOS_VIEW]
+    report = _precomputed_snapshot(spark, data_dir, settings)
+    return views.publish(views.RATIOS_VIEW, ratios.risk_adjusted_snapshot(report, settings.risk_free_ticker))
 
 
 def risk_adjusted_history(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -147,7 +195,9 @@ def composite_score_view(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, definition: str = rankings.DEFAULT_SCORE_SQL
 ) -> DataFrame:
     """Current funds ranked by a score in SQL over the views; by default momentum, ratio and calmness."""
-    _precomputed_views(spark, data_dir, settings)
+    inputs = Inputs(spark, data_dir)
+    views.publish_views(inputs["historical_prices"], inputs["ticker_ref"], settings)
+    _precomputed_snapshot(spark, data_dir, settings)
     return rankings.composite_score(spark, settings, definition)
 
 
@@ -178,7 +228,7 @@ def market_breadth(spark: SparkSession, data_dir: str, settings: Settings = PINN
 
 def rolling_volatility_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of six rolling volatilities per ticker and bar, rebuilt whole."""
-    return rolling.VolatilityTable(Store.empty(spark)).rebuild(Inputs(spark, data_dir)["historical_prices"])
+    return VolatilityTable(Store.empty(spark)).rebuild(Inputs(spark, data_dir)["historical_prices"])
 
 
 def custom_volatility_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +242,20 @@ def incremental_volatility_update(
 ) -> DataFrame:
     """Build the volatility table up to the first cut, then extend it cut by cut; returns what each update added."""
     bars = Inputs(spark, data_dir)["historical_prices"]
-    table = rolling.VolatilityTable(Store.empty(spark))
+    table = VolatilityTable(Store.empty(spark))
     first, *later = [bars.where(F.col("date") < cut) for cut in cuts] + [bars]
-    with temporary_scratch():
-        table.extend(first)
-        updates = [table.extend(stored, since=cut) for stored, cut in zip(later, cuts, strict=True)]
+    table.extend(first)
+    updates = [table.extend(stored, since=cut) for stored, cut in zip(later, cuts, strict=True)]
     return union_all(*(added.withColumn("update_no", F.lit(number)) for number, added in enumerate(updates, 1)))
+
+
+def volatility_table_repair(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The stored volatility table, repaired after the feed has corrected old bars and dropped listings are deleted."""
+    inputs = Inputs(spark, data_dir)
+    store = Store.working_copy(inputs)
+    table = VolatilityTable(store)
+    table.extend(store.prices.read())
+    maintenance.upsert(store, inputs.feed())
+    maintenance.purge_uncatalogued(store, inputs.edited_catalog(settings))
+    table.extend(store.prices.read())
+    return table.table.read()

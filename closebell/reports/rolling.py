@@ -8,23 +8,20 @@ is one very long series; it is cut into overlapping blocks that are computed in
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.numeric import log_return
-from closebell.operators.lookup import lookup
-from closebell.operators.selection import top_per_key
+from closebell.operators.key_filters import sieve
 from closebell.operators.sequences import split_into_blocks
 from closebell.operators.trailing import with_trailing_variances
 from closebell.operators.union import union_all
 from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
 from closebell.sources.census import take_census
 from closebell.sources.schemas import INSTANT, NUMBER, TEXT, columns
-from closebell.storage.scratch import materialise, temporary_scratch
-from closebell.storage.store import Store
+from closebell.storage.scratch import materialise
 
 
 class VolatilitySpec(NamedTuple):
@@ -45,88 +42,50 @@ STANDARD_SPECS = (
     VolatilitySpec("vol_monthly_over_1y", 21, 252),
 )
 
-# Each spec becomes columns of one query plan, so a table with more is refused.
-MAX_SPECS = 500
+# Each spec becomes columns of a query plan, so a long list is computed in groups of this many.
+_SPECS_PER_PASS = 25
 
-_CLOSES = columns(ticker=TEXT, ticker_full=TEXT, date=INSTANT, close=NUMBER)
-_ORDER = ["date", "ticker_full"]
+CLOSES = columns(ticker=TEXT, ticker_full=TEXT, date=INSTANT, close=NUMBER)
+ORDER = ["date", "ticker_full"]
 
 
 def read_specs(table: DataFrame) -> list[VolatilitySpec]:
-    """The specs in a table, without those whose lag is below 1 or whose window is below 2."""
+    """The specs in a user's hand-kept table, without those whose lag is below 1 or whose window is below 2."""
     usable = table.where("lag_rows >= 1 AND window_rows >= 2").select("spec_name", "lag_rows", "window_rows")
-    specs = [VolatilitySpec(*row) for row in usable.take(MAX_SPECS + 1)]
-    if len(specs) > MAX_SPECS:
-        raise ValueError(f"One run takes at most {MAX_SPECS} volatility specs")
-    return specs
+    return [VolatilitySpec(*row) for row in usable.collect()]
 
 
-def rolling_volatility(bars: DataFrame, specs: Sequence[VolatilitySpec] = STANDARD_SPECS) -> DataFrame:
+def rolling_volatility(
+    bars: DataFrame, specs: Sequence[VolatilitySpec] = STANDARD_SPECS, precedence: Sequence[str] = PRECEDENCE
+) -> DataFrame:
     """One column per spec, on each bar that has a close and enough history for all of them."""
-    return _wide(_measure(bars, specs), specs)
+    measured = _measure(_ticker_blocks(bars, reach_of(specs), precedence), specs)
+    named = (F.col(f"spec_{index}").alias(spec.name) for index, spec in enumerate(specs))
+    longest = max(range(len(specs)), key=lambda index: specs[index].window_rows)
+    return measured.where(f"spec_{longest} IS NOT NULL").select("ticker", "close", "date", *named)
 
 
 def volatility_by_spec(bars: DataFrame, specs: Sequence[VolatilitySpec]) -> DataFrame:
-    """One row per spec and bar that has a close and enough history for that spec."""
-    pairs = (part for index, spec in enumerate(specs) for part in (F.lit(spec.name), F.col(f"spec_{index}")))
-    by_name = F.explode(F.create_map(*pairs).cast("map<string, double>")).alias("spec_name", "volatility")
-    measured = _measure(bars, specs).select("*", by_name)
-    return measured.where("volatility IS NOT NULL").select("spec_name", "ticker", "ticker_full", "date", "volatility")
-
-
-class VolatilityTable:
-    """A store's table of rolling volatilities, which can be rebuilt whole or extended with later bars."""
-
-    def __init__(self, store: Store, specs: Sequence[VolatilitySpec] = STANDARD_SPECS) -> None:
-        self._specs = specs
-        schema = columns(ticker=TEXT, close=NUMBER, date=INSTANT, **{spec.name: NUMBER for spec in specs})
-        self.table = store.table("historical_volatility", schema)
-        # The last bars of each ticker, which is all that the next extension needs of the past.
-        self._tails = store.table("historical_volatility_tails", _CLOSES)
-
-    def rebuild(self, bars: DataFrame) -> DataFrame:
-        """Replace the table, as is needed once history has been restated, and return it as written."""
-        if self._tails.version():
-            self._tails.clear()
-        with temporary_scratch():
-            self.table.replace(rolling_volatility(bars, self._specs))
-        return self.table.read()
-
-    def extend(self, bars: DataFrame, since: datetime | None = None) -> DataFrame:
-        """Append, and return, the rows of the bars that are newer than any that their ticker had.
-
-        Extending twice with the same bars adds nothing, also after a failure.
-
-        Args:
-            bars: The whole price table.
-            since: A promise that no new bar is older, which spares reading the rest. The first
-                extension after a rebuild reads everything regardless.
-        """
-        tails = self._tails.read()
-        if since and not tails.isEmpty():
-            bars = bars.where(F.col("date") >= since)
-        closes = materialise(union_all(tails, _newer(deduplicate(bars).select(_CLOSES.names), tails)), "closes")
-        rows = _wide(_measure(closes, self._specs, precedence=["close"]), self._specs)
-        added = self.table.append(_newer(rows, self.table.read()))
-        self._tails.replace(top_per_key(closes, ["ticker"], [F.desc(name) for name in _ORDER], _reach(self._specs)))
-        return added
-
-
-def _newer(rows: DataFrame, than: DataFrame) -> DataFrame:
-    """The rows dated after every row of their ticker in another table."""
-    marks = than.groupBy("ticker").agg(F.max("date").alias("mark"))
-    return lookup(rows, marks, "ticker", "left").where("mark IS NULL OR date > mark").select(rows.columns)
-
-
-def _reach(specs: Sequence[VolatilitySpec]) -> int:
-    """How many earlier bars can affect a bar's volatilities."""
-    return max((spec.lag_rows + spec.window_rows - 1 for spec in specs), default=0)
+    """One row per spec and bar that has a close and enough history for that spec.
 
+    There may be any number of specs. All their groups read the same shuffle of the bars.
+    """
+    blocks = _ticker_blocks(bars, reach_of(specs), PRECEDENCE)
+    by_lag = sorted(specs, key=lambda spec: spec.lag_rows)
 
-def _wide(measured: DataFrame, specs: Sequence[VolatilitySpec]) -> DataFrame:
-    named = (F.col(f"spec_{index}").alias(spec.name) for index, spec in enumerate(specs))
-    longest = max(range(len(specs)), key=lambda index: specs[index].window_rows)
-    return measured.where(f"spec_{longest} IS NOT NULL").select("ticker", "close", "date", *named)
+    def long_rows(group: Sequence[VolatilitySpec]) -> DataFrame:
+        pairs = (part for index, spec in enumerate(group) for part in (F.lit(spec.name), F.col(f"spec_{index}")))
+        by_name = F.explode(F.create_map(*pairs).cast("map<string, double>")).alias("spec_name", "volatility")
+        return _measure(blocks, group).select("ticker", "ticker_full", "date", by_name)
+
+    groups = [by_lag[first : first + _SPECS_PER_PASS] for first in range(0, len(specs) or 1, _SPECS_PER_PASS)]
+    measured = union_all(*map(long_rows, groups)).where("volatility IS NOT NULL")
+    return measured.select("spec_name", "ticker", "ticker_full", "date", "volatility")
+
+
+def reach_of(specs: Sequence[VolatilitySpec]) -> int:
+    """How many earlier bars can affect a bar's volatilities."""
+    return max((spec.lag_rows + spec.window_rows - 1 for spec in specs), default=0)
 
 
 def _ticker_blocks(bars: DataFrame, reach: int, precedence: Sequence[str]) -> DataFrame:
@@ -139,23 +98,23 @@ def _ticker_blocks(bars: DataFrame, reach: int, precedence: Sequence[str]) -> Da
     tie_breakers = census.tie_breakers(precedence)
     if not census.is_well_filed:
         bars, tie_breakers = deduplicate(bars, precedence), ["close"]
-    versions = dated_bars(bars).select(*dict.fromkeys([*_CLOSES.names, *tie_breakers]))
+    versions = dated_bars(bars).select(*dict.fromkeys([*CLOSES.names, *tie_breakers]))
 
-    is_crowded = F.col("ticker").isin(census.crowded)
-    blocks = versions.where(~is_crowded).withColumns({"block": F.lit(0), "is_own": F.lit(True)})
-    if census.crowded:
-        crowded = materialise(deduplicate(versions.where(is_crowded), tie_breakers), "crowded")
-        blocks = union_all(blocks, split_into_blocks(crowded, "ticker", _ORDER, reach))
+    ordinary, split = versions, []
+    if census.crowded is not None:
+        ordinary = sieve(versions, census.crowded, "ticker", rejects=True)
+        crowded = materialise(deduplicate(sieve(versions, census.crowded, "ticker"), tie_breakers), "crowded")
+        split = [split_into_blocks(crowded, "ticker", ORDER, reach)]
+    blocks = union_all(ordinary.withColumns({"block": F.lit(0), "is_own": F.lit(True)}), *split)
 
-    bar = F.struct(*_ORDER)
-    in_order = Window.partitionBy("ticker", "block").orderBy(*_ORDER, *best_first(tie_breakers))
+    bar = F.struct(*ORDER)
+    in_order = Window.partitionBy("ticker", "block").orderBy(*ORDER, *best_first(tie_breakers))
     return blocks.withColumn("is_repeat", F.lag(bar).over(in_order).eqNullSafe(bar)).where("NOT is_repeat")
 
 
-def _measure(bars: DataFrame, specs: Sequence[VolatilitySpec], precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
+def _measure(blocks: DataFrame, specs: Sequence[VolatilitySpec]) -> DataFrame:
     """The bars that have a close, with ``spec_0``, ``spec_1`` and so on; null until the window is full."""
-    blocks = _ticker_blocks(bars, _reach(specs), precedence)
-    series = Window.partitionBy("ticker", "block").orderBy(*_ORDER)
+    series = Window.partitionBy("ticker", "block").orderBy(*ORDER)
     lags = {f"return_{spec.lag_rows}": spec.lag_rows for spec in specs}
     returns = blocks.withColumns({name: F.lag("close", lag).over(series) for name, lag in lags.items()})
     returns = returns.withColumns({name: F.coalesce(log_return("close", name), F.lit(0.0)) for name in lags})

@@ -3,5 +3,5 @@ SELECT ticker, ticker_full, date AS dt, price, if(price > 0 AND was > 0, ln(pric
 FROM (
     SELECT *, lag(price) OVER (PARTITION BY if(per_listing, ticker_full, ticker) ORDER BY date, ticker_full) AS was
     FROM series, rules
-    WHERE date BETWEEN TIMESTAMP '2024-04-11' AND TIMESTAMP '2025-04-11'
+    WHERE date BETWEEN year_end - INTERVAL 1 YEAR AND year_end
 )

@@ -1,47 +1,85 @@
-"""Each listing's volatility over the year up to a given midnight."""
+"""Each listing's volatility over the year up to a given midnight.
+
+A return is taken against the fund's previous row. For a ticker with one listing that is the previous
+row of the price series, so nothing is shuffled again. Only listings that share a ticker interleave.
+
+Where a function takes ``symbols``, that is any table with every ``ticker`` and ``ticker_full`` of the
+prices. The stored bars are one, and are much cheaper to read than the default, the prices themselves.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import DAY_MICROS, clock_day, midnight_clock
 from closebell.functions.numeric import log_return, two_decimals
+from closebell.functions.text import symbol_root
+from closebell.operators.key_filters import sieve
 from closebell.operators.sequences import with_previous
+from closebell.operators.union import union_all
 from closebell.reports.performance import reported_prices
 from closebell.reports.prices import by_listing
 from closebell.reports.rules import ESTABLISHED, ReportRules
 from closebell.settings import TRADING_DAYS_PER_YEAR, years_before
+from closebell.sources.census import is_misfiled
 
+_CARRIED = ["price", "day"]
 
-def log_returns(prices: DataFrame, rules: ReportRules = ESTABLISHED) -> DataFrame:
+
+def log_returns(prices: DataFrame, rules: ReportRules = ESTABLISHED, symbols: DataFrame | None = None) -> DataFrame:
     """Each row's ``log_return`` against the fund's previous row, whose day is ``previous_day``."""
-    rows = reported_prices(prices, rules).select("ticker", "ticker_full", "clock", "day", "price")
-    carried = ["price", "day"]
+    rows = _narrow(prices, rules)
+    previous = F.lag(F.struct(*_CARRIED)).over(by_listing())
     if rules.fund_key == "ticker_full":
-        rows = rows.withColumn("previous", F.lag(F.struct(*carried)).over(by_listing()))
-    else:
-        rows = with_previous(rows, rules.fund_key, "day", ["clock", "ticker_full"], carried, "previous")
-    derived = {"log_return": log_return("price", "previous.price"), "previous_day": F.col("previous.day")}
-    return rows.withColumns(derived).drop("previous")
+        return _with_returns(rows.withColumn("previous", previous))
+    sharing = _Sharing(prices if symbols is None else symbols)
+    alone = sharing.select(rows, rejects=True).withColumn("previous", previous)
+    return _with_returns(union_all(alone, sharing.interleaved(rows)))
 
 
-def trailing_log_returns(prices: DataFrame, as_of: date, rules: ReportRules = ESTABLISHED) -> DataFrame:
+def trailing_log_returns(
+    prices: DataFrame, as_of: date, rules: ReportRules = ESTABLISHED, symbols: DataFrame | None = None
+) -> DataFrame:
     """The log returns between the bars from midnight a year before ``as_of`` to the midnight that starts it."""
-    in_year = F.col("clock").between(midnight_clock(years_before(as_of, 1)), midnight_clock(as_of))
-    return log_returns(prices.where(in_year), rules)
+    return log_returns(prices.where(in_trailing_year("clock", as_of)), rules, symbols)
+
+
+def in_trailing_year(clock: str, as_of: date) -> Column:
+    """Whether a clock lies in the year whose returns make up the volatility as of a day."""
+    return F.col(clock).between(midnight_clock(years_before(as_of, 1)), midnight_clock(as_of))
 
 
-def annualised_volatility(prices: DataFrame, as_of: date, rules: ReportRules = ESTABLISHED) -> DataFrame:
+def annualised_volatility(
+    prices: DataFrame, as_of: date, rules: ReportRules = ESTABLISHED, symbols: DataFrame | None = None
+) -> DataFrame:
     """The population deviation of the trailing log returns in percent, per day and per year."""
-    returns = trailing_log_returns(prices, as_of, rules)
-    deviations = returns.groupBy("ticker_full").agg(F.stddev_pop("log_return").alias("deviation"))
-    return deviations.select("ticker_full", *_volatilities("deviation"))
+    deviations = _deviations(trailing_log_returns(prices, as_of, rules, symbols))
+    return deviations.select("ticker_full", *volatilities("deviation"))
 
 
-def month_end_volatility(prices: DataFrame, rules: ReportRules = ESTABLISHED) -> DataFrame:
+def with_own_deviation(prices: DataFrame, as_of: date) -> DataFrame:
+    """Add the ``deviation`` that each listing would have if it shared its ticker with no other."""
+    whole = by_listing().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = in_trailing_year("clock", as_of) & in_trailing_year("last_clock", as_of)
+    earlier = {f"last_{name}": F.lag(name).over(by_listing()) for name in ("price", "clock")}
+    deviation = F.stddev_pop(F.when(counts, log_return("price", "last_price"))).over(whole)
+    return prices.withColumns(earlier).withColumn("deviation", deviation).drop(*earlier)
+
+
+def shared_deviations(
+    prices: DataFrame, as_of: date, rules: ReportRules, symbols: DataFrame | None = None
+) -> DataFrame:
+    """The true ``deviation`` of the listings for which ``with_own_deviation`` may not give it."""
+    rows = _narrow(prices.where(in_trailing_year("clock", as_of)), rules)
+    return _deviations(_with_returns(_Sharing(prices if symbols is None else symbols).interleaved(rows)))
+
+
+def month_end_volatility(
+    prices: DataFrame, rules: ReportRules = ESTABLISHED, symbols: DataFrame | None = None
+) -> DataFrame:
     """``annualised_volatility`` as of every month end whose year holds a return of the listing.
 
     A return counts at the month ends whose year contains both its bars. Returns with the same run
@@ -54,7 +92,7 @@ def month_end_volatility(prices: DataFrame, rules: ReportRules = ESTABLISHED) ->
     # The year up to a month end starts on, or in February just before, the end of that month a year earlier.
     starts_a_year = "add_months(last_day(add_months(previous_day, 12)), -12) <= previous_day"
     moments = (
-        log_returns(prices, rules)
+        log_returns(prices, rules, symbols)
         .where("log_return IS NOT NULL")
         .withColumn("next_midnight", clock_day(f"(clock + {DAY_MICROS - 1})"))
         .groupBy(
@@ -70,12 +108,56 @@ def month_end_volatility(prices: DataFrame, rules: ReportRules = ESTABLISHED) ->
         .withColumn("month", F.expr("explode(sequence(first_month, last_month))"))
         .groupBy("ticker_full", F.expr("last_day(add_months(DATE '1970-01-01', month - 1970 * 12)) AS as_of"))
         .agg(F.expr(f"sqrt(greatest({pooled}, 0)) AS deviation"))
-        .select("ticker_full", "as_of", *_volatilities("deviation"))
+        .select("ticker_full", "as_of", *volatilities("deviation"))
     )
 
 
-def _volatilities(deviation: str) -> list[Column]:
+def volatilities(deviation: str) -> list[Column]:
+    """``vol_1d`` and ``vol_1y``, from the deviation of daily log returns."""
     return [
         two_decimals(f"{deviation} * 100").alias("vol_1d"),
         two_decimals(f"{deviation} * sqrt({TRADING_DAYS_PER_YEAR}) * 100").alias("vol_1y"),
     ]
+
+
+class _Sharing:
+    """The listings whose ticker may have other listings too, known by the roots of their symbols."""
+
+    def __init__(self, symbols: DataFrame) -> None:
+        self._symbols = symbols.select("ticker", "ticker_full").distinct()
+        # A misfiled symbol counts twice for each of the two tickers that it ties together.
+        roots = F.when(is_misfiled(), F.array(*2 * ["ticker", symbol_root("ticker_full")])).otherwise(F.array("ticker"))
+        self._roots = self._symbols.select(F.explode(roots).alias("root")).groupBy("root").count().where("count > 1")
+
+    def select(self, rows: DataFrame, *, rejects: bool = False) -> DataFrame:
+        """Their rows, or all others. Spark moves this test down to the scan, so each bar takes one way only."""
+        rooted = rows.withColumn("root", symbol_root("ticker_full"))
+        return sieve(rooted, self._roots, "root", rejects=rejects).drop("root")
+
+    def interleaved(self, rows: DataFrame) -> DataFrame:
+        """Their rows, each with the ``previous`` one of its ticker.
+
+        Symbols are dealt into lanes of even size, in order. A task sorts one lane of one moment, so
+        even a single day of a ticker with countless listings is spread out.
+        """
+        in_order = self.select(self._symbols).repartitionByRange("ticker_full")
+        lanes = in_order.withColumn("lane", F.spark_partition_id()).groupBy("ticker_full").agg(
+            F.min("lane").alias("lane")
+        )
+        dealt = self.select(rows).join(lanes.hint("shuffle_hash"), "ticker_full")
+        stretches = dealt.withColumn("stretch", F.struct("clock", "lane"))
+        linked = with_previous(stretches, "ticker", "stretch", ["clock", "ticker_full"], _CARRIED, "previous")
+        return linked.drop("lane", "stretch")
+
+
+def _narrow(prices: DataFrame, rules: ReportRules) -> DataFrame:
+    return reported_prices(prices, rules).select("ticker", "ticker_full", "clock", "day", "price")
+
+
+def _with_returns(rows: DataFrame) -> DataFrame:
+    derived = {"log_return": log_return("price", "previous.price"), "previous_day": F.col("previous.day")}
+    return rows.withColumns(derived).drop("previous")
+
+
+def _deviations(returns: DataFrame) -> DataFrame:
+    return returns.groupBy("ticker_full").agg(F.stddev_pop("log_return").alias("deviation"))

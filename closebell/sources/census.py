@@ -1,31 +1,27 @@
-"""A quick count of the price table, from which a job picks the cheapest plan that is still exact."""
+"""A quick count of the bars that a job is about to sort, from which it picks the cheapest exact plan."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.text import symbol_root
-from closebell.operators.sequences import HOT_KEY_ROWS, LISTED_KEYS
+from closebell.operators.sequences import HOT_KEY_ROWS, hot_keys
 
 
 @dataclass(frozen=True)
 class Census:
-    """The keys of a price table, listings or tickers, that need special care.
+    """What needs special care among some bars.
 
     Attributes:
-        crowded: The keys with too many rows for one task. Should there be more than ``LISTED_KEYS``,
-            each of the others holds under a thousandth of the table and is processed whole.
-        quoting: The keys that have exchange rates, each with their number; ``None`` if there are
-            too many such keys to name.
+        crowded: All keys, listings or tickers, with too many rows for one task; ``None`` if there are none.
         is_well_filed: Whether every bar's ticker is known to be the root of its symbol.
     """
 
-    crowded: list[str]
-    quoting: dict[str, int] | None
+    crowded: DataFrame | None
     is_well_filed: bool
 
     def tie_breakers(self, precedence: Sequence[str]) -> Sequence[str]:
@@ -33,24 +29,24 @@ class Census:
         return precedence[: precedence.index("close") + 1] if self.is_well_filed else precedence
 
 
-def take_census(
-    bars: DataFrame, key: str, rate_tickers: Collection[str] = (), crowded_above: int = HOT_KEY_ROWS
-) -> Census:
-    """Count the bars per key, in one job that reads only the two symbol columns."""
-    notable = (
-        bars.groupBy(F.col(key).alias("key"))
-        .agg(
-            F.count("*").alias("bars"),
-            F.count_if(F.col("ticker").isin(list(rate_tickers))).alias("rates"),
-            F.bool_or(F.col("ticker") != symbol_root("ticker_full")).alias("is_misfiled"),
-        )
-        .where(f"key IS NOT NULL AND (rates > 0 OR is_misfiled OR bars > {crowded_above})")
-        .orderBy(F.desc("bars"))
-        .take(LISTED_KEYS)
-    )
-    is_complete = len(notable) < LISTED_KEYS
-    return Census(
-        crowded=[row.key for row in notable if row.bars > crowded_above],
-        quoting={row.key: row.rates for row in notable if row.rates} if is_complete else None,
-        is_well_filed=is_complete and not any(row.is_misfiled for row in notable),
-    )
+def is_misfiled() -> Column:
+    """Whether a bar's ticker is other than the root of its symbol."""
+    return ~F.col("ticker").eqNullSafe(symbol_root("ticker_full"))
+
+
+def misfiled_tickers(bars: DataFrame) -> DataFrame:
+    """Each ``ticker`` that a misfiled bar ties to another; normally there is none."""
+    both = F.array("ticker", symbol_root("ticker_full"))
+    return bars.where(is_misfiled()).select(F.explode(both).alias("ticker")).distinct()
+
+
+def take_census(bars: DataFrame, key: str, crowded_above: int = HOT_KEY_ROWS) -> Census:
+    """Count the bars per key, in one job that reads only their two symbols and shuffles only the counts."""
+    sizes = bars.groupBy(key).agg(F.count("*").alias("bars"), F.bool_or(is_misfiled()).alias("is_misfiled"))
+    has_crowded, has_misfiled = sizes.agg(F.bool_or(F.col("bars") > crowded_above), F.bool_or("is_misfiled")).first()
+    return Census(hot_keys(bars, key, crowded_above) if has_crowded else None, not has_misfiled)
+
+
+def assume_the_worst(bars: DataFrame, key: str, crowded_above: int = HOT_KEY_ROWS) -> Census:
+    """A census that reads nothing now, and leaves the counting to the plan."""
+    return Census(hot_keys(bars, key, crowded_above), is_well_filed=False)

@@ -6,20 +6,25 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from closebell.audits.bars import faulty_bars
-from closebell.reports import rolling
+from closebell.audits.queries import bar_quality_report
+from closebell.reports import queries, rolling, views
 from closebell.reports.performance import performance_history
 from closebell.reports.prices import PRICE_COLUMNS, Converter, price_series
 from closebell.reports.rankings import composite_score
 from closebell.reports.ratios import risk_adjusted_snapshot
 from closebell.reports.rules import CORRECTED, ESTABLISHED, ReportRules
-from closebell.reports.snapshot import month_end_snapshots, month_end_table, performance_snapshot
+from closebell.reports.snapshot import month_end_snapshots, month_end_table, performance_snapshot, snapshot_of
+from closebell.reports.stored_snapshot import SnapshotTable
+from closebell.reports.stored_volatility import VolatilityTable
 from closebell.risk.divergence import listing_divergence
-from closebell.settings import PINNED
+from closebell.settings import PINNED, Settings
 from closebell.sources import schemas
+from closebell.sources.census import take_census
 from closebell.sources.inputs import Inputs
 from closebell.storage.table import Table
 from tests.builders import bar, daily_bars, frame, listing, records, utc, values
@@ -114,7 +119,7 @@ def test_rolling_volatility_of_a_three_day_series(spark):
 def test_extending_the_volatility_table_survives_a_failure_and_a_repeat(spark, store, monkeypatch):
     specs = [rolling.VolatilitySpec("vol", 2, 4)]
     bars = frame(spark, daily_bars("A", "2024-01-01", [5, 6, 4, 7, None, 8, 3, 9, 5, 6]), schemas.BARS)
-    table = rolling.VolatilityTable(store, specs)
+    table = VolatilityTable(store, specs)
     table.rebuild(bars.where(F.col("date") < utc("2024-01-05")))
     table.extend(bars.where(F.col("date") < utc("2024-01-08")))
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
@@ -141,7 +146,7 @@ def test_crowded_listings_and_shuffled_rates_give_the_same_prices(spark, awkward
     assert_same_rows(prices.select(PRICE_COLUMNS), defined_rows("gbp_price_series", awkward_dir))
 
 
-def test_rates_are_complete_when_the_census_cannot_name_all_their_listings(spark):
+def test_rates_are_complete_when_they_are_spread_over_countless_listings(spark):
     rates = [row | {"ticker_full": f"GBP=X.{row['close']}"} for row in daily_bars("GBP=X", "2020-01-01", range(1_100))]
     prices = prices_of(spark, rates + daily_bars("A", "2020-01-01", [1] * 1_100), "USD")
     assert values(prices, "price", "date") == list(range(1_100))
@@ -160,3 +165,110 @@ def test_a_crowded_ticker_gives_the_same_divergence(spark, awkward_dir):
     daily = spark.createDataFrame(defined_rows("daily_returns", awkward_dir))
     found = listing_divergence(daily, crowded_above=800)
     assert_same_rows(found, defined_rows("cross_listing_divergence", awkward_dir))
+
+
+def test_any_number_of_specs_can_be_computed(spark):
+    closes = np.array([5, 6, 4, 7, 8, 3, 9, 5.0])
+    specs = [(f"spec {n}", 1 + n % 3, 2 + n % 5) for n in range(501)]
+    bars = frame(spark, daily_bars("A", "2024-01-01", closes), schemas.BARS)
+    found = rolling.volatility_by_spec(
+        bars, rolling.read_specs(frame(spark, specs, schemas.VOLATILITY_SPECS))
+    ).toPandas()
+    newest = found[found["date"] == found["date"].max()].set_index("spec_name")["volatility"].to_dict()
+    returns = {lag: np.r_[np.zeros(lag), np.log(closes[lag:] / closes[:-lag])] for lag in (1, 2, 3)}
+    assert newest == pytest.approx({name: returns[lag][-rows:].std(ddof=1) * rows**0.5 for name, lag, rows in specs})
+    assert len(found) == sum(9 - rows for _, _, rows in specs)
+
+
+def test_every_one_of_countless_crowded_tickers_is_split(spark):
+    bars = frame(
+        spark, [row for n in range(1_200) for row in daily_bars(f"T{n}", "2024-01-01", range(9))], schemas.BARS
+    )
+    crowded = take_census(bars, "ticker", crowded_above=8).crowded
+    blocks = rolling.split_into_blocks(rolling.sieve(bars, crowded, "ticker"), "ticker", rolling.ORDER, 1, block_rows=4)
+    assert blocks.groupBy("ticker").agg(F.count_distinct("block").alias("blocks")).where("blocks > 1").count() == 1_200
+
+
+def test_extending_equals_a_rebuild_whatever_has_changed(spark, store):
+    specs, closes = [rolling.VolatilitySpec("vol", 1, 3)], [5, 6, 4, 7, 8, 3]
+    names = ["LATE.A", "GAP", "RESTATED", "GONE", "GROWS", "SAME"]
+    before = {name: daily_bars(name, "2024-01-01", closes) for name in names}
+    after = before | {
+        "LATE.B": [bar("LATE.B", "2024-01-05", 20)],
+        "RESTATED": daily_bars("RESTATED", "2024-01-01", [4.5, *closes[1:], 9]),
+        "GONE": [],
+        "GROWS": daily_bars("GROWS", "2024-01-01", [*closes, 9]),
+    }
+    before["GAP"] = before["GAP"][:2] + before["GAP"][3:]
+    table = VolatilityTable(store, specs)
+    old, new = (frame(spark, sum(bars.values(), []), schemas.BARS) for bars in (before, after))
+    for start in (table.extend, table.rebuild):
+        start(old)
+        assert values(table.extend(new), "ticker") == 4 * ["GAP"] + ["GROWS"] + 5 * ["LATE"] + 5 * ["RESTATED"]
+        assert_same_rows(table.table.read(), rolling.rolling_volatility(new, specs))
+
+
+def test_a_stored_snapshot_recomputes_just_the_touched_tickers(spark, store):
+    steady = ["SAME", "GAINS", "LOSES", "RENAMED", "DOLLAR"]
+    bars = [row for name in steady for row in daily_bars(name, "2025-03-01", [5, 6, 4])]
+    bars += [*daily_bars("AGES", "2024-04-10", [5, 6, 4, 7]), bar("GBP=X", "2025-01-01", 0.8)]
+    catalog = [listing(name, "USD" if name == "DOLLAR" else "GBP") for name in [*steady, "AGES"]]
+    store.prices.replace(frame(spark, bars, schemas.BARS))
+    store.catalog.replace(frame(spark, catalog, schemas.STORED_CATALOG))
+    snapshot = SnapshotTable(store)
+    snapshot.update(Settings(utc("2025-04-10 21:00")))
+
+    added = frame(spark, [bar("GAINS", "2025-03-04", 9), bar("GBP=X", "2025-03-03", 0.5)], schemas.BARS)
+    store.prices.merge(added, frame(spark, [("LOSES",)], "ticker_full STRING"))
+    store.catalog.replace(frame(spark, [*catalog, listing("RENAMED", description="Another")], schemas.STORED_CATALOG))
+    for rewritten in (["AGES", "DOLLAR", "GAINS", "GBP=X", "LOSES", "RENAMED"], []):
+        version = snapshot.table.version()
+        assert_same_rows(snapshot.update(PINNED), snapshot_of(store.prices.read(), store.catalog.read(), PINNED))
+        assert values(snapshot.table.keys_changed_since(version).distinct(), "ticker") == rewritten
+
+
+@pytest.mark.parametrize(
+    ("view", "rules", "name"),
+    [
+        (views.RATIOS_VIEW, ESTABLISHED, "risk_adjusted_snapshot"),
+        (views.SNAPSHOT_VIEW, CORRECTED, "corrected_snapshot"),
+    ],
+)
+def test_the_sql_views_give_the_same_reports(spark, awkward_dir, view, rules, name):
+    inputs = Inputs(spark.newSession(), str(awkward_dir))
+    views.publish_views(inputs["historical_prices"], inputs["ticker_ref"], PINNED, rules)
+    assert_same_rows(inputs.spark.table(view), defined_rows(name, awkward_dir))
+
+
+def test_views_follow_their_tables_and_a_redefined_price_view(spark, store):
+    store.catalog.replace(frame(spark, [listing("A")], schemas.STORED_CATALOG))
+    views.publish_live_views(store, PINNED)
+    store.prices.append(frame(spark, daily_bars("A", "2025-01-01", [100, 110]), schemas.BARS))
+    assert values(spark.table("latest_performance"), "r_1d") == [10]
+    spark.sql(
+        "CREATE OR REPLACE TEMP VIEW total_return AS SELECT * EXCEPT (price), close - 50 AS price FROM converted_prices"
+    )
+    assert values(spark.table("latest_performance"), "r_1d") == [20]
+
+
+@pytest.mark.parametrize(
+    ("query", "view"),
+    [
+        (queries.gbp_price_series, "total_return"),
+        (queries.annualised_volatility, "instrument_annualised_volatility"),
+        (queries.performance_snapshot, "latest_performance"),
+        (queries.risk_adjusted_snapshot, "latest_performance_sharpe"),
+    ],
+)
+def test_each_report_is_offered_under_its_name(spark, data_root, query, view):
+    session = spark.newSession()
+    report = query(session, str(data_root / "sf0.001"))
+    assert session.table(view).sameSemantics(report)
+
+
+def test_faulty_bars_are_quarantined(spark, awkward_dir):
+    inputs = Inputs(spark.newSession(), str(awkward_dir))
+    bar_quality_report(inputs.spark, inputs.folder)
+    quarantined = inputs.spark.table("quarantined_bars")
+    assert quarantined.count() == faulty_bars(inputs["historical_prices"]).count() > 0
+    assert all("quarantine" in path for path in quarantined.inputFiles())
