@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from closebell.operators.union import union_all
 from closebell.session import side_by_side
 from closebell.settings import Settings
 from closebell.sources.catalog import LAYOUTS, parse_catalog, rejected_lines
@@ -24,5 +26,14 @@ def load_catalog(store: Store, lines: DataFrame, settings: Settings) -> DataFram
 
 
 def set_aside_unreadable(store: Store, deliveries: DataFrame) -> None:
-    """Replace the table of rejected deliveries by the unreadable ones among these."""
-    store.rejected_deliveries.replace(evened_out(rejected_deliveries(deliveries)))
+    """Bring the table of rejected deliveries up to date.
+
+    Deliveries that landed before the last rejected one were checked by an earlier run, and are not read again.
+    """
+    known = store.rejected_deliveries.read()
+    mark = known.agg(F.unix_micros(F.max("landed_at"))).first()[0] if store.rejected_deliveries.version() else None
+    is_unchecked = F.expr("true" if mark is None else f"landed_at >= timestamp_micros({mark}) OR landed_at IS NULL")
+    rejected = union_all(
+        known.where(~is_unchecked), rejected_deliveries(deliveries.where(is_unchecked)).to(known.schema)
+    )
+    store.rejected_deliveries.replace(evened_out(rejected))

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import local_day, utc_day, weekday_start
 from closebell.ingest.refresh import archive_batches
 from closebell.operators.intervals import range_join
+from closebell.operators.key_filters import sieve
 from closebell.operators.selection import new_rows
+from closebell.plans.requests import interior_gaps
+from closebell.settings import Settings
 from closebell.sources.bars import PRECEDENCE, deduplicate, latest_deliveries
 from closebell.sources.catalog import listings
 from closebell.sources.schemas import BAR_KEY, BARS, REQUEST_KEY
-from closebell.storage.scratch import materialise
+from closebell.storage.scratch import materialise, temporary_scratch
 from closebell.storage.store import Store
 
+# How far the feed's close may lie from the stored one, as a share of it, before a history counts as restated.
+_RESTATEMENT_TOLERANCE = 0.0001
+
 
 def append_new(store: Store, bars: DataFrame) -> DataFrame:
     """Append each distinct bar that equals no stored one, and return those bars.
@@ -42,9 +49,37 @@ def merged_bars(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 def upsert(store: Store, feed: DataFrame) -> DataFrame:
     """Replace the price table by ``merged_bars``, all or nothing, and return those rows."""
-    merged = materialise(merged_bars(store.prices.read(), feed), "merged")
-    store.prices.replace(merged)
-    return merged
+    return store.prices.replace(merged_bars(store.prices.read(), feed), carry=["change"])
+
+
+def fill_gaps(store: Store, feed: DataFrame, settings: Settings) -> DataFrame:
+    """Append the feed's bars for holes inside stored histories, and return them with each hole's ``start_date``.
+
+    A hole is filled only if the feed has the stored bar just before it, at the same close. Otherwise
+    the provider may have restated the history, and its prices would not fit the stored ones.
+    """
+    with temporary_scratch():
+        gaps = materialise(interior_gaps(store.prices.read(), settings), "gaps")
+        following = F.lead("date").over(Window.partitionBy("ticker_full").orderBy("date"))
+        anchors = (
+            deduplicate(sieve(store.prices.read(), gaps, "ticker_full"))
+            .select(*BAR_KEY, F.col("close").alias("stored_close"), following.alias("before"))
+            .withColumn("day_after", F.date_add(local_day("date", settings.zone), 1))
+            .withColumn("start_date", weekday_start("day_after"))
+            .where(local_day("before", settings.zone) >= F.col("start_date"))
+            .join(gaps, ["ticker_full", "start_date"], "left_semi")
+        )
+        winners = latest_deliveries(sieve(feed, gaps, "ticker_full"))
+        agrees = f"stored_close > 0 AND abs(close - stored_close) <= {_RESTATEMENT_TOLERANCE}D * stored_close"
+        fillable = anchors.join(winners, BAR_KEY).where(agrees).select(
+            "ticker_full",
+            F.struct("start_date", F.col("date").alias("after"), "before").alias("gap"),
+            utc_day("date").alias("start_date"),
+            F.date_add(utc_day("before"), 1).alias("end_date"),
+        )
+        nearby = range_join(winners.withColumn("day", utc_day("date")), fillable, "ticker_full", "day")
+        inside = nearby.where("date > gap.after AND date < gap.before")
+        return store.prices.append(inside.withColumn("start_date", F.col("gap.start_date")), carry=["start_date"])
 
 
 def purge_uncatalogued(store: Store, catalog: DataFrame) -> None:
@@ -63,11 +98,7 @@ def rebuild_from_archive(store: Store) -> DataFrame:
         .groupBy(BAR_KEY)
         .agg(F.max(F.struct("saved_at", *PRECEDENCE)).alias("bar"), F.count("*").alias("versions"))
     )
-    rebuilt = materialise(
-        newest.select(*BAR_KEY, "bar.*", "versions").select(*BARS.names, "saved_at", "versions"), "rebuilt"
-    )
-    store.prices.replace(rebuilt)
-    return rebuilt
+    return store.prices.replace(newest.select(*BAR_KEY, "bar.*", "versions"), carry=["saved_at", "versions"])
 
 
 def serve_requests(store: Store, ranges: DataFrame, feed: DataFrame, run_time: datetime) -> DataFrame:

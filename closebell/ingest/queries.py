@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.ingest import adjustments, backup, intake, maintenance
-from closebell.ingest.refresh import prepare, refresh, run_nightly
+from closebell.ingest.refresh import commit, prepare, refresh, refresh_from_answers, run_nightly
+from closebell.operators.key_filters import sieve
+from closebell.operators.lookup import lookup
+from closebell.plans.queries import refresh_decisions
 from closebell.plans.requests import ranges_to_fetch
+from closebell.reports.snapshot import snapshot_of
 from closebell.reports.views import SNAPSHOT_VIEW
 from closebell.settings import PINNED, Settings
-from closebell.sources.bar_files import parse_archive_files
+from closebell.sources.bar_files import bar_lines, parse_archive_files
 from closebell.sources.bars import deduplicate
 from closebell.sources.catalog import listings
 from closebell.sources.inputs import Inputs
 from closebell.storage.database import Database
-from closebell.storage.scratch import temporary_scratch
+from closebell.storage.scratch import keeps_only_result, materialise, temporary_scratch
 from closebell.storage.store import Store
 
 
@@ -81,6 +85,37 @@ def dividend_reload(spark: SparkSession, data_dir: str, settings: Settings = PIN
     return store.bars()
 
 
+@keeps_only_result
+def refresh_with_reload(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The snapshot after one run that reloads restated histories at once, with what the run did to each listing."""
+    inputs = Inputs(spark, data_dir)
+    store = Store.working_copy(inputs)
+    logged_before = store.audit_log.read()
+    run = prepare(store, *_run_inputs(inputs, settings), reload=True)
+    commit(store, run)
+
+    report = snapshot_of(store.prices.read(), store.catalog.read(), settings)
+    audits = store.audit_log.read().exceptAll(logged_before).groupBy("ticker_full")
+    return (
+        report.join(run.decisions.select("ticker_full", "action"), "ticker_full")
+        .join(store.prices.read().groupBy("ticker_full").agg(F.count("*").alias("bars")), "ticker_full")
+        .join(audits.agg(F.count("*").alias("new_audit_rows")), "ticker_full", "left")
+        .fillna({"new_audit_rows": 0})
+        .select(*report.columns, "action", "bars", "new_audit_rows")
+    )
+
+
+def raw_answers_refresh(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The price table after a run whose only feed is the provider's saved CSV answers, each under its own header."""
+    inputs = Inputs(spark, data_dir)
+    store = Store.working_copy(inputs)
+    store.archive_files.clear()
+    with temporary_scratch():
+        answers = materialise(bar_lines(inputs["archive_batches"], "ticker_full"), "answers")
+        refresh_from_answers(store, inputs.catalog_lines(settings), [answers], settings)
+    return store.bars()
+
+
 def full_rewrite_with_backup(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The price table after one run has backed up and deleted every history, and the next reloaded it."""
     inputs = Inputs(spark, data_dir)
@@ -161,6 +196,12 @@ def upsert_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.upsert(Store.working_copy(inputs), inputs.feed())
 
 
+def gap_backfill(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The bars that fill holes inside stored histories, wherever the feed still agrees with the history."""
+    inputs = Inputs(spark, data_dir)
+    return maintenance.fill_gaps(Store.working_copy(inputs), inputs.feed(), settings)
+
+
 def purge_dropped_listings(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The price table after the listings that left the catalog are deleted."""
     inputs = Inputs(spark, data_dir)
@@ -175,6 +216,24 @@ def verified_backup(spark: SparkSession, data_dir: str, settings: Settings = PIN
     return backup.back_up(Store.working_copy(inputs), listings(inputs.edited_catalog(settings)), settings.run_time)
 
 
+def backup_round_trip(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """A recovery drill: back up what a run would invalidate, audit the backup, delete those bars and restore them.
+
+    Returns the restored listings' rows as the price table then has them, each with its backup's size and path.
+    """
+    store = Store.working_copy(Inputs(spark, data_dir))
+    with temporary_scratch():
+        stale = materialise(refresh_decisions(spark, data_dir, settings).where("action = 'invalidate'"), "stale")
+        backup.back_up(store, stale, settings.run_time)
+    audit = materialise(backup.audit_folders(store), "audit")
+    if fault := audit.where("status != 'ok'").first():
+        raise backup.BackupError(f"The backup of {fault.ticker_full!r} is not fit to restore: {fault.status}")
+    store.prices.delete(audit)
+    backup.restore_folder(store, *(path for (path,) in audit.select("backup_save_path").distinct().collect()))
+    restored = lookup(sieve(store.bars(), audit, "ticker_full"), audit, "ticker_full")
+    return restored.select(*store.prices.schema.names, "backup_rows", "backup_save_path")
+
+
 def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars put back from backups for listings that were deleted and never reloaded."""
     inputs = Inputs(spark, data_dir)

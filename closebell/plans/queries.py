@@ -45,5 +45,6 @@ def refresh_decisions(spark: SparkSession, data_dir: str, settings: Settings = P
     inputs = Inputs(spark, data_dir)
     archive = Archive(inputs["archive_batches"])
     planned = decisions.plan_requests(inputs.edited_catalog(settings), inputs["historical_prices"], archive, settings)
-    decided = decisions.decide(planned, decisions.gather_batches(planned, inputs["provider_bars"], archive), settings)
+    batches = decisions.gather_batches(planned, inputs["provider_bars"], archive, settings)
+    decided = decisions.decide(planned, batches, settings)
     return decided.select(*REQUEST_KEY, "batch_rows", "stored_rows", "has_dividend", "action")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.key_filters import sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.union import union_all
 from closebell.sources.bar_files import parse_archive_files
@@ -38,7 +39,9 @@ class Archive:
         """The saved bars of these requests, or of all. Only the files that are asked for get parsed."""
 
         def wanted(saved: DataFrame) -> DataFrame:
-            return saved if requests is None else lookup(saved, requests, REQUEST_KEY, "left_semi")
+            if requests is None:
+                return saved
+            return lookup(sieve(saved, requests, REQUEST_KEY), requests, REQUEST_KEY, "left_semi")
 
         parsed = parse_archive_files(wanted(self.files))
         return parsed if self.rows is None else union_all(parsed, wanted(self.rows))

@@ -45,10 +45,16 @@ def _listing_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def parse_bar_files(files: DataFrame, *carried: str) -> DataFrame:
-    """One row per readable line of each file's ``content``: the ``carried`` columns, date and values.
+    """The ``bar_lines`` whose date is readable, with that date as an instant."""
+    readable = bar_lines(files, *carried).where(is_venue_time("date"))
+    return with_finite_numbers(readable.withColumn("date", venue_instant("date")))
+
+
+def bar_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """One row per line of each file's ``content``: the ``carried`` columns, the date as written, and the values.
 
     Columns are found by name, in any case and with spaces for underscores. A line is skipped if
-    its date is unreadable or it has not as many fields as the header, as when a file was cut short.
+    it has not as many fields as the header, as when a file was cut short.
     """
     names = ", ".join(f"'{name}'" for name in _WANTED)
     headed = files.withColumn(
@@ -69,8 +75,7 @@ def parse_bar_files(files: DataFrame, *carried: str) -> DataFrame:
         *carried, *(f"get(_fields, _places[{place}]) AS {name}" for place, name in enumerate(_WANTED))
     )
     values = {name: decimal_number(name) for name in schemas.BAR_VALUES.names}
-    values |= {"volume": whole_number("volume"), "date": venue_instant("date")}
-    return with_finite_numbers(texts.where(is_venue_time("date")).withColumns(values))
+    return texts.withColumns(values | {"volume": whole_number("volume")})
 
 
 def parse_archive_files(files: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from closebell.ingest import backup, maintenance, queries
-from closebell.ingest.refresh import prepare, refresh, run_nightly
+from closebell.ingest import backup, intake, maintenance, queries
+from closebell.ingest.refresh import prepare, refresh, refresh_from_answers, run_nightly
 from closebell.plans.queries import refresh_decisions
 from closebell.plans.requests import missing_ranges, ranges_to_fetch
 from closebell.settings import PINNED, Settings
 from closebell.sources import schemas
+from closebell.sources.feed import normalise
 from closebell.sources.inputs import Inputs
 from closebell.storage.database import Database
 from closebell.storage.store import Store
@@ -51,6 +53,9 @@ def test_a_run_backs_up_logs_archives_and_exports(spark, store, run_inputs):
     assert values(store.archive_bars.read(), "start_date") == [date(2015, 4, 13), date(2025, 4, 10)]
     assert (store.rejected_lines.read().count(), store.rejected_deliveries.read().count()) == (1, 1)
     assert result.exported_rows == database.count(spark, "latest_performance") == 2
+    assert records(store.metrics.read()) == [
+        {"job": "export", "run_time": PINNED.run_time, "metric": "rows", "value": 2}
+    ]
     assert values(spark.table("total_return"), "ticker") == ["NEW", "REPAYS", "REPAYS"]
     assert all(map(spark.catalog.tableExists, ["instrument_annualised_volatility", "latest_performance_sharpe"]))
 
@@ -66,6 +71,74 @@ def test_reload_brings_a_restated_history_back_at_once(store, run_inputs):
     assert store.audit_log.read().count() == 1
 
 
+def test_a_reload_touches_only_invalidated_listings_that_have_a_replacement(spark, store):
+    store.prices.replace(frame(spark, [bar("PAYS.L", "2025-04-09"), bar("OLD", "2014-01-02", 7.0)], schemas.BARS))
+    deliveries = [
+        delivery("PAYS.L", "2025-04-10", 8.0, dividends=1.0),
+        delivery("OLD", "2014-01-03", dividends=1.0),
+        delivery("NEW.T", "2025-04-11", 9.0, dividends=1.0, date="2025-04-11 00:00:00+09:00"),
+    ]
+    inputs = catalog_lines(spark, "PAYS.L", "OLD", "NEW.T"), frame(spark, deliveries, schemas.DELIVERIES), PINNED
+    assert prepare(store, *inputs, reload=True).actions == {"reload": 1, "keep": 1, "append": 1}
+    assert run_nightly(store, *inputs, reload=True).actions == {"reload": 1, "keep": 1, "replay": 1}
+    assert (values(store.bars(), "close"), store.prices.version()) == ([7, 8, 9], 2)
+    assert values(store.audit_log.read(), "ticker_full") == ["PAYS.L"]
+    assert values(store.archive_bars.read(), "ticker_full") == ["NEW.T", "PAYS.L"]
+
+
+def test_raw_answers_with_different_columns_refresh_the_store(spark, store):
+    day = "2025-04-10 00:00:00-04:00"
+    answers = [
+        frame(spark, [(day, 2.0, 1.5, "A")], "Date STRING, `Stock Splits` DOUBLE, Close DOUBLE, ticker_full STRING"),
+        frame(spark, [("B", "x", "2.5", day)], "TICKER_FULL STRING, Extra STRING, close STRING, date STRING"),
+        frame(spark, [], "Date STRING"),
+    ]
+    assert refresh_from_answers(store, catalog_lines(spark, "A", "B"), answers, PINNED) == {"append": 2}
+    assert sorted(store.bars().select("ticker", "close", "stock_splits").collect()) == [("A", 1.5, 2), ("B", 2.5, None)]
+
+
+def test_rejected_deliveries_are_kept_once_and_old_ones_not_checked_again(spark, store):
+    first, second, third = (delivery(None, f"2025-04-0{day}") for day in (1, 2, 3))
+    for feed in ([first, second], [second, third], [first, first, second, third]):
+        intake.set_aside_unreadable(store, frame(spark, feed, schemas.DELIVERIES))
+    assert [text[:10] for text in values(store.rejected_deliveries.read(), "date")] == [
+        f"2025-04-0{day}" for day in (1, 2, 3)
+    ]
+
+
+def test_a_gap_is_filled_only_where_the_feed_agrees_with_the_history(spark, store):
+    store.prices.replace(
+        frame(spark, [bar(name, day) for name in "AB" for day in ("2025-03-03", "2025-03-10")], schemas.BARS)
+    )
+    deliveries = [delivery("A", "2025-03-03", 100.005), delivery("B", "2025-03-03", 99.0)]
+    deliveries += [delivery(name, day, 5.0) for name in "AB" for day in ("2025-03-04", "2025-03-10")]
+    feed = normalise(frame(spark, deliveries, schemas.DELIVERIES))
+    (added,) = records(maintenance.fill_gaps(store, feed, PINNED))
+    assert added == bar("A", "2025-03-04", 5.0) | {"start_date": date(2025, 3, 4)}
+    assert maintenance.fill_gaps(store, feed, PINNED).isEmpty() and store.bars().count() == 5
+
+
+def test_a_round_trip_restores_every_value(spark, awkward_dir):
+    restored = queries.backup_round_trip(spark, str(awkward_dir))
+    assert_same_rows(restored.drop("backup_save_path"), defined_rows("restored_histories", awkward_dir))
+    assert restored.count() > 0
+
+
+def test_the_audit_of_the_stores_own_backups_finds_every_fault(spark, store):
+    names = ["incomplete", "missing_file", "ok", "unlogged"]
+    store.prices.replace(frame(spark, [bar(name, day) for name in names for day in ("2025-01-01", None)], schemas.BARS))
+    (path,) = set(values(backup.back_up(store, store.prices.read(), PINNED.run_time), "backup_save_path"))
+    store.audit_log.replace(store.audit_log.read().where("ticker_full != 'unlogged'"))
+    # The backup is damaged on purpose.
+    for file in Path(path).glob("*.csv"):
+        lines = file.read_text().splitlines(keepends=True)
+        file.write_text(
+            "".join(line for line in lines if not line.startswith(("missing", "incomplete,incomplete,2025")))
+        )
+        file.with_name(f".{file.name}.crc").unlink()
+    assert values(backup.audit_folders(store), "status", "ticker_full") == names
+
+
 def test_splits_restate_a_history_only_if_the_settings_say_so(spark, tmp_path):
     tables = {
         "historical_prices": [bar("A", "2025-04-09")],
