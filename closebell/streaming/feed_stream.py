@@ -54,7 +54,7 @@ class FeedStream(ABC):
         return self._tables[-1]
 
     def compact(self) -> None:
-        """Rewrite each of the stream's tables as one folder with the same rows."""
+        """Rewrite each table that the stream writes as one folder with the same rows."""
         for table in self._tables:
             table.compact()
 
@@ -71,7 +71,6 @@ class FeedStream(ABC):
             if (number + 1) % self.compact_every == 0:
                 self.compact()
 
-        # The batches run in a copy of the session as it is now.
         return (
             self.store.spark.readStream.schema(schemas.DELIVERIES)
             .option("maxFilesPerTrigger", max_files_per_batch)
@@ -87,19 +86,15 @@ class FeedStream(ABC):
     def replay(self, path: str, batches: int = 3) -> DataFrame:
         """Stream the Parquet table of past deliveries at ``path`` in several batches, and return the result.
 
-        A table of many files is streamed where it lies. One with too few files to divide is landed
-        again, unchanged, in waves by time of arrival. The stream then stops after each wave and resumes
-        from its checkpoint for the next, just as when a scheduler starts it every few hours.
+        The rows are landed again, unchanged, in waves by time of arrival. The stream stops after each
+        wave and resumes from its checkpoint for the next, just as when a scheduler starts it every few
+        hours. To stream a folder where it lies, without that copy, call ``start``.
         """
         deliveries = self.store.spark.read.schema(schemas.DELIVERIES).parquet(path)
-        files = len(deliveries.inputFiles())
-        if files > batches:
-            self.start(path, max_files_per_batch=math.ceil(files / batches)).awaitTermination()
-        else:
-            landing = fresh_folder(self.store.spark, "landing")
-            for wave in _waves(deliveries, batches):
-                wave.write.mode("append").parquet(landing)
-                self.start(landing).awaitTermination()
+        landing = fresh_folder(self.store.spark, "landing")
+        for wave in _waves(deliveries, batches):
+            wave.write.mode("append").parquet(landing)
+            self.start(landing).awaitTermination()
         return self.result()
 
 
@@ -117,11 +112,16 @@ class RevisingStream(FeedStream):
 
     It logs every readable delivery. For each batch it recomputes just the results that the batch
     touches, from the winners in that log.
+
+    Attributes:
+        log_order: How the log is sorted, and so whether a batch can skip other times or other listings.
     """
 
+    log_order = ("ticker_full", "date")
+
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.log = self.own_table("deliveries", schemas.FEED_BARS, cluster_by=["date", "ticker_full"])
+        self.log = self.own_table("deliveries", schemas.FEED_BARS, sort_by=self.log_order)
 
     def process(self, deliveries: DataFrame, label: str) -> None:
         self.revise(self.log.append(normalise(deliveries), label), label)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import weekday_start
 from closebell.ingest.backup import back_up
+from closebell.operators.key_filters import sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.selection import new_rows
 from closebell.operators.union import union_all
@@ -49,14 +50,17 @@ class AppendStream(FeedStream):
         """Make this batch's one change to the price table."""
         self.store.prices.append(self._unstored(feed), label)
 
+    def compact(self) -> None:
+        super().compact()
+        self.store.prices.compact()
+
     def result(self) -> DataFrame:
         return self.store.bars()
 
     def _unstored(self, bars: DataFrame) -> DataFrame:
         """The distinct bars that the table lacks. Only stored bars of their listings and times are compared."""
         batch = materialise(bars.select(schemas.BARS.names), "batch")
-        comparable = lookup(near_in_time(self.store.bars(), batch), listings(batch), "ticker_full", "left_semi")
-        return new_rows(batch, comparable)
+        return new_rows(batch, sieve(near_in_time(self.store.bars(), batch), batch, schemas.BAR_KEY))
 
 
 class RefreshStream(AppendStream):
@@ -95,7 +99,8 @@ class RefreshStream(AppendStream):
             self.store.prices.append(added, label)
             return
         back_up(self.store, newly_restated, self._settings.run_time)
-        histories = lookup(self._candidates.read().where("in_lookback"), newly_restated, "ticker_full", "left_semi")
+        nearly = sieve(self._candidates.read().where("in_lookback"), newly_restated, "ticker_full")
+        histories = lookup(nearly, newly_restated, "ticker_full", "left_semi")
         reloaded = histories.select(schemas.BARS.names).distinct()
         self.store.prices.merge(union_all(added, reloaded), newly_restated, label)
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import DAY_MICROS, HOUR_MICROS, clock_day, week_start
 from closebell.functions.numeric import percent_above
+from closebell.operators.key_filters import in_key_ranges, sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
+from closebell.operators.union import union_all
 from closebell.sources.bars import latest_deliveries, near_in_time
 from closebell.sources.schemas import COUNT, DAY, INSTANT, NUMBER, TEXT, columns
 from closebell.storage.scratch import materialise
@@ -39,6 +41,7 @@ _WEEK_KEY = ["ticker_full", "week_start"]
 
 # No venue's clock is further from UTC than this.
 _MAX_OFFSET_MICROS = 18 * HOUR_MICROS
+_RECENT_DAYS = 14
 
 
 def latest_quotes(winners: DataFrame) -> DataFrame:
@@ -83,9 +86,19 @@ class QuoteBoardStream(RevisingStream):
             .selectExpr("ticker_full", "IF(last_untraded >= previous_date, NULL, previous_date) AS needed_from")
         )
         touched = materialise(touched, "touched")
-        needed = lookup(self.log.read(), touched, "ticker_full").where("needed_from IS NULL OR date >= needed_from")
+        # Most listings need just their last few days, and that bound reaches the scan.
+        newest = touched.agg(F.unix_micros(F.max("needed_from"))).first()[0] or 0
+        lately = f"timestamp_micros({newest - _RECENT_DAYS * DAY_MICROS})"
+        lagging = touched.where(f"needed_from IS NULL OR needed_from < {lately}")
+        logged = union_all(
+            self._logged(touched).where(f"date >= {lately}"), self._logged(lagging).where(f"date < {lately}")
+        )
+        needed = lookup(logged, touched, "ticker_full").where("needed_from IS NULL OR date >= needed_from")
         self.table.merge(latest_quotes(latest_deliveries(needed)), touched, label)
 
+    def _logged(self, listings: DataFrame) -> DataFrame:
+        return sieve(self.log.read().where(in_key_ranges(listings, "ticker_full")), listings, "ticker_full")
+
     def result(self) -> DataFrame:
         return self.table.read().drop("previous_date")
 
@@ -94,6 +107,7 @@ class WeeklyBarStream(RevisingStream):
     """Keeps ``weekly_bars`` current, recomputing only the weeks that a batch touches."""
 
     name = "weeks"
+    log_order = ("date", "ticker_full")
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)

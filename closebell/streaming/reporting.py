@@ -1,22 +1,29 @@
-"""Streams that keep converted prices and the main report current while rates arrive late."""
+"""Streams that keep converted prices and the main report current while rates arrive late.
+
+Their tables are sorted by listing. A batch reads the pages of the listings that it touches and of the
+rates, and a new rate reads the bars from its own time on.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from closebell.functions.dates import clock_of, clock_time
-from closebell.functions.text import symbol_root
-from closebell.operators.intervals import asof_join
-from closebell.operators.lookup import lookup
+from closebell.functions.dates import DAY_MICROS, clock_of, clock_time
+from closebell.operators.key_filters import in_key_ranges, sieve
 from closebell.operators.union import union_all
 from closebell.reports.prices import PRICE_SCHEMA, Converter, rate_currency
 from closebell.reports.rules import ESTABLISHED
 from closebell.reports.snapshot import performance_snapshot
+from closebell.reports.stored_snapshot import governed_bars, revise_snapshot
 from closebell.settings import Settings
 from closebell.sources import schemas
-from closebell.sources.bars import DELIVERY_PRECEDENCE
+from closebell.sources.bars import DELIVERY_PRECEDENCE, near_in_time
 from closebell.sources.catalog import listing_details
+from closebell.sources.census import misfiled_tickers
 from closebell.storage.scratch import materialise
 from closebell.storage.store import Store
 from closebell.streaming.feed_stream import RevisingStream
@@ -29,14 +36,7 @@ def repriced_bars(
     delivered = batch.where(F.col("ticker").isin(*settings.rate_tickers)).select(
         rate_currency(settings).alias("currency"), F.unix_micros("date").alias("rate_instant")
     )
-    own = batch.select(schemas.BAR_KEY)
-    earliest = delivered.agg(F.min("rate_instant")).first()[0]
-    if earliest is None:
-        return own
-    later = lookup(bars.where(f"date >= timestamp_micros({earliest})"), listing_details(catalog), "ticker_full")
-    matched = asof_join(later.withColumn("at", F.unix_micros("date")), rates, "currency", "at", "rate_instant")
-    governed = lookup(matched, delivered.distinct(), delivered.columns, "left_semi")
-    return union_all(own, governed.select(schemas.BAR_KEY))
+    return union_all(batch.select(schemas.BAR_KEY), governed_bars(bars, delivered, rates, catalog))
 
 
 class ConvertedPriceStream(RevisingStream):
@@ -48,17 +48,22 @@ class ConvertedPriceStream(RevisingStream):
         super().__init__(store)
         self._catalog = catalog
         self._settings = settings
-        self.table = self.own_table("converted_prices", PRICE_SCHEMA, key=schemas.BAR_KEY)
+        self.table = self.own_table("converted_prices", PRICE_SCHEMA, key=schemas.BAR_KEY, sort_by=schemas.BAR_KEY)
 
     def revise(self, batch: DataFrame, label: str) -> None:
         log = self.log.read()
         converter = Converter(log, self._settings, DELIVERY_PRECEDENCE)
         # Rows are keyed by wall-clock time, which two instants share when the clocks go back.
-        clock = clock_of("date", self._settings.zone).alias("clock")
+        clock, key = clock_of("date", self._settings.zone).alias("clock"), ["ticker_full", "clock"]
         repriced = repriced_bars(log, batch, converter.joinable_rates(), self._catalog, self._settings)
-        touched = materialise(repriced.select("ticker_full", clock).distinct(), "touched")
-        prices = converter.convert(log.select("*", clock).join(touched, touched.columns, "left_semi"), self._catalog)
-        self.table.merge(prices, touched.withColumn("date", clock_time("clock")), label)
+        touched = materialise(repriced.select("*", clock).distinct(), "touched")
+        nearby = in_key_ranges(touched, "ticker_full")
+        versions = sieve(near_in_time(log.where(nearby), touched, DAY_MICROS).select("*", clock), touched, key)
+        versions = materialise(versions.join(touched, key, "left_semi"), "versions")
+        # Only keys that an earlier batch delivered are retired, so a new bar costs later reads nothing.
+        held = versions.select(key).exceptAll(batch.select("ticker_full", clock))
+        prices = converter.convert(versions, self._catalog.where(nearby))
+        self.table.merge(prices, held.withColumn("date", clock_time("clock")), label)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -67,8 +72,9 @@ class ConvertedPriceStream(RevisingStream):
 class SnapshotStream(RevisingStream):
     """Keeps the main report current as deliveries replace and extend the store's bars.
 
-    The first batch builds the whole report. Later ones recompute only the tickers they affect.
-    The price table must not change while the stream's state is in use.
+    Each write is labelled with the day, the catalog and the version of the price table that it rests
+    on. While those stay the same, a batch recomputes only the tickers that it affects. When one of them
+    has changed, the whole report is built again, so it never mixes days or catalogs.
     """
 
     name = "snapshot"
@@ -77,35 +83,48 @@ class SnapshotStream(RevisingStream):
         super().__init__(store)
         self._catalog = catalog
         self._settings = settings
+        # A price table that was adopted from elsewhere need not be sorted, so batches read this copy.
+        self._stored = self.own_table("stored", schemas.FEED_BARS, sort_by=schemas.BAR_KEY)
         self._misfiled = self.own_table("misfiled", schemas.columns(ticker=schemas.TEXT))
         self.table = self.own_table("latest_performance", ESTABLISHED.snapshot_schema, key=["ticker"])
 
+    def start(self, landing: str, **options) -> StreamingQuery:
+        if self.table.version() and not self._is_current():
+            self._rebuild(f"resumed_{self.table.version()}")
+        return super().start(landing, **options)
+
     def revise(self, batch: DataFrame, label: str) -> None:
-        # A stored bar has no landing time, so it loses to any delivery.
-        stored = self.store.prices.read()
-        bars = union_all(self.log.read(), stored, fill_missing=True)
-        converter = Converter(bars, self._settings, DELIVERY_PRECEDENCE)
-        if not self.table.version():
-            self._misfiled.replace(_misfiled_tickers(stored), label)
-            self.table.replace(self._report(bars, converter), label)
+        if not self._is_current():
+            self._rebuild(label)
             return
-        repriced = repriced_bars(bars, batch, converter.joinable_rates(), self._catalog, self._settings)
-        tickers = union_all(repriced.select(symbol_root("ticker_full").alias("ticker")), self._misfiled.read())
-        touched = materialise(tickers.distinct(), "touched")
-        needed = bars.join(touched.toDF("root"), symbol_root("ticker_full") == F.col("root"), "left_semi")
-        self.table.merge(self._report(needed, converter), touched, label)
+        bars, converter = self._bars()
+        touched = repriced_bars(bars, batch, converter.joinable_rates(), self._catalog, self._settings)
+        context = bars, self._catalog, converter, self._settings
+        revise_snapshot(self.table, touched, self._misfiled.read(), *context, label + self._basis())
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _report(self, bars: DataFrame, converter: Converter) -> DataFrame:
-        return performance_snapshot(converter.convert(bars, self._catalog), self._settings.today)
-
-
-def _misfiled_tickers(stored: DataFrame) -> DataFrame:
-    """The tickers tied together by a bar whose ticker is not its symbol's root; normally there are none.
-
-    Their report rows depend on one another, so they are recomputed together with every batch.
-    """
-    root = symbol_root("ticker_full")
-    return stored.where(F.col("ticker") != root).select(F.explode(F.array("ticker", root)).alias("ticker")).distinct()
+    def _rebuild(self, label: str) -> None:
+        version, stored = f"version_{self.store.prices.version()}", self.store.prices.read()
+        self._stored.replace(stored.withColumns({"trade_day": F.lit(None), "landed_at": F.lit(None)}), version)
+        self._misfiled.replace(misfiled_tickers(stored), version)
+        bars, converter = self._bars()
+        report = performance_snapshot(converter.convert(bars, self._catalog), self._settings.today, symbols=bars)
+        self.table.replace(report, label + self._basis())
+
+    def _bars(self) -> tuple[DataFrame, Converter]:
+        """A stored bar has no landing time, so it loses to any delivery."""
+        bars = union_all(self.log.read(), self._stored.read())
+        return bars, Converter(bars, self._settings, DELIVERY_PRECEDENCE)
+
+    def _is_current(self) -> bool:
+        return self.table.last_label().endswith(self._basis())
+
+    def _basis(self) -> str:
+        return f"_day_{self._settings.today:%Y%m%d}_prices_{self.store.prices.version()}_catalog_{self._catalog_hash}"
+
+    @cached_property
+    def _catalog_hash(self) -> str:
+        hashes = listing_details(self._catalog).select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash"))
+        return hashes.agg(F.hex(F.coalesce(F.bit_xor("hash"), F.lit(0)))).first()[0]

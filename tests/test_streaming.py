@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from closebell.ingest.backup import read_backup
-from closebell.settings import PINNED
+from closebell.reports.snapshot import snapshot_of
+from closebell.settings import PINNED, Settings
 from closebell.sources import schemas
 from closebell.sources.feed import rejected_deliveries
 from closebell.sources.inputs import Inputs
@@ -17,7 +20,7 @@ from closebell.streaming.health import FeedHealthStream
 from closebell.streaming.loading import AppendStream, RefreshStream
 from closebell.streaming.market_data import QuoteBoardStream, WeeklyBarStream
 from closebell.streaming.reporting import ConvertedPriceStream, SnapshotStream
-from tests.builders import bar, delivery, frame, listing, records, utc, values
+from tests.builders import bar, daily_bars, delivery, frame, listing, records, utc, values
 from tests.comparison import assert_same_rows, defined_rows
 
 STREAMS = {
@@ -81,12 +84,13 @@ def test_shuffled_arrival_with_a_crash_after_every_write(outcomes, awkward_dir,
     assert values(logged, "ticker_full") == (["BOLD"] if isinstance(stream, RefreshStream) else [])
 
 
-def test_a_table_of_many_files_is_replayed_in_place_with_a_compaction(spark, store, awkward_dir, tmp_path):
-    Inputs(spark, str(awkward_dir))["provider_bars"].repartition(7).write.parquet(str(tmp_path / "feed"))
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_stops_and_resumes_and_compacts_however_many_files(spark, store, awkward_dir, tmp_path, files):
+    Inputs(spark, str(awkward_dir))["provider_bars"].repartition(files).write.parquet(str(tmp_path / "feed"))
     stream = FeedHealthStream(store)
-    stream.compact_every = 2
+    stream.compact_every, stream.start = 2, Mock(wraps=stream.start)
     assert_same_rows(stream.replay(str(tmp_path / "feed")), defined_rows("stream_feed_health", awkward_dir))
-    assert stream.table.version() == 3 + 1
+    assert (stream.table.version(), stream.start.call_count) == (3 + 1, 3)
 
 
 def feed(stream, label, *rows):
@@ -122,3 +126,26 @@ def test_withdrawn_quotes_give_way_to_older_ones_also_after_compaction(store):
     withdrawals = [delivery("A", f"2025-01-0{day}", volume=0, landed_at=utc("2025-02-01")) for day in (3, 4)]
     (quote,) = records(feed(stream, "two", *withdrawals))
     assert (quote["close"], quote["previous_close"], quote["change_pct"]) == (2, 1, 100)
+
+
+def test_a_loading_stream_compacts_the_price_table_too(store):
+    stream = AppendStream(store)
+    for day in (1, 2):
+        feed(stream, f"day_{day}", delivery("A", f"2025-01-0{day}", day))
+    stream.compact()
+    assert all("-replace-" in path for path in store.prices.read().inputFiles())
+    assert values(feed(stream, "day_2", delivery("A", "2025-01-02", 2)), "close") == [1, 2]
+
+
+def test_a_snapshot_stream_resumed_on_a_later_day_equals_the_batch_report(spark, store, tmp_path):
+    bars = daily_bars("A", "2024-04-10", [5, 6, 4, 7, 9, 8]) + daily_bars("B", "2025-01-01", [1, 2])
+    store.prices.replace(frame(spark, bars, schemas.BARS))
+    feed(SnapshotStream(store, frame(spark, [listing("A"), listing("B")], schemas.CATALOG), PINNED), "one")
+    edited, later = frame(
+        spark, [listing("A", description="Renamed")], schemas.CATALOG
+    ), Settings(utc("2025-04-13 21:00"))
+    (tmp_path / "landing").mkdir()
+    for catalog, settings in ((edited, PINNED), (edited, later)):
+        resumed = SnapshotStream(store, catalog, settings)
+        resumed.start(str(tmp_path / "landing")).awaitTermination()
+        assert_same_rows(resumed.result(), snapshot_of(store.prices.read(), catalog, settings))
