@@ -7,15 +7,27 @@ listings is a leave-one-out estimate.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from closebell.functions.numeric import RETURN_UNIT, return_units
+from closebell.functions.numeric import RETURN_UNIT
 from closebell.models.vectors import MIN_RETURNS
-from closebell.risk.fund_types import daily_type_totals
-from closebell.storage.scratch import materialise
+from closebell.operators.union import union_all
+from closebell.storage.scratch import keeps_only_result, materialise
+
+# The daily totals of this many types, which the calendar bounds, are broadcast for one pass over the listings.
+_TYPES_PER_PASS = 128
+
+# Totals of return units are kept in two parts, split at this bit, so that they stay exact in 64 bits.
+_SPLIT_BIT = 26
 
 # Squared errors are added up as whole numbers of this unit, so that row order cannot tip a decision.
 _ERROR_UNIT = 2.0**-40
@@ -32,22 +44,30 @@ class Accuracy(NamedTuple):
     commonest: int
 
 
+@keeps_only_result
 def classify_fund_types(daily: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """Each listing with enough returns, with its ``predicted_type`` and a ``confidence`` between 0 and 1."""
-    counted = daily.where("ret IS NOT NULL").withColumn("days", F.count("*").over(Window.partitionBy("ticker_full")))
-    returns = materialise(
-        counted.where(F.col("days") >= min_returns).select("ticker_full", "fund_type", "day", "ret"), "returns"
-    )
-    listings = returns.groupBy("ticker_full", "fund_type").agg(
-        F.count("*").alias("days"), _error_sum("ret * ret").alias("error_of_zero")
-    )
-    errors = listings.join(_improvements(returns), "ticker_full", "left").withColumn(
-        "error", F.expr("greatest(error_of_zero - improvement, 1)")
+    """Each listing with enough returns, with its ``predicted_type`` and a ``confidence`` between 0 and 1.
+
+    A listing is reduced to one vector of returns, which is scored against all types' daily means in its own task.
+    """
+    histories = (
+        daily.where("ret IS NOT NULL")
+        .groupBy("ticker_full", "fund_type")
+        .agg(F.count("*").alias("days"), F.expr("collect_list(struct(unix_date(day) AS day, ret)) AS history"))
     )
-    odds = f"pow(error, -{_SHARPNESS})"
-    best = errors.groupBy("ticker_full", "days", "fund_type").agg(
-        F.expr("min(struct(error, candidate)).candidate AS tracked_type"),
-        F.expr(f"round(max({odds}) / sum({odds}), 6) AS confidence"),
+    listings = materialise(histories.where(F.col("days") >= min_returns), "histories")
+    vectors = listings.selectExpr("ticker_full", "fund_type", "days", "history.day AS day", "history.ret AS ret")
+    schema = "ticker_full STRING, fund_type STRING, days BIGINT, error BIGINT, candidate STRING, odds DOUBLE"
+    scores, waiting = [], _type_totals(listings).toLocalIterator()
+    while (types := list(islice(waiting, _TYPES_PER_PASS))) or not scores:
+        scores.append(vectors.mapInPandas(partial(_score, daily.sparkSession.sparkContext.broadcast(types)), schema))
+    best = (
+        union_all(*scores)
+        .groupBy("ticker_full", "days", "fund_type")
+        .agg(
+            F.expr("min(IF(error IS NULL, NULL, struct(error, candidate))).candidate AS tracked_type"),
+            F.expr(f"round(pow(min(error), -{_SHARPNESS}) / sum(odds), 6) AS confidence"),
+        )
     )
     predicted = best.withColumn("predicted_type", F.coalesce("tracked_type", _commonest_other_label(listings)))
     return predicted.selectExpr(
@@ -66,23 +86,41 @@ def held_out_accuracy(predictions: DataFrame) -> Accuracy:
     return Accuracy(*counts.agg(F.sum("listings"), F.sum("correct"), F.max("listings")).fillna(0).first())
 
 
-def _error_sum(square: str) -> Column:
-    return F.expr(f"sum(bigint(({square}) / {_ERROR_UNIT!r}D))")
-
-
-def _improvements(returns: DataFrame) -> DataFrame:
-    """By how much each ``candidate`` type's mean return predicts a listing better than a return of 0 does."""
-    totals = daily_type_totals(returns).withColumnRenamed("fund_type", "candidate")
-    is_own = F.expr("fund_type <=> candidate")
-    others = F.col("members") - is_own.cast("int")
-    others_total = F.when(is_own, (F.col("total") - return_units("ret")).cast("double")).otherwise(F.col("whole"))
-    return (
-        returns.join(totals.withColumn("whole", F.col("total").cast("double")), "day")
-        .where(others > 0)
-        .withColumn("mean", others_total / others * RETURN_UNIT)
-        .groupBy("ticker_full", "candidate")
-        .agg(_error_sum("mean * (2 * ret - mean)").alias("improvement"))
-    )
+def _type_totals(listings: DataFrame) -> DataFrame:
+    """One row per type, whose ``totals`` list each day with its members and the two parts of their summed returns."""
+    units = f"bigint(ret / {RETURN_UNIT!r}D)"
+    sums = f"array(count(*), sum(shiftright({units}, {_SPLIT_BIT})), sum({units} & {2**_SPLIT_BIT - 1}))"
+    returns = listings.where("fund_type IS NOT NULL").select("fund_type", F.inline("history"))
+    days = returns.groupBy("fund_type", "day").agg(F.expr(f"array_prepend({sums}, day) AS total"))
+    return materialise(days.groupBy("fund_type").agg(F.collect_list("total").alias("totals")), "totals")
+
+
+def _score(types: Broadcast[list[Row]], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each listing's least ``error`` against a type that shares a day with it, that type, and all their ``odds``."""
+    names = np.array([name for name, _ in types.value], object)
+    calendar = np.unique([day for _, totals in types.value for day, *_ in totals])
+    # The extra last day has no members, and stands for the days that no type has.
+    table = np.zeros((3, len(names), len(calendar) + 1), np.int64)
+    for place, (_, totals) in enumerate(types.value):
+        days, *sums = np.transpose(totals)
+        table[:, place, np.searchsorted(calendar, days)] = sums
+
+    def score(own_type: str | None, days: np.ndarray, returns: np.ndarray) -> tuple:
+        units = (returns / RETURN_UNIT).astype(np.int64)
+        totals = table[:, :, np.where(np.isin(days, calendar), np.searchsorted(calendar, days), -1)]
+        totals[:, names == own_type] -= np.array([np.ones_like(units), *np.divmod(units, 2**_SPLIT_BIT)])[:, None]
+        others, high, low = totals
+        means = (high * 2.0**_SPLIT_BIT + low) / np.maximum(others, 1) * RETURN_UNIT
+        overlap = others.any(axis=1)
+        errors = np.maximum(((returns - means[overlap]) ** 2 / _ERROR_UNIT).astype(np.int64).sum(axis=1), 1)
+        if not len(errors):
+            return None, None, None
+        return *min(zip(errors.tolist(), names[overlap], strict=True)), np.sum(errors.astype(float) ** -_SHARPNESS)
+
+    for batch in batches:
+        scores = map(score, batch["fund_type"], batch["day"], batch["ret"])
+        scores = pd.DataFrame(scores, batch.index, ["error", "candidate", "odds"], dtype=object)
+        yield batch[["ticker_full", "fund_type", "days"]].join(scores)
 
 
 def _commonest_other_label(listings: DataFrame) -> Column:

@@ -18,7 +18,7 @@ from closebell.storage.scratch import materialise
 _AXES = {"rank_1mo": "r_1mo", "rank_3mo": "r_3mo", "rank_vol": "vol_1y"}
 _CELLS_PER_AXIS = 24
 _RESTARTS = 8
-_MAX_STEPS = 100
+_MAX_STEPS = 10_000
 
 # Refinement ends when at most this share of the funds is nearer to another cluster's centre.
 _UNSETTLED_SHARE = 0.01
@@ -41,9 +41,9 @@ def _fit_centres(points: DataFrame, count: int, top_rank: int, clusters: int) ->
         means, _sizes = _group_means(points, _nearest(centres))
         unsettled = points.where(_nearest(centres) - _nearest(means) != 0)
         if np.array_equal(means, centres) or unsettled.count() <= _UNSETTLED_SHARE * count:
-            break
+            return centres
         centres = means
-    return centres
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_STEPS} steps")
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -78,8 +78,8 @@ def _weighted_k_means(points: np.ndarray, weights: np.ndarray, clusters: int) ->
             labels, previous = squared_distances(centres).argmin(axis=1), centres
             centres = np.array([np.average(points[labels == k], 0, weights[labels == k]) for k in np.unique(labels)])
             if np.array_equal(centres, previous):
-                break
-        return centres
+                return centres
+        raise ArithmeticError(f"k-means did not converge in {_MAX_STEPS} steps")
 
     runs = (one_run(np.random.default_rng(seed)) for seed in range(_RESTARTS))
     best = min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=1))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closebell.reports.prices import by_listing
 from closebell.settings import TRADING_DAYS_PER_YEAR
-from closebell.storage.scratch import materialise
+from closebell.storage.scratch import keeps_only_result, materialise
 
 _MONTH = 21
 _QUARTER = 63
@@ -41,6 +41,7 @@ class ForecastErrors(NamedTuple):
     trailing: float | None
 
 
+@keeps_only_result
 def forecast_volatility(daily: DataFrame, cutoff: date) -> DataFrame:
     """A forecast for each day from ``cutoff`` on, by a model fitted only to returns before that day."""
     examples = materialise(_examples(daily), "examples")

@@ -1,14 +1,15 @@
-"""Funds that move almost exactly alike, found by locality-sensitive hashing.
+"""Funds that move almost exactly alike, found by locality-sensitive hashing in linear work.
 
-Each listing falls into one bucket per hash table, by the sides of some random hyperplanes on which
-its return vector lies (Charikar, 2002). Similar listings share a bucket in at least one table with
-high probability. Within a bucket, a matrix product gives true similarities, and only each listing's
-best few leave the task. A crowded bucket is not capped but cut into tiles, which together cover it.
+A listing's signature says on which side of some random hyperplanes its return vector lies. Sorted by
+signature, every bucket of a shared prefix is one stretch, and a crowded bucket is split by its further
+bits. Each listing is compared, exactly, with its neighbours in several such orders (Charikar, 2002).
+
+Funds share market and sector factors, which would put most of them on the same side of any hyperplane.
+Most orders therefore hash what is left once those factors are levelled with the rest.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,112 +18,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.models.vectors import YEAR_DAYS, unit_matrix
+from closebell.operators.array_sums import sum_over_batches
 from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
-from closebell.storage.scratch import materialise
-
-# A tile compares about this many listings with about as many candidates, in a matrix of 130 MB.
-TILE_ROWS = 4_000
-
-# The chance that a pair exactly at the similarity threshold shares no bucket. Closer pairs fare better.
-MISS_RATE = 0.005
-
-# Funds share a market factor, so buckets are uneven and need more bits than their number suggests.
-_SPARE_BITS = 3
-_MIN_BITS = 4
+from closebell.operators.sequences import split_into_blocks
+from closebell.operators.union import union_all
+from closebell.storage.scratch import keeps_only_result, materialise
+
+# More of either finds more of the weakest peers, at a cost in proportion.
+ORDERS = 24
+NEIGHBOURS = 32
+
+# One order in this many keeps the common factors, for peers that are alike through them alone.
+_PLAIN_EVERY = 4
+# A direction is a common factor if it has this many times the variance of an average one.
+_COMMON_ABOVE = 3
+_SIGNATURE_BITS = 62
 _SEED = 20_250_411
 
-# Similarities are cut to this many decimals, so that a pair has the same one in every tile.
+# Similarities are cut to this many decimals, so that a pair has the same one in every block.
 _DECIMALS = 13
 
 
-def hash_shape(listings: int, min_similarity: float, tile_rows: int = TILE_ROWS) -> tuple[int, int]:
-    """The bits per table that make a typical bucket fit a tile, and the tables that ``MISS_RATE`` then takes."""
-    bits = max(_MIN_BITS, math.ceil(math.log2(max(listings, 1) / tile_rows)) + _SPARE_BITS)
-    same_bucket = (1 - math.acos(min(min_similarity, 0.999)) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISS_RATE) / math.log1p(-same_bucket))
-
-
+@keeps_only_result
 def correlated_peers(
-    vectors: DataFrame, min_similarity: float = 0.9, peers: int = 3, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, min_similarity: float = 0.9, peers: int = 3, orders: int = ORDERS, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
-    """For each listing, its most similar other listings at or above the threshold; ties go to the least symbol."""
-    buckets = _bucketed(vectors, *hash_shape(vectors.count(), min_similarity, tile_rows))
-    members = materialise(buckets.join(_possible_peers(vectors, peers), "ticker_full", "left"), "buckets")
+    """For each listing, its most similar other listings at or above the threshold; ties go to the least symbol.
 
-    def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        return _best_matches(tile, min_similarity, peers)
+    Of listings with identical vectors only the first few can win a tie, so only they are searched. The
+    others have those for their peers.
+    """
 
-    matches = (
-        _tiled(members, tile_rows)
+    def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
+        return _best_matches(block, min_similarity, peers)
+
+    copy_of = ["high", "low"]
+    hashed = vectors.selectExpr("ticker_full", "xxhash64(slots, rets) AS high", "xxhash64(rets, slots) AS low")
+    leaders = materialise(top_per_key(hashed, copy_of, ["ticker_full"], peers + 1), "leaders")
+    searched = vectors.drop("fund_type").join(leaders, "ticker_full", "left_semi")
+    found = (
+        neighbourhoods(searched, orders, neighbours)
         .join(vectors.drop("fund_type"), "ticker_full")
-        .groupBy("table", "bucket", "tile_row", "tile_column")
-        .applyInPandas(best_in_tile, "ticker_full STRING, peer STRING, similarity DOUBLE")
+        .groupBy("order", "block")
+        .applyInPandas(best_in_block, "ticker_full STRING, peer STRING, similarity DOUBLE")
         .groupBy("ticker_full", "peer")
         .agg(F.max("similarity").alias("similarity"))
     )
-    return top_per_key(matches, ["ticker_full"], [F.desc("similarity"), "peer"], peers).drop("place")
+    originals = leaders.selectExpr(*copy_of, "ticker_full AS peer", "1D AS similarity")
+    copies = lookup(hashed.join(leaders, "ticker_full", "left_anti"), originals, copy_of).drop(*copy_of)
+    return top_per_key(union_all(found, copies), ["ticker_full"], [F.desc("similarity"), "peer"], peers).drop("place")
+
 
+def neighbourhoods(vectors: DataFrame, orders: int = ORDERS, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """The listings of each ``order`` and ``block``. A listing shares a block with each of its ``neighbours``."""
+    planes = np.random.default_rng(_SEED).standard_normal((orders, YEAR_DAYS, _SIGNATURE_BITS + 1))
+    levelled = np.arange(orders) % _PLAIN_EVERY != _PLAIN_EVERY - 1
+    planes[levelled] = _levelling(vectors) @ planes[levelled]
 
-def _bucketed(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
     def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        planes = np.random.default_rng(_SEED).standard_normal((YEAR_DAYS, tables * bits))
         for batch in batches:
-            sides = (unit_matrix(batch)[0] @ planes > 0).reshape(len(batch), tables, bits)
-            yield batch[["ticker_full"]].assign(buckets=list(sides @ (1 << np.arange(bits))))
-
-    hashed = vectors.mapInPandas(signatures, "ticker_full STRING, buckets ARRAY<BIGINT>")
-    return hashed.select("ticker_full", F.posexplode("buckets").alias("table", "bucket"))
-
-
-def _possible_peers(vectors: DataFrame, peers: int) -> DataFrame:
-    """Of listings with identical vectors only the first few can win a tie, so copies cost linear time."""
-    fingerprints = vectors.selectExpr("ticker_full", "xxhash64(slots, rets) AS high", "xxhash64(rets, slots) AS low")
-    leaders = top_per_key(fingerprints, ["high", "low"], ["ticker_full"], peers + 1)
-    return leaders.selectExpr("ticker_full", "true AS can_be_peer")
-
-
-def _tiled(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Spread each bucket over a grid: a listing ``seeks`` along one row, and ``is_offered`` down one column."""
-    grids = members.groupBy("table", "bucket").agg(
-        F.expr(f"ceil(count(*) / {tile_rows}) AS height"), F.expr(f"ceil(count(can_be_peer) / {tile_rows}) AS width")
-    )
-    along_row = "transform(sequence(0, width - 1), j -> struct(own_row AS tile_row, j AS tile_column))"
-    down_column = "transform(sequence(0, height - 1), i -> struct(i AS tile_row, own_column AS tile_column))"
-    return (
-        lookup(members, grids.where("width > 0"), ["table", "bucket"])
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(ticker_full), height) AS own_row",
-            "IF(can_be_peer, pmod(xxhash64(ticker_full), width), -1) AS own_column",
-        )
-        .selectExpr("*", f"inline(IF(can_be_peer, array_union({along_row}, {down_column}), {along_row}))")
-        .selectExpr(
-            "ticker_full",
-            "table",
-            "bucket",
-            "tile_row",
-            "tile_column",
-            "tile_row = own_row AS seeks",
-            "tile_column = own_column AS is_offered",
-        )
+            units, _ = unit_matrix(batch)
+            for order, heights in enumerate(units @ own for own in planes):
+                # The height above one more plane orders the listings that even all bits do not tell apart.
+                bits = (heights[:, 1:] > 0) @ (1 << np.arange(_SIGNATURE_BITS))
+                yield batch[["ticker_full"]].assign(order=order, signature=bits, height=heights[:, 0])
+
+    signed = vectors.mapInPandas(signatures, "ticker_full STRING, order INT, signature BIGINT, height DOUBLE")
+    in_order = ["signature", "height", "ticker_full"]
+    blocks = split_into_blocks(materialise(signed, "signatures"), "order", in_order, neighbours, 2 * neighbours)
+    return blocks.select("ticker_full", "order", "block")
+
+
+def _levelling(vectors: DataFrame) -> np.ndarray:
+    """The linear map that shrinks each common factor until it has no more variance than other directions may."""
+
+    def products(batch: pd.DataFrame) -> np.ndarray:
+        units, _ = unit_matrix(batch)
+        return (units.T @ units).ravel()
+
+    gram = sum_over_batches(vectors, products)
+    if gram is None:
+        return np.eye(YEAR_DAYS)
+    gram = gram.reshape(YEAR_DAYS, YEAR_DAYS)
+    variances, directions = np.linalg.eigh(gram)
+    ceiling = _COMMON_ABOVE * np.trace(gram) / np.count_nonzero(gram.diagonal())
+    return directions * np.sqrt(ceiling / np.maximum(variances, ceiling)) @ directions.T
+
+
+def _best_matches(block: pd.DataFrame, min_similarity: float, peers: int) -> pd.DataFrame:
+    block = block.sort_values("ticker_full")
+    symbols, (units, _) = block["ticker_full"].to_numpy(), unit_matrix(block)
+    similarities = np.minimum((units @ units.T).round(_DECIMALS), 1)
+    np.fill_diagonal(similarities, -np.inf)
+    best = np.argsort(-similarities, axis=1, kind="stable")[:, :peers]
+    scores = np.take_along_axis(similarities, best, axis=1)
+    close = scores >= min_similarity
+    return pd.DataFrame(
+        {"ticker_full": symbols[np.nonzero(close)[0]], "peer": symbols[best[close]], "similarity": scores[close]}
     )
-
-
-def _best_matches(tile: pd.DataFrame, min_similarity: float, peers: int) -> pd.DataFrame:
-    tile = tile.sort_values("ticker_full")
-    symbols, seeks, offered = (tile[name].to_numpy() for name in ("ticker_full", "seeks", "is_offered"))
-    units, _ = unit_matrix(tile)
-    similarities = units[seeks] @ units[offered].T
-    similarities.round(_DECIMALS, out=similarities)
-    # No listing is its own peer.
-    similarities[np.flatnonzero(offered[seeks]), np.flatnonzero(seeks[offered])] = -np.inf
-
-    seekers, matches = np.arange(len(similarities)), []
-    for _ in range(min(peers, offered.sum())):
-        best = similarities.argmax(axis=1)
-        scores = np.minimum(similarities[seekers, best], 1)
-        close = scores >= min_similarity
-        matches += zip(symbols[seeks][close], symbols[offered][best[close]], scores[close], strict=True)
-        similarities[seekers, best] = -np.inf
-    return pd.DataFrame(matches, columns=["ticker_full", "peer", "similarity"])

@@ -12,8 +12,9 @@ Newton's method solves it with one such sum per step.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator, Mapping
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from closebell.models.vectors import YEAR_DAYS, unit_matrix
 from closebell.operators.array_sums import sum_over_batches
+from closebell.operators.lookup import lookup
 from closebell.operators.sequences import hot_keys
 from closebell.operators.union import union_all
 from closebell.storage.scratch import materialise
@@ -33,6 +35,10 @@ _SHARED = 1 - SHRINKAGE
 # A fund type with up to this many members, a matrix of 60 MB, is solved within one task.
 MEMBERS_PER_TASK = 20_000
 
+# Large types are stepped together, this many at a time. Each takes a megabyte of sums.
+_TYPES_AT_ONCE = 128
+_SUMS_PER_TYPE = 3 + YEAR_DAYS + YEAR_DAYS**2
+
 _MAX_EVALUATIONS = 1_000
 _SCHEMA = "ticker_full STRING, fund_type STRING, weight DOUBLE, portfolio_vol DOUBLE"
 
@@ -72,33 +78,56 @@ class _Solution(NamedTuple):
 def portfolio_weights(vectors: DataFrame, strategy: Strategy, members_per_task: int = MEMBERS_PER_TASK) -> DataFrame:
     """Each member's weight in its fund type's portfolio, and that portfolio's volatility.
 
-    A small fund type is solved within one task. For a larger one, every sum over the members is a
-    Spark job, and the members never meet.
+    A small fund type is solved within one task. The larger ones take their steps together: one Spark
+    job gives the sums over the members of them all, and those members never meet.
     """
 
     def solve_in_task(members: pd.DataFrame) -> pd.DataFrame:
-        matrix = unit_matrix(members)
-        return _weights(strategy, _solve(lambda path: _member_sums(strategy, path, *matrix)), members)
+        name, matrix = members["fund_type"].iat[0], unit_matrix(members)
+        solutions = _solve_together([name], lambda paths: [_member_sums(strategy, paths[name], *matrix)])
+        return _weights(strategy, solutions[name], members)
 
-    remaining, solved = vectors.where("fund_type IS NOT NULL"), []
-    while large := hot_keys(remaining, "fund_type", members_per_task):
-        solved += [_solve_across_tasks(vectors.where(F.col("fund_type") == name), strategy) for name in large]
-        remaining = remaining.where(~F.col("fund_type").isin(large))
-    return union_all(*solved, remaining.groupBy("fund_type").applyInPandas(solve_in_task, _SCHEMA))
+    typed = vectors.where("fund_type IS NOT NULL")
+    large = materialise(hot_keys(typed, "fund_type", members_per_task), "large_types")
+    solved = [lookup(typed, large, "fund_type", "left_anti").groupBy("fund_type").applyInPandas(solve_in_task, _SCHEMA)]
+    waiting = (name for (name,) in large.toLocalIterator())
+    while names := list(islice(waiting, _TYPES_AT_ONCE)):
+        solved.append(_solve_across_tasks(typed, names, strategy))
+    return union_all(*solved)
 
 
-def _solve_across_tasks(members: DataFrame, strategy: Strategy) -> DataFrame:
-    members = materialise(members, "members")
+def _solve_across_tasks(vectors: DataFrame, names: list[str], strategy: Strategy) -> DataFrame:
+    def sums_of_batch(paths: Mapping[str, np.ndarray], batch: pd.DataFrame) -> np.ndarray:
+        sums = np.zeros((len(paths), _SUMS_PER_TYPE))
+        for name, members in batch.groupby("fund_type"):
+            sums[list(paths).index(name)] = _member_sums(strategy, paths[name], *unit_matrix(members))
+        return sums.ravel()
 
-    def member_sums(path: np.ndarray) -> np.ndarray:
-        return sum_over_batches(members, lambda batch: _member_sums(strategy, path, *unit_matrix(batch)))
+    def sums_at(paths: Mapping[str, np.ndarray]) -> list[np.ndarray]:
+        members = vectors.where(F.col("fund_type").isin(*paths))
+        return np.split(sum_over_batches(members, partial(sums_of_batch, paths)), len(paths))
 
-    weigh = partial(_weights, strategy, _solve(member_sums))
+    solutions = _solve_together(names, sums_at)
 
     def weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(weigh, batches)
+        for batch in batches:
+            yield from (_weights(strategy, solutions[name], members) for name, members in batch.groupby("fund_type"))
+
+    return vectors.where(F.col("fund_type").isin(names)).mapInPandas(weights, _SCHEMA)
+
 
-    return members.mapInPandas(weights, _SCHEMA)
+def _solve_together(names: list[str], sums_at: Callable[[dict], list[np.ndarray]]) -> dict[str, _Solution]:
+    """Step several solvers side by side. ``sums_at`` gives the member sums for the unsolved types' paths."""
+    solvers, solutions = {name: _solve() for name in names}, {}
+    paths = {name: next(solver) for name, solver in solvers.items()}
+    while paths:
+        for name, sums in zip(list(paths), sums_at(paths), strict=True):
+            try:
+                paths[name] = solvers[name].send(sums)
+            except StopIteration as finished:
+                solutions[name] = finished.value
+                del paths[name]
+    return solutions
 
 
 def _member_sums(strategy: Strategy, path: np.ndarray, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -109,13 +138,16 @@ def _member_sums(strategy: Strategy, path: np.ndarray, units: np.ndarray, length
     return np.concatenate([scalars, exposure @ units, (scaled.T @ scaled).ravel()])
 
 
-def _solve(member_sums: Callable[[np.ndarray], np.ndarray]) -> _Solution:
-    """Find the path that reproduces itself. A step that does not lower the objective enough is shortened."""
+def _solve() -> Generator[np.ndarray, np.ndarray, _Solution]:
+    """Find the path that reproduces itself, yielding each path to try and being sent the member sums there.
+
+    A step that does not lower the objective enough is shortened.
+    """
     start, step = np.zeros(YEAR_DAYS), np.zeros(YEAR_DAYS)
     to_beat, promised, length = np.inf, 0.0, 1.0
     for _ in range(_MAX_EVALUATIONS):
         path = start + length * step
-        (gain, total_weight, own_risk), implied_path, curvature = np.split(member_sums(path), [3, 3 + YEAR_DAYS])
+        (gain, total_weight, own_risk), implied_path, curvature = np.split((yield path), [3, 3 + YEAR_DAYS])
         objective = _SHARED / 2 * (path @ path) + gain
         noise = 1e-12 * (path @ path + abs(gain))
         if objective > to_beat - 1e-4 * length * promised + noise:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.models import classifier, clusters, factors, forecast, peers, portfolios, regimes
 from closebell.models.vectors import return_vectors
 from closebell.reports.prices import read_prices
 from closebell.reports.rankings import current_funds
-from closebell.reports.snapshot import performance_snapshot
+from closebell.reports.snapshot import read_snapshot
 from closebell.risk.fund_types import fund_type_index
 from closebell.risk.returns import daily_returns
 from closebell.settings import PINNED, Settings
-from closebell.storage.scratch import materialise
-
-_LOG = logging.getLogger(__name__)
+from closebell.sources.inputs import Inputs
+from closebell.storage.store import Store
 
 
 def _read_daily_returns(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -24,7 +21,8 @@ def _read_daily_returns(spark: SparkSession, data_dir: str, settings: Settings)
 
 
 def _read_vectors(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return return_vectors(_read_daily_returns(spark, data_dir, settings), settings)
+    inputs = Inputs(spark, data_dir)
+    return return_vectors(inputs["historical_prices"], inputs["ticker_ref"], settings)
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -49,23 +47,24 @@ def correlated_peers(spark: SparkSession, data_dir: str, settings: Settings = PI
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Current funds in six clusters of similar recent returns and volatility."""
-    snapshot = performance_snapshot(read_prices(spark, data_dir, settings), settings.today)
-    return clusters.risk_profile_clusters(current_funds(snapshot, settings))
+    return clusters.risk_profile_clusters(current_funds(read_snapshot(spark, data_dir, settings), settings))
 
 
 def fund_type_classifier(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
-    """Each listing's fund type as its prices suggest it. The held-out accuracy is logged."""
-    predictions = materialise(classifier.classify_fund_types(_read_daily_returns(spark, data_dir, settings)), "types")
+    """Each listing's fund type as its prices suggest it. The held-out accuracy goes to ``job_metrics``."""
+    predictions = classifier.classify_fund_types(_read_daily_returns(spark, data_dir, settings))
     accuracy = classifier.held_out_accuracy(predictions)
-    _LOG.info("Of %d held-out listings, %d are predicted rightly; the commonest label covers %d", *accuracy)
+    share = accuracy.correct / accuracy.labelled if accuracy.labelled else None
+    Store.empty(spark).report("fund_type_classifier", settings.run_time, accuracy._asdict() | {"accuracy": share})
     return predictions
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
-    """Forecasts of next month's volatility for the last year. Their error is logged beside the naive one."""
+    """Forecasts of next month's volatility for the last year. Their error, and the naive one, go to ``job_metrics``."""
     forecasts = forecast.forecast_volatility(_read_daily_returns(spark, data_dir, settings), settings.year_start)
-    errors = forecast.forecast_errors(forecasts)
-    _LOG.info("Mean squared error over %d rows: %s for the forecast, %s for the trailing volatility", *errors)
+    rows, error, naive_error = forecast.forecast_errors(forecasts)
+    figures = {"rows": rows, "forecast_mse": error, "trailing_mse": naive_error}
+    Store.empty(spark).report("volatility_forecast", settings.run_time, figures)
     return forecasts
 
 

@@ -12,11 +12,8 @@ from pyspark.sql import DataFrame
 
 from closebell.settings import TRADING_DAYS_PER_YEAR
 
-# A shorter series cannot tell two regimes apart, and is labelled calm throughout.
-MIN_DAYS = 60
-
 _FITTING_TASKS = 16
-_MAX_STEPS = 200
+_MAX_STEPS = 100_000
 _TOLERANCE = 1e-4
 _MAX_LOG_ODDS = 500
 
@@ -33,6 +30,7 @@ def volatility_regimes(index: DataFrame) -> DataFrame:
     """Each day of each type's index with its ``regime``, calm or turbulent, and that regime's annual volatility.
 
     The labels describe history: they are smoothed over the whole series, later days included.
+    Every series is fitted, however short. One in which the fit finds a single variance is calm throughout.
     """
     # The series are small but slow to fit, and by their size alone Spark would put them all in one task.
     spread = index.select("fund_type", "day", "ret").repartition(_FITTING_TASKS, "fund_type")
@@ -42,7 +40,7 @@ def volatility_regimes(index: DataFrame) -> DataFrame:
 def _label_days(series: pd.DataFrame) -> pd.DataFrame:
     series = series.sort_values("day")
     returns = series["ret"].to_numpy()
-    if len(returns) < MIN_DAYS or returns.min() == returns.max():
+    if returns.min() == returns.max():
         turbulence, variances = np.zeros(len(returns)), np.full(2, returns.var())
     else:
         turbulence, variances = _fit((returns - returns.mean()) ** 2)
@@ -65,10 +63,10 @@ def _fit(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         previous = states
         states, switches = _smooth(evidence, counts / counts.sum(axis=1, keepdims=True))
         counts = switches + _PRIOR_TRANSITIONS
-        variances = np.maximum(squares @ states / states.sum(axis=0), _VARIANCE_FLOOR * squares.mean())
+        variances = np.maximum(squares @ states / (states.sum(axis=0) + 1e-300), _VARIANCE_FLOOR * squares.mean())
         if np.abs(states - previous).max() < _TOLERANCE:
-            break
-    return states[:, variances.argmax()], np.sort(variances)
+            return states[:, variances.argmax()] * (not np.isclose(*variances, atol=0)), np.sort(variances)
+    raise ArithmeticError(f"The regimes did not converge in {_MAX_STEPS} steps")
 
 
 def _smooth(evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,26 +13,28 @@ from pyspark.sql import functions as F
 
 from closebell.risk.returns import last_year_returns
 from closebell.settings import Settings
-from closebell.storage.scratch import materialise
+from closebell.storage.scratch import keeps_only_result
 
 YEAR_DAYS = 366
 MIN_RETURNS = 120
 
 
-def return_vectors(daily: DataFrame, settings: Settings, min_returns: int = MIN_RETURNS) -> DataFrame:
+@keeps_only_result
+def return_vectors(
+    bars: DataFrame, catalog: DataFrame, settings: Settings, min_returns: int = MIN_RETURNS
+) -> DataFrame:
     """One row per listing with enough returns, not all equal: its ``rets``, and the ``slots`` of their days.
 
     The rows are materialised, as every model passes over them several times.
     """
-    vectors = (
-        last_year_returns(daily, settings)
+    return (
+        last_year_returns(bars, catalog, settings)
         .withColumn("slot", F.datediff("day", F.lit(settings.year_start)))
         .groupBy("ticker_full", "fund_type")
         .agg(F.expr("sort_array(collect_list(struct(slot, ret))) AS year"))
         .selectExpr("ticker_full", "fund_type", "year.slot AS slots", "year.ret AS rets")
         .where(f"size(rets) >= {min_returns} AND array_min(rets) < array_max(rets)")
     )
-    return materialise(vectors, "vectors")
 
 
 def unit_matrix(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.key_filters import sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.ranks import medians
 from closebell.operators.sequences import hot_keys
 from closebell.operators.union import union_all
-from closebell.storage.scratch import materialise
+from closebell.storage.scratch import keeps_only_result, materialise
 
 # A ticker with more returns than this may have too many on a single day to sort in one task.
 CROWDED_TICKER_ROWS = 20_000_000
@@ -17,14 +18,14 @@ CROWDED_TICKER_ROWS = 20_000_000
 _GROUP = ["ticker", "day"]
 
 
+@keeps_only_result
 def listing_divergence(daily: DataFrame, crowded_above: int = CROWDED_TICKER_ROWS) -> DataFrame:
     """Per listing, the gaps between its returns and the median return of its ticker on the same days."""
     returns = materialise(daily.where("ret IS NOT NULL").select(*_GROUP, "ticker_full", "ret"), "returns")
-    crowded = hot_keys(returns, "ticker", crowded_above)
-    is_crowded = F.col("ticker").isin(crowded)
-    centred = _centred_by_window(returns.where(~is_crowded))
-    if crowded:
-        centred = union_all(centred, _centred_by_join(returns.where(is_crowded)))
+    crowded = materialise(hot_keys(returns, "ticker", crowded_above), "crowded")
+    centred = _centred_by_window(sieve(returns, crowded, "ticker", rejects=True))
+    if not crowded.isEmpty():
+        centred = union_all(centred, _centred_by_join(sieve(returns, crowded, "ticker")))
     return (
         centred.where("listings > 1")
         .groupBy("ticker", "ticker_full")

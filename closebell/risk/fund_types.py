@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.numeric import RETURN_UNIT, correlation, return_units
-from closebell.risk.returns import last_year_returns
-from closebell.settings import TRADING_DAYS_PER_YEAR, Settings
+from closebell.settings import TRADING_DAYS_PER_YEAR
 from closebell.storage.scratch import materialise
 
 
@@ -31,12 +30,12 @@ def daily_type_totals(returns: DataFrame) -> DataFrame:
     return materialise(typed.agg(F.count("*").alias("members"), F.sum(return_units("ret")).alias("total")), "totals")
 
 
-def fund_type_beta(daily: DataFrame, settings: Settings, min_days: int = 60) -> DataFrame:
+def fund_type_beta(daily: DataFrame, min_days: int = 60) -> DataFrame:
     """Each listing's beta, correlation and tracking error against the mean of its type's other listings.
 
     The peers' mean is the type's total less the listing's own return, so no listings are paired.
     """
-    typed = last_year_returns(daily, settings).where("fund_type IS NOT NULL")
+    typed = daily.where("ret IS NOT NULL AND fund_type IS NOT NULL")
     returns = materialise(typed.select("ticker_full", "fund_type", "day", "ret"), "returns")
     peer_total = (F.col("total") - return_units("ret")).cast("double")
     return (

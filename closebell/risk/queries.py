@@ -8,6 +8,7 @@ from closebell.reports.prices import read_prices
 from closebell.risk import divergence, downside, fund_types, returns
 from closebell.settings import PINNED, Settings
 from closebell.sources.inputs import Inputs
+from closebell.storage.scratch import keeps_only_result
 
 
 def _read_daily_returns(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -59,9 +60,12 @@ def fund_type_index(spark: SparkSession, data_dir: str, settings: Settings = PIN
     return fund_types.fund_type_index(_read_daily_returns(spark, data_dir, settings))
 
 
+@keeps_only_result
 def fund_type_beta(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each listing's beta, correlation and tracking error against its fund type over the last year."""
-    return fund_types.fund_type_beta(_read_daily_returns(spark, data_dir, settings), settings)
+    inputs = Inputs(spark, data_dir)
+    year = returns.last_year_returns(inputs["historical_prices"], inputs["ticker_ref"], settings)
+    return fund_types.fund_type_beta(year)
 
 
 def fund_type_correlations(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import local_day, near_days
+from closebell.operators.key_filters import sieve
+from closebell.operators.union import union_all
 from closebell.reports.performance import last_of_day
-from closebell.reports.prices import by_listing
+from closebell.reports.prices import Converter, by_listing
 from closebell.settings import Settings
 from closebell.sources.bars import deduplicate
+from closebell.storage.scratch import materialise
 
 DAILY_COLUMNS = ["ticker_full", "day", "ticker", "fund_type", "currency", "close", "price", "ret"]
 
@@ -31,8 +36,20 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     )
 
 
-def last_year_returns(daily: DataFrame, settings: Settings) -> DataFrame:
-    """The rows with a return in the twelve months that end today."""
+def last_year_returns(bars: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
+    """The ``daily_returns`` rows with a return in the twelve months that end today, without sorting all history.
+
+    The year's first return needs one earlier price. Nearly every listing has one in the days just
+    before the year, and only the others are read further back.
+    """
+    converter = Converter(bars, settings)
+    lead_in = settings.year_start - timedelta(days=settings.stale_after_days)
+    recent = converter.convert(bars.where(near_days("date", lead_in, settings.today)), catalog)
+    recent = materialise(daily_returns(recent), "returns")
+    first_days = recent.groupBy("ticker_full").agg(F.min("day").alias("day"))
+    unanchored = materialise(first_days.where(F.col("day") >= settings.year_start), "unanchored")
+    whole = daily_returns(converter.convert(sieve(bars, unanchored, "ticker_full"), catalog))
+    daily = union_all(sieve(recent, unanchored, "ticker_full", rejects=True), whole)
     return daily.where(F.col("ret").isNotNull() & F.col("day").between(settings.year_start, settings.today))
 
 

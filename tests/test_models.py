@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import DAY_MICROS
 from closebell.models import classifier, clusters, forecast, peers, portfolios, queries, regimes
+from closebell.operators.array_sums import sum_over_batches
 from closebell.registry import named_queries
 from closebell.settings import PINNED
 from tests.builders import frame, records, values
@@ -54,6 +56,10 @@ def planted(count: int, noise: float, seed: int = 5) -> pd.DataFrame:
     return pd.DataFrame(moves - moves.mean(axis=1, keepdims=True), [f"L{number:04d}" for number in range(count)])
 
 
+def reported(spark, job: str) -> dict[str, float]:
+    return dict(spark.table("job_metrics").where(F.col("job") == job).select("metric", "value").collect())
+
+
 def as_vectors(spark, matrix: pd.DataFrame):
     rows = [(name, "shares", list(range(len(moves))), moves.tolist()) for name, moves in matrix.iterrows()]
     return frame(spark, rows, VECTORS)
@@ -96,6 +102,18 @@ def test_portfolios_of_any_size_within_or_across_tasks(spark, strategy, count, m
     check_portfolio(weights, matrix, strategy)
 
 
+def test_large_fund_types_take_their_steps_together(spark, monkeypatch):
+    matrix, passes = planted(30, noise=1), []
+    for types in (["a"], ["a", "b", "c", "d"]):
+        monkeypatch.setattr(portfolios, "sum_over_batches", counted := Mock(wraps=sum_over_batches))
+        vectors = as_vectors(spark, matrix).coalesce(2).withColumn("fund_type", F.explode(F.lit(types)))
+        weights = portfolios.portfolio_weights(vectors, portfolios.risk_parity, members_per_task=10).toPandas()
+        passes.append(counted.call_count)
+    assert passes[0] == passes[1] and len(weights) == 120
+    for _, members in weights.groupby("fund_type"):
+        check_portfolio(members, matrix, portfolios.risk_parity)
+
+
 def test_the_factor_is_the_first_singular_vector(spark, folder, centred):
     units = centred.to_numpy() / np.linalg.norm(centred, axis=1, keepdims=True)
     left, strengths, _ = np.linalg.svd(units, full_matrices=False)
@@ -108,7 +126,8 @@ def test_the_factor_is_the_first_singular_vector(spark, folder, centred):
 
 def peer_recall(found: pd.DataFrame, centred: pd.DataFrame) -> float:
     units = centred.div(np.linalg.norm(centred, axis=1), axis=0)
-    pairs = (units @ units.T).round(12).rename_axis(index="ticker_full", columns="peer").stack()
+    similarities = (units @ units.T).round(12).rename_axis(index="ticker_full", columns="peer")
+    pairs = similarities[similarities >= 0.9].stack()
     candidates = pairs.reset_index(name="true").query("ticker_full != peer and true >= 0.9")
     best = candidates.sort_values(["true", "peer"], ascending=[False, True]).groupby("ticker_full").head(3)
     checked = found.merge(candidates, how="left", validate="one_to_one")
@@ -121,10 +140,23 @@ def test_nearly_all_true_peers_are_found(spark, folder, centred):
     assert peer_recall(queries.correlated_peers(spark, folder).toPandas(), centred) >= 0.98
 
 
-def test_tiles_cover_crowded_buckets_and_copies(spark):
+def test_crowded_buckets_and_copies_are_covered(spark):
     matrix = planted(300, noise=0.33)
     matrix.iloc[::3] = matrix.iloc[0]
-    assert peer_recall(peers.correlated_peers(as_vectors(spark, matrix), tile_rows=30).toPandas(), matrix) >= 0.98
+    assert peer_recall(peers.correlated_peers(as_vectors(spark, matrix)).toPandas(), matrix) >= 0.98
+
+
+def test_comparisons_grow_linearly_despite_a_strong_common_factor(spark):
+    random, per_listing = np.random.default_rng(3), []
+    for count in (400, 1_200, 3_600):
+        own = np.repeat(random.standard_normal((count // 2, 130)), 2, axis=0)
+        moves = 1.7 * random.standard_normal(130) + own + 0.45 * random.standard_normal((count, 130))
+        matrix = pd.DataFrame(moves - moves.mean(axis=1, keepdims=True), [f"L{n:04d}" for n in range(count)])
+        vectors = as_vectors(spark, matrix)
+        sizes = peers.neighbourhoods(vectors).groupBy("order", "block").count()
+        per_listing.append(sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0] / count)
+    assert max(per_listing) < 1.2 * min(per_listing)
+    assert peer_recall(peers.correlated_peers(vectors).toPandas(), matrix) >= 0.95
 
 
 def test_clusters_are_tight_and_settled(spark, folder):
@@ -159,6 +191,7 @@ def test_the_classifier_far_exceeds_the_commonest_label(spark, folder, daily):
     is_right = labelled["predicted_type"] == labelled["fund_type"]
     commonest = labelled["fund_type"].value_counts().max()
     assert classifier.held_out_accuracy(predictions) == (len(labelled), is_right.sum(), commonest)
+    assert reported(spark, "fund_type_classifier")["accuracy"] == pytest.approx(is_right.mean())
     assert is_right.mean() > 0.9 > commonest / len(labelled) + 0.2
     assert labelled["confidence"][is_right].mean() > labelled["confidence"][~is_right].mean() + 0.1
 
@@ -195,6 +228,8 @@ def test_the_forecast_beats_the_trailing_volatility(spark, folder, daily):
 
     errors = forecast.forecast_errors(forecasts)
     assert errors.rows == found["realised_vol"].count()
+    figures = {"rows": errors.rows, "forecast_mse": errors.forecast, "trailing_mse": errors.trailing}
+    assert reported(spark, "volatility_forecast") == pytest.approx(figures)
     assert errors.forecast < 0.95 * errors.trailing
 
 
@@ -212,6 +247,7 @@ def test_planted_regimes_are_recovered(spark):
         "flat": np.zeros(100),
         "one jump": np.eye(2_000)[700] * 0.3,
         "short": [0.1, -0.3],
+        "short shock": np.resize([1, -1], 59) * np.where(np.arange(59) < 30, 0.0003, 0.03),
     }
     start = date(2020, 1, 1)
     rows = [(None, name, start + timedelta(days=n), ret) for name in series for n, ret in enumerate(series[name])]
@@ -221,6 +257,7 @@ def test_planted_regimes_are_recovered(spark):
     assert sorted(set(switching["regime_vol"])) == pytest.approx([15.9, 47.6], rel=0.1)
     assert set(found.get_group("flat")["regime"]) == set(found.get_group("short")["regime"]) == {"calm"}
     assert found.get_group("one jump")["regime"].eq("turbulent").to_numpy().nonzero()[0].tolist() == [700]
+    assert found.get_group("short shock")["regime"].tolist() == 30 * ["calm"] + 29 * ["turbulent"]
 
 
 @pytest.fixture(scope="module")
