@@ -12,15 +12,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.ingest.backup import restore_folder
+from closebell.ingest.backup import audit_folders, restore_folder
+from closebell.ingest.maintenance import fill_gaps
 from closebell.ingest.refresh import run_nightly
 from closebell.registry import named_queries
-from closebell.reports.rolling import VolatilityTable
 from closebell.reports.rules import CORRECTED, ESTABLISHED
-from closebell.reports.views import publish_views
+from closebell.reports.stored_snapshot import SnapshotTable
+from closebell.reports.stored_volatility import VolatilityTable
+from closebell.reports.views import publish_live_views
 from closebell.session import build_session
 from closebell.settings import PINNED, Settings
 from closebell.sources.catalog import LAYOUTS, read_catalog_files
+from closebell.sources.feed import combine_deliveries
 from closebell.sources.inputs import Inputs
 from closebell.storage.database import Database
 from closebell.storage.scratch import temporary_scratch
@@ -64,13 +67,15 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, store, inputs, clock)
     refresh.add_argument("--catalog-files", help="catalog CSV files to load instead of the lines among the inputs")
+    refresh.add_argument("--answers", nargs="+", help="raw Parquet answers, with any columns, to use as the feed")
     refresh.add_argument("--rewrite-all", action="store_true", help="treat every history as stale")
     refresh.add_argument("--skip-backup", action="store_true", help="with --rewrite-all, replace histories at once")
     refresh.add_argument("--reload", action="store_true", help="reload stale histories now, not in the next run")
     refresh.add_argument("--export-url", help="the JDBC address of a database to export the snapshot to")
 
     volatility = command("volatility", _volatility, store)
-    volatility.add_argument("--extend", action="store_true", help="only add the rows of newer bars")
+    volatility.add_argument("--extend", action="store_true", help="recompute only what changed bars affect")
+    command("snapshot", _snapshot, store, clock, output)
 
     sql = command("sql", _sql, store, clock, output)
     sql.add_argument("statements", nargs="+", help="the last gives the result; earlier ones may define views")
@@ -81,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="the folder in which deliveries land as Parquet files")
     stream.add_argument("--every", help="how often to poll, such as '5 minutes'; else stop when caught up")
 
+    command("backfill", _backfill, store, inputs)
+    command("audit-backups", _audit_backups, store, output)
     command("restore", _restore, store).add_argument("backup", help="a backup_save_path from the audit log")
     command("compact", _compact, store)
     command("query", _query, inputs, clock, output).add_argument("name", choices=named_queries(), metavar="name")
@@ -93,12 +100,12 @@ def _refresh(options: argparse.Namespace) -> None:
     store, settings = _store(options), replace(_settings(options), catalog_layout=options.layout)
     inputs = Inputs(store.spark, options.inputs)
     store.adopt(inputs)
-    files = options.catalog_files
+    files, answers = options.catalog_files, options.answers
     credentials = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
     run_nightly(
         store,
         read_catalog_files(store.spark, files) if files else inputs.catalog_lines(settings),
-        inputs["provider_bars"],
+        combine_deliveries(map(store.spark.read.parquet, answers)) if answers else inputs["provider_bars"],
         settings,
         rewrite_all=options.rewrite_all,
         skip_backup=options.skip_backup,
@@ -115,11 +122,16 @@ def _volatility(options: argparse.Namespace) -> None:
     update(store.prices.read())
 
 
+def _snapshot(options: argparse.Namespace) -> None:
+    """Bring the store's snapshot up to date, recomputing only the tickers that have changed."""
+    _deliver(SnapshotTable(_store(options)).update(_settings(options)), options)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run SQL over the store's four report views."""
     store = _store(options)
     rules = CORRECTED if options.corrected else ESTABLISHED
-    publish_views(store.prices.read(), store.catalog.read(), _settings(options), rules)
+    publish_live_views(store, _settings(options), rules)
     results = [store.spark.sql(statement) for statement in options.statements]
     _deliver(results[-1], options)
 
@@ -134,6 +146,17 @@ def _stream(options: argparse.Namespace) -> None:
     stream.start(options.landing, every=options.every).awaitTermination()
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Fill the holes inside stored histories from the feed."""
+    store = _store(options)
+    print(f"Appended {fill_gaps(store, Inputs(store.spark, options.inputs).feed(), Settings()).count()} bars")
+
+
+def _audit_backups(options: argparse.Namespace) -> None:
+    """Read the store's backups again, and say which are fit to restore."""
+    _deliver(audit_folders(_store(options)), options)
+
+
 def _restore(options: argparse.Namespace) -> None:
     """Put back, from one backup, the listings that have no bars now."""
     print(f"Restored {restore_folder(_store(options), options.backup).count()} bars")

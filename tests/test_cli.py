@@ -7,7 +7,7 @@ import pytest
 
 from closebell.cli import main
 from closebell.registry import named_queries
-from closebell.reports.rolling import VolatilityTable
+from closebell.reports.stored_volatility import VolatilityTable
 from closebell.sources import schemas
 from tests.awkward_market import write_tables
 from tests.builders import arrow_table, daily_bars, delivery, values
@@ -30,6 +30,13 @@ def test_a_store_through_its_life(spark, store, tmp_path, capsys):
     main(["restore", *at_store, *values(store.audit_log.read(), "backup_save_path")])
     assert "Restored 1 bars" in capsys.readouterr().out
 
+    main(["audit-backups", *at_store, "--output", str(tmp_path / "audit")])
+    assert values(spark.read.parquet(str(tmp_path / "audit")), "status") == ["ok"]
+    main(["snapshot", *at_store, *CLOCK, "--output", str(tmp_path / "snapshot")])
+    assert values(spark.read.parquet(str(tmp_path / "snapshot")), "ticker") == ["A", "PAYS"]
+    main(["backfill", *at_store, "--inputs", str(tmp_path)])
+    assert "Appended 0 bars" in capsys.readouterr().out
+
     main(["volatility", *at_store])
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table([delivery("A.L", "2025-04-14")], schemas.DELIVERIES), tmp_path / "landing" / "1.parquet")
