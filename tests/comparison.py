@@ -11,14 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from closebell.definitions import definition
-from closebell.sources.inputs import INPUT_SCHEMAS
 
 
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """The result of a statement in DuckDB, over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
