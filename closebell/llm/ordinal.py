@@ -41,7 +41,7 @@ class OrdinalModel:
 def fit_ordinal(
     rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, l1: float, l2: float
 ) -> OrdinalModel:
-    """The penalised maximum-likelihood model, where row ``rows[i]`` has ``features[i]`` and row ``j`` has ``grades[j]``.
+    """The penalised maximum-likelihood model of each row's grade, where row ``rows[i]`` has ``features[i]``.
 
     With fewer than two distinct grades there is nothing to tell apart, and the model has no threshold.
     """
@@ -99,7 +99,9 @@ def minimise(
     raise ArithmeticError("The ordinal regression did not converge")
 
 
-def _apply_inverse_curvature(slope: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]], scale: np.ndarray) -> np.ndarray:
+def _apply_inverse_curvature(
+    slope: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]], scale: np.ndarray
+) -> np.ndarray:
     history = [(move, change) for move, change in history if move @ change > 1e-12]
     shares = []
     for move, change in reversed(history):

@@ -68,14 +68,16 @@ def sanitise(docs: DataFrame, rules: SanitisationRules = SanitisationRules()) ->
     through, and one called ``spans`` is replaced.
     """
     rows = _with_mentions(docs, rules)
-    untouched = unpacked(rows.where("size(mentions) = 0"), text=F.col("row.text").cast("string"), spans=F.col("mentions"))
+    untouched = unpacked(
+        rows.where("size(mentions) = 0"), text=F.col("row.text").cast("string"), spans=F.col("mentions")
+    )
     rewritten = unpacked(_sanitised(docs, rules), text=F.col("outcome.text"), spans=F.col("outcome.spans"))
     return union_all(untouched, rewritten)
 
 
 @keeps_only_result
 def disclosures(docs: DataFrame, rules: SanitisationRules = SanitisationRules()) -> DataFrame:
-    """The ``disclosure`` of each ``term`` and hashed ``entity`` that co-occur in enough texts, for choosing a threshold."""
+    """The ``disclosure`` of each ``term`` and hashed ``entity`` that co-occur in enough texts."""
     contexts = _contexts(_with_mentions(docs, rules).where("size(mentions) > 0"), rules)
     return _disclosures(docs, contexts, rules)
 
@@ -144,13 +146,16 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, rules: SanitisationRules)
 
 def _term_counts(rules: SanitisationRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        names, _, forms = forms_present(batch["text"], rules.stem_letters)
-        yield pa.record_batch({"term": names, "n": np.bincount(forms, minlength=len(names))})
+        words = split_words(batch["text"])
+        forms = Forms.of(words, [rules.stem_letters])
+        yield pa.record_batch({"term": forms.names, "n": np.bincount(forms_present(words, forms.places)[1])})
 
 
 def _context_pairs(rules: SanitisationRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        pairs = [document.context(rules.context_words) for document in _analysed(batch["text"], batch["mentions"], rules)]
+        pairs = [
+            document.context(rules.context_words) for document in _analysed(batch["text"], batch["mentions"], rules)
+        ]
         owners = np.repeat(np.arange(len(batch)), [len(own) for own in pairs])
         entities, terms = (pa.array([pair[side] for own in pairs for pair in own], pa.string()) for side in (0, 1))
         yield pa.record_batch({"document": batch["document"].take(owners), "entity": entities, "term": terms})
@@ -159,11 +164,11 @@ def _context_pairs(rules: SanitisationRules, batches: Iterator[pa.RecordBatch])
 def _analysed(texts: pa.Array, found: pa.Array, rules: SanitisationRules) -> Iterator[_Document]:
     for run in byte_runs(texts):
         words = split_words(texts[run])
-        forms = Forms.of(words, rules.stem_letters)
+        forms = Forms.of(words, [rules.stem_letters])
         names = forms.names.to_numpy(zero_copy_only=False)
         each_text = np.split(words.codes, words.bounds[1:-1])
         for text, spans, codes in zip(texts[run].to_pylist(), found[run].to_pylist(), each_text, strict=True):
-            yield _Document(text, [Span(**span) for span in spans], names[forms.whole[codes]], names[forms.stem[codes]])
+            yield _Document(text, [Span(**span) for span in spans], *names[forms.places[:, codes]])
 
 
 class _Document:

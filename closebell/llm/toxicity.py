@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from closebell.llm.arrays import byte_runs, offsets_of, slices
 from closebell.llm.documents import packed, texts_of, unpacked
 from closebell.llm.ordinal import OrdinalModel, fit_ordinal
-from closebell.llm.words import STEM_MARK, forms_present
+from closebell.llm.words import STEM_MARK, Forms, forms_present, split_words
 from closebell.storage.scratch import materialise, temporary_scratch
 
 # The G statistic that a feature must reach: chance gives it once in a thousand.
@@ -39,7 +39,7 @@ class TrainingRules:
         max_examples: the labelled documents to fit on. Beyond that, a sample is drawn by a hash of the id.
         max_features: the most significant features to keep.
         max_entries: the pairs of an example and a feature that the fit may hold in memory.
-        stem_letters: the length of the stems, through which inflected and unseen forms are recognised.
+        stem_lengths: the lengths of the stems, through which inflected and unseen forms are recognised.
         l1: the penalty that leaves most weights at zero.
         l2: the penalty that keeps weights finite when features separate the grades perfectly.
     """
@@ -47,8 +47,8 @@ class TrainingRules:
     max_examples: int = 50_000
     max_features: int = 10_000
     max_entries: int = 3_000_000
-    stem_letters: int = 4
-    l1: float = 1.0
+    stem_lengths: tuple[int, ...] = (4, 5, 6)
+    l1: float = 0.1
     l2: float = 0.01
 
 
@@ -58,13 +58,13 @@ class ToxicityModel:
 
     features: pa.Array
     regression: OrdinalModel
-    stem_letters: int
+    stem_lengths: tuple[int, ...]
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """Each text's expected ``severity``, its median ``grade``, and ``p_toxic``, the chance of a grade above 0."""
         scores = np.zeros(len(texts))
         for run in byte_runs(texts):
-            present = _known_features(texts[run], self.features, self.stem_letters)
+            present = _known_features(texts[run], self.features, self.stem_lengths)
             scores[run] = self.regression.scores(*present, run.stop - run.start)
         grades, above = self.regression.grades, self.regression.exceedance(scores)
         chances = -np.diff(above, axis=1, prepend=1, append=0)
@@ -86,7 +86,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rules: TrainingRules = Tr
         examples = materialise(_examples(docs, labels, rules.max_examples), "examples")
         chosen = _significant_features(examples, rules)
         names = chosen["feature"].combine_chunks()
-        encoder = partial(_encode_examples, names, rules.stem_letters)
+        encoder = partial(_encode_examples, names, rules.stem_lengths)
         matrix = examples.mapInArrow(encoder, "key BIGINT, grade INT, features ARRAY<INT>").toArrow().sort_by("key")
     lists, grades = matrix["features"].combine_chunks(), matrix["grade"].to_numpy()
     rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.int64)
@@ -96,7 +96,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rules: TrainingRules = Tr
         grades = grades * (1 + np.digitize(np.bincount(rows, markers[features], len(grades)), _MARKER_STEPS))
     fitted = fit_ordinal(rows, features, grades, len(names), rules.l1, rules.l2)
     used = np.flatnonzero(fitted.weights)
-    return ToxicityModel(names.take(used), OrdinalModel(fitted.weights[used], fitted.thresholds, fitted.grades), rules.stem_letters)
+    return ToxicityModel(
+        names.take(used), OrdinalModel(fitted.weights[used], fitted.thresholds, fitted.grades), rules.stem_lengths
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_toxic: float = 0.5) -> DataFrame:
@@ -127,22 +129,28 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(grade) AS grade").dropna()
     # Thinning first leaves the sort about twice the limit, however many labels there are.
     thinned = known.where(F.pmod(F.xxhash64("doc_id"), max(known.count(), 1)) < 2 * limit)
-    sample = thinned.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.hash("doc_id"), "doc_id").limit(limit)
+    sample = thinned.groupBy("doc_id").agg(
+        F.max("grade").alias("grade")
+    ).orderBy(F.hash("doc_id"), "doc_id").limit(limit)
     texts = texts_of(docs).select("document.*", "text").join(F.broadcast(materialise(sample, "labels")), "doc_id")
-    return texts.groupBy(F.col("text_hash").alias("key")).agg(F.first("text").alias("text"), F.max("grade").alias("grade"))
+    return texts.groupBy(F.col("text_hash").alias("key")).agg(
+        F.first("text").alias("text"), F.max("grade").alias("grade")
+    )
 
 
 def _significant_features(examples: DataFrame, rules: TrainingRules) -> pa.Table:
     """Each chosen ``feature``, with the ``n`` examples that have it and how many of them are ``toxic``."""
     total, toxic = examples.select(F.count("*"), F.count_if(F.col("grade") > 0)).first()
-    counts = examples.mapInArrow(partial(_count_features, rules.stem_letters), "feature STRING, n BIGINT, toxic BIGINT")
+    counts = examples.mapInArrow(partial(_count_features, rules.stem_lengths), "feature STRING, n BIGINT, toxic BIGINT")
     counts = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     evidence = 2 * (
         _log_likelihood(F.col("toxic"), F.col("n"))
         + _log_likelihood(toxic - F.col("toxic"), total - F.col("n"))
         - _log_likelihood(F.lit(toxic), F.lit(total))
     )
-    telling = counts.withColumn("evidence", evidence).where(f"toxic * {total} > n * {toxic} AND evidence >= {_SIGNIFICANT}")
+    telling = counts.withColumn("evidence", evidence).where(
+        f"toxic * {total} > n * {toxic} AND evidence >= {_SIGNIFICANT}"
+    )
     ranked = telling.orderBy(F.desc("evidence"), "feature").limit(rules.max_features).toArrow()
     return ranked.slice(0, np.searchsorted(np.cumsum(ranked["n"].to_numpy()), rules.max_entries, "right"))
 
@@ -152,25 +160,27 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
     return sum(F.coalesce(n * F.log(F.try_divide(n, trials)), F.lit(0.0)) for n in (hits, trials - hits))
 
 
-def _count_features(stem_letters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(stem_lengths: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        names, owners, forms = forms_present(batch["text"], stem_letters)
-        in_toxic = forms[batch["grade"].to_numpy()[owners] > 0]
-        yield pa.record_batch(
-            [names, *(np.bincount(part, minlength=len(names)) for part in (forms, in_toxic))], ["feature", "n", "toxic"]
-        )
+        words = split_words(batch["text"])
+        forms = Forms.of(words, stem_lengths)
+        owners, places = forms_present(words, forms.places)
+        toxic = np.bincount(places[batch["grade"].to_numpy()[owners] > 0], minlength=len(forms.names))
+        yield pa.record_batch({"feature": forms.names, "n": np.bincount(places), "toxic": toxic})
 
 
-def _encode_examples(names: pa.Array, stem_letters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_examples(
+    names: pa.Array, stem_lengths: tuple[int, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        owners, features = _known_features(batch["text"], names, stem_letters)
+        owners, features = _known_features(batch["text"], names, stem_lengths)
         offsets = offsets_of(np.bincount(owners, minlength=len(batch))).astype(np.int32)
-        in_order = features[np.lexsort((features, owners))]
-        yield batch.select(["key", "grade"]).append_column("features", pa.ListArray.from_arrays(offsets, in_order))
+        lists = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
+        yield batch.select(["key", "grade"]).append_column("features", lists)
 
 
-def _known_features(texts: pa.Array, known: pa.Array, stem_letters: int) -> tuple[np.ndarray, np.ndarray]:
+def _known_features(texts: pa.Array, known: pa.Array, stem_lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a text and a place in ``known``, as two arrays."""
-    names, owners, forms = forms_present(texts, stem_letters)
-    features = pc.index_in(names, known).fill_null(-1).to_numpy()[forms]
-    return owners[features >= 0], features[features >= 0]
+    words = split_words(texts)
+    forms = Forms.of(words, stem_lengths)
+    return forms_present(words, pc.index_in(forms.names, known).fill_null(-1).to_numpy()[forms.places])

@@ -6,6 +6,7 @@ A word is a run of digits, ASCII letters and characters beyond ASCII, with A to
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,23 +48,22 @@ class Words:
 
 @dataclass(frozen=True)
 class Forms:
-    """Two forms of each distinct word, as places in ``names``: the ``whole`` word and its ``stem``.
+    """The forms of each distinct word, as ``places`` in ``names``: a row for the whole word, and one per stem.
 
-    Both are in lower case in every script, without clinging punctuation. A stem is the first few
+    All are in lower case in every script, without clinging punctuation. A stem is the first few
     letters followed by ``STEM_MARK``, and stands for all words that begin so.
     """
 
     names: pa.Array
-    whole: np.ndarray
-    stem: np.ndarray
+    places: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, stem_letters: int) -> Forms:
+    def of(cls, words: Words, stem_lengths: Sequence[int]) -> Forms:
         """The forms of ``words.terms``."""
         whole = pc.utf8_lower(pc.utf8_trim(words.terms, _CLINGING))
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, stem_letters), STEM_MARK, "")
-        both = pa.concat_arrays([whole, stems]).dictionary_encode()
-        return cls(both.dictionary, *np.split(both.indices.to_numpy(), 2))
+        stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, n), STEM_MARK, "") for n in stem_lengths)
+        forms = pa.concat_arrays([whole, *stems]).dictionary_encode()
+        return cls(forms.dictionary, forms.indices.to_numpy().reshape(len(stem_lengths) + 1, len(whole)))
 
 
 def words_column(text: Column) -> Column:
@@ -88,12 +88,12 @@ def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def forms_present(texts: pa.Array, stem_letters: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The names of all ``Forms`` in the texts, and each distinct pair of a text and a form as two arrays."""
-    words = split_words(texts)
-    forms = Forms.of(words, stem_letters)
-    owners, codes = _distinct_pairs(words.owners(), words.codes)
-    return forms.names, *_distinct_pairs(np.tile(owners, 2), np.concatenate([forms.whole[codes], forms.stem[codes]]))
+def forms_present(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a text and a place of one of its ``Forms``, in order. Negative places are left out."""
+    wanted = (places >= 0).any(axis=0)[words.codes]
+    owners, codes = _distinct_pairs(words.owners()[wanted], words.codes[wanted])
+    forms = places[:, codes].ravel()
+    return _distinct_pairs(np.tile(owners, len(places))[forms >= 0], forms[forms >= 0])
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

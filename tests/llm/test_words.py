@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from closebell.llm.arrays import even_runs, offsets_of, pack_numbers, unpack_numbers
-from closebell.llm.words import forms_present, split_words, word_spans
+from closebell.llm.words import Forms, forms_present, split_words, word_spans
 from tests.llm.corpora import ascii_lower, plain_words
 
 quick = settings(deadline=None, database=None)
@@ -41,6 +41,8 @@ def test_words_follow_the_pattern(texts):
 
 
 def test_forms_are_listed_once_per_text_in_lower_case():
-    names, owners, forms = forms_present(pa.array(["“ÉTOILE” étoile étole", None, "ab"]), 3)
-    found = sorted(zip(owners.tolist(), names.take(forms).to_pylist(), strict=True))
+    words = split_words(pa.array(["“ÉTOILE” étoile étole", None, "ab"]))
+    forms = Forms.of(words, [3])
+    owners, places = forms_present(words, forms.places)
+    found = sorted(zip(owners.tolist(), forms.names.take(places).to_pylist(), strict=True))
     assert found == [(0, "éto*"), (0, "étoile"), (0, "étole"), (2, "ab"), (2, "ab*")]
