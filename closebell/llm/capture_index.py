@@ -30,6 +30,11 @@ BLOCK_LINES = 1_000
 # Longer keys are cut, which bounds the directories. Their captures keep the whole URL.
 KEY_LENGTH = 1_024
 
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"  # scheme, user and www
+    r"([^/?#]*?)\.?(?::80|:443|(:\d+))?(?=[/?#]|\z)"  # host and port
+    r"/?([^?#]*)\??([^#]*)"  # path and query
+)
 _ENTRY = f"first_key STRING, last_key STRING, {MEMBER}"
 # UTF-8 never has this byte, so it sorts after every continuation of a prefix.
 _AFTER_ALL = b"\xff"
@@ -45,8 +50,7 @@ def url_key(url: Column) -> Column:
     dropped. Text that is no URL still gets a key, and null counts as empty.
     """
     plain = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), r"[\x00-\x20\x7F]|%([01][0-9a-f]|7f)", "%20")
-    parts = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(?::80|:443|(:\d+))?(?=[/?#]|\z)/?([^?#]*)\??([^#]*)"
-    host, port, path, query = (F.regexp_extract(plain, parts, group) for group in range(1, 5))
+    host, port, path, query = (F.regexp_extract(plain, _URL_PARTS, group) for group in range(1, 5))
     reversed_host = F.array_join(F.reverse(F.split(host, r"\.")), ",")
     parameters = F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(F.nullif(query, F.lit("")), "&")), "&"))
     key = F.concat_ws("", reversed_host, port, F.lit(")/"), F.rtrim(path, F.lit("/")), parameters)
@@ -133,7 +137,9 @@ def _locate(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     """Pair each prefix with the blocks that can match. Prefixes come in order, so one directory is held at a time."""
     loaded, directory = None, []
     for batch in batches:
-        pairs = ((shard, prefix) for prefix in batch["prefix"].to_pylist() for shard in overlapping(shards.value, prefix))
+        pairs = (
+            (shard, prefix) for prefix in batch["prefix"].to_pylist() for shard in overlapping(shards.value, prefix)
+        )
         for shard, asked in groupby(pairs, itemgetter(0)):
             if shard != loaded:
                 listed = json.loads(read_member(*shard[2:]))
@@ -156,4 +162,6 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _batch(rows: list[tuple], *leading: str) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], [*leading, "file", "offset", "length"])
+    return pa.record_batch(
+        [pa.array(column) for column in zip(*rows, strict=True)], [*leading, "file", "offset", "length"]
+    )

@@ -71,7 +71,9 @@ def contamination(docs: DataFrame, items: DataFrame, rules: ContaminationRules =
     return overlap_with(PhraseIndex.build(docs, scratch_folder(docs.sparkSession, "postings")), items, rules)
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, rules: ContaminationRules = ContaminationRules()) -> DataFrame:
+def remove_contaminated(
+    docs: DataFrame, items: DataFrame, rules: ContaminationRules = ContaminationRules()
+) -> DataFrame:
     """The rows that are not contaminated, with all their columns. Null and empty texts stay."""
     contaminated = contamination(docs, items, rules).where("contaminated").select("document")
     return unpacked(with_findings(docs, contaminated, "left_anti"))

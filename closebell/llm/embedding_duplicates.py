@@ -60,7 +60,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, tile_byte
     digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
     rows = rows.withColumn("digest", F.when(usable, digest))
     distinct = rows.where("digest IS NOT NULL").groupBy("digest")
-    distinct = distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least"))
+    distinct = distinct.agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least")
+    )
     distinct = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     lengths = [length for (length,) in distinct.select(F.size("vector")).distinct().collect()]
@@ -127,7 +129,8 @@ class Tile:
             rows = np.arange(start, min(start + _STRIP_ROWS, len(self._norms)))
             columns = np.arange(start if other is self else 0, len(other._norms))
             rows, columns = self.survivors(rows, other, columns, threshold)
-            cosines = self._vectors[rows] @ other._vectors[columns].T / np.outer(self._norms[rows], other._norms[columns])
+            products = self._vectors[rows] @ other._vectors[columns].T
+            cosines = products / np.outer(self._norms[rows], other._norms[columns])
             row, column = np.nonzero((cosines >= threshold) & ((rows[:, None] < columns) | (other is not self)))
             yield rows[row], columns[column]
 
@@ -179,7 +182,9 @@ def _compare_tiles(axes: Broadcast, threshold: float, batches: Iterator[pa.Recor
     for batch in batches:
         for tile, other, *sides in zip(*(batch[name] for name in ("tile", "other", "members", "others")), strict=True):
             sides = [side.values for side in sides[: 1 if tile == other else 2]]
-            tiles = [Tile(side.field("vector").flatten().to_numpy().reshape(len(side), -1), axes.value) for side in sides]
+            tiles = [
+                Tile(side.field("vector").flatten().to_numpy().reshape(len(side), -1), axes.value) for side in sides
+            ]
             nodes, copies = (np.concatenate([side.field(name) for side in sides]) for name in ("node", "copies"))
             counts, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
             for left, right in tiles[0].links(tiles[-1], threshold):

@@ -70,7 +70,9 @@ def read_members(members: pa.RecordBatch) -> Iterator[list[bytes]]:
         for run in even_runs(lengths[start:stop], _BYTES_PER_READ):
             places, sizes = offsets[start:stop][run], lengths[start:stop][run]
             data = _read_range(members["file"][start].as_py(), int(places[0]), int(sizes.sum()))
-            yield [zlib.decompress(data[at : at + size], _GZIP) for at, size in zip(places - places[0], sizes, strict=True)]
+            yield [
+                zlib.decompress(data[at : at + size], _GZIP) for at, size in zip(places - places[0], sizes, strict=True)
+            ]
 
 
 def _read_range(file: str, offset: int, length: int) -> bytes:

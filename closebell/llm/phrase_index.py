@@ -86,7 +86,9 @@ class PhraseIndex:
         )
         work = union_all(
             postings.drop("words").withColumn("kind", F.lit(_TERM)),
-            self.entries.where("start IS NOT NULL").select("segment", "document", "start", F.lit(_DOCUMENT).alias("kind")),
+            self.entries.where("start IS NOT NULL").select(
+                "segment", "document", "start", F.lit(_DOCUMENT).alias("kind")
+            ),
             planned.join(postings.select("term", "segment"), "term").withColumn("kind", F.lit(_PHRASE)),
             fill_missing=True,
         )

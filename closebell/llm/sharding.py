@@ -50,7 +50,9 @@ def assign_shards(
     )
     in_source = Window.partitionBy("stratum")
     lots = drawn.groupBy("stratum", "lot").count()
-    lots = lots.select("stratum", "lot", _rows_before(in_source.orderBy("lot")), F.sum("count").over(in_source).alias("n"))
+    lots = lots.select(
+        "stratum", "lot", _rows_before(in_source.orderBy("lot")), F.sum("count").over(in_source).alias("n")
+    )
     lots = materialise(lots, "lots")
 
     def with_fractions(part: DataFrame, *tie_breaks: Column) -> DataFrame:

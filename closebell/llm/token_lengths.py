@@ -96,7 +96,9 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     )
     lost = F.expr("tokens_longer - context_limit * docs_truncated")
     return longer.select(
-        "context_limit", "docs_truncated", (F.col("total_tokens") - lost).alias("tokens_kept"), lost.alias("tokens_lost")
+        "context_limit", "docs_truncated", (F.col("total_tokens") - lost).alias("tokens_kept"), lost.alias(
+            "tokens_lost"
+        )
     )
 
 
@@ -108,5 +110,9 @@ def _count_tokens(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> It
     for batch in slices(batches, "text"):
         words = split_for_encoding(batch["text"])
         terms = words.terms.to_numpy(zero_copy_only=False)
-        sizes = np.fromiter((remembered(term) if len(term) <= _REMEMBERED_LETTERS else count(term) for term in terms), int)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets_of(sizes[words.codes])[words.bounds])})
+        sizes = np.fromiter(
+            (remembered(term) if len(term) <= _REMEMBERED_LETTERS else count(term) for term in terms), int
+        )
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets_of(sizes[words.codes])[words.bounds])}
+        )

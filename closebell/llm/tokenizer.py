@@ -42,7 +42,9 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
     added_words = split_for_encoding(pa.array([token["content"] for token in added], pa.string()))
     if (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) != ("ByteLevel", False, True)
+        (
+            splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")
+        ) != ("ByteLevel", False, True)
         or parts["normalizer"]
         or parts["model"].get("dropout")
         or len(added_words.codes) != len(added)

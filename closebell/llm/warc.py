@@ -69,7 +69,11 @@ def write_archives(
     originals = (
         payloads.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("payload_digest")
-        .agg(F.min("page_id").alias("original_id"), F.min_by("url", "page_id").alias("original_url"), F.count("*").alias("n"))
+        .agg(
+            F.min("page_id").alias("original_id"),
+            F.min_by("url", "page_id").alias("original_url"),
+            F.count("*").alias("n"),
+        )
         .where("n > 1")
     )
     writer = partial(_write, Folder(spark, folder).uri(), captured_at.astimezone(UTC), file_bytes, _arrow(CAPTURES))
@@ -157,7 +161,9 @@ def _write(
             offset, length = archive.add(format_record(page, captured_at))
             known = {name: page[name] for name in ("page_id", "payload_digest")}
             captures.append(
-                known | {"url": _target(page["url"]), "record_type": _record_type(page), "offset": offset, "length": length}
+                known | {
+                    "url": _target(page["url"]), "record_type": _record_type(page), "offset": offset, "length": length
+                }
             )
             page = next(pages, None)
         common = {"file": archive.finish(), "timestamp": f"{captured_at:%Y%m%d%H%M%S}"}

@@ -12,7 +12,14 @@ from tests.llm.corpora import keeps_clashing_columns, plain_words, prose, rows_o
 
 ITEM_SCHEMA = "item_id BIGINT, text STRING"
 QUESTION, OTHER = prose("question", 30), prose("other", 13)
-ITEMS = [(9, " ".join(QUESTION)), *2 * [(10, " ".join(OTHER))], (2, "Étrange, QUESTION?"), (None, "nameless item"), (3, "?!"), (4, None)]
+ITEMS = [
+    (9, " ".join(QUESTION)),
+    *2 * [(10, " ".join(OTHER))],
+    (2, "Étrange, QUESTION?"),
+    (None, "nameless item"),
+    (3, "?!"),
+    (4, None),
+]
 DOCS = [
     (1, " ".join([*prose(1, 9), *QUESTION[:20], *prose(2, 9), *OTHER])),
     (2, " ".join([*prose(3, 9), *QUESTION[:12]])),
@@ -61,14 +68,20 @@ def test_phrase_and_proximity_matches_equal_a_scan(session, indexed, slop):
                 places = [next((place for place in following if words[place] == term), None) for term in terms]
                 if places[-1] is not None:
                     expected[doc_id, label, start, places[-1] + 1] += 1
-    asked = table(session, [*phrases.items(), ("1", phrases["1"]), ("null", None), ("gap", ["w1", None])], "label STRING, terms ARRAY<STRING>")
+    asked = table(
+        session,
+        [*phrases.items(), ("1", phrases["1"]), ("null", None), ("gap", ["w1", None])],
+        "label STRING, terms ARRAY<STRING>",
+    )
     assert rows_of(index.search(asked, slop), "document.doc_id", "label", "start", "stop") == expected
     assert index.entries.select("segment").distinct().count() > 5
 
 
 def test_overlap_equals_a_scan(session):
     found = contamination(table(session, DOCS), table(session, ITEMS, ITEM_SCHEMA)).collect()
-    summary = Counter((row.document.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in found)
+    summary = Counter(
+        (row.document.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in found
+    )
     assert summary == Counter((doc_id, *overlap_by_scanning(text)) for doc_id, text in DOCS)
     assert {(1, 51, 33, ("10", "9"), True), (4, 260, 13, ("10",), True), (5, 261, 13, ("10",), False)} <= set(summary)
 

@@ -31,7 +31,9 @@ def test_groups_equal_those_of_all_pairs(session, length, threshold, tile_rows):
     linked = unit @ unit.T >= threshold
     leaders = least_reachable(linked)
     found = embedding_groups(table(session, enumerate(vectors.tolist()), SCHEMA), threshold, 8 * length * tile_rows)
-    assert sorted(found.collect()) == [(n, linked[n].sum() - 1, leader, leader == n) for n, leader in enumerate(leaders)]
+    assert sorted(found.collect()) == [
+        (n, linked[n].sum() - 1, leader, leader == n) for n, leader in enumerate(leaders)
+    ]
     assert 10 < len(set(leaders)) < 400
 
 

@@ -52,7 +52,9 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(texts, width):
         if right - left + 1 < width:
             return []
         centre = min(range(left, right + 1), key=values.__getitem__)
-        return [*wide_nodes(owner, left, centre - 1), (owner, left, centre, right), *wide_nodes(owner, centre + 1, right)]
+        return [
+            *wide_nodes(owner, left, centre - 1), (owner, left, centre, right), *wide_nodes(owner, centre + 1, right)
+        ]
 
     found = compact_windows(np.array(values, np.uint64) << 32, bounds[:-1], bounds[1:] - 2, width)
     expected = [node for text in range(len(texts)) for node in wide_nodes(text, bounds[text], bounds[text + 1] - 3)]

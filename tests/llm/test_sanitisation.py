@@ -16,7 +16,9 @@ from closebell.llm.personal_data import HINT, mentions
 from closebell.llm.sanitisation import SanitisationRules, disclosures, sanitise
 from tests.llm.corpora import keeps_clashing_columns, prose, table
 
-FRAGMENTS = ["a", "@", "b.c", ".", "_", "-", " ", "+", "(", "1", "0", "256", "1.2", "4111 1111 1111 1111", "555-0100", "é"]
+FRAGMENTS = [
+    "a", "@", "b.c", ".", "_", "-", " ", "+", "(", "1", "0", "256", "1.2", "4111 1111 1111 1111", "555-0100", "é"
+]
 FILLER = [(doc_id, f"Write to the office in the north, number {doc_id}, about quinces.") for doc_id in range(100, 200)]
 LETTERS = [
     (doc_id, f"Write to Quilliam in Zyxton, ANN@example.org, about {topic}. {'the ' * 12}Quilliam")
@@ -37,7 +39,12 @@ def plain_matches(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(digits(match))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, valid in rules for match in re.finditer(pattern, text) if valid(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, valid in rules
+        for match in re.finditer(pattern, text)
+        if valid(match[0])
+    ]
 
 
 @settings(deadline=None, database=None, max_examples=1500)

@@ -40,11 +40,15 @@ def test_the_order_is_that_of_a_plain_sort(session, assigned):
     rank = "row_number() OVER (PARTITION BY source ORDER BY xxhash64(0, doc_id)) - 1"
     fraction = F.expr(f"({rank} + {phase}) / count(*) OVER (PARTITION BY source)")
     expected = table(session, DOCS, SCHEMA).withColumn("fraction", fraction).orderBy("fraction").collect()
-    assert [row.doc_id for row in sorted(assigned, key=lambda row: (row.shard, row.slot))] == [row.doc_id for row in expected]
+    assert [
+        row.doc_id for row in sorted(assigned, key=lambda row: (row.shard, row.slot))
+    ] == [row.doc_id for row in expected]
 
 
 def test_only_the_seed_changes_the_result(session, assigned):
-    expected, reordered = Counter((row.doc_id, row.shard, row.slot) for row in assigned), table(session, DOCS[::-1], SCHEMA)
+    expected, reordered = Counter((row.doc_id, row.shard, row.slot) for row in assigned), table(
+        session, DOCS[::-1], SCHEMA
+    )
     assert rows_of(assign_shards(reordered, 7, band_bits=2), "doc_id", "shard", "slot") == expected
     assert rows_of(assign_shards(reordered, 7, seed=1), "doc_id", "shard", "slot") != expected
 

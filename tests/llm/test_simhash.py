@@ -75,7 +75,9 @@ def test_links_are_close_and_connect_what_all_pairs_would(session, distance):
 
 def test_groups_equal_those_of_all_pairs(session, expected):
     fingerprints, leaders = expected
-    rows = zip((doc_id for doc_id, _ in DOCS), map(signed, fingerprints), (DOCS[leader][0] for leader in leaders), strict=True)
+    rows = zip(
+        (doc_id for doc_id, _ in DOCS), map(signed, fingerprints), (DOCS[leader][0] for leader in leaders), strict=True
+    )
     assert rows_of(simhash_groups(table(session, DOCS)), "doc_id", "fingerprint", "component_id") == Counter(rows)
     assert len(set(leaders)) < len(set(fingerprints))
 

@@ -47,7 +47,9 @@ def test_every_page_comes_back_through_the_index(archive):
         payload = (html or "").encode()
         kind = ("revisit", 3) if html == SHARED and page_id != 3 else ("response", None)
         expected[page_id, *kind, payload, len(payload), hashlib.sha256(payload).hexdigest()] += 1
-    assert rows_of(records, "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest") == expected
+    assert rows_of(
+        records, "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
+    ) == expected
 
 
 def test_archives_are_plain_gzip_files_of_warc_records(archive):
@@ -78,7 +80,9 @@ def test_searches_find_exactly_their_captures(session, archive, match, url, page
 
 def test_a_search_reads_only_the_blocks_that_can_match():
     directory = [(first, last, "file", place, 1) for place, (first, last) in enumerate(["ab", "bb", "bd", "fg"])]
-    blocks = {prefix: [entry[3] for entry in overlapping(directory, prefix)] for prefix in ("b ", "c", "e", "g ", "h", "")}
+    blocks = {
+        prefix: [entry[3] for entry in overlapping(directory, prefix)] for prefix in ("b ", "c", "e", "g ", "h", "")
+    }
     assert blocks == {"b ": [0, 1, 2], "c": [2], "e": [], "g ": [3], "h": [], "": [0, 1, 2, 3]}
 
 
