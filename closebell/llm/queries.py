@@ -63,7 +63,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = scratch_folder(spark, "web-archive")
     captures = write_archives(read_table(spark, folder, "pages"), archive, _CAPTURED_AT)
     found = CaptureIndex.build(captures, f"{archive}/index").find(captures.select("url"))
-    return read_records(found).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return read_records(found).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
