@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from closebell.llm.arrays import byte_runs, from_bytes, offsets_of, pack_numbers, raw_bytes, slices, unpack_numbers
-from closebell.llm.documents import DOCUMENT, texts_of
+from closebell.llm.documents import texts_of
 from closebell.llm.tokenizer import piece_table, split_for_encoding, word_ids
 from closebell.llm.words import Words
-from closebell.operators.lookup import lookup
 from closebell.storage.scratch import materialise, scratch_folder, temporary_scratch, written
 
 BROADCAST_BYTES = 16 << 20
@@ -34,15 +33,16 @@ BROADCAST_BYTES = 16 << 20
 # What a word takes in the broadcast beyond its letters and ids.
 _BYTES_PER_WORD = 8
 _RARE = 0
+_KEY = ["owner", "version"]
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct ``word`` of the corpus, with its ``count`` and its ``ids``."""
+    """Each distinct ``word`` of the corpus, with its ``count`` and its ``ids`` as packed numbers."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_words(words: pa.Array) -> pa.Array:
         ids = [word_ids(shared.value, word) for word in words.to_pylist()]
-        return from_bytes(np.fromiter(chain.from_iterable(ids), "<u4"), 4 * offsets_of(np.fromiter(map(len, ids), int)))
+        return pack_numbers(np.fromiter(chain.from_iterable(ids), int), offsets_of(np.fromiter(map(len, ids), int)))
 
     counts = texts_of(docs).select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
     distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -55,22 +55,30 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = BROADCA
     Null and empty texts have no ids, and nothing is truncated. Null ids and repeated rows each keep
     their own row. Other columns are ignored. At most ``broadcast_bytes`` of the word table are broadcast.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
+    spark = docs.sparkSession
+    # Every use of a rare word carries its text's key, so that is kept short: the id, and half of the text's hash.
+    texts = texts_of(docs).selectExpr(
+        "coalesce(document.doc_id, document.text_hash) AS owner",
+        "int(shiftright(document.text_hash, 32)) AS version",
+        "document.doc_id",
+        "text",
+    )
     rare_folder = scratch_folder(spark, "rare-words")
     with temporary_scratch():
         table = materialise(word_table(docs, tokenizer), "words")
         is_frequent = F.col("count") >= _least_frequent_count(table, broadcast_bytes)
         frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
-        frequent = spark.sparkContext.broadcast({name: frequent[name].combine_chunks() for name in ("word", "ids")})
-        uses = texts.mapInArrow(partial(_rare_words, frequent), f"{DOCUMENT}, position INT, word STRING")
+        words, ids = (frequent[name].combine_chunks() for name in ("word", "ids"))
+        frequent = spark.sparkContext.broadcast({"word": words, "ids": _as_uint32(ids)})
+        uses = texts.mapInArrow(partial(_rare_words, frequent), "owner BIGINT, version INT, position INT, word STRING")
         rare_ids = (
-            lookup(uses, table.where(~is_frequent).drop("count"), "word")
-            .groupBy("document")
+            uses.join(table.where(~is_frequent), "word")
+            .groupBy(_KEY)
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
         )
         rare_ids = written(rare_ids, rare_folder)
-    outlines = texts.mapInArrow(partial(_outlines, frequent), f"{DOCUMENT}, ranks BINARY")
-    joined = lookup(outlines, rare_ids, "document", "left")
+    outlines = texts.mapInArrow(partial(_outlines, frequent), "owner BIGINT, version INT, doc_id BIGINT, ranks BINARY")
+    joined = outlines.join(rare_ids, _KEY, "left")
     return joined.mapInArrow(partial(_assemble, frequent), "doc_id BIGINT, n_tokens BIGINT, ids BINARY")
 
 
@@ -84,7 +92,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
 
     def spell(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.string()), *(_spell(ids[run], pieces.value) for run in byte_runs(ids))])
+        return pa.concat_arrays(
+            [pa.array([], pa.string()), *(_spell(ids[run], pieces.value) for run in byte_runs(ids))]
+        )
 
     return encoded.withColumn("text", F.arrow_udf(spell, "string")("ids"))
 
@@ -106,47 +116,50 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.terms, "count": np.bincount(words.codes, minlength=len(words.terms))})
 
 
-def _ranked(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words, np.ndarray]]:
+def _ranked(
+    frequent: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
     """Slices of documents with their words, and each word's rank among the frequent ones, from 1, or ``_RARE``."""
     for batch in slices(batches, "text"):
         words = split_for_encoding(batch["text"])
         places = pc.index_in(frequent.value["word"], words.terms).fill_null(-1).to_numpy()
         ranks = np.full(len(words.terms), _RARE, np.uint32)
         ranks[places[places >= 0]] = np.flatnonzero(places >= 0) + 1
-        yield batch["document"], words, ranks[words.codes]
+        yield batch.drop_columns("text"), words, ranks[words.codes]
 
 
 def _rare_words(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for documents, words, ranks in _ranked(frequent, batches):
         rare = np.flatnonzero(ranks == _RARE)
         owners = np.searchsorted(words.bounds, rare, "right") - 1
-        yield pa.record_batch(
-            {
-                "document": documents.take(owners),
-                "position": (rare - words.bounds[owners]).astype(np.int32),
-                "word": words.terms.take(words.codes[rare]),
-            }
-        )
+        positions = pa.array(rare - words.bounds[owners], pa.int32())
+        uses = documents.select(_KEY).take(owners).append_column("position", positions)
+        yield uses.append_column("word", words.terms.take(words.codes[rare]))
 
 
 def _outlines(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as its words' ranks, which are a third of its size on the way to meet the rare words' ids."""
     for documents, words, ranks in _ranked(frequent, batches):
-        yield pa.record_batch({"document": documents, "ranks": pack_numbers(ranks, words.bounds)})
+        yield documents.append_column("ranks", pack_numbers(ranks, words.bounds))
 
 
 def _assemble(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ranks", 1 << 20):
         ranks, bounds = unpack_numbers(batch["ranks"])
-        known, rare = frequent.value["ids"], batch["rare_ids"].flatten()
+        known, rare = frequent.value["ids"], _as_uint32(batch["rare_ids"].flatten())
         ranks[ranks == _RARE] = len(known) + 1 + np.arange(len(rare))
         ids, offsets = raw_bytes(pa.concat_arrays([known, rare]).take(ranks - 1))
         offsets = offsets[bounds]
         yield pa.record_batch(
-            {"doc_id": batch["document"].field("doc_id"), "n_tokens": np.diff(offsets) // 4, "ids": from_bytes(ids, offsets)}
+            {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets) // 4, "ids": from_bytes(ids, offsets)}
         )
 
 
+def _as_uint32(packed: pa.Array) -> pa.Array:
+    ids, bounds = unpack_numbers(packed)
+    return from_bytes(ids.astype("<u4"), 4 * bounds)
+
+
 def _spell(ids: pa.Array, pieces: pa.Array) -> pa.Array:
     data, bounds = raw_bytes(ids)
     if (bounds % 4).any():

@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from closebell.llm.arrays import unpack_numbers
 from closebell.llm.bpe import decode, encode, word_table
 from closebell.llm.token_lengths import length_histogram, length_quantiles, token_counts, truncated_totals
 from closebell.llm.tokenizer import load_tokenizer, split_for_encoding, word_ids
@@ -40,7 +41,7 @@ def expected_ids(tokenizer):
     return [word_ids(tokenizer, text or "") for _, text in DOCS]
 
 
-@settings(deadline=None, database=None, max_examples=1000)
+@settings(max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join) | st.text(), max_size=3))
 def test_words_encode_as_their_whole_text_does(tokenizer, texts):
     words = split_for_encoding(pa.array(texts, pa.string()))
@@ -52,14 +53,17 @@ def test_words_encode_as_their_whole_text_does(tokenizer, texts):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2_000, 1 << 20])
 def test_round_trip_whichever_words_are_broadcast(session, tokenizer, expected_ids, broadcast_bytes):
     found = decode(encode(table(session, DOCS), tokenizer, broadcast_bytes), tokenizer)
-    expected = ((doc_id, len(ids), packed_ids(ids), text or "") for (doc_id, text), ids in zip(DOCS, expected_ids, strict=True))
+    expected = (
+        (doc_id, len(ids), packed_ids(ids), text or "") for (doc_id, text), ids in zip(DOCS, expected_ids, strict=True)
+    )
     assert rows_of(found, "doc_id", "n_tokens", "ids", "text") == Counter(expected)
 
 
 def test_each_distinct_word_is_listed_once(session, tokenizer):
     found = word_table(table(session, [(1, "a cat, a cat"), (2, "a dog")]), tokenizer)
     counts = {"a": 2, " cat": 2, ",": 1, " a": 1, " dog": 1}
-    assert rows_of(found, "word", "count", "ids") == {(word, n, packed_ids(word_ids(tokenizer, word))): 1 for word, n in counts.items()}
+    listed = [(word, n, unpack_numbers(pa.array([ids]))[0].tolist()) for word, n, ids in found.collect()]
+    assert sorted(listed) == sorted((word, n, word_ids(tokenizer, word)) for word, n in counts.items())
 
 
 def test_any_ids_decode_as_the_tokenizer_decodes_them(session, tokenizer):
@@ -105,7 +109,12 @@ def test_the_histogram_answers_totals_quantiles_and_limits(session):
     assert sorted(length_quantiles(histogram, list(map(float, shares))).collect()) == quantiles
     limits = [0, 30, 2048, 4096, 10**7]
     assert sorted(truncated_totals(histogram, limits).collect()) == [
-        (limit, sum(n > limit for n in lengths), sum(min(n, limit) for n in lengths), sum(max(n - limit, 0) for n in lengths))
+        (
+            limit,
+            sum(n > limit for n in lengths),
+            sum(min(n, limit) for n in lengths),
+            sum(max(n - limit, 0) for n in lengths),
+        )
         for limit in limits
     ]
 
