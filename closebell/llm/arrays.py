@@ -32,9 +32,14 @@ def even_runs(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(sizes)])]
 
 
-def byte_runs(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
-    """``even_runs`` by the size of texts or binary values. A value is never cut."""
-    return even_runs(pc.binary_length(values).fill_null(0).to_numpy(), limit)
+def byte_runs(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """``even_runs`` by the size of texts or binary values. A value is never cut.
+
+    After each run, Arrow hands back the memory that it would otherwise keep, even in an idle worker.
+    """
+    for run in even_runs(pc.binary_length(values).fill_null(0).to_numpy(), limit):
+        yield run
+        pa.default_memory_pool().release_unused()
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

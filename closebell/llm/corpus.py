@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.llm.toxicity import ToxicityModel, train_toxicity
 
+_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time instead of 64. For jobs that keep two workers busy per task."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder called ``<name>.parquet``."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from closebell.llm import bpe
 from closebell.llm.capture_index import CaptureIndex
 from closebell.llm.contamination import contamination
-from closebell.llm.corpus import read_table, toxicity_model
+from closebell.llm.corpus import read_table, toxicity_model, use_small_batches
 from closebell.llm.embedding_duplicates import embedding_groups
 from closebell.llm.passages import remove_repeated_passages
 from closebell.llm.personal_data import KINDS
@@ -115,6 +115,7 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    use_small_batches(spark)
     tokenizer = load_tokenizer()
     decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
     return decoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256")
