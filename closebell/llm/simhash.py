@@ -17,9 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.llm.documents import packed, texts_of, unpacked
+from closebell.llm.documents import texts_of, unpacked, with_findings
 from closebell.operators.components import connected_components
 from closebell.operators.lookup import lookup
+from closebell.operators.selection import first_per_key
+from closebell.operators.union import union_all
 from closebell.storage.scratch import keeps_only_result, materialise
 
 _SEED = 42
@@ -89,10 +91,13 @@ def simhash_groups(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> Dat
 
 def remove_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``, with all its columns: one with the least ``doc_id``."""
-    keepers = _groups(docs, rules).where("document = keeper").select("document")
-    kept = packed(docs).drop("text").join(keepers, "document", "left_semi")
-    one_of_repeats = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return unpacked(kept.withColumn("repeat", one_of_repeats).where("repeat = 1"))
+    documents = _groups(docs, rules).groupBy("document", F.expr("document = keeper AS is_keeper")).count()
+    single = with_findings(docs, materialise(documents.where("count > 1 OR NOT is_keeper"), "dropped"), "left_anti")
+    repeated = documents.where("count > 1 AND is_keeper")
+    if repeated.isEmpty():
+        return unpacked(single)
+    once = first_per_key(with_findings(docs, repeated, "left_semi"), ["document"], [F.col("row").cast("string")])
+    return unpacked(union_all(single, once))
 
 
 @keeps_only_result
