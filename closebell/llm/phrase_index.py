@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from closebell.llm.arrays import even_runs, offsets_of, pack_numbers, ranges, slices, unpack_numbers
 from closebell.llm.documents import DOCUMENT, texts_of
 from closebell.llm.words import split_words
+from closebell.operators.key_filters import sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.union import union_all
 from closebell.storage.scratch import materialise, written
@@ -74,8 +75,9 @@ class PhraseIndex:
             raise ValueError("slop must not be negative")
         phrases = materialise(phrases.selectExpr("string(label) AS label", "terms").distinct(), "phrases")
         uses = phrases.select("label", "terms", F.posexplode("terms").alias("place", "term"))
-        vocabulary = materialise(uses.select("term").distinct(), "vocabulary")
-        postings = self.entries.select("segment", "term", "words", "gaps").join(vocabulary, "term", "left_semi")
+        postings = sieve(self.entries.where("term IS NOT NULL"), uses, "term").select(
+            "segment", "term", "words", "gaps"
+        )
         frequencies = postings.groupBy("term").agg(F.sum("words").alias("frequency"))
         planned = (
             lookup(uses, frequencies, "term")
