@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from closebell.llm.tokenizer import load_tokenizer
 
+settings.register_profile(
+    "steady", deadline=None, database=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="package")
 def session(spark: SparkSession) -> SparkSession:

@@ -47,7 +47,7 @@ def plain_matches(text):
     ]
 
 
-@settings(deadline=None, database=None, max_examples=1500)
+@settings(max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 @example("a@b.c_d@e.f@g.h x@y z@a.b 1.2.3.4.5.6.7.8 1.2.3.256.1 0001.2.3.4 +1 (202) 555-0100 +4111 1111 1111 1111")
 def test_mentions_equal_the_plain_patterns(text):

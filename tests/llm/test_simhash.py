@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from closebell.llm.simhash import close_links, fingerprint, remove_near_duplicates, simhash_groups
@@ -54,7 +54,6 @@ def expected():
     return fingerprints, least_reachable(within(fingerprints, 2))
 
 
-@settings(deadline=None, database=None)
 @given(st.text() | st.text("aAÉ \n\x1c\x85\xa0"))
 def test_fingerprints_follow_the_definition(text):
     assert fingerprint(text.encode(), 3) == signed(plain_fingerprint(text))

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from closebell.llm.arrays import even_runs, offsets_of, pack_numbers, unpack_numbers
 from closebell.llm.words import Forms, forms_present, split_words, word_spans
 from tests.llm.corpora import ascii_lower, plain_words
 
-quick = settings(deadline=None, database=None)
 
-
-@quick
 @given(st.lists(st.lists(st.integers(0, 2**32 - 1))))
 def test_numbers_survive_packing(lists):
     numbers, bounds = np.array(sum(lists, []), np.int64), offsets_of(np.array(list(map(len, lists)), int))
@@ -22,7 +19,6 @@ def test_numbers_survive_packing(lists):
     assert [part.tolist() for part in found] == [numbers.tolist(), bounds.tolist()]
 
 
-@quick
 @given(st.lists(st.integers(0, 30)))
 def test_runs_cover_all_items_and_stay_within_the_limit(sizes):
     runs = [sizes[run] for run in even_runs(np.array(sizes, int), 20)]
@@ -30,7 +26,6 @@ def test_runs_cover_all_items_and_stay_within_the_limit(sizes):
     assert all(run and sum(run[:-1]) < 20 for run in runs)
 
 
-@quick
 @given(st.lists(st.none() | st.text() | st.text("aZ9 _É\0")))
 def test_words_follow_the_pattern(texts):
     words = split_words(pa.array(["sliced off", *texts], pa.string())[1:])
