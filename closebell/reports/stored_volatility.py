@@ -62,8 +62,8 @@ class VolatilityTable:
                 rows = rolling_volatility(closes, self._specs, ["close"])
             else:
                 closes, kept = materialise(deduplicate(versions).select(CLOSES.names), "closes"), self.table.read()
-                rows = materialise(rolling_volatility(closes, self._specs, ["close"]), "volatilities")
-                stale = materialise(self._contradicted(rows), "stale")
+                rows = rolling_volatility(closes, self._specs, ["close"])
+                stale = materialise(self._contradicted(rows), "stale") if self.table.version() else kept
             added = self.table.merge(_later(rows, lookup(kept, stale, "ticker", "left_anti"), "ticker"), stale)
             self._tails.replace(
                 top_per_key(closes, ["ticker"], [F.desc(name) for name in ORDER], reach_of(self._specs))
