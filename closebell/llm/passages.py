@@ -36,9 +36,9 @@ _BLOCK = 64
 _ALONE, _FIRST, _LATER = range(3)
 _EXCERPT_BYTES_AT_ONCE = 1 << 18
 
-_WINDOWS = "signature BIGINT, doc_id BIGINT, centre INT, first INT, last INT, function TINYINT, role TINYINT"
+_WINDOWS = "signature BIGINT, doc_id BIGINT, centre INT, first INT, last INT, function BYTE, fused BOOLEAN, role BYTE"
 _REQUEST = "start INT, source_id BIGINT, source_start INT, candidates BIGINT, unanimous BIGINT"
-_VERDICTS = f"{DOCUMENT}, start BIGINT, stop BIGINT, source_id BIGINT, content BIGINT"
+_OUTCOMES = f"{DOCUMENT}, start BIGINT, stop BIGINT, source_id BIGINT, content BIGINT"
 
 
 @dataclass(frozen=True)
@@ -87,11 +87,11 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     texts = texts_of(docs).withColumn("doc_id", F.col("document.doc_id")).where("doc_id IS NOT NULL")
     blocks = materialise(_candidate_blocks(_collisions(texts, rules), rules), "candidates")
-    verdicts = materialise(_with_words(blocks, texts, rules).mapInArrow(partial(_verify, rules), _VERDICTS), "verdicts")
-    unsettled = verdicts.where("content IS NOT NULL").drop("source_id")
+    outcomes = materialise(_with_words(blocks, texts, rules).mapInArrow(partial(_verify, rules), _OUTCOMES), "outcomes")
+    unsettled = outcomes.where("content IS NOT NULL").drop("source_id")
     firsts = unsettled.groupBy("content").agg(F.min("document.doc_id").alias("source_id"))
     verbatim = lookup(unsettled, firsts, "content").where("source_id < document.doc_id")
-    stretches = _merged(union_all(verdicts.where("content IS NULL"), verbatim))
+    stretches = _merged(union_all(outcomes.where("content IS NULL"), verbatim))
     return stretches.where(F.col("stop") - F.col("start") >= rules.min_words)
 
 
@@ -115,14 +115,21 @@ def _collisions(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Each window that is not the first with its signature, with the ``source_id`` and ``shift`` of the first.
 
     A slice sends only one window to meet the others of its signature. The rest are scattered, and
-    learn the outcome from a join that Spark can split.
+    learn the outcome from a join that Spark can split. Fused windows cannot be aligned reliably, so
+    where there is one, the first window collides with itself and stays open to the comparison by content.
     """
     windows = texts.select("doc_id", "text").mapInArrow(partial(_windows, rules), _WINDOWS)
     salted = windows.withColumn("salt", F.when(F.col("role") == _LATER, F.hash("doc_id", "centre")))
     in_order = Window.partitionBy("signature", "salt").orderBy("doc_id", "centre")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = salted.withColumns({"source_id": F.first("doc_id").over(so_far), "origin": F.first("centre").over(so_far)})
-    follows = F.expr("doc_id != source_id OR centre != origin")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = salted.withColumns(
+        {
+            "source_id": F.first("doc_id").over(whole),
+            "origin": F.first("centre").over(whole),
+            "fused": F.bool_or("fused").over(whole) & ((F.count("*").over(whole) > 1) | (F.col("role") != _ALONE)),
+        }
+    )
+    follows = F.expr("doc_id != source_id OR centre != origin OR fused")
     shared = materialise(met.where(follows | (F.col("role") != _ALONE)).drop("salt"), "windows")
     firsts = shared.where(F.col("role") == _FIRST).select("signature", "source_id", "origin").distinct()
     scattered = lookup(shared.where(F.col("role") == _LATER).drop("source_id", "origin"), firsts, "signature")
@@ -141,28 +148,43 @@ def _windows(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator
         for function in range(rules.hash_functions):
             hashes = scrambled(shingles, function)
             owner, left, centre, right = compact_windows(hashes, bounds[:-1], stops, rules.width)
+            # In repetitive text, neighbouring windows tie on one signature. They are fused into one.
+            opens = (np.diff(owner, prepend=-1) != 0) | (hashes[centre] != np.roll(hashes[centre], 1))
+            closes = np.roll(opens, -1)
+            first, last = np.maximum(left, centre - rules.width + 1), np.minimum(centre, right - rules.width + 1)
+            owner, centre = owner[opens], centre[opens]
             windows = pa.record_batch(
                 {
                     "signature": hashes[centre].view(np.int64),
                     "doc_id": batch["doc_id"].take(owner),
                     "centre": (centre - bounds[owner]).astype(np.int32),
-                    "first": (np.maximum(left, centre - rules.width + 1) - bounds[owner]).astype(np.int32),
-                    "last": (np.minimum(centre, right - rules.width + 1) - bounds[owner]).astype(np.int32),
+                    "first": (first[opens] - bounds[owner]).astype(np.int32),
+                    "last": (last[closes] - bounds[owner]).astype(np.int32),
                     "function": np.full(len(owner), function, np.int8),
+                    "fused": ~closes[opens],
                 }
-            ).sort_by([(name, "ascending") for name in ("signature", "doc_id", "centre")])
-            repeats = np.diff(windows["signature"].to_numpy()) == 0
-            role = np.full(len(windows), _ALONE, np.int8)
-            role[:-1][repeats] = _FIRST
-            role[1:][repeats] = _LATER
-            yield windows.append_column("role", pa.array(role))
+            )
+            yield _with_roles(windows)
+
+
+def _with_roles(windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add each window's ``role`` among those with its signature, and call them all ``fused`` if one is."""
+    windows = windows.sort_by([(name, "ascending") for name in ("signature", "doc_id", "centre")])
+    repeats = np.diff(windows["signature"].to_numpy()) == 0
+    role = np.full(len(windows), _ALONE, np.int8)
+    role[:-1][repeats] = _FIRST
+    role[1:][repeats] = _LATER
+    group = np.cumsum(role != _LATER)
+    fused = np.bincount(group, np.asarray(windows["fused"]))[group] > 0
+    return windows.drop_columns("fused").append_column("fused", pa.array(fused)).append_column("role", pa.array(role))
 
 
 def _candidate_blocks(collisions: DataFrame, rules: PassageRules) -> DataFrame:
     """The interval join: one row per block of passages and place in a source to compare them with.
 
     Within a block, a window's interval of starts is a bit mask, so intervals intersect by ``&``.
-    ``candidates`` marks the passages that enough functions agree on, and ``unanimous`` those that all do.
+    ``candidates`` marks the passages that enough functions agree on, and ``unanimous`` those that all do;
+    each of these is marked once, where the first function sends it.
     """
     starts = F.expr(f"sequence(first - first % {_BLOCK}, last, {_BLOCK})")
     interval = F.expr(
@@ -180,7 +202,9 @@ def _candidate_blocks(collisions: DataFrame, rules: PassageRules) -> DataFrame:
         )
     )
     in_block = Window.partitionBy("doc_id", "start")
-    united = alignments.withColumns({name: F.bit_or(name).over(in_block) for name in under})
+    united = alignments.withColumn("sent", F.col(under[0])).withColumns(
+        {name: F.bit_or(name).over(in_block) for name in under}
+    )
     enough = F.col("aligned").bitwiseAND(_set_in_at_least(rules.min_collisions, under))
     return united.select(
         "doc_id",
@@ -188,7 +212,7 @@ def _candidate_blocks(collisions: DataFrame, rules: PassageRules) -> DataFrame:
         "source_id",
         (F.col("start") + F.col("shift")).alias("source_start"),
         F.when(F.col("source_id") < F.col("doc_id"), enough).otherwise(0).alias("candidates"),
-        F.expr(" & ".join(["aligned", *under])).alias("unanimous"),
+        F.expr(" & ".join(["sent", *under])).alias("unanimous"),
     ).where("candidates != 0 OR unanimous != 0")
 
 
@@ -207,7 +231,9 @@ def _with_words(blocks: DataFrame, texts: DataFrame, rules: PassageRules) -> Dat
     """
     places = blocks.where("candidates != 0").selectExpr("source_id AS doc_id", "source_start AS start").distinct()
     request = F.struct("start", "source_id", "source_start", "candidates", "unanimous")
-    requests = union_all(blocks, places, fill_missing=True).groupBy("doc_id").agg(F.collect_list(request).alias("asked"))
+    requests = union_all(blocks, places, fill_missing=True).groupBy("doc_id").agg(
+        F.collect_list(request).alias("asked")
+    )
     excerpts = lookup(texts, requests, "doc_id").mapInArrow(
         partial(_excerpts, rules), f"{DOCUMENT}, {_REQUEST}, words BINARY"
     )
@@ -250,13 +276,13 @@ def _verify(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[
         alike[doubtful] = _shared_counts(*passages) >= rules.min_shared
 
         row, first, last = _trimmed_runs(alike, in_source, rules.width)
-        yield _verdicts(batch, row, first, last + rules.shingle_words, pa.nulls(len(row), pa.int64()))
+        yield _outcomes(batch, row, first, last + rules.shingle_words, pa.nulls(len(row), pa.int64()))
         row, first = np.nonzero(_bits(batch["unanimous"]) & ~alike)
         content = run_hashes(sliding_window_view(words, rules.min_words, axis=1)[row, first], rules.min_words)
-        yield _verdicts(batch, row, first, first + rules.min_words, pa.array(content.ravel().view(np.int64)))
+        yield _outcomes(batch, row, first, first + rules.min_words, pa.array(content.ravel().view(np.int64)))
 
 
-def _verdicts(
+def _outcomes(
     blocks: pa.RecordBatch, row: np.ndarray, first: np.ndarray, stop: np.ndarray, content: pa.Array
 ) -> pa.RecordBatch:
     start = blocks["start"].to_numpy()[row]
