@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm.arrays import even_runs, from_bytes, raw_bytes, slices
 from closebell.llm.compact_windows import compact_windows, run_hashes, scrambled, word_hashes
-from closebell.llm.documents import DOCUMENT, texts_of, unpacked, with_findings
+from closebell.llm.documents import DOCUMENT, packed, texts_of, unpacked
 from closebell.llm.words import word_spans
 from closebell.operators.lookup import lookup
 from closebell.operators.union import union_all
@@ -98,16 +98,25 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every row, with its ``repeated_passages`` cut from ``text`` and listed in ``passages``.
 
-    A cut takes the punctuation and space after the passage with it. Rows without passages keep their
-    text, null included. Other columns pass through, and one called ``passages`` is replaced.
+    ``n_copies`` counts the passages that later documents lose to this one. A cut takes the punctuation
+    and space after the passage with it. Rows without passages keep their text, null included. Other
+    columns pass through, unless they have one of these names.
     """
-    found = repeated_passages(docs, rules).groupBy("document")
-    listed = found.agg(F.sort_array(F.collect_list(F.struct("start", "stop", "source_id"))).alias("passages"))
+    found = repeated_passages(docs, rules)
+    listed = found.groupBy("document").agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop", "source_id"))).alias("all")
+    )
+    by_text = F.map_from_entries(F.collect_list(F.struct("document.text_hash", "all")))
+    copies = found.groupBy(F.col("source_id").alias("doc_id")).count()
+    findings = listed.groupBy("document.doc_id").agg(by_text.alias("by_text")).join(copies, "doc_id", "full")
+    rows = lookup(packed(docs).select("document.*", "row"), materialise(findings, "passages"), "doc_id", "left")
+    rows = rows.withColumn("passages", F.try_element_at("by_text", "text_hash"))
     cut = F.arrow_udf(_cut, "string")(F.when(F.col("passages").isNotNull(), F.col("row.text")), "passages")
     return unpacked(
-        with_findings(docs, listed).withColumn("cut", cut),
+        rows.withColumn("cut", cut),
         text=F.coalesce("cut", "row.text"),
         passages=F.coalesce("passages", F.array()),
+        n_copies=F.coalesce("count", F.lit(0)),
     )
 
 

@@ -38,7 +38,9 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
         "doc_id",
         "size(passages) > 0 AS has_repeats",
+        "size(passages) + n_copies > 0 AS shares_passage",
         "bigint(size(passages)) AS n_passages",
+        "n_copies",
         "aggregate(passages, 0L, (words, passage) -> words + passage.stop - passage.start) AS n_removed_words",
         "array_min(passages.source_id) AS source_doc_id",
         "array_join(transform(passages, p -> concat_ws(':', p.start, p.stop, p.source_id)), ',') AS passages",

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from closebell.llm.arrays import offsets_of
@@ -43,7 +43,6 @@ def cleaned(session):
     return remove_repeated_passages(table(session, rows, "name STRING, doc_id BIGINT, text STRING")).collect()
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(1, 9))
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(texts, width):
     values, bounds = sum(texts, []), offsets_of(np.array(list(map(len, texts))))
@@ -75,6 +74,7 @@ def test_planted_passages_are_found_to_the_word(cleaned):
 
 def test_only_the_passages_are_cut(cleaned):
     texts = {row.name: row.text for row in cleaned}
+    assert {row.name: row.n_copies for row in cleaned if row.n_copies} == {"original": 5, "one word": 1, "long": 1}
     assert len(cleaned) == len(CASES) + 3
     assert keeps_clashing_columns(cleaned)
     assert texts["verbatim"] == " ".join(prose(3, 77) + prose(4, 5))
