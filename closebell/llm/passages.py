@@ -276,17 +276,19 @@ def _verify(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[
         words = _word_matrix(batch["words"], rules)
         own = run_hashes(words, rules.shingle_words)
         source = run_hashes(_word_matrix(batch["source_words"], rules), rules.shingle_words)
-        in_source = (own[:, :, None] == source[:, None, :]).any(axis=2)
+        in_place, in_source = own == source, (own[:, :, None] == source[:, None, :]).any(axis=2)
 
         # Shingles in the same place are a lower bound on those shared, and shingles anywhere an upper one.
         alike = _bits(batch["candidates"]) & (_sliding_sums(in_source, rules.width) >= rules.min_shared)
-        doubtful = alike & (_sliding_sums(own == source, rules.width) < rules.min_shared)
+        doubtful = alike & (_sliding_sums(in_place, rules.width) < rules.min_shared)
         passages = (sliding_window_view(side, rules.width, axis=1)[doubtful] for side in (own, source))
         alike[doubtful] = _shared_counts(*passages) >= rules.min_shared
 
         row, first, last = _trimmed_runs(alike, in_source, rules.width)
         yield _outcomes(batch, row, first, last + rules.shingle_words, pa.nulls(len(row), pa.int64()))
-        row, first = np.nonzero(_bits(batch["unanimous"]) & ~alike)
+        # A passage that loses an end to the trimming may still be verbatim in some other document.
+        settled = alike & in_place[:, :_BLOCK] & in_place[:, -_BLOCK:]
+        row, first = np.nonzero(_bits(batch["unanimous"]) & ~settled)
         content = run_hashes(sliding_window_view(words, rules.min_words, axis=1)[row, first], rules.min_words)
         yield _outcomes(batch, row, first, first + rules.min_words, pa.array(content.ravel().view(np.int64)))
 

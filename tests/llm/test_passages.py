@@ -22,6 +22,7 @@ CASES = {
     "verbatim": (2, [*prose(3, 77), *PASSAGE, *prose(4, 5)]),
     "just long enough": (3, [*prose(5, 40), *PASSAGE[7:57], *prose(6, 40)]),
     "one word short": (4, [*prose(7, 40), *PASSAGE[7:56], *prose(8, 40)]),
+    "one word more than that": (16, [*prose(15, 3), *PASSAGE[7:56], *prose(8, 1), "end"]),
     "word replaced": (5, [*prose(9, 9), *PASSAGE[:35], "changed", *PASSAGE[36:70], *prose(10, 9)]),
     "word inserted": (6, [*prose(11, 9), *PASSAGE[40:75], "added", *PASSAGE[75:110], *prose(12, 9)]),
     "rewritten": (7, ["other" if place % 12 == 0 else word for place, word in enumerate(PASSAGE)]),
@@ -64,6 +65,7 @@ def test_planted_passages_are_found_to_the_word(cleaned):
     assert {row.name: [tuple(span) for span in row.passages] for row in cleaned if row.passages} == {
         "verbatim": [(77, 197, 1)],
         "just long enough": [(40, 90, 1)],
+        "one word more than that": [(3, 53, 1)],
         "word replaced": [(9, 79, 1)],
         "word inserted": [(9, 80, 1)],
         "one word later": [(1, 61, 9)],
@@ -74,7 +76,7 @@ def test_planted_passages_are_found_to_the_word(cleaned):
 
 def test_only_the_passages_are_cut(cleaned):
     texts = {row.name: row.text for row in cleaned}
-    assert {row.name: row.n_copies for row in cleaned if row.n_copies} == {"original": 5, "one word": 1, "long": 1}
+    assert {row.name: row.n_copies for row in cleaned if row.n_copies} == {"original": 6, "one word": 1, "long": 1}
     assert len(cleaned) == len(CASES) + 3
     assert keeps_clashing_columns(cleaned)
     assert texts["verbatim"] == " ".join(prose(3, 77) + prose(4, 5))
