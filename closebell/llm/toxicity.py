@@ -80,7 +80,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rules: TrainingRules = Tr
     outside toxic examples. Whether an example is toxic stays as labelled.
 
     Labels with a null, or without a document, are ignored. Of several labels for one id or one text,
-    the worst counts, once. Without any toxic example, the model finds everything clean.
+    the worst counts, once. Without both clean and toxic examples, the model finds everything clean.
     """
     with temporary_scratch():
         examples = materialise(_examples(docs, labels, rules.max_examples), "examples")
@@ -90,7 +90,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rules: TrainingRules = Tr
         matrix = examples.mapInArrow(encoder, "key BIGINT, grade INT, features ARRAY<INT>").toArrow().sort_by("key")
     lists, grades = matrix["features"].combine_chunks(), matrix["grade"].to_numpy()
     rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.int64)
-    if grades.max(initial=0) == 1:
+    if grades.all():
+        grades = np.zeros_like(grades)
+    elif grades.max() == 1:
         share = chosen["toxic"].to_numpy() / chosen["n"].to_numpy()
         markers = (share >= _MARKER_SHARE) & ~np.asarray(pc.ends_with(names, STEM_MARK))
         grades = grades * (1 + np.digitize(np.bincount(rows, markers[features], len(grades)), _MARKER_STEPS))
@@ -129,9 +131,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(grade) AS grade").dropna()
     # Thinning first leaves the sort about twice the limit, however many labels there are.
     thinned = known.where(F.pmod(F.xxhash64("doc_id"), max(known.count(), 1)) < 2 * limit)
-    sample = thinned.groupBy("doc_id").agg(
-        F.max("grade").alias("grade")
-    ).orderBy(F.hash("doc_id"), "doc_id").limit(limit)
+    worst = thinned.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    sample = worst.orderBy(F.hash("doc_id"), "doc_id").limit(limit)
     texts = texts_of(docs).select("document.*", "text").join(F.broadcast(materialise(sample, "labels")), "doc_id")
     return texts.groupBy(F.col("text_hash").alias("key")).agg(
         F.first("text").alias("text"), F.max("grade").alias("grade")

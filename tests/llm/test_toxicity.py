@@ -50,8 +50,8 @@ def test_only_toxic_rows_are_removed_however_long(session, model):
     assert rows_of(kept, "doc_id", "toxic") == {(doc_id, "mine"): 1 + (doc_id == 3) for doc_id in (1, 2, 3, 4, None)}
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 0), (4, 0)]])
-def test_without_toxic_examples_everything_is_clean(session, labels):
+@pytest.mark.parametrize("labels", [[], [(0, 0), (4, 0)], [(1, 1), (2, 2)]])
+def test_without_examples_of_both_kinds_everything_is_clean(session, labels):
     blank = train_toxicity(table(session, DOCS), table(session, labels, LABELS))
     assert rows_of(score_toxicity(table(session, DOCS), blank), "severity", "grade", "toxic") == {(0, 0, False): 400}
     assert score_toxicity(table(session, []), blank).collect() == []
