@@ -96,9 +96,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     )
     lost = F.expr("tokens_longer - context_limit * docs_truncated")
     return longer.select(
-        "context_limit", "docs_truncated", (F.col("total_tokens") - lost).alias("tokens_kept"), lost.alias(
-            "tokens_lost"
-        )
+        "context_limit",
+        "docs_truncated",
+        (F.col("total_tokens") - lost).alias("tokens_kept"),
+        lost.alias("tokens_lost"),
     )
 
 

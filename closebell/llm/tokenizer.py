@@ -16,6 +16,8 @@ from closebell.llm.words import Words
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+_PLAIN_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
 _OTHER, _SPACE, _CONTROL, _LETTER, _STOP = range(5)
 _KIND_OF = (
     dict.fromkeys(map(chr, range(32)), _CONTROL)
@@ -27,7 +29,7 @@ _KINDS = bytes(_KIND_OF.get(chr(code), _OTHER) for code in range(256))
 # The last two bytes of each character beyond ASCII that some version of Unicode counts as white space.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(space.encode()[-2:])
-    for space in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "᠎", "​", "﻿"]
+    for space in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e", "\u200b", "\ufeff"]
 ]
 
 
@@ -42,9 +44,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
     added_words = split_for_encoding(pa.array([token["content"] for token in added], pa.string()))
     if (
-        (
-            splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")
-        ) != ("ByteLevel", False, True)
+        any(splitter.get(name) != value for name, value in _PLAIN_SPLITTER.items())
         or parts["normalizer"]
         or parts["model"].get("dropout")
         or len(added_words.codes) != len(added)

@@ -160,11 +160,8 @@ def _write(
         while page and archive.size < file_bytes and len(captures) < _RECORDS_PER_FILE:
             offset, length = archive.add(format_record(page, captured_at))
             known = {name: page[name] for name in ("page_id", "payload_digest")}
-            captures.append(
-                known | {
-                    "url": _target(page["url"]), "record_type": _record_type(page), "offset": offset, "length": length
-                }
-            )
+            known |= {"url": _target(page["url"]), "record_type": _record_type(page)}
+            captures.append(known | {"offset": offset, "length": length})
             page = next(pages, None)
         common = {"file": archive.finish(), "timestamp": f"{captured_at:%Y%m%d%H%M%S}"}
         yield pa.RecordBatch.from_pylist([capture | common for capture in captures], schema)

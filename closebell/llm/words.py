@@ -24,7 +24,7 @@ _IN_WORD = bytes(code > 127 or chr(code).isalnum() for code in range(256))
 _SEPARATORS = bytes(code for code in range(256) if not _IN_WORD[code])
 _LOWER_CASE = bytes(range(256)).lower()
 # Punctuation beyond ASCII that commonly clings to a word.
-_CLINGING = "¡«»¿–—‘’‚“”„…‹› "
+_CLINGING = "¡«»¿–—‘’‚“”„…‹›\u00a0"
 
 
 @dataclass(frozen=True)

@@ -40,9 +40,8 @@ def test_the_order_is_that_of_a_plain_sort(session, assigned):
     rank = "row_number() OVER (PARTITION BY source ORDER BY xxhash64(0, doc_id)) - 1"
     fraction = F.expr(f"({rank} + {phase}) / count(*) OVER (PARTITION BY source)")
     expected = table(session, DOCS, SCHEMA).withColumn("fraction", fraction).orderBy("fraction").collect()
-    assert [
-        row.doc_id for row in sorted(assigned, key=lambda row: (row.shard, row.slot))
-    ] == [row.doc_id for row in expected]
+    in_order = sorted(assigned, key=lambda row: (row.shard, row.slot))
+    assert [row.doc_id for row in in_order] == [row.doc_id for row in expected]
 
 
 def test_only_the_seed_changes_the_result(session, assigned):

@@ -19,10 +19,11 @@ from closebell.llm.token_lengths import length_histogram, length_quantiles, toke
 from closebell.llm.tokenizer import load_tokenizer, split_for_encoding, word_ids
 from tests.llm.corpora import keeps_clashing_columns, prose, rows_of, table
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　᠎.,!'", "  ", "'s", "'ll", "a", "é", "7", "中", "😀", "<|endoftext|>", "<|"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0 \u3000\u180e"
+FRAGMENTS = [*SPACES, *".,!'", "  ", "'s", "'ll", "a", "é", "7", "中", "😀", "<|endoftext|>", "<|"]
 DOCS = [
     *((doc_id, " ".join(prose(doc_id, 5 * doc_id, 300)) + ".") for doc_id in range(40)),
-    (40, "It's  two\n\n spaces,  isn't it?<|endoftext|> Ünï 中文 😀 \0 3.14  \n"),
+    (40, "It's  two\n\n spaces,\u00a0 isn't it?<|endoftext|> Ünï 中文 😀 \0 3.14  \n"),
     (41, " ".join(prose("long", 100_000, 50)) + "a" * 50_000 + " " * 5_000),
     *2 * [(42, "A repeated row with a singular word")],
     (42, "The same id on another text"),

@@ -47,9 +47,8 @@ def test_every_page_comes_back_through_the_index(archive):
         payload = (html or "").encode()
         kind = ("revisit", 3) if html == SHARED and page_id != 3 else ("response", None)
         expected[page_id, *kind, payload, len(payload), hashlib.sha256(payload).hexdigest()] += 1
-    assert rows_of(
-        records, "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
-    ) == expected
+    columns = "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
+    assert rows_of(records, *columns) == expected
 
 
 def test_archives_are_plain_gzip_files_of_warc_records(archive):
