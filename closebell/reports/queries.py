@@ -149,9 +149,8 @@ def incremental_snapshot_update(spark: SparkSession, data_dir: str, settings: Se
     before = table.update(replace(settings, run_time=settings.run_time - timedelta(days=1)))
     refresh(store, inputs.catalog_lines(settings), inputs["provider_bars"], settings)
     after = table.update(settings)
-    change = F.when(F.isnull("old"), "inserted").when(
-        F.col("old") == F.struct(after.columns), "kept"
-    ).otherwise("updated")
+    is_same = F.col("old") == F.struct(after.columns)
+    change = F.when(F.isnull("old"), "inserted").when(is_same, "kept").otherwise("updated")
     compared = after.join(before.select("ticker", F.struct("*").alias("old")), "ticker", "left")
     return compared.select(*after.columns, change.alias("change"))
 

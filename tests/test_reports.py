@@ -171,9 +171,8 @@ def test_any_number_of_specs_can_be_computed(spark):
     closes = np.array([5, 6, 4, 7, 8, 3, 9, 5.0])
     specs = [(f"spec {n}", 1 + n % 3, 2 + n % 5) for n in range(501)]
     bars = frame(spark, daily_bars("A", "2024-01-01", closes), schemas.BARS)
-    found = rolling.volatility_by_spec(
-        bars, rolling.read_specs(frame(spark, specs, schemas.VOLATILITY_SPECS))
-    ).toPandas()
+    usable = rolling.read_specs(frame(spark, specs, schemas.VOLATILITY_SPECS))
+    found = rolling.volatility_by_spec(bars, usable).toPandas()
     newest = found[found["date"] == found["date"].max()].set_index("spec_name")["volatility"].to_dict()
     returns = {lag: np.r_[np.zeros(lag), np.log(closes[lag:] / closes[:-lag])] for lag in (1, 2, 3)}
     assert newest == pytest.approx({name: returns[lag][-rows:].std(ddof=1) * rows**0.5 for name, lag, rows in specs})
