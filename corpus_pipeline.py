@@ -22,7 +22,7 @@ from closebell.storage.scratch import keeps_only_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the folder's labelled documents finds toxic. Without toxic labels, all stay."""
+    """Drop what a model fitted to the folder's labelled documents finds toxic. Without labels, all stay."""
     return remove_toxic(docs, toxicity_model(spark, sf_dir))
 
 
