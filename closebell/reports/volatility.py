@@ -24,6 +24,7 @@ from closebell.reports.performance import reported_prices
 from closebell.reports.prices import by_listing
 from closebell.reports.rules import ESTABLISHED, ReportRules
 from closebell.settings import TRADING_DAYS_PER_YEAR, years_before
+from closebell.sources.catalog import listings
 from closebell.sources.census import is_misfiled
 
 _CARRIED = ["price", "day"]
@@ -124,13 +125,15 @@ class _Sharing:
     """The listings whose ticker may have other listings too, known by the roots of their symbols."""
 
     def __init__(self, symbols: DataFrame) -> None:
-        self._symbols = symbols.select("ticker", "ticker_full").distinct()
-        # A misfiled symbol counts twice for each of the two tickers that it ties together.
-        roots = F.when(is_misfiled(), F.array(*2 * ["ticker", symbol_root("ticker_full")])).otherwise(F.array("ticker"))
-        self._roots = self._symbols.select(F.explode(roots).alias("root")).groupBy("root").count().where("count > 1")
+        self._symbols = symbols
+        # A misfiled bar ties its ticker and the root of its symbol together.
+        roots = F.when(is_misfiled(), F.array("ticker", symbol_root("ticker_full"))).otherwise(F.array("ticker"))
+        is_shared = F.bool_or(is_misfiled()) | F.expr("min(xxhash64(ticker_full)) < max(xxhash64(ticker_full))")
+        by_root = symbols.withColumn("root", F.explode(roots)).groupBy("root")
+        self._roots = by_root.agg(is_shared.alias("is_shared")).where("is_shared")
 
     def select(self, rows: DataFrame, *, rejects: bool = False) -> DataFrame:
-        """Their rows, or all others. Spark moves this test down to the scan, so each bar takes one way only."""
+        """Their rows, or all others. Both parts of a price series read the same shuffle of its bars."""
         rooted = rows.withColumn("root", symbol_root("ticker_full"))
         return sieve(rooted, self._roots, "root", rejects=rejects).drop("root")
 
@@ -140,10 +143,8 @@ class _Sharing:
         Symbols are dealt into lanes of even size, in order. A task sorts one lane of one moment, so
         even a single day of a ticker with countless listings is spread out.
         """
-        in_order = self.select(self._symbols).repartitionByRange("ticker_full")
-        lanes = in_order.withColumn("lane", F.spark_partition_id()).groupBy("ticker_full").agg(
-            F.min("lane").alias("lane")
-        )
+        in_order = listings(self._symbols).repartitionByRange("ticker_full")
+        lanes = in_order.withColumn("lane", F.spark_partition_id())
         dealt = self.select(rows).join(lanes.hint("shuffle_hash"), "ticker_full")
         stretches = dealt.withColumn("stretch", F.struct("clock", "lane"))
         linked = with_previous(stretches, "ticker", "stretch", ["clock", "ticker_full"], _CARRIED, "previous")

@@ -17,7 +17,7 @@ class Census:
     """What needs special care among some bars.
 
     Attributes:
-        crowded: All keys, listings or tickers, with too many rows for one task; ``None`` if there are none.
+        crowded: All keys, listings or tickers, with too many rows for one task; ``None`` if surely none.
         is_well_filed: Whether every bar's ticker is known to be the root of its symbol.
     """
 
@@ -43,8 +43,8 @@ def misfiled_tickers(bars: DataFrame) -> DataFrame:
 def take_census(bars: DataFrame, key: str, crowded_above: int = HOT_KEY_ROWS) -> Census:
     """Count the bars per key, in one job that reads only their two symbols and shuffles only the counts."""
     sizes = bars.groupBy(key).agg(F.count("*").alias("bars"), F.bool_or(is_misfiled()).alias("is_misfiled"))
-    has_crowded, has_misfiled = sizes.agg(F.bool_or(F.col("bars") > crowded_above), F.bool_or("is_misfiled")).first()
-    return Census(hot_keys(bars, key, crowded_above) if has_crowded else None, not has_misfiled)
+    worst = sizes.where(f"is_misfiled OR bars > {crowded_above}").orderBy(F.desc("is_misfiled")).first()
+    return Census(hot_keys(bars, key, crowded_above), not worst.is_misfiled) if worst else Census(None, True)
 
 
 def assume_the_worst(bars: DataFrame, key: str, crowded_above: int = HOT_KEY_ROWS) -> Census:
