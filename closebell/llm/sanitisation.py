@@ -25,6 +25,7 @@ from closebell.llm.arrays import byte_runs, slices
 from closebell.llm.documents import DOCUMENT, packed, unpacked
 from closebell.llm.personal_data import HINT, Span, entity_name, listed_pattern, mentions
 from closebell.llm.words import Forms, forms_present, split_words, word_spans
+from closebell.operators.key_filters import sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.union import union_all
 from closebell.storage.scratch import keeps_only_result, materialise
@@ -129,8 +130,6 @@ def _contexts(flagged: DataFrame, rules: SanitisationRules) -> DataFrame:
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, rules: SanitisationRules) -> DataFrame:
     total = F.lit(float(docs.count()))
-    partial_counts = packed(docs).select("text").mapInArrow(partial(_term_counts, rules), "term STRING, n BIGINT")
-    terms = partial_counts.groupBy("term").agg(F.sum("n").alias("with_term"))
     entities = contexts.where("term IS NULL").groupBy("entity").agg(F.count("*").alias("with_entity"))
     pairs = (
         contexts.where("term IS NOT NULL")
@@ -138,6 +137,10 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, rules: SanitisationRules)
         .agg(F.count("*").alias("with_both"), F.count_distinct("document.text_hash").alias("texts"))
         .where(F.col("texts") >= rules.min_texts)
     )
+    pairs = materialise(pairs, "pairs")
+    # Every document is counted, but only the terms of those pairs need their counts shuffled.
+    partial_counts = packed(docs).select("text").mapInArrow(partial(_term_counts, rules), "term STRING, n BIGINT")
+    terms = sieve(partial_counts, pairs, "term").groupBy("term").agg(F.sum("n").alias("with_term"))
     information = F.log(total / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     counted = lookup(lookup(pairs, entities, "entity"), terms, "term").drop("texts")
