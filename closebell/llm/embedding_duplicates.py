@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,8 @@ from closebell.storage.scratch import keeps_only_result, materialise
 THRESHOLD = 0.95
 TILE_BYTES = 2 << 20
 
+# Pairs of tiles are compared in waves, so that the shuffle holds about this many copies of the vectors at most.
+_PAIRS_PER_TILE = 8
 _BOX_AXES = 8
 _FIRST_STEP_AXES = 16
 _STRIP_ROWS = 256
@@ -67,7 +69,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, tile_byte
 
     lengths = [length for (length,) in distinct.select(F.size("vector")).distinct().collect()]
     parts = [_compare(distinct.where(F.size("vector") == length), length, threshold, tile_bytes) for length in lengths]
-    findings = materialise(union_all(vectors.sparkSession.createDataFrame([], _FINDINGS).limit(0), *parts), "links")
+    findings = union_all(vectors.sparkSession.createDataFrame([], _FINDINGS).limit(0), *chain.from_iterable(parts))
 
     counts = findings.groupBy("node").agg(F.sum("n_links").alias("others"))
     roots = connected_components(findings.select("node", "partner"))
@@ -135,7 +137,7 @@ class Tile:
             yield rows[row], columns[column]
 
 
-def _compare(vectors: DataFrame, length: int, threshold: float, tile_bytes: int) -> DataFrame:
+def _compare(vectors: DataFrame, length: int, threshold: float, tile_bytes: int) -> list[DataFrame]:
     """The ``_FINDINGS`` of all pairs of tiles that are near enough, for distinct vectors of one length."""
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(vectors, length))
     reach = math.sqrt(2 - 2 * threshold) + _SLACK
@@ -147,11 +149,16 @@ def _compare(vectors: DataFrame, length: int, threshold: float, tile_bytes: int)
     gaps = "transform(low, (own, n) -> greatest(own - other_high[n], other_low[n] - high[n], 0D))"
     distance = F.sqrt(F.expr(f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)"))
     near = reached.join(boxes.toDF("other", "other_low", "other_high", "cell"), "cell")
-    pairs = near.where((F.col("tile") <= F.col("other")) & (distance <= reach)).select("tile", "other")
+    near = near.where((F.col("tile") <= F.col("other")) & (distance <= reach))
+    pairs, members = materialise(near.select("tile", "other"), "pairs"), tiles.select("tile", "members").hint("merge")
+    waves = math.ceil(pairs.count() / (_PAIRS_PER_TILE * tiles.count()))
 
-    members = tiles.select("tile", "members")
-    loaded = pairs.join(members.hint("merge"), "tile").join(members.toDF("other", "others").hint("merge"), "other")
-    return loaded.mapInArrow(partial(_compare_tiles, axes, threshold), _FINDINGS)
+    def findings(wave: int) -> DataFrame:
+        loaded = pairs.where(f"(other - tile) % {waves} = {wave}").join(members, "tile")
+        loaded = loaded.join(members.toDF("other", "others"), "other")
+        return materialise(loaded.mapInArrow(partial(_compare_tiles, axes, threshold), _FINDINGS), "links")
+
+    return list(map(findings, range(waves)))
 
 
 def _tiles(vectors: DataFrame, axes: Broadcast, reach: float, tile_rows: int) -> DataFrame:

@@ -24,7 +24,7 @@ def clustered(length, count):
     return vectors * chance.choice([1, 1, 7], size=(count, 1))
 
 
-@pytest.mark.parametrize(("length", "threshold", "tile_rows"), [(70, 0.95, 40), (3, 0.995, 12), (40, 0.9, 1000)])
+@pytest.mark.parametrize(("length", "threshold", "tile_rows"), [(70, 0.95, 20), (3, 0.995, 12), (40, 0.9, 1000)])
 def test_groups_equal_those_of_all_pairs(session, length, threshold, tile_rows):
     vectors = clustered(length, 600)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
