@@ -25,7 +25,7 @@ from closebell.storage.scratch import keeps_only_result, materialise
 # Each task remembers the token counts of this many words, of up to this many letters.
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_LETTERS = 32
-_LENGTHS_PER_BAND = 4096
+_LENGTHS_PER_BAND = 64
 
 
 def token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
