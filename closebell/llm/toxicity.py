@@ -1,8 +1,9 @@
 """Toxicity as an ordinal severity, learned from labelled documents by cumulative-link regression.
 
-A text's features are the words and stems that it contains. Spark counts them over the examples and
-keeps those that are significantly more common in toxic ones. The regression is fitted on that bounded,
-sparse matrix, and then scores whole texts without a shuffle.
+A text's features are the words and stems that it uses at least once, twice or three times, which tells
+a passing mention from a tirade. Spark counts them over the examples and keeps those that are significantly
+more common in toxic ones. The regression is fitted on that bounded, sparse matrix, and then scores whole
+texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from closebell.llm.arrays import byte_runs, offsets_of, slices
 from closebell.llm.documents import packed, texts_of, unpacked
 from closebell.llm.ordinal import OrdinalModel, fit_ordinal
-from closebell.llm.words import STEM_MARK, Forms, forms_present, split_words
+from closebell.llm.words import STEM_MARK, Forms, form_counts, split_words
 from closebell.storage.scratch import materialise, temporary_scratch
 
 # The G statistic that a feature must reach: chance gives it once in a thousand.
@@ -29,6 +30,8 @@ _SIGNIFICANT = 10.83
 _MARKER_SHARE = 0.95
 # The distinct markers from which a toxic example is moderate, and severe.
 _MARKER_STEPS = (2, 4)
+# A form has one feature for each of these least numbers of uses.
+_USES = np.array([1, 2, 3], np.int32)
 
 
 @dataclass(frozen=True)
@@ -52,20 +55,43 @@ class TrainingRules:
     l2: float = 0.01
 
 
+@dataclass(frozen=True)
+class Features:
+    """A text has feature ``i`` if it uses the word or stem ``forms[i]`` at least ``uses[i]`` times."""
+
+    forms: pa.Array
+    uses: np.ndarray
+    stem_lengths: tuple[int, ...]
+
+    def take(self, places: np.ndarray) -> Features:
+        """The features at these places."""
+        return Features(self.forms.take(places), self.uses[places], self.stem_lengths)
+
+    def found_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text and a feature that it has, as two arrays in the order of the texts."""
+        known = self.forms.dictionary_encode()
+        numbers = np.full((len(known.dictionary), len(_USES)), -1)
+        numbers[known.indices.to_numpy(), np.searchsorted(_USES, self.uses)] = np.arange(len(self.uses))
+        words = split_words(texts)
+        forms = Forms.of(words, self.stem_lengths)
+        places = pc.index_in(forms.names, known.dictionary).fill_null(-1).to_numpy()[forms.places]
+        owners, found, counts = form_counts(words, places)
+        pair, level = np.nonzero((numbers[found] >= 0) & (counts[:, None] >= _USES))
+        return owners[pair], numbers[found[pair], level]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A fitted model, whose ``regression`` has one weight for each of the ``features``."""
 
-    features: pa.Array
+    features: Features
     regression: OrdinalModel
-    stem_lengths: tuple[int, ...]
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """Each text's expected ``severity``, its median ``grade``, and ``p_toxic``, the chance of a grade above 0."""
         scores = np.zeros(len(texts))
         for run in byte_runs(texts):
-            present = _known_features(texts[run], self.features, self.stem_lengths)
-            scores[run] = self.regression.scores(*present, run.stop - run.start)
+            scores[run] = self.regression.scores(*self.features.found_in(texts[run]), run.stop - run.start)
         grades, above = self.regression.grades, self.regression.exceedance(scores)
         chances = -np.diff(above, axis=1, prepend=1, append=0)
         columns = [chances @ grades, grades[(above >= 0.5).sum(axis=1)].astype(np.int32), chances @ (grades > 0)]
@@ -85,8 +111,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rules: TrainingRules = Tr
     with temporary_scratch():
         examples = materialise(_examples(docs, labels, rules.max_examples), "examples")
         chosen = _significant_features(examples, rules)
-        names = chosen["feature"].combine_chunks()
-        encoder = partial(_encode_examples, names, rules.stem_lengths)
+        known = Features(chosen["form"].combine_chunks(), chosen["uses"].to_numpy(), rules.stem_lengths)
+        encoder = partial(_encode_examples, known)
         matrix = examples.mapInArrow(encoder, "key BIGINT, grade INT, features ARRAY<INT>").toArrow().sort_by("key")
     lists, grades = matrix["features"].combine_chunks(), matrix["grade"].to_numpy()
     rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.int64)
@@ -94,13 +120,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rules: TrainingRules = Tr
         grades = np.zeros_like(grades)
     elif grades.max() == 1:
         share = chosen["toxic"].to_numpy() / chosen["n"].to_numpy()
-        markers = (share >= _MARKER_SHARE) & ~np.asarray(pc.ends_with(names, STEM_MARK))
+        markers = (share >= _MARKER_SHARE) & (known.uses == 1) & ~np.asarray(pc.ends_with(known.forms, STEM_MARK))
         grades = grades * (1 + np.digitize(np.bincount(rows, markers[features], len(grades)), _MARKER_STEPS))
-    fitted = fit_ordinal(rows, features, grades, len(names), rules.l1, rules.l2)
+    fitted = fit_ordinal(rows, features, grades, len(chosen), rules.l1, rules.l2)
     used = np.flatnonzero(fitted.weights)
-    return ToxicityModel(
-        names.take(used), OrdinalModel(fitted.weights[used], fitted.thresholds, fitted.grades), rules.stem_lengths
-    )
+    return ToxicityModel(known.take(used), OrdinalModel(fitted.weights[used], fitted.thresholds, fitted.grades))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_toxic: float = 0.5) -> DataFrame:
@@ -140,10 +164,11 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _significant_features(examples: DataFrame, rules: TrainingRules) -> pa.Table:
-    """Each chosen ``feature``, with the ``n`` examples that have it and how many of them are ``toxic``."""
+    """Each chosen ``form`` and its ``uses``, with the ``n`` examples that have it and how many are ``toxic``."""
     total, toxic = examples.select(F.count("*"), F.count_if(F.col("grade") > 0)).first()
-    counts = examples.mapInArrow(partial(_count_features, rules.stem_lengths), "feature STRING, n BIGINT, toxic BIGINT")
-    counts = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    counter = partial(_count_features, rules.stem_lengths)
+    counts = examples.mapInArrow(counter, "form STRING, uses INT, n BIGINT, toxic BIGINT")
+    counts = counts.groupBy("form", "uses").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     evidence = 2 * (
         _log_likelihood(F.col("toxic"), F.col("n"))
         + _log_likelihood(toxic - F.col("toxic"), total - F.col("n"))
@@ -152,7 +177,7 @@ def _significant_features(examples: DataFrame, rules: TrainingRules) -> pa.Table
     telling = counts.withColumn("evidence", evidence).where(
         f"toxic * {total} > n * {toxic} AND evidence >= {_SIGNIFICANT}"
     )
-    ranked = telling.orderBy(F.desc("evidence"), "feature").limit(rules.max_features).toArrow()
+    ranked = telling.orderBy(F.desc("evidence"), "form", "uses").limit(rules.max_features).toArrow()
     return ranked.slice(0, np.searchsorted(np.cumsum(ranked["n"].to_numpy()), rules.max_entries, "right"))
 
 
@@ -165,23 +190,18 @@ def _count_features(stem_lengths: tuple[int, ...], batches: Iterator[pa.RecordBa
     for batch in slices(batches, "text"):
         words = split_words(batch["text"])
         forms = Forms.of(words, stem_lengths)
-        owners, places = forms_present(words, forms.places)
-        toxic = np.bincount(places[batch["grade"].to_numpy()[owners] > 0], minlength=len(forms.names))
-        yield pa.record_batch({"feature": forms.names, "n": np.bincount(places), "toxic": toxic})
+        owners, places, counts = form_counts(words, forms.places)
+        is_toxic = batch["grade"].to_numpy()[owners] > 0
+        for uses in _USES:
+            enough = counts >= uses
+            n, toxic = (np.bincount(places[rows], minlength=len(forms.names)) for rows in (enough, enough & is_toxic))
+            columns = {"form": forms.names, "uses": np.full(len(n), uses), "n": n, "toxic": toxic}
+            yield pa.record_batch(columns).filter(n > 0)
 
 
-def _encode_examples(
-    names: pa.Array, stem_lengths: tuple[int, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encode_examples(known: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        owners, features = _known_features(batch["text"], names, stem_lengths)
+        owners, features = known.found_in(batch["text"])
         offsets = offsets_of(np.bincount(owners, minlength=len(batch))).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
         yield batch.select(["key", "grade"]).append_column("features", lists)
-
-
-def _known_features(texts: pa.Array, known: pa.Array, stem_lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text and a place in ``known``, as two arrays."""
-    words = split_words(texts)
-    forms = Forms.of(words, stem_lengths)
-    return forms_present(words, pc.index_in(forms.names, known).fill_null(-1).to_numpy()[forms.places])

@@ -96,6 +96,17 @@ def forms_present(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndar
     return _distinct_pairs(np.tile(owners, len(places))[forms >= 0], forms[forms >= 0])
 
 
+def form_counts(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of ``forms_present``, and for each how many of the text's words have that form."""
+    # A short word has the same stem at several lengths, and counts once for it.
+    places = np.sort(places, axis=0)
+    places[1:][places[1:] == places[:-1]] = -1
+    wanted = (places >= 0).any(axis=0)[words.codes]
+    forms = places[:, words.codes[wanted]]
+    pairs, counts = np.unique((words.owners()[wanted] << 32 | forms)[forms >= 0], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(left << 32 | right)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from closebell.llm.corpus import read_table
 from closebell.llm.ordinal import fit_ordinal
-from closebell.llm.toxicity import TrainingRules, remove_toxic, score_toxicity, train_toxicity
+from closebell.llm.toxicity import Features, TrainingRules, remove_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import keeps_clashing_columns, prose, rows_of, table
 
 LABELS = "doc_id BIGINT, grade INT"
@@ -34,6 +35,20 @@ def test_the_fit_recovers_shared_weights_and_thresholds():
     np.testing.assert_allclose(fitted.thresholds, thresholds, atol=0.1)
 
 
+def test_features_count_the_uses_of_words_and_stems():
+    features = Features(pa.array(["blorf", "blorf", "blor*", "ox*"]), np.array([1, 2, 3, 2]), (4, 5))
+    texts = pa.array(["blorf ox", None, "Blorf, blorf", "blorf blorfs blorp", "", "ox ox"])
+    assert sorted(zip(*features.found_in(texts), strict=True)) == [(0, 0), (2, 0), (2, 1), (3, 0), (3, 2), (5, 3)]
+
+
+def test_a_passing_mention_is_told_from_a_tirade(session):
+    docs = [(doc_id, " ".join([*prose(doc_id, 30, 200), *["blorf"] * (doc_id % 4)])) for doc_id in range(300)]
+    labels = [(doc_id, int(doc_id % 4 == 3)) for doc_id in range(200)]
+    fitted = train_toxicity(table(session, docs), table(session, labels, LABELS))
+    scored = score_toxicity(table(session, docs[200:]), fitted).collect()
+    assert sorted(row.doc_id for row in scored if row.toxic) == list(range(203, 300, 4))
+
+
 def test_held_out_documents_get_their_grade(session, model):
     scored = score_toxicity(table(session, DOCS[300:]), model).collect()
     assert sorted((row.doc_id, row.grade) for row in scored) == GRADED[300:]
