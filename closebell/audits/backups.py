@@ -1,4 +1,4 @@
-"""Checks on per-listing backup files, which are named after the days that they span."""
+"""Checks on backups. A per-listing backup file is named after the days that it spans."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_day
 from closebell.functions.numeric import positive_ratio
+from closebell.operators.key_filters import sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.union import union_all
 from closebell.sources.bar_files import parse_bar_files
 from closebell.sources.bars import deduplicate
-from closebell.sources.catalog import listings
-from closebell.sources.schemas import BAR_KEY
+from closebell.sources.schemas import BACKUP_KEY, BAR_KEY
 
 _PATH = "backup_save_path"
 
@@ -43,14 +43,22 @@ def audit_backups(audit_log: DataFrame, files: DataFrame) -> DataFrame:
 
 def measure_restatements(stored: DataFrame, audit_log: DataFrame, files: DataFrame) -> DataFrame:
     """Per logged backup file, how many of its closes differ from the store's now, and by what ratio."""
-    key = ["ticker_full", _PATH]
-    backups = audit_log.select(key).distinct().join(files, _PATH, "left_semi")
-    then = parse_bar_files(files.join(backups, _PATH), *key).selectExpr(*key, "date", "close AS old_close")
-    now = deduplicate(lookup(stored, listings(backups), "ticker_full", "left_semi"))
+    backups = audit_log.select(BACKUP_KEY).distinct().join(files, _PATH, "left_semi")
+    return compare_closes(stored, backups, parse_bar_files(files.join(backups, _PATH), *BACKUP_KEY))
+
+
+def compare_closes(stored: DataFrame, backups: DataFrame, saved: DataFrame) -> DataFrame:
+    """For each listing and path in ``backups``, how its ``saved`` bars compare with the stored ones.
+
+    ``matched`` counts the bars that the store still has and ``restated`` those whose close has changed.
+    The ratios are new over old closes. Listings without a backup are left out before any shuffle.
+    """
+    then = saved.selectExpr(*BACKUP_KEY, "date", "close AS old_close")
+    now = deduplicate(sieve(stored, backups, "ticker_full"))
     compared = (
         then.join(now.selectExpr(*BAR_KEY, "close", "true AS is_matched"), BAR_KEY, "left")
         .withColumn("ratio", positive_ratio("close", "old_close"))
-        .groupBy(key)
+        .groupBy(BACKUP_KEY)
         .agg(
             F.count("*").alias("backup_rows"),
             F.count("is_matched").alias("matched"),
@@ -60,4 +68,4 @@ def measure_restatements(stored: DataFrame, audit_log: DataFrame, files: DataFra
             F.max("ratio").alias("max_ratio"),
         )
     )
-    return backups.join(compared, key, "left").fillna({"backup_rows": 0, "matched": 0, "restated": 0})
+    return backups.join(compared, BACKUP_KEY, "left").fillna({"backup_rows": 0, "matched": 0, "restated": 0})

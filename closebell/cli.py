@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.ingest.backup import audit_folders, restore_folder
+from closebell.ingest.backup import audit_folders, folder_restatements, restore_folder
 from closebell.ingest.maintenance import fill_gaps
 from closebell.ingest.refresh import run_nightly
 from closebell.registry import named_queries
@@ -88,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("backfill", _backfill, store, inputs)
     command("audit-backups", _audit_backups, store, output)
+    command("restatements", _restatements, store, output)
     command("restore", _restore, store).add_argument("backup", help="a backup_save_path from the audit log")
     command("compact", _compact, store)
     command("query", _query, inputs, clock, output).add_argument("name", choices=named_queries(), metavar="name")
@@ -157,6 +158,11 @@ def _audit_backups(options: argparse.Namespace) -> None:
     _deliver(audit_folders(_store(options)), options)
 
 
+def _restatements(options: argparse.Namespace) -> None:
+    """Measure how far each history that the store backed up differs from what it holds now."""
+    _deliver(folder_restatements(_store(options)), options)
+
+
 def _restore(options: argparse.Namespace) -> None:
     """Put back, from one backup, the listings that have no bars now."""
     print(f"Restored {restore_folder(_store(options), options.backup).count()} bars")

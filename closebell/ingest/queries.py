@@ -105,6 +105,18 @@ def refresh_with_reload(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def reload_restatements(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """What reloading did to each restated history, measured against the backup that the same run wrote.
+
+    A dividend lowers all earlier closes by about one ratio. A wide spread of ratios, or few matched
+    bars, points to a faulty delivery and to a backup that is worth keeping.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = Store.working_copy(inputs)
+    refresh(store, *_run_inputs(inputs, settings), reload=True)
+    return backup.folder_restatements(store).drop("backup_save_path")
+
+
 def raw_answers_refresh(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The price table after a run whose only feed is the provider's saved CSV answers, each under its own header."""
     inputs = Inputs(spark, data_dir)

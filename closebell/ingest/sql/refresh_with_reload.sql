@@ -1,9 +1,6 @@
 WITH decisions AS MATERIALIZED $refresh_decisions,
-replacements AS MATERIALIZED (
-    SELECT DISTINCT * EXCLUDE (trade_day, landed_at)
-    FROM $normalised_feed SEMI JOIN (FROM decisions WHERE action = 'invalidate') USING (ticker_full)
-    WHERE trade_day BETWEEN DATE '2015-04-13' AND DATE '2025-04-11'
-), actions AS (
+replacements AS MATERIALIZED $replacement_bars,
+actions AS (
     SELECT ticker_full,
            CASE WHEN action <> 'invalidate' THEN action
                 WHEN ticker_full IN (SELECT ticker_full FROM replacements) THEN 'reload'

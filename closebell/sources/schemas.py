@@ -31,6 +31,7 @@ def columns(*leading: StructField, **named: DataType) -> StructType:
 
 
 BAR_KEY = ["ticker_full", "date"]
+BACKUP_KEY = ["ticker_full", "backup_save_path"]
 REQUEST_KEY = ["ticker_full", "start_date", "end_date"]
 
 BAR_VALUES = columns(

@@ -32,6 +32,8 @@ def test_a_store_through_its_life(spark, store, tmp_path, capsys):
 
     main(["audit-backups", *at_store, "--output", str(tmp_path / "audit")])
     assert values(spark.read.parquet(str(tmp_path / "audit")), "status") == ["ok"]
+    main(["restatements", *at_store, "--output", str(tmp_path / "restatements")])
+    assert values(spark.read.parquet(str(tmp_path / "restatements")), "median_ratio") == [1]
     main(["snapshot", *at_store, *CLOCK, "--output", str(tmp_path / "snapshot")])
     assert values(spark.read.parquet(str(tmp_path / "snapshot")), "ticker") == ["A", "PAYS"]
     main(["backfill", *at_store, "--inputs", str(tmp_path)])

@@ -139,6 +139,17 @@ def test_the_audit_of_the_stores_own_backups_finds_every_fault(spark, store):
     assert values(backup.audit_folders(store), "status", "ticker_full") == names
 
 
+def test_each_of_the_stores_own_backups_is_compared_with_the_present_history(spark, store):
+    days = ["2025-01-01", "2025-01-02", "2025-01-03"]
+    unfinished = [bar("A", days[0], 7.0, volume=1), bar("A", None)]
+    for closes in ([100.0, 100.0, 100.0], [50.0, 100.0]):
+        history = [bar("A", day, close) for day, close in zip(days, closes, strict=False)]
+        store.prices.replace(frame(spark, history + unfinished, schemas.BARS))
+        backup.back_up(store, store.prices.read(), PINNED.run_time)
+    report = backup.folder_restatements(store).orderBy("backup_save_path").drop("backup_save_path")
+    assert report.collect() == [("A", 3, 2, 1, 0.5, 0.75, 1), ("A", 2, 2, 0, 1, 1, 1)]
+
+
 def test_splits_restate_a_history_only_if_the_settings_say_so(spark, tmp_path):
     tables = {
         "historical_prices": [bar("A", "2025-04-09")],
