@@ -183,6 +183,14 @@ def test_a_short_backup_stops_the_run_before_anything_is_lost(store, run_inputs,
     assert (store.prices.version(), store.audit_log.read().count()) == (1, 0)
 
 
+def test_after_a_failed_run_the_views_show_the_previous_prices(spark, store, run_inputs, monkeypatch):
+    write_whole = backup.write_backup
+    monkeypatch.setattr(backup, "write_backup", lambda bars, path: write_whole(bars.limit(1), path))
+    with pytest.raises(backup.BackupError):
+        run_nightly(store, *run_inputs)
+    assert values(spark.table("total_return"), "ticker") == ["PAYS", "REPAYS"]
+
+
 def test_a_rewrite_without_backup_logs_nothing_and_can_be_repeated(store, run_inputs):
     refresh(store, *run_inputs, rewrite_all=True, skip_backup=True)
     once = store.bars()
