@@ -7,6 +7,9 @@
 4. Each of these is verified, shingle by shingle, against the passages that it was paired with.
 5. A passage that collides under every function, yet resembles none of those, is assembled from common
    parts. Such passages are compared by their whole content, so no verbatim repeat is ever missed.
+6. A candidate that is still not cut whole may resemble any other holder of its signatures. Alike passages
+   share one of their few rarest shingles, so it meets the holders through those. They come in ever larger
+   lots, until it has nothing left to lose or has met them all.
 """
 
 from __future__ import annotations
@@ -35,10 +38,18 @@ _BLOCK = 64
 # Whether a window shares its signature with others in the slice of documents that made it.
 _ALONE, _FIRST, _LATER = range(3)
 _EXCERPT_BYTES_AT_ONCE = 1 << 18
+_PASSAGE_PAIRS_AT_ONCE = 1 << 13
+# About how many holders of a shingle make the first lot, and how much larger each further lot is.
+_FIRST_LOT, _LOT_GROWTH = 8, 32
+# A row per shingle is several times the size of the text, so only a part of them is shuffled at a time.
+_WAVES = 2
 
 _WINDOWS = "signature BIGINT, doc_id BIGINT, centre INT, first INT, last INT, function BYTE, fused BOOLEAN, role BYTE"
-_REQUEST = "start INT, source_id BIGINT, source_start INT, candidates BIGINT, unanimous BIGINT"
 _OUTCOMES = f"{DOCUMENT}, start BIGINT, stop BIGINT, source_id BIGINT, content BIGINT"
+_SHINGLES = "shingle BIGINT, block BIGINT, doc_id BIGINT, place INT"
+_RAREST = "shingle BIGINT, block BIGINT, doc_id BIGINT, held BIGINT, open BIGINT, turn BIGINT"
+_MATCHES = f"{_OUTCOMES}, block BIGINT, settled BIGINT"
+_FOLLOWS = "doc_id != source_id OR centre != origin OR fused"
 
 
 @dataclass(frozen=True)
@@ -86,12 +97,11 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     take no part. Nothing is a repeat of its own id, be that the same text or a repeated row.
     """
     texts = texts_of(docs).withColumn("doc_id", F.col("document.doc_id")).where("doc_id IS NOT NULL")
-    blocks = materialise(_candidate_blocks(_collisions(texts, rules), rules), "candidates")
-    outcomes = materialise(_with_words(blocks, texts, rules).mapInArrow(partial(_verify, rules), _OUTCOMES), "outcomes")
-    unsettled = outcomes.where("content IS NOT NULL").drop("source_id")
-    firsts = unsettled.groupBy("content").agg(F.min("document.doc_id").alias("source_id"))
-    verbatim = lookup(unsettled, firsts, "content").where("source_id < document.doc_id")
-    stretches = _merged(union_all(outcomes.where("content IS NULL"), verbatim))
+    first_pass = _first_pass(texts, rules)
+    found = first_pass.where("block IS NULL").select("document", "start", "stop", "source_id")
+    holders = _with_shared_shingles(first_pass.where("block IS NOT NULL").drop("stop", "source_id"), rules)
+    further = _further_spans(holders, rules)
+    stretches = _merged(union_all(found, *further))
     return stretches.where(F.col("stop") - F.col("start") >= rules.min_words)
 
 
@@ -120,8 +130,23 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     )
 
 
+@keeps_only_result
+def _first_pass(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stretches that first windows and equal content reveal, and each ``block`` of the ``_holders`` left to try."""
+    windows = _collisions(texts, rules)
+    blocks = materialise(_candidate_blocks(windows.where(_FOLLOWS), rules), "candidates")
+    excerpts = _with_words(union_all(blocks, _source_places(blocks), fill_missing=True), texts, rules)
+    excerpts = materialise(excerpts, "excerpts")
+    outcomes = materialise(_with_source_words(excerpts).mapInArrow(partial(_verify, rules), _OUTCOMES), "outcomes")
+    unsettled = outcomes.where("content IS NOT NULL").drop("source_id")
+    firsts = unsettled.groupBy("content").agg(F.min("document.doc_id").alias("source_id"))
+    verbatim = lookup(unsettled, firsts, "content").where("source_id < document.doc_id")
+    found = materialise(_merged(union_all(outcomes.where("content IS NULL"), verbatim)), "stretches")
+    return union_all(found, _holders(windows, excerpts, found, texts, rules), fill_missing=True)
+
+
 def _collisions(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window that is not the first with its signature, with the ``source_id`` and ``shift`` of the first.
+    """Each window that shares its signature, with the ``source_id`` and ``shift`` of the first.
 
     A slice sends only one window to meet the others of its signature. The rest are scattered, and
     learn the outcome from a join that Spark can split. Fused windows cannot be aligned reliably, so
@@ -135,15 +160,15 @@ def _collisions(texts: DataFrame, rules: PassageRules) -> DataFrame:
         {
             "source_id": F.first("doc_id").over(whole),
             "origin": F.first("centre").over(whole),
-            "fused": F.bool_or("fused").over(whole) & ((F.count("*").over(whole) > 1) | (F.col("role") != _ALONE)),
+            "fused": F.bool_or("fused").over(whole),
+            "shared": (F.count("*").over(whole) > 1) | (F.col("role") != _ALONE),
         }
     )
-    follows = F.expr("doc_id != source_id OR centre != origin OR fused")
-    shared = materialise(met.where(follows | (F.col("role") != _ALONE)).drop("salt"), "windows")
+    shared = materialise(met.where("shared").drop("salt", "shared"), "windows")
     firsts = shared.where(F.col("role") == _FIRST).select("signature", "source_id", "origin").distinct()
     scattered = lookup(shared.where(F.col("role") == _LATER).drop("source_id", "origin"), firsts, "signature")
     paired = union_all(shared.where(F.col("role") != _LATER), scattered)
-    return paired.where(follows).withColumn("shift", F.col("origin") - F.col("centre"))
+    return paired.withColumn("shift", F.col("origin") - F.col("centre"))
 
 
 def _windows(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,20 +220,11 @@ def _candidate_blocks(collisions: DataFrame, rules: PassageRules) -> DataFrame:
     ``candidates`` marks the passages that enough functions agree on, and ``unanimous`` those that all do;
     each of these is marked once, where the first function sends it.
     """
-    starts = F.expr(f"sequence(first - first % {_BLOCK}, last, {_BLOCK})")
-    interval = F.expr(
-        "shiftleft(-1L, greatest(first - start, 0))"
-        f" & shiftrightunsigned(-1L, greatest(start + {_BLOCK - 1} - last, 0))"
-    )
     under = [f"under_{function}" for function in range(rules.hash_functions)]
     alignments = (
-        collisions.withColumn("start", F.explode(starts))
-        .withColumn("interval", interval)
+        _in_blocks(collisions)
         .groupBy("doc_id", "start", "source_id", "shift")
-        .agg(
-            F.bit_or("interval").alias("aligned"),
-            *(F.expr(f"bit_or(IF(function = {n}, `interval`, 0)) AS {name}") for n, name in enumerate(under)),
-        )
+        .agg(F.bit_or("interval").alias("aligned"), *_by_function(under))
     )
     in_block = Window.partitionBy("doc_id", "start")
     united = alignments.withColumn("sent", F.col(under[0])).withColumns(
@@ -225,6 +241,24 @@ def _candidate_blocks(collisions: DataFrame, rules: PassageRules) -> DataFrame:
     ).where("candidates != 0 OR unanimous != 0")
 
 
+def _in_blocks(windows: DataFrame) -> DataFrame:
+    """Each window once for every block that it reaches, with the block's ``start`` and its ``interval`` there."""
+    starts = F.expr(f"sequence(first - first % {_BLOCK}, last, {_BLOCK})")
+    return windows.withColumn("start", F.explode(starts)).withColumn("interval", _mask("first - start", "last - start"))
+
+
+def _mask(first: str, last: str) -> Column:
+    """The bits from ``first`` to ``last``, either of which may lie outside the block."""
+    return F.expr(
+        f"IF({first} >= {_BLOCK} OR {last} < 0, 0L, shiftleft(-1L, int(greatest({first}, 0)))"
+        f" & shiftrightunsigned(-1L, int(greatest({_BLOCK - 1} - ({last}), 0))))"
+    )
+
+
+def _by_function(names: list[str]) -> list[Column]:
+    return [F.expr(f"bit_or(IF(function = {n}, `interval`, 0)) AS {name}") for n, name in enumerate(names)]
+
+
 def _set_in_at_least(count: int, masks: list[str]) -> Column:
     """The bits that are set in ``count`` or more of the masks. ``seen[n]`` holds those set in ``n`` so far."""
     none_yet = f"array_prepend(array_repeat(0L, {count}), -1L)"
@@ -232,21 +266,27 @@ def _set_in_at_least(count: int, masks: list[str]) -> Column:
     return F.expr(f"aggregate(array({', '.join(masks)}), {none_yet}, (seen, mask) -> {step})[{count}]")
 
 
-def _with_words(blocks: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Add the hashed ``words`` of each block and the ``source_words`` opposite them.
+def _source_places(blocks: DataFrame) -> DataFrame:
+    """The places opposite the blocks.
 
     A source is asked once for each place in it, so its requests are bounded by its length, however
     many documents repeat it.
     """
-    places = blocks.where("candidates != 0").selectExpr("source_id AS doc_id", "source_start AS start").distinct()
-    request = F.struct("start", "source_id", "source_start", "candidates", "unanimous")
-    requests = union_all(blocks, places, fill_missing=True).groupBy("doc_id").agg(
-        F.collect_list(request).alias("asked")
-    )
-    excerpts = lookup(texts, requests, "doc_id").mapInArrow(
-        partial(_excerpts, rules), f"{DOCUMENT}, {_REQUEST}, words BINARY"
+    return blocks.where("candidates != 0").selectExpr("source_id AS doc_id", "source_start AS start").distinct()
+
+
+def _with_words(blocks: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each block with its ``document`` in place of the ``doc_id``, and with its hashed ``words``."""
+    request = blocks.drop("doc_id")
+    requests = blocks.groupBy("doc_id").agg(F.collect_list(F.struct(*request.columns)).alias("asked"))
+    fields = ", ".join(map(" ".join, request.dtypes))
+    return lookup(texts, requests, "doc_id").mapInArrow(
+        partial(_excerpts, rules), f"{DOCUMENT}, {fields}, words BINARY"
     )
-    excerpts = materialise(excerpts, "excerpts")
+
+
+def _with_source_words(excerpts: DataFrame) -> DataFrame:
+    """Each block with the ``source_words`` opposite it."""
     sources = excerpts.where("source_id IS NULL").selectExpr(
         "document.doc_id AS source_id", "start AS source_start", "words AS source_words"
     )
@@ -293,6 +333,200 @@ def _verify(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield _outcomes(batch, row, first, first + rules.min_words, pa.array(content.ravel().view(np.int64)))
 
 
+def _holders(
+    windows: DataFrame, excerpts: DataFrame, found: DataFrame, texts: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The blocks with passages, marked in ``held``, that have enough signatures of candidates not yet cut whole."""
+    keys = ["document", "start"]
+    cuts = materialise(_cut_masks(found, rules), "cuts")
+    uncut = (
+        excerpts.where("candidates != 0")
+        .join(cuts, keys, "left")
+        .selectExpr("document.doc_id", "start", "candidates & ~coalesce(cut_whole, 0) AS open")
+        .where("open != 0")
+        .groupBy("doc_id", "start")
+        .agg(F.bit_or("open").alias("open"))
+    )
+    asking = _in_blocks(windows.where("source_id < doc_id")).join(uncut, ["doc_id", "start"])
+    wanted = materialise(asking.where("(`interval` & open) != 0").select("signature").distinct(), "signatures")
+    under = [f"under_{function}" for function in range(rules.hash_functions)]
+    held = (
+        _in_blocks(lookup(windows, wanted, "signature", "left_semi"))
+        .groupBy("doc_id", "start")
+        .agg(*_by_function(under))
+        .select("doc_id", "start", _set_in_at_least(rules.min_collisions, under).alias("held"))
+        .where("held != 0")
+    )
+    blocks = _with_words(materialise(held, "held"), texts, rules).distinct().withColumn("block", F.xxhash64(*keys))
+    return blocks.join(cuts.drop("cut_whole"), keys, "left").fillna(0, ["cut", "cut_next"])
+
+
+@keeps_only_result
+def _with_shared_shingles(blocks: DataFrame, rules: PassageRules) -> DataFrame:
+    """The blocks that have enough shingles in common with those of other documents.
+
+    ``shared`` lists the ``place`` of each, its ``uses`` in all, and whether one of them is ``earlier``.
+    A common line amid a text's own words has too few, and drops out before anything is paired.
+    """
+
+    def shingles_of(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(partial(_held_shingles, rules), _SHINGLES)
+
+    def sharing(some: DataFrame) -> DataFrame:
+        listed = F.expr("collect_list(struct(place, uses, first_id < doc_id AS earlier)) AS shared")
+        shared = lookup(shingles_of(some), uses, "shingle").groupBy("block").agg(listed)
+        return materialise(shared.where(F.size("shared") >= rules.min_shared), "shared")
+
+    uses = shingles_of(blocks).groupBy("shingle").agg(
+        F.count("*").alias("uses"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    )
+    uses = materialise(uses.where("first_id < last_id").drop("last_id"), "uses")
+    waves = [sharing(blocks.where(F.pmod("block", _WAVES) == wave)) for wave in range(_WAVES)]
+    return blocks.join(union_all(*waves), "block")
+
+
+def _cut_masks(found: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each block, the words that are ``cut`` in it and in the next one, and the passages that are ``cut_whole``."""
+    starts = f"explode(sequence(greatest(first - first % {_BLOCK} - {_BLOCK}, 0), last, {_BLOCK})) AS start"
+    return (
+        found.selectExpr("document", "int(start) AS first", "int(stop - 1) AS last")
+        .selectExpr("*", starts)
+        .groupBy("document", "start")
+        .agg(
+            F.bit_or(_mask("first - start", "last - start")).alias("cut"),
+            F.bit_or(_mask(f"first - start - {_BLOCK}", f"last - start - {_BLOCK}")).alias("cut_next"),
+            F.bit_or(_mask("first - start", f"last - start - {rules.min_words - 1}")).alias("cut_whole"),
+        )
+    )
+
+
+def _held_shingles(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "words", 4 * _EXCERPT_BYTES_AT_ONCE):
+        shingles = run_hashes(_word_matrix(batch["words"], rules), rules.shingle_words)
+        held = np.pad(_bits(batch["held"]), [(0, 0), (rules.width - 1, rules.width - 1)])
+        row, place = np.nonzero(_sliding_sums(held, rules.width))
+        yield _shingle_rows(batch, row, shingles[row, place], place=place.astype(np.int32))
+
+
+def _shingle_rows(blocks: pa.RecordBatch, row: np.ndarray, shingles: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    owners = {"block": blocks["block"].take(row), "doc_id": blocks["document"].field("doc_id").take(row)}
+    return pa.record_batch({"shingle": shingles.view(np.int64)} | owners | more)
+
+
+def _further_spans(holders: DataFrame, rules: PassageRules) -> Iterator[DataFrame]:
+    """The spans that open passages share with alike passages of earlier holders, one table for each lot."""
+    rarest = materialise(holders.mapInArrow(partial(_rarest_shingles, rules), _RAREST), "rarest")
+    asking = rarest.where("open != 0").select("shingle", "block", "doc_id", "open")
+    offered = rarest.selectExpr("shingle", "block AS source_block", "doc_id AS source_id", "held", "turn")
+    own = holders.withColumn("seen", F.expr("filter(shared, shingle -> shingle.earlier).place")).drop("shared", "held")
+    sources = holders.selectExpr("block AS source_block", "words AS source_words")
+    low, high, last_turn = 0, _FIRST_LOT, rarest.agg(F.max("turn")).first()[0]
+    while not asking.isEmpty():
+        lot = offered.where(F.col("turn").between(low, high - 1))
+        pairs = (
+            lookup(asking, lot, "shingle")
+            .where("source_id < doc_id")
+            .groupBy("block", "source_block", "source_id")
+            .agg(F.bit_or("open").alias("open"), F.bit_or("held").alias("held"))
+        )
+        pairs = lookup(lookup(pairs, sources, "source_block"), own, "block")
+        matches = materialise(pairs.mapInArrow(partial(_match, rules), _MATCHES), "matches")
+        yield matches.select("document", "start", "stop", "source_id")
+        if high > last_turn:
+            return
+        settled = matches.groupBy("block").agg(F.bit_or("settled").alias("settled"))
+        asking = lookup(asking, settled, "block", "left").withColumn("open", F.expr("open & ~coalesce(settled, 0)"))
+        asking = materialise(asking.where("open != 0").drop("settled"), "asking")
+        low, high = high, high * _LOT_GROWTH
+
+
+def _rarest_shingles(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shared shingle with the ``held`` and the ``open`` passages that have it among their rarest.
+
+    A passage takes one more of them than it may fail to share, so two alike ones always have one in
+    common. ``turn`` deals a shingle's holders evenly over the number of its uses.
+    """
+    spare = rules.width - rules.min_shared
+    offsets = np.arange(_BLOCK + rules.width - 1)[:, None] - np.arange(_BLOCK)
+    inside = (offsets >= 0) & (offsets < rules.width)
+    for batch in slices(batches, "words", _EXCERPT_BYTES_AT_ONCE):
+        shingles = run_hashes(_word_matrix(batch["words"], rules), rules.shingle_words)
+        shared = batch["shared"].flatten()
+        at = np.repeat(np.arange(len(batch)), batch["shared"].value_lengths()), shared.field("place").to_numpy()
+        uses, seen = np.zeros(shingles.shape, np.int64), np.zeros(shingles.shape, np.bool_)
+        uses[at], seen[at] = np.asarray(shared.field("uses")), np.asarray(shared.field("earlier"))
+
+        ranks = np.lexsort((shingles, uses)).argsort(axis=1).astype(np.int32)
+        limits = np.partition(sliding_window_view(ranks, rules.width, axis=1), spare, axis=2)[:, :, spare]
+        possible = _bits(batch["held"]) & (_sliding_sums(uses > 0, rules.width) >= rules.min_shared)
+        held = _masks((ranks[:, :, None] <= limits[:, None, :]) & inside) & _masks(possible)[:, None]
+        still_open = np.where(seen, held & _masks(_may_lose_more(seen, _cut_words(batch), rules))[:, None], 0)
+        row, place = at = np.nonzero((held != 0) & (uses > 0))
+        turn = ((batch["block"].to_numpy()[row] & 0xFFFFFFFF) / 2**32 * uses[at]).astype(np.int64)
+        yield _shingle_rows(batch, row, shingles[row, place], held=held[at], open=still_open[at], turn=turn)
+
+
+def _may_lose_more(seen: np.ndarray, cut: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The passages with enough shingles ``seen`` earlier, and an uncut word from the first of these to the last."""
+    passages = sliding_window_view(seen, rules.width, axis=1)
+    first = np.arange(_BLOCK) + passages.argmax(axis=2)
+    stop = np.arange(_BLOCK) + rules.min_words - passages[:, :, ::-1].argmax(axis=2)
+    uncut = np.pad(np.cumsum(~cut, axis=1), [(0, 0), (1, 0)])
+    enough = _sliding_sums(seen, rules.width) >= rules.min_shared
+    return enough & (np.take_along_axis(uncut, stop, 1) > np.take_along_axis(uncut, first, 1))
+
+
+def _cut_words(blocks: pa.RecordBatch) -> np.ndarray:
+    """Which of each block's ``words`` are known to be cut."""
+    length = len(blocks["words"][0].as_py()) // 4
+    return np.pad(np.hstack([_bits(blocks["cut"]), _bits(blocks["cut_next"])]), [(0, 0), (0, length)])[:, :length]
+
+
+def _match(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare every open passage of a block with every held one of a source, and say which are then ``settled``."""
+    for batch in slices(batches, "words", _EXCERPT_BYTES_AT_ONCE // 4):
+        own = run_hashes(_word_matrix(batch["words"], rules), rules.shingle_words)
+        source = run_hashes(_word_matrix(batch["source_words"], rules), rules.shingle_words)
+        lost = _alike_words(own, source, _bits(batch["open"]), batch["held"].to_numpy(), rules)
+        seen = np.zeros(own.shape, np.bool_)
+        seen[np.repeat(np.arange(len(batch)), batch["seen"].value_lengths()), batch["seen"].flatten().to_numpy()] = True
+        settled = ~_masks(_may_lose_more(seen, _cut_words(batch) | lost, rules))
+        rows, edges = np.nonzero(np.diff(lost, axis=1, prepend=False, append=False))
+        row = rows[::2]
+        spans = _outcomes(batch, row, edges[::2], edges[1::2], pa.nulls(len(row), pa.int64()))
+        yield spans.append_column("block", batch["block"].take(row)).append_column("settled", pa.array(settled[row]))
+
+
+def _alike_words(
+    own: np.ndarray, source: np.ndarray, asked: np.ndarray, held: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """The words from the first to the last shingle that an ``asked`` passage shares with an alike ``held`` one."""
+    offsets = np.arange(own.shape[1])[:, None] - np.arange(_BLOCK)
+    reached = _masks((offsets >= 0) & (offsets < rules.width))
+    equal = own[:, :, None] == source[:, None, :]
+    row, place, opposite = np.unravel_index(np.flatnonzero(equal), equal.shape)
+    holding = np.zeros(own.shape, "<i8")
+    np.bitwise_or.at(holding, (row, place), reached[opposite] & held[row])
+    in_passage = np.unpackbits(holding[:, :, None].view(np.uint8), axis=2, bitorder="little")
+    totals = np.pad(np.cumsum(in_passage, axis=1, dtype=np.min_scalar_type(own.shape[1])), [(0, 0), (1, 0), (0, 0)])
+    enough = (totals[:, rules.width :] - totals[:, : -rules.width] >= rules.min_shared) & asked[:, :, None]
+
+    # These counts are too high only where one shingle of the source stands for several of the block.
+    overcounted = (np.bincount(row * own.shape[1] + opposite, minlength=own.size).reshape(own.shape) > 1).any(axis=1)
+    passages, opposites, flags = (sliding_window_view(side, rules.width, axis=1) for side in (own, source, in_passage))
+    reach = np.zeros((len(own), _BLOCK + rules.min_words - 1), np.int64)
+    pairs = np.flatnonzero(enough)
+    for some in np.array_split(pairs, len(pairs) // _PASSAGE_PAIRS_AT_ONCE + 1):
+        row, start, other = np.unravel_index(some, enough.shape)
+        alike, doubtful = np.ones(len(row), np.bool_), overcounted[row]
+        sides = passages[row[doubtful], start[doubtful]], opposites[row[doubtful], other[doubtful]]
+        alike[doubtful] = _shared_counts(*sides) >= rules.min_shared
+        row, start, shared = row[alike], start[alike], flags[row[alike], start[alike], other[alike]]
+        stop = start + rules.min_words - shared[:, ::-1].argmax(axis=1)
+        np.maximum.at(reach, (row, start + shared.argmax(axis=1)), stop)
+    return np.maximum.accumulate(reach, axis=1) > np.arange(reach.shape[1])
+
+
 def _outcomes(
     blocks: pa.RecordBatch, row: np.ndarray, first: np.ndarray, stop: np.ndarray, content: pa.Array
 ) -> pa.RecordBatch:
@@ -310,6 +544,10 @@ def _bits(masks: pa.Array) -> np.ndarray:
     return (masks.to_numpy()[:, None] >> np.arange(_BLOCK) & 1).astype(np.bool_)
 
 
+def _masks(bits: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.packbits(bits, axis=-1, bitorder="little")).view("<i8")[..., 0]
+
+
 def _sliding_sums(flags: np.ndarray, width: int) -> np.ndarray:
     totals = np.pad(np.cumsum(flags, axis=1, dtype=np.int32), [(0, 0), (1, 0)])
     return totals[:, width:] - totals[:, :-width]

@@ -6,12 +6,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from closebell.llm.arrays import offsets_of
-from closebell.llm.compact_windows import compact_windows
+from closebell.llm.compact_windows import compact_windows, run_hashes, scrambled, word_hashes
 from closebell.llm.passages import PassageRules, remove_repeated_passages, repeated_passages
 from tests.llm.corpora import keeps_clashing_columns, prose, table
 
@@ -109,6 +110,51 @@ def test_every_verbatim_repeat_is_found_among_common_lines_and_nothing_unlike(se
     assert sum(map(len, found.values())) > 500
 
 
+def edit_chains():
+    """Made-up texts, each one word away from the one before it."""
+    chance, corpus = random.Random(2), []
+    for chain, (length, edits) in enumerate([*12 * [(50, 3)], (140, 8), (52, 30)]):
+        words = prose(f"chain {chain}", length)
+        for edit in range(edits):
+            corpus.append(list(words))
+            words[chance.randrange(5, length - 5)] = f"edit{edit}"
+    return corpus, PassageRules()
+
+
+def common_lines():
+    chance, lines = random.Random(3), [prose(line, 5 + line % 4) for line in range(7)]
+    return [sum(chance.choices(lines, k=10), []) for _ in range(30)], PassageRules(min_words=20, shingle_words=3)
+
+
+@pytest.mark.parametrize("make", [edit_chains, common_lines])
+def test_near_repeats_are_found_whichever_document_leads_their_signatures(session, make):
+    corpus, rules = make()
+    found = defaultdict(set)
+    for row in repeated_passages(table(session, enumerate(map(" ".join, corpus))), rules).collect():
+        found[row.document.doc_id].update(range(row.start, row.stop))
+
+    earlier, due, missed = [], 0, 0
+    for doc_id, words in enumerate(corpus):
+        shingles = run_hashes(word_hashes(pa.array([" ".join(words)]))[0], rules.shingle_words)
+        passages, colliding, alike = [], set(), set()
+        for start in range(len(words) - rules.min_words + 1):
+            own = shingles[start : start + rules.width]
+            counts, least = Counter(own.tolist()), {int(scrambled(own, n).min()) for n in range(rules.hash_functions)}
+            passages.append((counts, least))
+            for other, other_least in earlier:
+                if not counts.keys().isdisjoint(other) and (counts & other).total() >= rules.min_shared:
+                    alike.update(range(start, start + rules.min_words))
+                    if len(least & other_least) >= rules.min_collisions:
+                        shared = [start + place for place, shingle in enumerate(own.tolist()) if shingle in other]
+                        colliding.update(range(shared[0], shared[-1] + rules.shingle_words))
+        runs = (set(range(start, start + rules.min_words)) for start in colliding)
+        expected = set().union(*(run for run in runs if run <= colliding))
+        assert found[doc_id] <= alike
+        due, missed = due + len(expected), missed + len(expected - found[doc_id])
+        earlier += passages
+    assert due > 500 and missed == 0, f"{missed} of {due} words were missed"
+
+
 def test_no_documents_give_no_rows(session):
     assert remove_repeated_passages(table(session, [])).collect() == []
 
