@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from closebell.llm.arrays import byte_runs, slices
-from closebell.llm.documents import DOCUMENT, packed, unpacked
+from closebell.llm.documents import packed, unpacked
 from closebell.llm.personal_data import HINT, Span, entity_name, listed_pattern, mentions
 from closebell.llm.words import Forms, forms_present, split_words, word_spans
 from closebell.operators.key_filters import sieve
@@ -35,6 +35,7 @@ REMOVED = "[REMOVED]"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _OUTCOME = pa.struct({"text": pa.string(), "spans": _SPANS})
+_PAIR = ["entity", "term"]
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,6 @@ class SanitisationRules:
 
     Attributes:
         max_disclosure: the share of an entity's information from which a term is unsafe.
-        context_words: how many words on each side of a mention co-occur with it.
         min_texts: the distinct texts in which a pair must co-occur to count. In a single text, or its
             copies, every rare word would seem to identify the entity.
         stem_letters: the letters that a generalised term keeps.
@@ -51,7 +51,6 @@ class SanitisationRules:
     """
 
     max_disclosure: float = 0.8
-    context_words: int = 10
     min_texts: int = 3
     stem_letters: int = 3
     listed: tuple[str, ...] = ()
@@ -60,8 +59,8 @@ class SanitisationRules:
 def sanitise(docs: DataFrame, rules: SanitisationRules = SanitisationRules()) -> DataFrame:
     """Every row with a sanitised ``text``, and the ``spans`` of the original text that were replaced.
 
-    Entities become ``[EMAIL]``, ``[IP]``, ``[CARD]``, ``[PHONE]`` or ``[LISTED]``. A term that stands
-    near an entity and discloses it is replaced throughout that document; its spans have the kind
+    Entities become ``[EMAIL]``, ``[IP]``, ``[CARD]``, ``[PHONE]`` or ``[LISTED]``. A term that discloses
+    an entity is replaced throughout every document that mentions the entity; its spans have the kind
     ``term`` and come last. Documents that mention no entity are never changed, nor shuffled.
 
     Null and empty texts stay as they are, with no spans, and long ones are searched whole. Ids play no
@@ -104,9 +103,10 @@ def _sanitised(docs: DataFrame, rules: SanitisationRules) -> DataFrame:
     flagged = flagged.withColumn("text", F.col("row.text").cast("string"))
     contexts = _contexts(flagged, rules)
     unsafe = _disclosures(docs, contexts, rules).where(F.col("disclosure") >= rules.max_disclosure)
-    per_document = (
-        lookup(contexts, unsafe, ["entity", "term"], "left_semi")
-        .groupBy("document")
+    unsafe = materialise(unsafe.select(_PAIR), "unsafe")
+    per_text = (
+        lookup(sieve(_pairs(contexts), unsafe, _PAIR), unsafe, _PAIR, "left_semi")
+        .groupBy("text_hash")
         .agg(F.collect_set("term").alias("unsafe"))
     )
 
@@ -116,31 +116,51 @@ def _sanitised(docs: DataFrame, rules: SanitisationRules) -> DataFrame:
 
     outcome = F.arrow_udf(rewrite, from_arrow_type(_OUTCOME))("text", "mentions", "unsafe")
     blanked = F.col("row").withField("text", F.lit(None).cast("string"))
-    rows = lookup(flagged, materialise(per_document, "terms"), "document", "left")
+    rows = lookup(flagged.select("*", "document.text_hash"), materialise(per_text, "terms"), "text_hash", "left")
     return rows.select(blanked.alias("row"), outcome.alias("outcome"))
 
 
+@keeps_only_result
 def _contexts(flagged: DataFrame, rules: SanitisationRules) -> DataFrame:
-    """Each row's distinct pairs of an ``entity`` and a ``term`` near it, and the entity alone with a null term."""
-    pairs = flagged.select("document", "text", "mentions").mapInArrow(
-        partial(_context_pairs, rules), f"{DOCUMENT}, entity STRING, term STRING"
+    """Each distinct text with its number of ``copies``, its hashed ``entities`` and all its distinct ``terms``.
+
+    An entity in fewer than ``rules.min_texts`` texts can be in no pair that counts, and is left out.
+    """
+    rows = flagged.select("document.text_hash", "text", "mentions").mapInArrow(
+        partial(_entities_and_terms, rules), "text_hash BIGINT, entities ARRAY<STRING>, terms STRING"
+    )
+    texts = rows.groupBy("text_hash").agg(
+        F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms")
     )
-    return materialise(pairs.withColumn("entity", F.xxhash64("entity")), "contexts")
+    texts = materialise(texts, "texts")
+    mentioned = texts.select("text_hash", F.explode(F.transform("entities", lambda e: F.xxhash64(e))).alias("entity"))
+    recurring = mentioned.groupBy("entity").count().where(F.col("count") >= rules.min_texts)
+    entities = lookup(mentioned, recurring, "entity", "left_semi").groupBy("text_hash").agg(
+        F.collect_list("entity").alias("entities")
+    )
+    return texts.drop("entities").join(materialise(entities, "entities"), "text_hash")
+
+
+def _pairs(contexts: DataFrame) -> DataFrame:
+    """Each text's pairs of an ``entity`` and a ``term``, which are far more than its words and so are never stored."""
+    terms = contexts.select("text_hash", "copies", "entities", F.explode(F.split("terms", " ")).alias("term"))
+    return terms.select("text_hash", "copies", F.explode("entities").alias("entity"), "term")
 
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, rules: SanitisationRules) -> DataFrame:
     total = F.lit(float(docs.count()))
-    entities = contexts.where("term IS NULL").groupBy("entity").agg(F.count("*").alias("with_entity"))
+    mentioned = contexts.select("copies", F.explode("entities").alias("entity"))
+    entities = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     pairs = (
-        contexts.where("term IS NOT NULL")
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("document.text_hash").alias("texts"))
+        _pairs(contexts)
+        .groupBy(_PAIR)
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= rules.min_texts)
     )
     pairs = materialise(pairs, "pairs")
-    # Every document is counted, but only the terms of those pairs need their counts shuffled.
+    # The pairs hold ever more of the vocabulary as the corpus grows, so all terms are counted, a task at a time.
     partial_counts = packed(docs).select("text").mapInArrow(partial(_term_counts, rules), "term STRING, n BIGINT")
-    terms = sieve(partial_counts, pairs, "term").groupBy("term").agg(F.sum("n").alias("with_term"))
+    terms = partial_counts.groupBy("term").agg(F.sum("n").alias("with_term"))
     information = F.log(total / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     counted = lookup(lookup(pairs, entities, "entity"), terms, "term").drop("texts")
@@ -154,14 +174,12 @@ def _term_counts(rules: SanitisationRules, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch({"term": forms.names, "n": np.bincount(forms_present(words, forms.places)[1])})
 
 
-def _context_pairs(rules: SanitisationRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entities_and_terms(rules: SanitisationRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        pairs = [
-            document.context(rules.context_words) for document in _analysed(batch["text"], batch["mentions"], rules)
-        ]
-        owners = np.repeat(np.arange(len(batch)), [len(own) for own in pairs])
-        entities, terms = (pa.array([pair[side] for own in pairs for pair in own], pa.string()) for side in (0, 1))
-        yield pa.record_batch({"document": batch["document"].take(owners), "entity": entities, "term": terms})
+        documents = _analysed(batch["text"], batch["mentions"], rules)
+        entities, terms = zip(*((document.entities(), document.terms()) for document in documents), strict=True)
+        columns = [batch["text_hash"], pa.array(entities, pa.list_(pa.string())), pa.array(terms, pa.string())]
+        yield pa.record_batch(columns, ["text_hash", "entities", "terms"])
 
 
 def _analysed(texts: pa.Array, found: pa.Array, rules: SanitisationRules) -> Iterator[_Document]:
@@ -185,14 +203,13 @@ class _Document:
         self._text, self._mentions = text, spans
         self._starts, self._ends, self._terms, self._stems = (part[outside] for part in (starts, ends, terms, stems))
 
-    def context(self, reach: int) -> list[tuple[str, str | None]]:
-        """The distinct pairs of an entity and ``None``, a nearby term or its stem."""
-        pairs = set()
-        for span in self._mentions:
-            entity, following = entity_name(self._text, span), np.searchsorted(self._starts, span.start)
-            near = slice(max(following - reach, 0), following + reach)
-            pairs.update((entity, term) for term in (None, *self._terms[near], *self._stems[near]))
-        return list(pairs)
+    def entities(self) -> list[str]:
+        """The distinct entities that are mentioned."""
+        return sorted({entity_name(self._text, span) for span in self._mentions})
+
+    def terms(self) -> str | None:
+        """The distinct terms and stems, if there are any, with spaces between them."""
+        return " ".join(sorted({*self._terms, *self._stems})) or None
 
     def sanitised(self, unsafe: set[str]) -> dict[str, object]:
         """The text with its mentions and unsafe terms replaced. Overlapping spans give one replacement."""

@@ -100,6 +100,19 @@ def test_disclosure_is_mutual_information_over_information_content(session):
     assert "pears" not in by_term
 
 
+def test_disclosing_terms_count_and_are_hidden_however_far_from_the_entity(session):
+    # The names and addresses are made up for the test.
+    gap = "the " * 40
+    late = (10, f"Quilliam {gap}ann@example.org")
+    headed = [(20 + n, f"Oxenby {gap}bob@example.org, number {100 + n}") for n in range(3)]
+    docs = table(session, [*LETTERS, late, *headed, headed[0], *FILLER])
+    texts = dict(sanitise(docs).select("doc_id", "text").collect())
+    assert texts[10] == f"qui* {gap}[EMAIL]"
+    assert [texts[20 + n] for n in range(3)] == [f"[REMOVED] {gap}[EMAIL], number {100 + n}" for n in range(3)]
+    counts = disclosures(docs).where("term IN ('quilliam', 'oxenby')").select("with_both", "with_term", "with_entity")
+    assert counts.collect() == 2 * [(4, 4, 4)]
+
+
 def test_an_entity_in_every_document_has_nothing_to_disclose(session):
     assert all(len(row.spans) == 1 for row in sanitise(table(session, LETTERS)).collect())
 
