@@ -1,4 +1,4 @@
-"""Funds that move almost exactly alike, found by locality-sensitive hashing in linear work.
+"""Funds that move almost exactly alike, found by locality-sensitive hashing.
 
 A listing's signature says on which side of some random hyperplanes its return vector lies. Sorted by
 signature, every bucket of a shared prefix is one stretch, and a crowded bucket is split by its further
@@ -6,10 +6,14 @@ bits. Each listing is compared, exactly, with its neighbours in several such ord
 
 Funds share market and sector factors, which would put most of them on the same side of any hyperplane.
 Most orders therefore hash what is left once those factors are levelled with the rest.
+
+That is linear work, but in a large family of alike listings the neighbours are only a few of the candidates.
+A listing whose neighbourhood is crowded with them is therefore compared with every other one, tile by tile.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +32,8 @@ from closebell.storage.scratch import keeps_only_result, materialise
 # More of either finds more of the weakest peers, at a cost in proportion.
 ORDERS = 24
 NEIGHBOURS = 32
+# About this many listings make a tile, and a task holds two tiles at a time.
+TILE_ROWS = 4_096
 
 # One order in this many keeps the common factors, for peers that are alike through them alone.
 _PLAIN_EVERY = 4
@@ -35,6 +41,10 @@ _PLAIN_EVERY = 4
 _COMMON_ABOVE = 3
 _SIGNATURE_BITS = 62
 _SEED = 20_250_411
+# This many crowded tiles meet the others in one shuffle, which bounds the copies of the vectors on disk.
+_TILES_AT_ONCE = 4
+_ROWS_AT_ONCE = 256
+_MATCHES = "ticker_full STRING, peer STRING, similarity DOUBLE, candidates BIGINT"
 
 # Similarities are cut to this many decimals, so that a pair has the same one in every block.
 _DECIMALS = 13
@@ -47,21 +57,27 @@ def correlated_peers(
     """For each listing, its most similar other listings at or above the threshold; ties go to the least symbol.
 
     Of listings with identical vectors only the first few can win a tie, so only they are searched. The
-    others have those for their peers.
+    others have those for their peers. A listing is crowded if one of its blocks holds candidates for half
+    of its ``neighbours``. Every pair with a crowded listing is compared, so its peers are exact.
     """
 
     def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        return _best_matches(block, min_similarity, peers)
+        return _best_matches(block, block, min_similarity, peers)
 
     copy_of = ["high", "low"]
     hashed = vectors.selectExpr("ticker_full", "xxhash64(slots, rets) AS high", "xxhash64(rets, slots) AS low")
     leaders = materialise(top_per_key(hashed, copy_of, ["ticker_full"], peers + 1), "leaders")
     searched = vectors.drop("fund_type").join(leaders, "ticker_full", "left_semi")
-    found = (
+    nearby = (
         neighbourhoods(searched, orders, neighbours)
         .join(vectors.drop("fund_type"), "ticker_full")
         .groupBy("order", "block")
-        .applyInPandas(best_in_block, "ticker_full STRING, peer STRING, similarity DOUBLE")
+        .applyInPandas(best_in_block, _MATCHES)
+    )
+    nearby = materialise(nearby, "nearby")
+    crowded = nearby.where(2 * F.col("candidates") >= neighbours).select("ticker_full").distinct()
+    found = (
+        union_all(nearby, *_matches_in_tiles(searched, crowded, min_similarity, peers))
         .groupBy("ticker_full", "peer")
         .agg(F.max("similarity").alias("similarity"))
     )
@@ -106,14 +122,44 @@ def _levelling(vectors: DataFrame) -> np.ndarray:
     return directions * np.sqrt(ceiling / np.maximum(variances, ceiling)) @ directions.T
 
 
-def _best_matches(block: pd.DataFrame, min_similarity: float, peers: int) -> pd.DataFrame:
-    block = block.sort_values("ticker_full")
-    symbols, (units, _) = block["ticker_full"].to_numpy(), unit_matrix(block)
-    similarities = np.minimum((units @ units.T).round(_DECIMALS), 1)
-    np.fill_diagonal(similarities, -np.inf)
-    best = np.argsort(-similarities, axis=1, kind="stable")[:, :peers]
-    scores = np.take_along_axis(similarities, best, axis=1)
-    close = scores >= min_similarity
-    return pd.DataFrame(
-        {"ticker_full": symbols[np.nonzero(close)[0]], "peer": symbols[best[close]], "similarity": scores[close]}
-    )
+def _matches_in_tiles(vectors: DataFrame, crowded: DataFrame, min_similarity: float, peers: int) -> Iterator[DataFrame]:
+    """The best matches, both ways, between each tile of ``crowded`` listings and every tile of listings."""
+
+    def best_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
+        tiles = [tile for _, tile in rows.groupby("tile")]
+        sides = zip(tiles, reversed(tiles), strict=True)
+        return pd.concat([_best_matches(asking, offered, min_similarity, peers) for asking, offered in sides])
+
+    if not (count := crowded.count()):
+        return
+    marked = vectors.join(crowded.withColumn("crowded", F.lit(True)), "ticker_full", "left")
+    dense, sparse = math.ceil(count / TILE_ROWS), math.ceil((vectors.count() - count) / TILE_ROWS)
+    tile = f"IF(crowded, pmod(hash(ticker_full), {dense}), {dense} + pmod(hash(ticker_full), {max(sparse, 1)}))"
+    tiled = materialise(marked.withColumn("tile", F.expr(tile)).drop("crowded"), "tiles")
+    for first in range(0, dense, _TILES_AT_ONCE):
+        last = min(first + _TILES_AT_ONCE, dense) - 1
+        others = F.expr(f"explode(sequence({first}, IF(tile <= {last}, {dense + sparse - 1}, {last})))")
+        paired = tiled.where(F.col("tile") >= first).withColumn("other", others)
+        paired = paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        yield materialise(paired.groupBy("low", "high").applyInPandas(best_in_tiles, _MATCHES), "matches")
+
+
+def _best_matches(asking: pd.DataFrame, offered: pd.DataFrame, min_similarity: float, peers: int) -> pd.DataFrame:
+    """Each asking listing's best peers among those offered, and how many ``candidates`` reach the threshold."""
+    within = asking is offered
+    offered = offered.sort_values("ticker_full")
+    names, (others, _) = offered["ticker_full"].to_numpy(), unit_matrix(offered)
+    symbols, units = (names, others) if within else (asking["ticker_full"].to_numpy(), unit_matrix(asking)[0])
+    parts = []
+    for first in range(0, len(units), _ROWS_AT_ONCE):
+        similarities = np.minimum((units[first : first + _ROWS_AT_ONCE] @ others.T).round(_DECIMALS), 1)
+        if within:
+            np.fill_diagonal(similarities[:, first:], -np.inf)
+        candidates = (similarities >= min_similarity).sum(axis=1)
+        for place in range(peers):
+            row = np.flatnonzero(candidates > place)
+            best = similarities.argmax(axis=1)[row]
+            parts.append((symbols[first + row], names[best], similarities[row, best], candidates[row]))
+            similarities[row, best] = -np.inf
+    columns = map(np.concatenate, zip(*parts, strict=True))
+    return pd.DataFrame(dict(zip(["ticker_full", "peer", "similarity", "candidates"], columns, strict=False)))

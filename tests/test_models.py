@@ -146,6 +146,22 @@ def test_crowded_buckets_and_copies_are_covered(spark):
     assert peer_recall(peers.correlated_peers(as_vectors(spark, matrix)).toPandas(), matrix) >= 0.98
 
 
+def test_a_large_dense_family_gets_its_exact_peers(spark, monkeypatch):
+    monkeypatch.setitem(vars(peers), "TILE_ROWS", 1_000)
+    random = np.random.default_rng(4)
+    family = random.standard_normal(130) + 0.2 * random.standard_normal((6_000, 130))
+    moves = np.vstack([family, random.standard_normal((300, 130))])
+    matrix = pd.DataFrame(moves - moves.mean(axis=1, keepdims=True), [f"L{n:04d}" for n in range(len(moves))])
+    units = matrix.to_numpy() / np.linalg.norm(matrix, axis=1, keepdims=True)
+    similarities = units[: len(family)] @ units.T
+    np.fill_diagonal(similarities, -1)
+    best = np.argpartition(similarities, -3, axis=1)[:, -3:]
+    expected = {(matrix.index[row], matrix.index[peer]) for row, own in enumerate(best) for peer in own}
+    found = {(row.ticker_full, row.peer) for row in peers.correlated_peers(as_vectors(spark, matrix)).collect()}
+    right = len(found & expected)
+    assert right == len(found) == len(expected), f"{right} of {len(expected)} peers were found"
+
+
 def test_comparisons_grow_linearly_despite_a_strong_common_factor(spark):
     random, per_listing = np.random.default_rng(3), []
     for count in (400, 1_200, 3_600):
