@@ -27,7 +27,7 @@ from closebell.storage.folders import Folder
 from closebell.storage.scratch import written
 
 BLOCK_LINES = 1_000
-# Longer keys are cut, which bounds the directories. Their captures keep the whole URL.
+# Directories hold only this much of a key, which bounds them. The lines in the blocks have all of it.
 KEY_LENGTH = 1_024
 
 _URL_PARTS = (
@@ -53,8 +53,7 @@ def url_key(url: Column) -> Column:
     host, port, path, query = (F.regexp_extract(plain, _URL_PARTS, group) for group in range(1, 5))
     reversed_host = F.array_join(F.reverse(F.split(host, r"\.")), ",")
     parameters = F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(F.nullif(query, F.lit("")), "&")), "&"))
-    key = F.concat_ws("", reversed_host, port, F.lit(")/"), F.rtrim(path, F.lit("/")), parameters)
-    return F.left(key, F.lit(KEY_LENGTH))
+    return F.concat_ws("", reversed_host, port, F.lit(")/"), F.rtrim(path, F.lit("/")), parameters)
 
 
 @dataclass(frozen=True)
@@ -116,7 +115,7 @@ class CaptureIndex:
 
 def overlapping(entries: Sequence[_Entry], prefix: str) -> Sequence[_Entry]:
     """Binary search: the entries, sorted by key, whose range can hold a line that begins with the prefix."""
-    low = prefix.encode()
+    low = prefix[:KEY_LENGTH].encode()
     start = bisect_left(entries, low, key=lambda entry: entry[1].encode() + b" ")
     return entries[start : bisect_left(entries, low + _AFTER_ALL, start, key=lambda entry: entry[0].encode() + b" ")]
 
@@ -126,7 +125,7 @@ def _write_shard(folder: str, block_lines: int, batches: Iterator[pa.RecordBatch
     shard, directory = None, []
     while block := list(islice(lines, block_lines)):
         shard = shard or MemberFile(folder, f"cdx-{TaskContext.get().partitionId():05d}", ".gz")
-        keys = (line.partition(" ")[0] for line in (block[0], block[-1]))
+        keys = (line.partition(" ")[0][:KEY_LENGTH] for line in (block[0], block[-1]))
         directory.append((*keys, *shard.add("".join(f"{line}\n" for line in block).encode())))
     if shard:
         place = shard.add(json.dumps(directory).encode())

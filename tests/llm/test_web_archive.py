@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from closebell.llm.capture_index import CaptureIndex, overlapping, url_key
+from closebell.llm.capture_index import KEY_LENGTH, CaptureIndex, overlapping, url_key
 from closebell.llm.warc import format_record, parse_record, read_records, with_revisited_payloads, write_archives
 from tests.llm.corpora import rows_of, table
 
@@ -77,6 +77,23 @@ def test_searches_find_exactly_their_captures(session, archive, match, url, page
     assert rows_of(found, "page_id", "timestamp") == Counter((page_id, "20240506120000") for page_id in page_ids)
 
 
+def test_long_urls_are_told_apart_by_their_whole_keys(session, tmp_path):
+    stem = "http://example.com/" + "é" * (KEY_LENGTH - len("com,example)/"))
+    urls = [stem[:-1], stem, f"{stem}a", f"{stem}ab", f"{stem}b", *(f"{stem}c{n}" for n in range(9))]
+    pages = table(session, [(page_id, url, "<p>") for page_id, url in enumerate(urls)], SCHEMA)
+    captures = write_archives(pages, f"{tmp_path}/archive", NOON)
+    index = CaptureIndex.build(captures, f"{tmp_path}/index", block_lines=2)
+    for match, url, page_ids in [
+        ("exact", stem, [1]),
+        ("exact", f"{stem}a", [2]),
+        ("exact", f"{stem}z", []),
+        ("prefix", f"{stem}a", [2, 3]),
+        ("prefix", stem, range(1, len(urls))),
+    ]:
+        found = index.find(table(session, [(url,)], "url STRING"), match)
+        assert rows_of(found, "page_id") == Counter(zip(page_ids))
+
+
 def test_a_search_reads_only_the_blocks_that_can_match():
     directory = [(first, last, "file", place, 1) for place, (first, last) in enumerate(["ab", "bb", "bd", "fg"])]
     blocks = {
