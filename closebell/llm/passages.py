@@ -8,8 +8,8 @@
 5. A passage that collides under every function, yet resembles none of those, is assembled from common
    parts. Such passages are compared by their whole content, so no verbatim repeat is ever missed.
 6. A candidate that is still not cut whole may resemble any other holder of its signatures. Alike passages
-   share one of their few rarest shingles, so it meets the holders through those. They come in ever larger
-   lots, until it has nothing left to lose or has met them all.
+   share one of their few rarest shingles, so it meets the holders through those: the earliest, and then ever
+   larger lots, until it has nothing left to lose or has met all that could cut another of its words.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from closebell.llm.compact_windows import compact_windows, run_hashes, scrambled
 from closebell.llm.documents import DOCUMENT, packed, texts_of, unpacked
 from closebell.llm.words import word_spans
 from closebell.operators.lookup import lookup
+from closebell.operators.selection import first_per_key
 from closebell.operators.union import union_all
 from closebell.storage.scratch import keeps_only_result, materialise
 
@@ -39,7 +40,7 @@ _BLOCK = 64
 _ALONE, _FIRST, _LATER = range(3)
 _EXCERPT_BYTES_AT_ONCE = 1 << 18
 _PASSAGE_PAIRS_AT_ONCE = 1 << 13
-# About how many holders of a shingle make the first lot, and how much larger each further lot is.
+# About how many holders of a shingle make the lot after its earliest one, and how much larger each further lot is.
 _FIRST_LOT, _LOT_GROWTH = 8, 32
 # A row per shingle is several times the size of the text, so only a part of them is shuffled at a time.
 _WAVES = 2
@@ -47,7 +48,8 @@ _WAVES = 2
 _WINDOWS = "signature BIGINT, doc_id BIGINT, centre INT, first INT, last INT, function BYTE, fused BOOLEAN, role BYTE"
 _OUTCOMES = f"{DOCUMENT}, start BIGINT, stop BIGINT, source_id BIGINT, content BIGINT"
 _SHINGLES = "shingle BIGINT, block BIGINT, doc_id BIGINT, place INT"
-_RAREST = "shingle BIGINT, block BIGINT, doc_id BIGINT, held BIGINT, open BIGINT, turn BIGINT"
+_OFFERED = "shingle BIGINT, block BIGINT, doc_id BIGINT, held BIGINT, earliest BOOLEAN, turn BIGINT"
+_ASKED = "shingle BIGINT, block BIGINT, doc_id BIGINT, open BIGINT"
 _MATCHES = f"{_OUTCOMES}, block BIGINT, settled BIGINT"
 _FOLLOWS = "doc_id != source_id OR centre != origin OR fused"
 
@@ -415,55 +417,132 @@ def _shingle_rows(blocks: pa.RecordBatch, row: np.ndarray, shingles: np.ndarray,
 
 def _further_spans(holders: DataFrame, rules: PassageRules) -> Iterator[DataFrame]:
     """The spans that open passages share with alike passages of earlier holders, one table for each lot."""
-    rarest = materialise(holders.mapInArrow(partial(_rarest_shingles, rules), _RAREST), "rarest")
-    asking = rarest.where("open != 0").select("shingle", "block", "doc_id", "open")
-    offered = rarest.selectExpr("shingle", "block AS source_block", "doc_id AS source_id", "held", "turn")
-    own = holders.withColumn("seen", F.expr("filter(shared, shingle -> shingle.earlier).place")).drop("shared", "held")
-    sources = holders.selectExpr("block AS source_block", "words AS source_words")
-    low, high, last_turn = 0, _FIRST_LOT, rarest.agg(F.max("turn")).first()[0]
-    while not asking.isEmpty():
-        lot = offered.where(F.col("turn").between(low, high - 1))
+    sources, own = holders.selectExpr("block AS source_block", "words AS source_words"), holders
+    for lot in _lots(holders, rules):
+        own = materialise(own.mapInArrow(partial(_open_blocks, rules), own.schema), "open")
+        if own.isEmpty():
+            return
         pairs = (
-            lookup(asking, lot, "shingle")
+            lookup(own.mapInArrow(partial(_asked_shingles, rules), _ASKED), lot, "shingle")
             .where("source_id < doc_id")
             .groupBy("block", "source_block", "source_id")
             .agg(F.bit_or("open").alias("open"), F.bit_or("held").alias("held"))
         )
-        pairs = lookup(lookup(pairs, sources, "source_block"), own, "block")
+        pairs = lookup(materialise(pairs, "pairs"), sources, "source_block")
+        blocks = own.withColumn("seen", F.expr("filter(shared, shingle -> shingle.earlier).place"))
+        # A merge join puts a block's pairs side by side, so that what they cut is united as it is found.
+        pairs = lookup(pairs, blocks.drop("shared", "held").hint("merge"), "block")
         matches = materialise(pairs.mapInArrow(partial(_match, rules), _MATCHES), "matches")
         yield matches.select("document", "start", "stop", "source_id")
-        if high > last_turn:
-            return
-        settled = matches.groupBy("block").agg(F.bit_or("settled").alias("settled"))
-        asking = lookup(asking, settled, "block", "left").withColumn("open", F.expr("open & ~coalesce(settled, 0)"))
-        asking = materialise(asking.where("open != 0").drop("settled"), "asking")
+        own = _after_matches(own, matches, rules)
+
+
+def _lots(holders: DataFrame, rules: PassageRules) -> Iterator[DataFrame]:
+    """The holders of each rare shingle. The earliest comes alone, as it is a possible source for all the others.
+
+    Of equal blocks only the first is offered, because it cuts whatever the later ones would.
+    """
+    distinct = first_per_key(holders, ["held", "words"], ["document.doc_id", "block"])
+    offered = materialise(distinct.mapInArrow(partial(_offered_shingles, rules), _OFFERED), "offered")
+    offered = offered.withColumnsRenamed({"block": "source_block", "doc_id": "source_id"})
+    yield first_per_key(offered.where("earliest"), ["shingle"], ["source_block"])
+    low, high, last_turn = 0, _FIRST_LOT, offered.agg(F.max("turn")).first()[0] or 0
+    while low <= last_turn:
+        yield offered.where(F.col("turn").between(low, high - 1))
         low, high = high, high * _LOT_GROWTH
 
 
-def _rarest_shingles(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shared shingle with the ``held`` and the ``open`` passages that have it among their rarest.
+def _after_matches(blocks: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The blocks with the words cut that they or their neighbours have lost, and without their settled passages."""
+    cuts = _cut_masks(matches, rules).selectExpr("xxhash64(document, start) AS block", "cut", "cut_next")
+    news = union_all(cuts, matches.select("block", "settled"), fill_missing=True).groupBy("block")
+    news = news.agg(*(F.bit_or(name).alias(f"new_{name}") for name in ("cut", "cut_next", "settled")))
+    masks = {name: F.expr(f"{name} | coalesce(new_{name}, 0)") for name in ("cut", "cut_next")}
+    masks["held"] = F.expr("held & ~coalesce(new_settled, 0)")
+    return blocks.join(news, "block", "left").withColumns(masks).select(blocks.columns)
 
-    A passage takes one more of them than it may fail to share, so two alike ones always have one in
-    common. ``turn`` deals a shingle's holders evenly over the number of its uses.
+
+def _open_blocks(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks with a held passage that may lose more words."""
+    for batch in slices(batches, "words", 4 * _EXCERPT_BYTES_AT_ONCE):
+        _, seen = _shingle_uses(batch, rules)
+        yield batch.filter((_bits(batch["held"]) & _may_lose_more(seen, _cut_words(batch), rules)).any(axis=1))
+
+
+def _offered_shingles(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shared shingle with the ``held`` passages that have it among their rarest.
+
+    ``turn`` deals a shingle's holders evenly over the number of its uses.
     """
-    spare = rules.width - rules.min_shared
-    offsets = np.arange(_BLOCK + rules.width - 1)[:, None] - np.arange(_BLOCK)
-    inside = (offsets >= 0) & (offsets < rules.width)
     for batch in slices(batches, "words", _EXCERPT_BYTES_AT_ONCE):
-        shingles = run_hashes(_word_matrix(batch["words"], rules), rules.shingle_words)
-        shared = batch["shared"].flatten()
-        at = np.repeat(np.arange(len(batch)), batch["shared"].value_lengths()), shared.field("place").to_numpy()
-        uses, seen = np.zeros(shingles.shape, np.int64), np.zeros(shingles.shape, np.bool_)
-        uses[at], seen[at] = np.asarray(shared.field("uses")), np.asarray(shared.field("earlier"))
-
-        ranks = np.lexsort((shingles, uses)).argsort(axis=1).astype(np.int32)
-        limits = np.partition(sliding_window_view(ranks, rules.width, axis=1), spare, axis=2)[:, :, spare]
+        uses, seen = _shingle_uses(batch, rules)
+        shingles, ranks, limits = _by_rarity(batch, uses, rules)
         possible = _bits(batch["held"]) & (_sliding_sums(uses > 0, rules.width) >= rules.min_shared)
-        held = _masks((ranks[:, :, None] <= limits[:, None, :]) & inside) & _masks(possible)[:, None]
-        still_open = np.where(seen, held & _masks(_may_lose_more(seen, _cut_words(batch), rules))[:, None], 0)
-        row, place = at = np.nonzero((held != 0) & (uses > 0))
-        turn = ((batch["block"].to_numpy()[row] & 0xFFFFFFFF) / 2**32 * uses[at]).astype(np.int64)
-        yield _shingle_rows(batch, row, shingles[row, place], held=held[at], open=still_open[at], turn=turn)
+        held = _within_limits(ranks, np.where(possible, limits, -1), rules)
+        at, held, repeats = _once_per_block(shingles, np.where(uses > 0, held, 0))
+        turn = ((batch["block"].to_numpy()[at[0]] & 0xFFFFFFFF) / 2**32 * uses[at] / repeats).astype(np.int64)
+        yield _shingle_rows(batch, at[0], shingles[at], held=held, earliest=~seen[at], turn=turn)
+
+
+def _asked_shingles(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle with the ``open`` passages that it may lead to a source which cuts more of them.
+
+    Such a source shares a shingle that reaches the passage's first uncut word or lies beyond it, and likewise
+    for the last. Alike passages meet through the rarest shingle that they share, so none that is more common
+    than all of those is asked for. Loose words beside a much repeated text thus never meet all its copies.
+    """
+    places = np.arange(rules.width)
+    for batch in slices(batches, "words", _EXCERPT_BYTES_AT_ONCE):
+        (uses, seen), cut = _shingle_uses(batch, rules), _cut_words(batch)
+        shingles, ranks, limits = _by_rarity(batch, uses, rules)
+        uncut = sliding_window_view(~cut, rules.min_words, axis=1)
+        seen_ranks = sliding_window_view(np.where(seen, ranks, -1), rules.width, axis=1)
+        for way in (1, -1):
+            reaching = places > uncut[:, :, ::way].argmax(axis=2)[:, :, None] - rules.shingle_words
+            limits = np.minimum(limits, seen_ranks[:, :, ::way].max(axis=2, where=reaching, initial=-1))
+        is_open = _bits(batch["held"]) & _may_lose_more(seen, cut, rules)
+        asking = _within_limits(ranks, np.where(is_open, limits, -1), rules)
+        at, asking, _ = _once_per_block(shingles, np.where(seen, asking, 0))
+        yield _shingle_rows(batch, at[0], shingles[at], open=asking)
+
+
+def _once_per_block(shingles: np.ndarray, masks: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
+    """Where each block first has a shingle with a mask, the union of that shingle's masks, and their number.
+
+    Repetitive text has one shingle in many places, and each of them would meet each of a source's.
+    """
+    row, place = np.nonzero(masks)
+    place = place[np.lexsort((shingles[row, place], row))]
+    in_order = shingles[row, place]
+    firsts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (in_order != np.roll(in_order, 1)))
+    united = np.bitwise_or.reduceat(masks[row, place], firsts)
+    return (row[firsts], place[firsts]), united, np.diff(firsts, append=len(row))
+
+
+def _shingle_uses(blocks: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The uses of each block's shingles, or 0 if no other document has one, and whether an earlier one has it."""
+    shared, shape = blocks["shared"].flatten(), (len(blocks), _BLOCK + rules.width - 1)
+    at = np.repeat(np.arange(len(blocks)), blocks["shared"].value_lengths()), shared.field("place").to_numpy()
+    uses, seen = np.zeros(shape, np.int64), np.zeros(shape, np.bool_)
+    uses[at], seen[at] = np.asarray(shared.field("uses")), np.asarray(shared.field("earlier"))
+    return uses, seen
+
+
+def _by_rarity(blocks: pa.RecordBatch, uses: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, ...]:
+    """Each block's shingles, their ranks from the rarest on, and the rank up to which each passage takes them.
+
+    A passage takes one more of them than it may fail to share, so two alike ones always have one in common.
+    """
+    spare = rules.width - rules.min_shared
+    shingles = run_hashes(_word_matrix(blocks["words"], rules), rules.shingle_words)
+    ranks = np.lexsort((shingles, uses)).argsort(axis=1).astype(np.int32)
+    return shingles, ranks, np.partition(sliding_window_view(ranks, rules.width, axis=1), spare, axis=2)[:, :, spare]
+
+
+def _within_limits(ranks: np.ndarray, limits: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """For each shingle, the mask of the passages that contain it and take shingles of its rank."""
+    offsets = np.arange(ranks.shape[1])[:, None] - np.arange(_BLOCK)
+    return _masks(ranks[:, :, None] <= limits[:, None, :]) & _masks((offsets >= 0) & (offsets < rules.width))
 
 
 def _may_lose_more(seen: np.ndarray, cut: np.ndarray, rules: PassageRules) -> np.ndarray:
@@ -488,12 +567,19 @@ def _match(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         own = run_hashes(_word_matrix(batch["words"], rules), rules.shingle_words)
         source = run_hashes(_word_matrix(batch["source_words"], rules), rules.shingle_words)
         lost = _alike_words(own, source, _bits(batch["open"]), batch["held"].to_numpy(), rules)
-        seen = np.zeros(own.shape, np.bool_)
+        firsts = np.flatnonzero(np.append(True, np.diff(batch["block"].to_numpy()) != 0))
+        lost_to = np.where(lost, batch["source_id"].to_numpy()[:, None], np.iinfo(np.int64).max)
+        lost, lost_to = np.logical_or.reduceat(lost, firsts), np.minimum.reduceat(lost_to, firsts)
+        batch = batch.take(firsts)
+
+        seen = np.zeros((len(batch), own.shape[1]), np.bool_)
         seen[np.repeat(np.arange(len(batch)), batch["seen"].value_lengths()), batch["seen"].flatten().to_numpy()] = True
         settled = ~_masks(_may_lose_more(seen, _cut_words(batch) | lost, rules))
         rows, edges = np.nonzero(np.diff(lost, axis=1, prepend=False, append=False))
-        row = rows[::2]
-        spans = _outcomes(batch, row, edges[::2], edges[1::2], pa.nulls(len(row), pa.int64()))
+        row, first = rows[::2], edges[::2]
+        sources = np.minimum.reduceat(lost_to.ravel(), row * lost.shape[1] + first)
+        spans = _outcomes(batch, row, first, edges[1::2], pa.nulls(len(row), pa.int64()))
+        spans = spans.set_column(spans.schema.get_field_index("source_id"), "source_id", pa.array(sources))
         yield spans.append_column("block", batch["block"].take(row)).append_column("settled", pa.array(settled[row]))
 
 

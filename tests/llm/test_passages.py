@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from closebell.llm import passages as passage_search
 from closebell.llm.arrays import offsets_of
 from closebell.llm.compact_windows import compact_windows, run_hashes, scrambled, word_hashes
 from closebell.llm.passages import PassageRules, remove_repeated_passages, repeated_passages
@@ -155,6 +156,25 @@ def test_near_repeats_are_found_whichever_document_leads_their_signatures(sessio
     assert due > 500 and missed == 0, f"{missed} of {due} words were missed"
 
 
+def test_loose_words_beside_a_common_passage_do_not_meet_all_its_copies(session, monkeypatch):
+    # Made-up texts: one passage, followed by a word that only one other text has there.
+    common, count = prose("common", 60), 200
+    corpus = [[*common, f"tail{doc_id % (count // 2)}", *prose(f"own {doc_id}", 9)] for doc_id in range(count)]
+    met, lookup = [], passage_search.lookup
+
+    def counting(rows, *others):
+        joined = lookup(rows, *others)
+        if {"shingle", "open", "source_id"} <= set(joined.columns):
+            met.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(passage_search, "lookup", counting)
+    found = repeated_passages(table(session, enumerate(map(" ".join, corpus)))).collect()
+    expected = [(doc_id, 0, 60 + (doc_id >= count // 2)) for doc_id in range(1, count)]
+    assert sorted((row.document.doc_id, row.start, row.stop) for row in found) == expected
+    assert 0 < sum(met) <= count
+
+
 def test_no_documents_give_no_rows(session):
     assert remove_repeated_passages(table(session, [])).collect() == []
 
