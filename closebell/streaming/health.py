@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import HOUR_MICROS, micros_between, utc_day, whole_hours
-from closebell.operators.lookup import lookup
+from closebell.operators.key_filters import sieve
 from closebell.operators.union import union_all
 from closebell.sources.bars import near_in_time
 from closebell.sources.feed import normalise
@@ -74,12 +74,19 @@ def _delays(accepted: DataFrame) -> DataFrame:
 
 
 def _first_delivery_changes(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
-    """+1 at each bar's new earliest arrival, and -1 at the arrival that it displaces, if any."""
-    now = accepted.groupBy(BAR_KEY).agg(F.min("landed_at").alias("first_now"))
-    repeated = lookup(earlier, now, BAR_KEY, "left_semi")
-    before = repeated.groupBy(BAR_KEY).agg(F.min("landed_at").alias("first_before"))
+    """+1 at each bar's new earliest arrival, and -1 at the arrival that it displaces, if any.
+
+    Both sides meet in an aggregation, not in a join. Arrivals compress so well that Spark would take
+    millions of them for a small table, and broadcast it.
+    """
+    both = union_all(
+        accepted.selectExpr(*BAR_KEY, "landed_at AS first_now"),
+        sieve(earlier, accepted, "ticker_full").selectExpr(*BAR_KEY, "landed_at AS first_before"),
+        fill_missing=True,
+    )
     return (
-        now.join(before, BAR_KEY, "left")
+        both.groupBy(BAR_KEY)
+        .agg(*(F.min(name).alias(name) for name in ("first_now", "first_before")))
         .where("first_before IS NULL OR first_now < first_before")
         .selectExpr("stack(2, first_now, 1, first_before, -1) AS (landed_at, first_deliveries)")
         .where("landed_at IS NOT NULL")
