@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import DAY_MICROS, HOUR_MICROS, clock_day, week_start
@@ -54,9 +54,14 @@ def latest_quotes(winners: DataFrame) -> DataFrame:
     return quotes.withColumn("change_pct", percent_above("close", "previous_close"))
 
 
-def weekly_bars(winners: DataFrame) -> DataFrame:
-    """One bar per listing and Monday-to-Sunday week at its venue."""
-    return winners.groupBy("ticker_full", week_start("trade_day").alias("week_start")).agg(
+def weekly_bars(winners: DataFrame, week: str | None = None) -> DataFrame:
+    """One bar per listing and Monday-to-Sunday week at its venue.
+
+    If the bars are already partitioned by listing and by a column with that Monday, naming it as
+    ``week`` spares a shuffle.
+    """
+    monday = F.col(week) if week else week_start("trade_day")
+    return winners.groupBy("ticker_full", monday.alias("week_start")).agg(
         F.count("*").alias("bars"),
         F.expr("min_by(open, IF(open IS NULL, NULL, date)) AS open"),
         F.max("high").alias("high"),
@@ -116,13 +121,25 @@ class WeeklyBarStream(RevisingStream):
     def revise(self, batch: DataFrame, label: str) -> None:
         touched = materialise(_in_possible_weeks(batch).select(_WEEK_KEY).distinct(), "touched")
         nearby = near_in_time(self.log.read(), batch, 7 * DAY_MICROS + 2 * _MAX_OFFSET_MICROS)
-        winners = latest_deliveries(_in_possible_weeks(nearby).join(touched, _WEEK_KEY, "left_semi").drop("week_start"))
-        self.table.merge(weekly_bars(winners).join(touched, _WEEK_KEY, "left_semi"), touched, label)
+        # The bars are shuffled once, by week, for the join, the choice of winners and the sums alike.
+        versions = sieve(_in_possible_weeks(nearby), touched, _WEEK_KEY)
+        versions = versions.join(touched.hint("merge"), _WEEK_KEY, "left_semi")
+        winners = latest_deliveries(versions, "week_start").where(F.col("week_start") == week_start("trade_day"))
+        # Only weeks that the table holds are retired, so a new week costs later reads nothing.
+        held = sieve(self.table.read(), touched, "ticker_full").where(_in_span_of(touched))
+        retired = held.select(_WEEK_KEY).join(touched.hint("merge"), _WEEK_KEY, "left_semi")
+        self.table.merge(weekly_bars(winners, "week_start"), retired, label)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
+def _in_span_of(weeks: DataFrame) -> Column:
+    """Whether a week lies between the first and last of these. The bounds are literals, so they reach the scan."""
+    span = weeks.agg(F.unix_date(F.min("week_start")), F.unix_date(F.max("week_start"))).first()
+    return F.col("week_start").between(*(F.date_from_unix_date(F.lit(day)) for day in span))
+
+
 def _in_possible_weeks(bars: DataFrame) -> DataFrame:
     """Each bar once per week that its instant can fall in.
 
