@@ -13,6 +13,7 @@ from closebell.operators.intervals import range_join
 from closebell.operators.key_filters import sieve
 from closebell.operators.selection import new_rows
 from closebell.plans.requests import interior_gaps
+from closebell.session import small_splits
 from closebell.settings import Settings
 from closebell.sources.bars import PRECEDENCE, deduplicate, latest_deliveries
 from closebell.sources.catalog import listings
@@ -29,7 +30,8 @@ def append_new(store: Store, bars: DataFrame) -> DataFrame:
 
     A corrected bar is added beside its first version. With nothing new, the table is not touched.
     """
-    added = materialise(new_rows(bars.select(BARS.names), store.bars()), "added")
+    with small_splits(store.spark):
+        added = materialise(new_rows(bars.select(BARS.names), store.bars()), "added")
     if not added.isEmpty():
         store.prices.append(added)
     return added

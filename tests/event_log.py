@@ -15,10 +15,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Stage:
-    """The rows that a stage scanned, those that it shuffled on, and those that each task received."""
+    """The rows that a stage scanned, those that it shuffled on, and those that each task received.
+
+    ``moved_bytes`` were shuffled or written, and ``most_scanned`` are the rows of the largest scanning task.
+    """
 
     scanned: int = 0
     shuffled: int = 0
+    moved_bytes: int = 0
+    most_scanned: int = 0
     received: list[int] = field(default_factory=list)
 
 
@@ -47,5 +52,8 @@ def recorded_stages(spark: SparkSession, folder: Path) -> Iterator[list[Stage]]:
             stage = by_id[event["Stage ID"]]
             stage.scanned += metrics["Input Metrics"]["Records Read"]
             stage.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            stage.moved_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            stage.moved_bytes += metrics["Output Metrics"]["Bytes Written"]
+            stage.most_scanned = max(stage.most_scanned, metrics["Input Metrics"]["Records Read"])
             stage.received.append(metrics["Shuffle Read Metrics"]["Total Records Read"])
     stages += by_id.values()
