@@ -14,7 +14,9 @@ from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
 from closebell.operators.union import union_all
 from closebell.reports.rolling import CLOSES, ORDER, STANDARD_SPECS, VolatilitySpec, reach_of, rolling_volatility
+from closebell.session import small_splits
 from closebell.sources.bars import PRECEDENCE, dated_bars, deduplicate
+from closebell.sources.census import take_census
 from closebell.sources.schemas import COUNT, INSTANT, NUMBER, TEXT, columns
 from closebell.storage.scratch import materialise, temporary_scratch
 from closebell.storage.store import Store
@@ -55,13 +57,13 @@ class VolatilityTable:
                 A ticker whose new bars are older is recomputed instead, with the same result.
         """
         versions = dated_bars(bars)
-        with temporary_scratch():
+        with temporary_scratch(), small_splits(bars.sparkSession):
             marks = materialise(_marks_of(versions), "marks")
             if self._marks.last_label() == f"version_{self.table.version()}":
                 closes, stale, kept = self._changes(versions, marks, since)
                 rows = rolling_volatility(closes, self._specs, ["close"])
             else:
-                closes, kept = materialise(deduplicate(versions).select(CLOSES.names), "closes"), self.table.read()
+                closes, kept = materialise(_closes(versions, marks), "closes"), self.table.read()
                 rows = rolling_volatility(closes, self._specs, ["close"])
                 stale = materialise(self._contradicted(rows), "stale") if self.table.version() else kept
             added = self.table.merge(_later(rows, lookup(kept, stale, "ticker", "left_anti"), "ticker"), stale)
@@ -85,10 +87,10 @@ class VolatilityTable:
         stale = balances.join(balances.where("NOT is_explained"), "ticker_full", "left_semi")
         stale = materialise(stale.select("ticker").distinct(), "stale")
 
-        histories = deduplicate(sieve(versions, lookup(marks, stale, "ticker", "left_semi"), "ticker_full"))
+        histories = _closes(sieve(versions, lookup(marks, stale, "ticker", "left_semi"), "ticker_full"), marks)
         continued = union_all(self._tails.read(), deduplicate(later).select(CLOSES.names))
         closes = union_all(
-            lookup(histories.select(CLOSES.names), stale, "ticker", "left_semi"),
+            lookup(histories, stale, "ticker", "left_semi"),
             lookup(continued, stale, "ticker", "left_anti"),
         )
         return [materialise(closes, "closes"), stale, known]
@@ -103,6 +105,11 @@ class VolatilityTable:
         return bars.where("gap > 1e-12").select("ticker").distinct()
 
 
+def _closes(versions: DataFrame, marks: DataFrame) -> DataFrame:
+    """One close per listing and instant. Unless a bar is misfiled, its other prices are neither read nor shuffled."""
+    return deduplicate(versions, take_census(marks, "ticker_full").tie_breakers(PRECEDENCE)).select(CLOSES.names)
+
+
 def _marks_of(versions: DataFrame) -> DataFrame:
     """Each listing's newest date, and sums of its bars' hashes, which add up over any split of the bars."""
     values = (part for name in PRECEDENCE for part in (F.isnull(name), F.col(name)))
