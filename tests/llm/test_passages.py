@@ -157,9 +157,11 @@ def test_near_repeats_are_found_whichever_document_leads_their_signatures(sessio
 
 
 def test_loose_words_beside_a_common_passage_do_not_meet_all_its_copies(session, monkeypatch):
-    # Made-up texts: one passage, followed by a word that only one other text has there.
-    common, count = prose("common", 60), 200
-    corpus = [[*common, f"tail{doc_id % (count // 2)}", *prose(f"own {doc_id}", 9)] for doc_id in range(count)]
+    # Made-up texts: a quote from the first, a common line, and a word that only one other text has after it.
+    common, count = prose("common", 48), 200
+    quotes = [[*prose(f"quote {n}", 49), f"end{n}"] for n in range(count)]
+    corpus = [sum(quotes, [])]
+    corpus += [[*quotes[n], *common, f"tail{n % (count // 2)}", *prose(f"own {n}", 9)] for n in range(count)]
     met, lookup = [], passage_search.lookup
 
     def counting(rows, *others):
@@ -170,7 +172,7 @@ def test_loose_words_beside_a_common_passage_do_not_meet_all_its_copies(session,
 
     monkeypatch.setattr(passage_search, "lookup", counting)
     found = repeated_passages(table(session, enumerate(map(" ".join, corpus)))).collect()
-    expected = [(doc_id, 0, 60 + (doc_id >= count // 2)) for doc_id in range(1, count)]
+    expected = [(1, 0, 50), *((n + 1, 0, 98 + (n >= count // 2)) for n in range(1, count))]
     assert sorted((row.document.doc_id, row.start, row.stop) for row in found) == expected
     assert 0 < sum(met) <= count
 
