@@ -10,16 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.numeric import log_return
 from closebell.operators.key_filters import sieve
 from closebell.operators.sequences import split_into_blocks
-from closebell.operators.trailing import with_trailing_variances
+from closebell.operators.series import log_ratios, map_series, sliding_variances, starts_run
 from closebell.operators.union import union_all
 from closebell.sources.bars import PRECEDENCE, best_first, dated_bars, deduplicate
-from closebell.sources.census import take_census
+from closebell.sources.census import Census, take_census
 from closebell.sources.schemas import INSTANT, NUMBER, TEXT, columns
 from closebell.storage.scratch import materialise
 
@@ -47,6 +48,7 @@ _SPECS_PER_PASS = 25
 
 CLOSES = columns(ticker=TEXT, ticker_full=TEXT, date=INSTANT, close=NUMBER)
 ORDER = ["date", "ticker_full"]
+_BLOCK_KEY = ["ticker", "block"]
 
 
 def read_specs(table: DataFrame) -> list[VolatilitySpec]:
@@ -59,10 +61,7 @@ def rolling_volatility(
     bars: DataFrame, specs: Sequence[VolatilitySpec] = STANDARD_SPECS, precedence: Sequence[str] = PRECEDENCE
 ) -> DataFrame:
     """One column per spec, on each bar that has a close and enough history for all of them."""
-    measured = _measure(_ticker_blocks(bars, reach_of(specs), precedence), specs)
-    named = (F.col(f"spec_{index}").alias(spec.name) for index, spec in enumerate(specs))
-    longest = max(range(len(specs)), key=lambda index: specs[index].window_rows)
-    return measured.where(f"spec_{longest} IS NOT NULL").select("ticker", "close", "date", *named)
+    return TickerSeries(bars, take_census(bars, "ticker"), precedence).volatility(specs)
 
 
 def volatility_by_spec(bars: DataFrame, specs: Sequence[VolatilitySpec]) -> DataFrame:
@@ -70,13 +69,14 @@ def volatility_by_spec(bars: DataFrame, specs: Sequence[VolatilitySpec]) -> Data
 
     There may be any number of specs. All their groups read the same shuffle of the bars.
     """
-    blocks = _ticker_blocks(bars, reach_of(specs), PRECEDENCE)
+    series = TickerSeries(bars, take_census(bars, "ticker"))
+    blocks = series.blocks(reach_of(specs))
     by_lag = sorted(specs, key=lambda spec: spec.lag_rows)
 
     def long_rows(group: Sequence[VolatilitySpec]) -> DataFrame:
         pairs = (part for index, spec in enumerate(group) for part in (F.lit(spec.name), F.col(f"spec_{index}")))
         by_name = F.explode(F.create_map(*pairs).cast("map<string, double>")).alias("spec_name", "volatility")
-        return _measure(blocks, group).select("ticker", "ticker_full", "date", by_name)
+        return _measure(blocks, series.tie_breakers, group).select("ticker", "ticker_full", "date", by_name)
 
     groups = [by_lag[first : first + _SPECS_PER_PASS] for first in range(0, len(specs) or 1, _SPECS_PER_PASS)]
     measured = union_all(*map(long_rows, groups)).where("volatility IS NOT NULL")
@@ -88,40 +88,78 @@ def reach_of(specs: Sequence[VolatilitySpec]) -> int:
     return max((spec.lag_rows + spec.window_rows - 1 for spec in specs), default=0)
 
 
-def _ticker_blocks(bars: DataFrame, reach: int, precedence: Sequence[str]) -> DataFrame:
-    """One close per listing and instant, in sorted blocks. A ticker that is not crowded is one block.
+class TickerSeries:
+    """Each ticker's closes, given a census of the bars by ticker.
 
-    Such a ticker's repeated bars are dropped after the very shuffle and sort that the windows need.
-    That takes all versions of a bar to have one ticker, so a misfiled table is deduplicated first.
+    Unless a ticker is crowded, its repeated bars are dropped after the very shuffle and sort that the windows
+    need. That takes all versions of a bar to have one ticker, so a misfiled table is deduplicated first.
+
+    Attributes:
+        tie_breakers: The columns that choose among the versions of a bar that are left.
+    """
+
+    def __init__(self, bars: DataFrame, census: Census, precedence: Sequence[str] = PRECEDENCE) -> None:
+        self.tie_breakers = census.tie_breakers(precedence)
+        if not census.is_well_filed:
+            bars = materialise(deduplicate(bars, precedence).select(CLOSES.names), "closes")
+            self.tie_breakers = ["close"]
+        versions = dated_bars(bars).select(*dict.fromkeys([*CLOSES.names, *self.tie_breakers]))
+
+        self._ordinary, self._crowded = versions, []
+        if census.crowded is not None:
+            self._ordinary = sieve(versions, census.crowded, "ticker", rejects=True)
+            crowded = deduplicate(sieve(versions, census.crowded, "ticker"), self.tie_breakers)
+            self._crowded = [materialise(crowded, "crowded")]
+
+    def blocks(self, reach: int) -> DataFrame:
+        """The bars in blocks that overlap by ``reach``. A ticker that is not crowded is one block."""
+        split = (split_into_blocks(crowded, "ticker", ORDER, reach) for crowded in self._crowded)
+        return union_all(self._ordinary.withColumns({"block": F.lit(0), "is_own": F.lit(True)}), *split)
+
+    def volatility(self, specs: Sequence[VolatilitySpec]) -> DataFrame:
+        """The rows of ``rolling_volatility``."""
+        longest = max(spec.window_rows for spec in specs)
+        measured = _measure(self.blocks(reach_of(specs)), self.tie_breakers, specs, longest)
+        named = (F.col(f"spec_{index}").alias(spec.name) for index, spec in enumerate(specs))
+        return measured.select("ticker", "close", "date", *named)
+
+    def tails(self, length: int) -> DataFrame:
+        """Each ticker's last ``length`` closes."""
+        ticker, newest_first = Window.partitionBy("ticker"), [F.desc(name) for name in ORDER]
+        versions = ticker.orderBy(*newest_first, *best_first(self.tie_breakers))
+        return (
+            union_all(self._ordinary, *self._crowded)
+            .withColumn("place", F.dense_rank().over(ticker.orderBy(*newest_first)))
+            .where(f"place <= {length}")
+            .withColumn("last_place", F.lag("place").over(versions))
+            .where("last_place IS DISTINCT FROM place")
+            .select(CLOSES.names)
+        )
+
+
+def _measure(
+    blocks: DataFrame, tie_breakers: Sequence[str], specs: Sequence[VolatilitySpec], from_bar: int = 1
+) -> DataFrame:
+    """The bars that have a close, with ``spec_0``, ``spec_1`` and so on; null until the window is full.
+
+    A ticker's bars before the one with the number ``from_bar`` are left out.
     """
-    census = take_census(bars, "ticker")
-    tie_breakers = census.tie_breakers(precedence)
-    if not census.is_well_filed:
-        bars, tie_breakers = deduplicate(bars, precedence), ["close"]
-    versions = dated_bars(bars).select(*dict.fromkeys([*CLOSES.names, *tie_breakers]))
-
-    ordinary, split = versions, []
-    if census.crowded is not None:
-        ordinary = sieve(versions, census.crowded, "ticker", rejects=True)
-        crowded = materialise(deduplicate(sieve(versions, census.crowded, "ticker"), tie_breakers), "crowded")
-        split = [split_into_blocks(crowded, "ticker", ORDER, reach)]
-    blocks = union_all(ordinary.withColumns({"block": F.lit(0), "is_own": F.lit(True)}), *split)
-
-    bar = F.struct(*ORDER)
-    in_order = Window.partitionBy("ticker", "block").orderBy(*ORDER, *best_first(tie_breakers))
-    return blocks.withColumn("is_repeat", F.lag(bar).over(in_order).eqNullSafe(bar)).where("NOT is_repeat")
-
-
-def _measure(blocks: DataFrame, specs: Sequence[VolatilitySpec]) -> DataFrame:
-    """The bars that have a close, with ``spec_0``, ``spec_1`` and so on; null until the window is full."""
-    series = Window.partitionBy("ticker", "block").orderBy(*ORDER)
-    lags = {f"return_{spec.lag_rows}": spec.lag_rows for spec in specs}
-    returns = blocks.withColumns({name: F.lag("close", lag).over(series) for name, lag in lags.items()})
-    returns = returns.withColumns({name: F.coalesce(log_return("close", name), F.lit(0.0)) for name in lags})
-    frames = {f"spec_{index}": (f"return_{spec.lag_rows}", spec.window_rows) for index, spec in enumerate(specs)}
-    volatilities = {
-        name: F.expr(f"IF({name}.n = {rows}, {rows} * sqrt({name}.variance / {rows - 1}), NULL)")
-        for name, (_, rows) in frames.items()
-    }
-    measured = with_trailing_variances(returns, series, frames)
-    return measured.where("is_own AND close IS NOT NULL").withColumns(volatilities)
+    frames = {f"spec_{index}": (spec.lag_rows, spec.window_rows) for index, spec in enumerate(specs)}
+
+    def measure(versions: pa.Table) -> pa.Table:
+        bars = versions.filter(starts_run(versions, [*_BLOCK_KEY, *ORDER]))
+        closes, places = bars["close"].to_numpy(), np.arange(len(bars))
+        numbers = places + 1 - np.maximum.accumulate(places * starts_run(bars, _BLOCK_KEY))
+        wanted = bars["is_own"].to_numpy() & ~np.isnan(closes) & (numbers >= from_bar)
+        returns = {
+            lag: np.where(numbers > lag, log_ratios(closes, np.roll(closes, lag), 0.0), 0.0)
+            for lag in {lag for lag, _ in frames.values()}
+        }
+        measured = bars.filter(wanted)
+        for name, (lag, rows) in frames.items():
+            volatilities = rows * np.sqrt(sliding_variances(returns[lag], rows)[wanted] / (rows - 1))
+            measured = measured.append_column(name, pa.array(volatilities, mask=numbers[wanted] < rows))
+        return measured
+
+    order, schema = [*ORDER, *best_first(tie_breakers)], columns(*CLOSES, **dict.fromkeys(frames, NUMBER))
+    return map_series(blocks, _BLOCK_KEY, order, [*ORDER, "close", "is_own"], measure, schema)

@@ -13,10 +13,18 @@ from closebell.operators.key_filters import sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.selection import top_per_key
 from closebell.operators.union import union_all
-from closebell.reports.rolling import CLOSES, ORDER, STANDARD_SPECS, VolatilitySpec, reach_of, rolling_volatility
+from closebell.reports.rolling import (
+    CLOSES,
+    ORDER,
+    STANDARD_SPECS,
+    TickerSeries,
+    VolatilitySpec,
+    reach_of,
+    rolling_volatility,
+)
 from closebell.session import small_splits
 from closebell.sources.bars import PRECEDENCE, dated_bars, deduplicate
-from closebell.sources.census import take_census
+from closebell.sources.census import census_from_counts, take_census
 from closebell.sources.schemas import COUNT, INSTANT, NUMBER, TEXT, columns
 from closebell.storage.scratch import materialise, temporary_scratch
 from closebell.storage.store import Store
@@ -56,20 +64,19 @@ class VolatilityTable:
             since: Where to look for later bars; by default from a month before the newest known one.
                 A ticker whose new bars are older is recomputed instead, with the same result.
         """
-        versions = dated_bars(bars)
+        versions, reach = dated_bars(bars), reach_of(self._specs)
         with temporary_scratch(), small_splits(bars.sparkSession):
             marks = materialise(_marks_of(versions), "marks")
             if self._marks.last_label() == f"version_{self.table.version()}":
                 closes, stale, kept = self._changes(versions, marks, since)
                 rows = rolling_volatility(closes, self._specs, ["close"])
+                tails = top_per_key(closes, ["ticker"], [F.desc(name) for name in ORDER], reach)
             else:
-                closes, kept = materialise(_closes(versions, marks), "closes"), self.table.read()
-                rows = rolling_volatility(closes, self._specs, ["close"])
+                series, kept = TickerSeries(versions, census_from_counts(marks, "ticker")), self.table.read()
+                rows, tails = series.volatility(self._specs), series.tails(reach)
                 stale = materialise(self._contradicted(rows), "stale") if self.table.version() else kept
             added = self.table.merge(_later(rows, lookup(kept, stale, "ticker", "left_anti"), "ticker"), stale)
-            self._tails.replace(
-                top_per_key(closes, ["ticker"], [F.desc(name) for name in ORDER], reach_of(self._specs))
-            )
+            self._tails.replace(tails)
             self._marks.replace(marks, f"version_{self.table.version()}")
         return added
 
@@ -82,7 +89,7 @@ class VolatilityTable:
         later = materialise(_later(_later(recent, known, "ticker"), known, "ticker_full"), "later")
 
         negated = marks.withColumns({name: -F.col(name) for name in ("high_sum", "low_sum")})
-        entries = union_all(known, _marks_of(later), negated)
+        entries = union_all(known, _marks_of(later), negated, fill_missing=True)
         balances = entries.groupBy(_SYMBOLS).agg(F.expr("sum(high_sum) = 0 AND sum(low_sum) = 0 AS is_explained"))
         stale = balances.join(balances.where("NOT is_explained"), "ticker_full", "left_semi")
         stale = materialise(stale.select("ticker").distinct(), "stale")
@@ -111,11 +118,12 @@ def _closes(versions: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _marks_of(versions: DataFrame) -> DataFrame:
-    """Each listing's newest date, and sums of its bars' hashes, which add up over any split of the bars."""
+    """Each listing's newest date, its number of bars, and sums of their hashes, which add up over any split of the bars."""
     values = (part for name in PRECEDENCE for part in (F.isnull(name), F.col(name)))
     hashed = versions.withColumn("hash", F.xxhash64("date", *values)).groupBy(_SYMBOLS)
     return hashed.agg(
         F.max("date").alias("date"),
+        F.count("*").alias("bars"),
         F.expr("sum(shiftright(hash, 40)) AS high_sum"),
         F.expr("sum(hash & 16777215) AS low_sum"),
     )

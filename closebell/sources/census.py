@@ -51,6 +51,14 @@ def take_census(bars: DataFrame, key: str, crowded_above: int = HOT_KEY_ROWS) ->
     return Census(hot_keys(bars, key, crowded_above), not worst.is_misfiled) if worst else Census(None, True)
 
 
+def census_from_counts(counts: DataFrame, key: str, crowded_above: int = HOT_KEY_ROWS) -> Census:
+    """The census of bars whose number per ``ticker`` and ``ticker_full`` is already known, as ``bars``."""
+    sizes = counts.groupBy(key).agg(F.sum("bars").alias("bars"), F.bool_or(is_misfiled()).alias("is_misfiled"))
+    is_crowded = F.col("bars") > crowded_above
+    crowded, misfiled = sizes.agg(F.count_if(is_crowded), F.count_if("is_misfiled")).first()
+    return Census(sizes.where(is_crowded).select(key) if crowded else None, not misfiled)
+
+
 def awkward_keys(bars: DataFrame, key: str, crowded_above: int = HOT_KEY_ROWS) -> DataFrame:
     """The keys that are crowded or have a bar that ``is_misfiled``. Nothing is read until they are used."""
     sizes = bars.groupBy(key).agg(F.count("*").alias("bars"), F.bool_or(is_misfiled()).alias("is_misfiled"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from closebell.reports.rolling import VolatilitySpec
+from closebell.reports.rolling import VolatilitySpec, rolling_volatility
 from closebell.reports.stored_volatility import VolatilityTable
 from closebell.storage.store import Store
+from tests.builders import utc
+from tests.comparison import assert_same_rows
 from tests.event_log import recorded_stages
 from tests.scaling.markets import noisy_market
 
@@ -19,3 +21,14 @@ def test_prices_other_than_the_close_are_not_moved(spark, tmp_path):
             assert table.extend(bars).count() == 20 * 498
         moved.append(sum(stage.moved_bytes for stage in stages))
     assert moved[0] < 1.05 * moved[1]
+
+
+def test_a_first_build_shuffles_revised_bars_once_and_can_be_extended(spark, tmp_path):
+    noisy, specs = noisy_market(spark, 20, 250)[0], [VolatilitySpec("vol", 2, 3)]
+    bars = noisy.union(noisy.withColumns({"close": F.col("open"), "volume": F.col("volume") + 1}))
+    table = VolatilityTable(Store.empty(spark), specs)
+    with recorded_stages(spark, tmp_path) as stages:
+        table.extend(bars.where(F.col("date") < utc("2025-04-01")))
+    assert sum(stage.shuffled for stage in stages) < 1.2 * 10_000
+    assert table.extend(bars).count() == 20
+    assert_same_rows(table.table.read(), rolling_volatility(bars, specs))
