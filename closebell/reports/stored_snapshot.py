@@ -13,7 +13,7 @@ from closebell.operators.intervals import asof_join
 from closebell.operators.key_filters import in_key_ranges, sieve
 from closebell.operators.lookup import lookup
 from closebell.operators.union import union_all
-from closebell.reports.prices import Converter
+from closebell.reports.prices import BROADCAST_RATE_ROWS, Converter
 from closebell.reports.rules import ESTABLISHED
 from closebell.reports.snapshot import performance_snapshot, snapshot_of
 from closebell.reports.volatility import in_trailing_year
@@ -26,6 +26,7 @@ from closebell.storage.store import Store
 from closebell.storage.table import Table
 
 _RATE_KEY = ["currency", "rate_instant"]
+_QUOTED_IN = ["ticker_full", "currency"]
 # The character after the dot. Every symbol of a ticker sorts between the ticker and the ticker plus this.
 _AFTER_DOT = "/"
 
@@ -83,18 +84,34 @@ def revise_snapshot(
     tickers = materialise(union_all(roots, misfiled).distinct(), "touched")
     nearby = in_key_ranges(tickers.toDF("ticker_full"), "ticker_full", _AFTER_DOT)
     needed = sieve(bars.where(nearby).withColumn("root", symbol_root("ticker_full")), tickers.toDF("root"), "root")
-    report = performance_snapshot(converter.convert(needed, catalog.where(nearby)), settings.today, symbols=needed)
+    report = performance_snapshot(converter.convert(needed, catalog.where(nearby)), settings.today)
     table.merge(report.join(tickers, "ticker", "left_semi"), tickers, label)
 
 
 def governed_bars(bars: DataFrame, changed: DataFrame, rates: DataFrame, catalog: DataFrame) -> DataFrame:
     """The keys of the bars whose latest rate among ``rates`` has the currency and instant of a ``changed`` one."""
-    earliest = changed.agg(F.min("rate_instant")).first()[0]
+    details = listing_details(catalog)
+    return lookup(_maybe_governed(bars, changed, rates, details), details, _QUOTED_IN, "left_semi").select(BAR_KEY)
+
+
+def governed_listings(bars: DataFrame, changed: DataFrame, rates: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The listings that have ``governed_bars``. While the rates are few, no bar is shuffled to find them."""
+    details = listing_details(catalog)
+    candidates = _maybe_governed(bars, changed, rates, details).select(_QUOTED_IN).distinct()
+    return candidates.join(details, _QUOTED_IN, "left_semi").select("ticker_full")
+
+
+def _maybe_governed(bars: DataFrame, changed: DataFrame, rates: DataFrame, details: DataFrame) -> DataFrame:
+    """The keys of the bars that a changed rate governs if their listing is in ``currency``, as it nearly always is."""
+    earliest, currencies, count = changed.agg(F.min("rate_instant"), F.collect_set("currency"), F.count("*")).first()
     if earliest is None:
-        return bars.select(BAR_KEY).limit(0)
-    later = lookup(bars.where(f"date >= timestamp_micros({earliest})"), listing_details(catalog), "ticker_full")
-    matched = asof_join(later.withColumn("at", F.unix_micros("date")), rates, "currency", "at", "rate_instant")
-    return lookup(matched, changed.select(_RATE_KEY).distinct(), _RATE_KEY, "left_semi").select(BAR_KEY)
+        return bars.select(*BAR_KEY, F.lit("").alias("currency")).limit(0)
+    later = bars.where(f"date >= timestamp_micros({earliest})")
+    quoted = sieve(later.select(*BAR_KEY, F.explode(F.lit(currencies)).alias("currency")), details, _QUOTED_IN)
+    matched = asof_join(quoted.withColumn("at", F.unix_micros("date")), rates, "currency", "at", "rate_instant")
+    keys = changed.select(_RATE_KEY).distinct()
+    keys = F.broadcast(keys) if count <= BROADCAST_RATE_ROWS else keys
+    return lookup(matched, keys, _RATE_KEY, "left_semi").select(*BAR_KEY, "currency")
 
 
 def _differing(old: DataFrame, new: DataFrame) -> DataFrame:

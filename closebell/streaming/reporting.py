@@ -18,7 +18,7 @@ from closebell.operators.union import union_all
 from closebell.reports.prices import PRICE_SCHEMA, Converter, rate_currency
 from closebell.reports.rules import ESTABLISHED
 from closebell.reports.snapshot import performance_snapshot
-from closebell.reports.stored_snapshot import governed_bars, revise_snapshot
+from closebell.reports.stored_snapshot import governed_bars, governed_listings, revise_snapshot
 from closebell.settings import Settings
 from closebell.sources import schemas
 from closebell.sources.bars import DELIVERY_PRECEDENCE, near_in_time
@@ -29,6 +29,13 @@ from closebell.storage.store import Store
 from closebell.streaming.feed_stream import RevisingStream
 
 
+def delivered_rates(batch: DataFrame, settings: Settings) -> DataFrame:
+    """The ``currency`` and ``rate_instant`` of each exchange rate in a batch."""
+    return batch.where(F.col("ticker").isin(*settings.rate_tickers)).select(
+        rate_currency(settings).alias("currency"), F.unix_micros("date").alias("rate_instant")
+    )
+
+
 def repriced_bars(
     bars: DataFrame, batch: DataFrame, rates: DataFrame, catalog: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -98,7 +105,9 @@ class SnapshotStream(RevisingStream):
             self._rebuild(label)
             return
         bars, converter = self._bars()
-        touched = repriced_bars(bars, batch, converter.joinable_rates(), self._catalog, self._settings)
+        rates = delivered_rates(batch, self._settings)
+        governed = governed_listings(bars, rates, converter.joinable_rates(), self._catalog)
+        touched = union_all(batch.select("ticker_full"), governed)
         context = bars, self._catalog, converter, self._settings
         revise_snapshot(self.table, touched, self._misfiled.read(), *context, label + self._basis())
 
@@ -110,7 +119,7 @@ class SnapshotStream(RevisingStream):
         self._stored.replace(stored.withColumns({"trade_day": F.lit(None), "landed_at": F.lit(None)}), version)
         self._misfiled.replace(misfiled_tickers(stored), version)
         bars, converter = self._bars()
-        report = performance_snapshot(converter.convert(bars, self._catalog), self._settings.today, symbols=bars)
+        report = performance_snapshot(converter.convert(bars, self._catalog), self._settings.today)
         self.table.replace(report, label + self._basis())
 
     def _bars(self) -> tuple[DataFrame, Converter]:

@@ -44,6 +44,14 @@ def test_bars_are_shuffled_and_sorted_once_within_the_jvm(plan_of, name):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_final_metrics_reuse_the_shuffle_and_sort_of_the_prices(plan_of):
+    plan = plan_of("corrected_snapshot")
+    _, below = bar_path(plan).split("MapInArrow")
+    assert (below.count("Exchange"), below.count("Sort [")) == (1, 1)
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of("corrected_snapshot", "codegen")))) < 8_000
+
+
 def test_rolling_volatilities_take_one_shuffle_and_one_sort(plan_of):
     plan = plan_of("custom_volatility_specs")
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
