@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,12 +22,21 @@ from closebell.reports.stored_snapshot import governed_bars, governed_listings,
 from closebell.settings import Settings
 from closebell.sources import schemas
 from closebell.sources.bars import DELIVERY_PRECEDENCE, near_in_time
-from closebell.sources.catalog import listing_details
-from closebell.sources.census import misfiled_tickers
+from closebell.sources.catalog import listing_details, listings
+from closebell.sources.census import misfiled_tickers, well_filed_tie_breakers
 from closebell.storage.scratch import materialise
 from closebell.storage.store import Store
 from closebell.streaming.feed_stream import RevisingStream
 
+# Prices are keyed by wall-clock time, which two instants share when the clocks go back.
+_CLOCK_KEY = ["ticker_full", "clock"]
+_PERIOD_KEY = ["ticker_full", "period"]
+_PERIOD_MICROS = 32 * DAY_MICROS
+
+# A delivery's ticker is derived from its symbol, so these settle its price.
+_PRICE_PRECEDENCE = well_filed_tie_breakers(DELIVERY_PRECEDENCE)
+_PRICE_INPUTS = ["ticker", *schemas.BAR_KEY, *_PRICE_PRECEDENCE]
+
 
 def delivered_rates(batch: DataFrame, settings: Settings) -> DataFrame:
     """The ``currency`` and ``rate_instant`` of each exchange rate in a batch."""
@@ -36,16 +45,6 @@ def delivered_rates(batch: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def repriced_bars(
-    bars: DataFrame, batch: DataFrame, rates: DataFrame, catalog: DataFrame, settings: Settings
-) -> DataFrame:
-    """The keys of the bars whose price a batch may change: its own, and those that its rates govern."""
-    delivered = batch.where(F.col("ticker").isin(*settings.rate_tickers)).select(
-        rate_currency(settings).alias("currency"), F.unix_micros("date").alias("rate_instant")
-    )
-    return union_all(batch.select(schemas.BAR_KEY), governed_bars(bars, delivered, rates, catalog))
-
-
 class ConvertedPriceStream(RevisingStream):
     """Keeps the price series of the streamed bars current, converted at the rates in the same stream."""
 
@@ -58,20 +57,34 @@ class ConvertedPriceStream(RevisingStream):
         self.table = self.own_table("converted_prices", PRICE_SCHEMA, key=schemas.BAR_KEY, sort_by=schemas.BAR_KEY)
 
     def revise(self, batch: DataFrame, label: str) -> None:
-        log = self.log.read()
-        converter = Converter(log, self._settings, DELIVERY_PRECEDENCE)
-        # Rows are keyed by wall-clock time, which two instants share when the clocks go back.
-        clock, key = clock_of("date", self._settings.zone).alias("clock"), ["ticker_full", "clock"]
-        repriced = repriced_bars(log, batch, converter.joinable_rates(), self._catalog, self._settings)
-        touched = materialise(repriced.select("*", clock).distinct(), "touched")
-        nearby = in_key_ranges(touched, "ticker_full")
-        versions = sieve(near_in_time(log.where(nearby), touched, DAY_MICROS).select("*", clock), touched, key)
-        versions = materialise(versions.join(touched, key, "left_semi"), "versions")
-        # Only keys that an earlier batch delivered are retired, so a new bar costs later reads nothing.
-        held = versions.select(key).exceptAll(batch.select("ticker_full", clock))
-        prices = converter.convert(versions, self._catalog.where(nearby))
+        converter = Converter(self.log.read(), self._settings, _PRICE_PRECEDENCE)
+        earlier = self.log.read(self.log.version() - 1)
+        rates = delivered_rates(batch, self._settings)
+        governed = self._keys(governed_bars(earlier, rates, converter.joinable_rates(), self._catalog))
+        in_batch = in_key_ranges(listings(batch), "ticker_full")
+        redelivered = self._common_keys(near_in_time(earlier.where(in_batch), batch, DAY_MICROS), batch)
+        # Only keys that an earlier batch delivered are looked up and retired, so a new bar is shuffled
+        # just once, to be priced, and costs later reads nothing.
+        held = materialise(union_all(governed, redelivered).drop("period").distinct(), "held")
+        in_held = in_key_ranges(listings(held), "ticker_full")
+        nearby = near_in_time(earlier.where(in_held), held, DAY_MICROS).withColumn("clock", self._clock())
+        rivals = sieve(nearby, held, _CLOCK_KEY).join(held.hint("merge"), _CLOCK_KEY, "left_semi")
+        versions = union_all(batch.select(_PRICE_INPUTS), materialise(rivals.select(_PRICE_INPUTS), "rivals"))
+        prices = converter.convert(versions, self._catalog.where(in_batch | in_held))
         self.table.merge(prices, held.withColumn("date", clock_time("clock")), label)
 
+    def _common_keys(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
+        """The keys that both have. They are compared only in the periods in which both have bars of a listing."""
+        old, new = self._keys(earlier), self._keys(batch)
+        return sieve(old, new, _PERIOD_KEY).join(sieve(new, old, _PERIOD_KEY).hint("merge"), _CLOCK_KEY, "left_semi")
+
+    def _keys(self, bars: DataFrame) -> DataFrame:
+        keys = bars.select(*schemas.BAR_KEY, self._clock().alias("clock"))
+        return keys.withColumn("period", F.expr(f"clock DIV {_PERIOD_MICROS}"))
+
+    def _clock(self) -> Column:
+        return clock_of("date", self._settings.zone)
+
     def result(self) -> DataFrame:
         return self.table.read()
 
