@@ -102,6 +102,11 @@ class Converter:
         """The ``rate`` of each ``currency`` from each ``rate_instant`` on."""
         return self._found_rates[0]
 
+    @property
+    def has_few_rates(self) -> bool:
+        """Whether the rates were found to be few enough for a broadcast."""
+        return self._found_rates[1]
+
     def joinable_rates(self) -> DataFrame:
         """``rates``, marked for broadcast if they were found to be few enough."""
         rates, are_few = self._found_rates

@@ -52,12 +52,14 @@ class SnapshotTable:
         with temporary_scratch():
             if changed is None:
                 return self.table.replace(snapshot_of(bars, funds, settings), label)
-            converter, old_rates = Converter(bars, settings), Converter(old_bars, settings).rates
-            timeline = union_all(old_rates, converter.rates).select(_RATE_KEY).distinct()
+            converter, earlier = Converter(bars, settings), Converter(old_bars, settings)
+            timeline = union_all(earlier.rates, converter.rates).select(_RATE_KEY).distinct()
+            if earlier.has_few_rates and converter.has_few_rates:
+                timeline = F.broadcast(timeline)
             causes = (
                 changed,
                 _differing(listing_details(catalog.read(catalog_then)), listing_details(funds)),
-                governed_bars(bars, _differing(old_rates, converter.rates), timeline, funds),
+                governed_listings(bars, _differing(earlier.rates, converter.rates), timeline, funds),
                 _crossing_the_year(bars, date.fromordinal(day), settings),
             )
             touched = union_all(*(cause.select("ticker_full") for cause in causes))
